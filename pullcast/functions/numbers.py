@@ -1,21 +1,21 @@
 """Arithmetic that has to cope with NaN, infinities and empty denominators."""
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pullcast.functions.text import quoted
 
-def is_finite(value: Column) -> Column:
+
+def is_finite(name: str) -> Column:
     """False for NaN, which Spark orders above every number, and for both infinities. Null for null."""
-    return F.abs(value) <= sys.float_info.max
+    return F.expr(f"abs({quoted(name)}) < double('inf')")
 
 
-def finite_or_null(value: Column) -> Column:
-    """``value`` as a double, with null as the only way of being missing."""
-    number = value.cast("double")
-    return F.when(is_finite(number), number)
+def finite_or_null(name: str) -> Column:
+    """A column as doubles, with null as the only way of being missing."""
+    return F.when(is_finite(name), F.expr(f"double({quoted(name)})"))
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:

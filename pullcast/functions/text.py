@@ -1,5 +1,6 @@
 """Text columns."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,7 +15,10 @@ MISSING_SPELLINGS = (
 
 def null_if_missing(text: Column, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
     """Null where the whole text is exactly one of ``spellings``."""
-    return F.when(~text.isin(*spellings), text) if spellings else text
+    if not spellings:
+        return text
+    listed = F.from_json(F.lit(json.dumps(list(spellings))), "array<string>")
+    return F.when(~F.array_contains(listed, text), text)
 
 
 def quoted(name: str) -> str:

@@ -7,17 +7,17 @@ SECONDS_PER_HOUR = 3600
 
 # The accepted spelling of a time: ISO-8601 with a T or a space, up to six decimals and an optional zone.
 _CLOCK_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_IN_UTC = _CLOCK_TIME + r"Z?\z"
+_WITH_OFFSET = _CLOCK_TIME + r"[+-]\d\d:\d\d\z"
 
 
 def parse_utc(text: Column) -> Column:
     """Read ISO-8601 text as UTC. Offsets are converted, no zone means UTC, and anything else gives null."""
-    zoned = F.when(text.rlike(rf"{_CLOCK_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"{_CLOCK_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
+    as_written = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
     # Casting the instant to a zone-free time would give the session's wall clock, not UTC.
-    since_epoch = F.unix_micros(zoned.try_cast("timestamp"))
-    return F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    since_epoch = F.unix_micros(text.try_cast("timestamp"))
+    converted = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.when(text.rlike(_IN_UTC), as_written).when(text.rlike(_WITH_OFFSET), converted)
 
 
 def iso_text(time: Column) -> Column:

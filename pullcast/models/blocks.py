@@ -11,7 +11,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from pullcast.functions.text import quoted
@@ -26,14 +26,15 @@ State = dict[str, Any]
 
 
 class Learner(Protocol):
-    """A model that can be fitted from sums over blocks of rows. Its ``parts`` are fitted independently."""
+    """A model that can be fitted from sums over blocks of rows. It may have independent parts."""
 
-    parts: int
+    def start(self, sample: np.ndarray) -> list[State]:
+        """The untrained state of each part, given one block of the group."""
 
-    def start(self, part: int, sample: np.ndarray) -> State:
-        """The untrained state, given one block of the group."""
+    def encode(self, state: State, rows: np.ndarray) -> Any:
+        """A block in the form that ``summarize`` takes, which must be the same for all parts and steps."""
 
-    def summarize(self, state: State, block: np.ndarray) -> np.ndarray:
+    def summarize(self, state: State, block: Any) -> np.ndarray:
         """What the next step needs to know about a block. Summaries of blocks must add up."""
 
     def step(self, state: State, total: np.ndarray) -> tuple[State, bool]:
@@ -86,13 +87,13 @@ def combine_blocks(
 
     Summaries are always merged in block order, so that sums do not depend on which task finished first.
     """
-    schema = schema_of(summaries, [*keys, "block"], "summary binary")
 
     def merge(neighbours: pa.Table) -> pa.Table:
         merged = combine(unpack(neighbours.sort_by("block")["summary"]))
         return keyed_like(neighbours, keys, block=neighbours["parent"][:1], summary=pack([merged]))
 
     while blocks > FAN_IN:
+        schema = schema_of(summaries, [*keys, "block"], "summary binary")
         parents = summaries.withColumn("parent", F.expr(f"block div {FAN_IN}"))
         summaries = parents.groupBy(*keys, "parent").applyInArrow(merge, schema)
         blocks = -(-blocks // FAN_IN)
@@ -109,15 +110,17 @@ def fit_groups(train: DataFrame, by: Sequence[str], columns: Sequence[str], lear
 
     def start(block: pa.Table) -> pa.Table:
         matrix = to_matrix(block.sort_by("time_rank")["values"])
+        states = learner.start(matrix)
         is_whole_group = block["blocks"][0].as_py() == 1
-        states = [learner.start(part, matrix) for part in range(learner.parts)]
         if is_whole_group:
-            states = [_fit_one_block(learner, state, matrix) for state in states]
-        parts, done = pa.array(range(learner.parts)), pa.array([is_whole_group] * learner.parts)
+            encoded = learner.encode(states[0], matrix)
+            states = [_fit_one_block(learner, state, encoded) for state in states]
+        parts, done = pa.array(range(len(states))), pa.array([is_whole_group] * len(states))
         return keyed_like(block, [*by, "blocks"], part=parts, state=pack(states), done=done)
 
-    passes = [materialize(rows.where("block = 0").groupBy(*by, "block").applyInArrow(start, schema))]
-    large_groups = rows.where("blocks > 1").repartition(*by, "block").sortWithinPartitions(*by, "block").persist()
+    first_blocks = _seated(rows.where("block = 0"), by, "block")
+    passes = [materialize(first_blocks.groupBy("seat", *by).applyInArrow(start, schema))]
+    large_groups = _seated(rows.where("blocks > 1"), by, "block").persist()
     try:
         while most_blocks := (unfinished := passes[-1].where("NOT done")).agg(F.max("blocks")).first()[0]:
             passes.append(materialize(_next_pass(large_groups, unfinished, by, learner, most_blocks)))
@@ -135,27 +138,45 @@ def per_block(
         return work(block.sort_by("time_rank"), parts.sort_by("part")) if block and parts else pa.table({})
 
     copies = models.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    return rows.groupBy(*by, "block").cogroup(copies.groupBy(*by, "block")).applyInArrow(when_both_present, schema)
+    return _cogrouped(rows, copies, by, "block").applyInArrow(when_both_present, schema)
 
 
-def _fit_one_block(learner: Learner, state: State, matrix: np.ndarray) -> State:
+def _fit_one_block(learner: Learner, state: State, block: Any) -> State:
     done = False
     while not done:
-        state, done = learner.step(state, learner.summarize(state, matrix))
+        state, done = learner.step(state, learner.summarize(state, block))
     return state
 
 
 def _next_pass(rows: DataFrame, models: DataFrame, by: Sequence[str], learner: Learner, blocks: int) -> DataFrame:
     def summarize(block: pa.Table, parts: pa.Table) -> pa.Table:
-        matrix = to_matrix(block["values"])
-        summaries = [learner.summarize(state, matrix) for state in unpack(parts["state"])]
+        states = unpack(parts["state"])
+        encoded = learner.encode(states[0], to_matrix(block["values"]))
+        summaries = [learner.summarize(state, encoded) for state in states]
         return keyed_like(block, [*by, "block"], part=parts["part"], summary=pack(summaries))
 
     def step(summaries: pa.Table, model: pa.Table) -> pa.Table:
         state, done = learner.step(unpack(model["state"])[0], sum(unpack(summaries.sort_by("block")["summary"])))
         return keyed_like(model, [*by, "blocks", "part"], state=pack([state]), done=pa.array([done]))
 
-    keys = [*by, "part"]
     schema = schema_of(rows, [*by, "block"], "part bigint", "summary binary")
-    totals = combine_blocks(per_block(rows, models, by, summarize, schema), keys, blocks)
-    return totals.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(step, models.schema)
+    totals = combine_blocks(per_block(rows, models, by, summarize, schema), [*by, "part"], blocks)
+    return _cogrouped(totals, models, by, "part").applyInArrow(step, models.schema)
+
+
+def _seated(rows: DataFrame, by: Sequence[str], index: str) -> DataFrame:
+    """Send the consecutive blocks or parts of a group to consecutive partitions, unless they are there already.
+
+    Hashing would pile some of these few, costly units onto one task, and Spark would merge partitions that
+    are small in bytes but large in work.
+    """
+    if "seat" in rows.columns:
+        return rows
+    seats = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seat = F.pmod(F.hash(F.lit(0), *by).cast("bigint") + F.col(index), F.lit(seats)).cast("int")
+    return rows.withColumn("seat", seat).repartitionById(seats, "seat").sortWithinPartitions("seat", *by, index)
+
+
+def _cogrouped(left: DataFrame, right: DataFrame, by: Sequence[str], index: str) -> PandasCogroupedOps:
+    first, second = (_seated(side, by, index).groupBy("seat", *by, index) for side in (left, right))
+    return first.cogroup(second)

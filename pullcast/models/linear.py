@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pullcast.functions.text import quoted
 from pullcast.models import blocks
 from pullcast.models.blocks import BLOCK_ROWS, State, as_array, keyed_like, pack, to_matrix, unpack
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import attach_summary
 from pullcast.operators.preparation import Dataset, require_both_classes, require_train_rows, with_balanced_weights
 from pullcast.operators.splitting import train_part
 from pullcast.sources.literals import small_table
@@ -104,7 +104,8 @@ def fit_logistic_per_group(dataset: Dataset, max_iterations: int, block_rows: in
 def with_linear_value(rows: DataFrame, model: DataFrame, dataset: Dataset, name: str) -> DataFrame:
     """Add the model's value as the column ``name``. Rows of groups without a model are dropped."""
     terms = " + ".join(f"{quoted(feature)} * coefficients[{place}]" for place, feature in enumerate(dataset.features))
-    return attach(rows, model, dataset.by).withColumn(name, F.expr(f"intercept + {terms}")).drop("coefficients")
+    with_model = attach_summary(rows, model, dataset.by)
+    return with_model.withColumn(name, F.expr(f"intercept + {terms}")).drop("coefficients")
 
 
 def with_merge_probability(rows: DataFrame, model: DataFrame, dataset: Dataset) -> DataFrame:
@@ -130,16 +131,17 @@ class NewtonLogistic:
     """Newton's method on blocks of rank, label, weight and features. A step that overshoots is halved."""
 
     max_iterations: int
-    parts: int = 1
 
-    def start(self, part: int, sample: np.ndarray) -> State:
+    def start(self, sample: np.ndarray) -> list[State]:
         origin = np.zeros(sample.shape[1] - 2)
-        return {"trial": origin, "accepted": origin, "loss": np.inf, "iteration": 0}
+        return [{"trial": origin, "accepted": origin, "loss": np.inf, "iteration": 0}]
 
-    def summarize(self, state: State, block: np.ndarray) -> np.ndarray:
+    def encode(self, state: State, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        return rows[:, 1], rows[:, 2], np.column_stack([np.ones(len(rows)), rows[:, 3:]])
+
+    def summarize(self, state: State, block: tuple[np.ndarray, ...]) -> np.ndarray:
         """Loss, gradient and curvature at the trial point, in one vector."""
-        label, weight = block[:, 1], block[:, 2]
-        inputs = np.column_stack([np.ones(len(block)), block[:, 3:]])
+        label, weight, inputs = block
         log_odds = inputs @ state["trial"]
         softplus = np.logaddexp(0, log_odds)
         chance = np.exp(log_odds - softplus)

@@ -20,17 +20,21 @@ _REQUEST = (*LISTING, "page", "response_id", "status")
 
 
 def pr_list(
-    responses: DataFrame, state: State = "all", limit: int | None = None, ledger: DataFrame | None = None
+    responses: DataFrame,
+    state: State = "all",
+    limit: int | None = None,
+    ledger: DataFrame | None = None,
+    fields: Fields = schemas.PR_LIST_FIELDS,
 ) -> DataFrame:
     """The listed pull requests in ``state``. ``limit`` keeps the first, and so newest, of each listing."""
     if state not in ("all", "open", "closed"):
         raise ValueError(f"The state must be all, open or closed, not {state!r}.")
-    items = listing_items(responses, ["pulls"], object_schema(schemas.PR_LIST_FIELDS), ledger=ledger)
+    items = listing_items(responses, ["pulls"], object_schema(fields), ledger=ledger)
     if state != "all":
         items = items.where(F.col("item.state") == state)
     if limit:
         items = top_rows(items, LISTING, ITEM_ORDER, limit, "item_rank")
-    return items.select("project", *flatten(F.col("item"), schemas.PR_LIST_FIELDS))
+    return items.select("project", *flatten(F.col("item"), fields))
 
 
 def pr_numbers(responses: DataFrame, ledger: DataFrame | None = None) -> DataFrame:

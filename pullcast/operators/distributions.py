@@ -1,4 +1,4 @@
-"""The shape of a column of finite numbers, per group: summary statistics, histograms and smooth densities."""
+"""The shape of a column of numbers, per group: summary statistics, histograms and smooth densities."""
 
 import math
 from collections.abc import Sequence
@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pullcast.functions.numbers import finite_or_null
-from pullcast.operators.joins import attach
+from pullcast.functions.numbers import is_finite
+from pullcast.operators.joins import attach, attach_summary
 from pullcast.operators.labelling import TTC_LABELS
 from pullcast.operators.metrics import has_probability, has_ttc_score, named, residual
 from pullcast.operators.quantiles import exact_quantiles
@@ -15,8 +15,9 @@ from pullcast.operators.quantiles import exact_quantiles
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 DENSITY_POINTS = 200
 
-# Beyond this many standard deviations, the normal density is exactly 0 in double precision.
-_KERNEL_REACH = 39
+# Enough for 14 digits out to 39 bandwidths, beyond which the normal density is 0 in double precision.
+_CELLS_PER_BANDWIDTH = 16
+_SERIES_TERMS = 19
 
 
 def describe(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -28,20 +29,22 @@ def describe(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         "min_value": F.min(value),
         "max_value": F.max(value),
     }
-    summary = exact_quantiles(rows, value, QUARTILES, by, named(moments))
+    summary = attach(rows.groupBy(*by).agg(*named(moments)), exact_quantiles(rows, value, QUARTILES, by), by)
     return summary.select(*by, "row_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def histogram(rows: DataFrame, value: str, by: Sequence[str], bins: int) -> DataFrame:
-    """Counts in ``bins`` equal steps from the least to the greatest value, empty bins included.
+    """Counts in ``bins`` equal steps from the least to the greatest finite value, empty bins included.
 
     The last bin includes its upper end. If all values are equal, the range is widened by 0.5 each way.
     """
-    values = rows.select(*by, F.col(value).alias("value")).where("value IS NOT NULL")
+    if bins < 1:
+        raise ValueError(f"A histogram needs at least one bin, not {bins}.")
+    values = rows.select(*by, F.col(value).alias("value")).where(is_finite("value"))
     margin = F.expr("if(min(value) = max(value), 0.5D, 0D)")
     ranges = values.groupBy(*by).agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
     place = F.expr(f"int(least(floor(try_divide(value - low, high - low) * {bins}), {bins - 1})) AS bin")
-    counts = attach(values, ranges, by).groupBy(*by, "low", "high", place).count()
+    counts = attach_summary(values, ranges, by).groupBy(*by, "low", "high", place).count()
     filled = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
     return (
         counts.groupBy(*by, "low", "high")
@@ -60,35 +63,39 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str], bins: int) -> Data
 def kernel_density(rows: DataFrame, value: str, by: Sequence[str], points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth, on an even grid from the least to the greatest value.
 
-    Groups without two distinct values are left out. A value is added only to the grid points within its
-    reach, and the reach shrinks with the bandwidth as the data grows.
+    Groups without two distinct values are left out. No value is paired with the grid. Values are reduced to
+    a few moments per narrow cell, from which a Taylor series gives the cell's kernel sum at any point to 14
+    digits (the fast Gauss transform of Yang et al. 2003).
     """
-    last = points - 1
-    values = rows.select(*by, F.col(value).alias("value")).where("value IS NOT NULL")
+    if points < 2:
+        raise ValueError(f"A density needs at least two points, not {points}.")
+    values = rows.select(*by, F.col(value).alias("value")).where(is_finite("value"))
     shapes = values.groupBy(*by).agg(
         F.expr("count(*) AS size"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
         F.expr("stddev_samp(value) * pow(count(*), -0.2) AS bandwidth"),
     )
-    shapes = shapes.where("low < high AND bandwidth > 0").withColumn("step", F.expr(f"(high - low) / {last}"))
-    grid_value = f"if(grid_index = {last}, high, low + grid_index * step)"
-    nearest, reach = "(value - low) / step", f"{_KERNEL_REACH} * bandwidth / step"
-    within_reach = f"sequence(int(greatest({nearest} - {reach}, 0)), int(least({nearest} + {reach} + 1, {last})))"
-    sums = (
-        attach(values, shapes, by)
-        .withColumn("grid_index", F.explode(F.expr(within_reach)))
-        .withColumn("distance", F.expr(f"({grid_value} - value) / bandwidth"))
-        .groupBy(*by, "grid_index")
-        .agg(F.expr("sum(exp(-distance * distance / 2)) AS kernel_sum"))
+    # Places are measured in bandwidths from the least value.
+    placed = attach_summary(values, shapes.where("low < high AND bandwidth > 0"), by).selectExpr(
+        *shapes.columns,
+        "(value - low) / bandwidth AS place",
+        f"rint(place * {_CELLS_PER_BANDWIDTH}) / {_CELLS_PER_BANDWIDTH} AS centre",
+        "place - centre AS shift",
+        "exp(-shift * shift / 2) AS weight",
     )
-    grid = shapes.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    return attach(grid, sums, (*by, "grid_index"), "left").selectExpr(
-        *by,
-        "grid_index",
-        f"{grid_value} AS grid_value",
-        "bandwidth",
-        f"coalesce(kernel_sum, 0) / (size * bandwidth * {math.sqrt(2 * math.pi)}D) AS density",
+    orders = range(_SERIES_TERMS)
+    moments = [f"sum(weight{' * shift' * order}) / {math.factorial(order)} AS moment{order}" for order in orders]
+    cells = placed.groupBy(*shapes.columns, "centre").agg(*map(F.expr, moments))
+
+    on_grid = cells.selectExpr("*", f"explode(sequence(0, {points - 1})) AS grid_index").selectExpr(
+        "*",
+        f"if(grid_index = {points - 1}, high, low + (high - low) * grid_index / {points - 1}) AS grid_value",
+        "(grid_value - low) / bandwidth - centre AS distance",
+    )
+    series = " + distance * (".join(f"moment{order}" for order in orders) + ")" * (_SERIES_TERMS - 1)
+    return on_grid.groupBy(*by, "grid_index", "grid_value", "bandwidth").agg(
+        F.expr(f"sum(exp(-distance * distance / 2) * ({series}) / size) / (bandwidth * sqrt(2 * pi())) AS density")
     )
 
 
@@ -101,7 +108,7 @@ def score_measures(scores: DataFrame, *keep: str) -> DataFrame:
     """Whichever of residual, absolute error and probability the scores hold, as ``measure`` and ``value``."""
     measures = {}
     if "predicted_log_ttc" in scores.columns:
-        error = F.when(has_ttc_score(), finite_or_null(residual()))
+        error = F.when(has_ttc_score(), residual())
         measures.update(residual=error, abs_error=F.abs(error))
     if "probability" in scores.columns:
         measures.update(probability=F.when(has_probability(), F.col("probability")))

@@ -69,7 +69,7 @@ def last_activity(activity: DataFrame, number: str, time: Column) -> DataFrame:
 def last_review_lags(prs: DataFrame, pr_reviews: DataFrame) -> DataFrame:
     """Hours from creation to the latest review, once per reviewed pull request however often it is listed."""
     reviewed = last_activity(pr_reviews, "pr_number", F.col("submitted_at"))
-    return first_created(prs).join(reviewed, list(PR_KEY)).select(*PR_KEY, _activity_lag())
+    return first_created(prs).join(reviewed, list(PR_KEY)).select(*PR_KEY, activity_lag())
 
 
 def first_created(prs: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def crawled_features(
         *PR_TIMES,
         was_merged(),
         "merge_proportion",
-        _update_lag(),
+        update_lag(),
         *SIZE_FEATURES,
         "contributions",
         "last_comment_update",
@@ -127,19 +127,24 @@ def curated_features(
     """
     how = "left" if keep_unmatched else "inner"
     prs = closed(pr_info_add_conversation).select(
-        *PR_KEY, *PR_TIMES, "merged", "additions", "deletions", _update_lag()
+        *PR_KEY, *PR_TIMES, "merged", "additions", "deletions", update_lag()
     )
     prs = attach(prs, pr_features.select(*PR_KEY, *CONTENT_FEATURES), PR_KEY, how)
     prs = attach(prs, author_features.select(*PR_KEY, *AUTHOR_FEATURES), PR_KEY, how)
-    if pr_comment_info is None:
-        return prs
+    return prs if pr_comment_info is None else with_comment_lag(prs, pr_comment_info)
+
+
+def with_comment_lag(prs: DataFrame, pr_comment_info: DataFrame) -> DataFrame:
+    """Add the hours from creation to the latest readable update of a comment; null if there is none."""
     commented = last_activity(pr_comment_info, "belong_to_pr", parse_utc(F.col("updated_at")))
-    return attach(prs, commented, PR_KEY, "left").select(*prs.columns, _activity_lag())
+    return attach(prs, commented, PR_KEY, "left").select(*prs.columns, activity_lag())
 
 
-def _update_lag() -> Column:
+def update_lag() -> Column:
+    """Hours from creation to the pull request's last update."""
     return hours_between("created_at", "updated_at").alias("last_pr_update")
 
 
-def _activity_lag() -> Column:
+def activity_lag() -> Column:
+    """Hours from creation to the time that ``last_activity`` found."""
     return hours_between("created_at", "last_activity_at").alias("last_comment_update")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pullcast.functions.numbers import double_array
 from pullcast.functions.text import quoted
 from pullcast.sources.schemas import PR_KEY
+from pullcast.workspace import materialize
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # The row labels that a spreadsheet export leaves behind.
 _INDEX_COLUMN = re.compile(r"unnamed(: |_)0", re.IGNORECASE)
@@ -23,16 +26,32 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an aggregate
     joined back on its own grouping columns does not. Null-safe keys are hashed differently, so here it does.
-
-    Without keys, ``other`` is the one row that describes the whole table, and it is added as constants.
     """
-    if not keys:
-        return _with_constants(rows, other)
-    theirs = {key: f"_other_{key}" for key in keys}
+    # The last key is the most selective, and a sort is fastest when its first column decides.
+    theirs = {key: f"_other_{key}" for key in reversed(keys)}
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(name)}" for key, name in theirs.items()))
     return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the one row that ``summary`` has for its group, if possible without moving ``rows``.
+
+    Rows of groups without a summary are dropped. With no columns in ``by``, the summary becomes constants.
+    """
+    if not by:
+        return _with_constants(rows, summary)
+    return attach(rows, broadcast_if_small(materialize(summary)), by)
+
+
+def broadcast_if_small(materialized: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is small. Otherwise a join will shuffle it.
+
+    Adaptive execution would find the size out too, but only after it has shuffled the other side in vain.
+    """
+    size = materialized.agg(F.expr("sum(octet_length(string(struct(*))))")).first()[0] or 0
+    return F.broadcast(materialized) if size <= MAX_BROADCAST_BYTES else materialized
+
+
 def attach_many(rows: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join for when one row may have a vast number of ``children``.
 
@@ -92,7 +111,7 @@ def join_wide(
 def _with_constants(rows: DataFrame, only_row: DataFrame) -> DataFrame:
     found = only_row.take(2)
     if len(found) > 1:
-        raise ValueError("A table that is attached without keys must not have more than one row.")
+        raise ValueError("The summary of a whole table must not have more than one row.")
     values = found[0] if found else [None] * len(only_row.columns)
     constants = {
         name: double_array(value) if value and kind == "array<double>" else F.lit(value).cast(kind)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pullcast.functions.numbers import is_finite, ratio_or_zero
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import attach_summary
 
 MERGE_THRESHOLD = 0.5
 # A certain but wrong prediction costs this much instead of an infinite amount.
@@ -32,7 +32,7 @@ def has_merge_score() -> Column:
 
 
 def has_ttc_score() -> Column:
-    return (F.col("ttc_hours") >= 0) & is_finite(F.col("ttc_hours")) & is_finite(F.col("predicted_log_ttc"))
+    return (F.col("ttc_hours") >= 0) & is_finite("ttc_hours") & is_finite("predicted_log_ttc")
 
 
 def predicted_class() -> Column:
@@ -196,7 +196,7 @@ def rank_models(scores: DataFrame) -> DataFrame:
     by = ("project", "model")
     errors = residuals(scores, *by)
     means = errors.groupBy(*by).agg(F.avg("ttc_hours").alias("mean_hours"))
-    ttc = attach(errors, means, by).groupBy(*by).agg(
+    ttc = attach_summary(errors, means, by).groupBy(*by).agg(
         F.lit("ttc").alias("task"),
         F.count("*").alias("row_count"),
         F.avg("abs_error").alias("score"),

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import attach_summary
 from pullcast.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -32,7 +32,7 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> Da
             (rows_before - F.col("_first")).alias("_shift"),
             F.sum("_rows").over(group).alias(GROUP_ROWS),
         )
-        shifted = attach(sliced, shifts, (*by, "_slice"))
+        shifted = attach_summary(sliced, shifts, (*by, "_slice"))
     else:
         shifted = _shifted_as_one_group(sliced, runs)
     return shifted.withColumn(name, F.expr("_place + _shift + 1")).drop("_slice", "_place", "_shift")
@@ -60,7 +60,7 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts
         results[f"running_{name}"] = F.col(f"running_{name}") + F.sum(name).over(up_to_row)
         results[f"next_{name}"] = F.coalesce(F.lead(name).over(within_slice), f"next_{name}")
     borders = sliced.groupBy(*run).agg(*per_run).withColumns(carried).select(*run, *carried)
-    return attach(sliced, borders, run).withColumns(results).drop("_slice", "_place")
+    return attach_summary(sliced, borders, run).withColumns(results).drop("_slice", "_place")
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int | None, name: str) -> DataFrame:

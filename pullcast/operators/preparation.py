@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pullcast.errors import InputError
-from pullcast.functions.numbers import finite_or_null, ratio_or_zero
+from pullcast.functions.numbers import finite_or_null
 from pullcast.functions.text import quoted
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import attach_summary
 from pullcast.operators.labelling import Recipe, feature_names, labelled_rows
 from pullcast.operators.ordering import GROUP_ROWS
-from pullcast.operators.quantiles import exact_quantiles
+from pullcast.operators.quantiles import MAX_CELLS, exact_quantiles
 from pullcast.operators.splitting import chronological_split, train_part
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import PR_KEY
@@ -89,20 +89,21 @@ def prepare(table: DataFrame, recipe: Recipe, by: Sequence[str] = (), medians_fr
         raise InputError("No numeric column is left to serve as a feature.")
     rows = without_non_finite(rows.select(*PR_KEY, "created_at", *recipe.labels, *map(quoted, features)), features)
     # Rows that share a key but differ are ordered by their values, so that every run ranks them alike.
-    split = chronological_split(rows, by, tie_breakers=[*recipe.labels, *map(quoted, features)])
-    return Dataset(split, features, recipe.labels, tuple(by), medians_from_train)
+    rows = rows.withColumn("_values", F.xxhash64(*map(quoted, features)))
+    split = chronological_split(rows, by, tie_breakers=[*recipe.labels, "_values"])
+    return Dataset(split.drop("_values"), features, recipe.labels, tuple(by), medians_from_train)
 
 
 def without_non_finite(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Make ``features`` doubles in which NaN and infinities have become null."""
-    return rows.withColumns({name: finite_or_null(F.col(quoted(name))) for name in features})
+    return rows.withColumns({name: finite_or_null(name) for name in features})
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per row and feature: ``keep``, the feature's ``position`` and its finite or null ``value``."""
     values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
     long = rows.select(*keep, F.posexplode(values).alias("position", "value"))
-    return long.withColumn("value", finite_or_null(F.col("value")))
+    return long.withColumn("value", finite_or_null("value"))
 
 
 def feature_at_position(features: Sequence[str]) -> Column:
@@ -128,7 +129,7 @@ def apply_statistics(
         .where("size(fitted) > 0")
         .selectExpr(*by, "fitted.median_value _medians", "fitted.train_mean _means", "fitted.train_scale _scales")
     )
-    return attach(rows, per_group, by).selectExpr(*prepared.values())
+    return attach_summary(rows, per_group, by).selectExpr(*prepared.values())
 
 
 def with_degree_two_terms(dataset: Dataset) -> Dataset:
@@ -144,9 +145,9 @@ def with_degree_two_terms(dataset: Dataset) -> Dataset:
 def with_balanced_weights(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add a ``weight`` that gives every class present the same total, and the number of those ``classes``."""
     sizes = train.groupBy(*by).agg(F.count("*").alias("_rows"), F.sum("merged").alias("_merged_rows"))
-    counted = attach(train, sizes, by).withColumn("classes", F.expr("if(_merged_rows IN (0, _rows), 1, 2)"))
+    sizes = sizes.withColumn("classes", F.expr("if(_merged_rows IN (0, _rows), 1, 2)"))
     weight = F.expr("_rows / (classes * if(merged = 1, _merged_rows, _rows - _merged_rows))")
-    return counted.withColumn("weight", weight).drop("_rows", "_merged_rows")
+    return attach_summary(train, sizes, by).withColumn("weight", weight).drop("_rows", "_merged_rows")
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -178,45 +179,42 @@ def require_both_classes(dataset: Dataset) -> None:
 
 
 def _fit_statistics(dataset: Dataset) -> DataFrame:
-    """Medians and moments in one pass.
+    """Medians and moments, found side by side.
 
-    The filled train values are a mixture of the observed ones and of copies of the median, so their mean
-    and variance follow from those of the observed values without a second pass over the rows.
+    The filled train values are a mixture of the observed ones and of copies of the median. Their mean and
+    variance follow from those of the observed values, so that pass need not wait for the medians.
     """
-    is_train = F.col("is_train")
-    values = feature_values(dataset.rows, dataset.features, *dataset.by, F.expr("split = 'train' AS is_train"))
-    observed = F.when(is_train, F.col("value"))
-    moments = [
-        F.count_if(F.col("value").isNull()).alias("missing_count"),
-        F.count_if(is_train).alias("train_rows"),
-        F.count(observed).alias("observed"),
-        F.coalesce(F.avg(observed), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.var_pop(observed), F.lit(0.0)).alias("variance"),
-        F.min(observed).alias("least"),
-        F.max(observed).alias("greatest"),
-    ]
-    keys = (*dataset.by, "position")
+    keys = [*dataset.by, "position"]
+    is_train = F.expr("split = 'train' AS is_train")
+    values = feature_values(dataset.rows, dataset.features, *dataset.by, GROUP_ROWS, is_train)
+    values = values.withColumn("train_value", F.expr("if(is_train, value, NULL)"))
+    moments = values.groupBy(*keys).agg(
+        F.expr("count_if(value IS NULL) AS missing_count"),
+        F.expr("1 - try_divide(count(train_value), count_if(is_train)) AS gap_share"),
+        F.expr("coalesce(avg(train_value), 0) AS mean"),
+        F.expr("coalesce(var_pop(train_value), 0) AS variance"),
+        F.expr("min(train_value) AS lowest"),
+        F.expr("max(train_value) AS highest"),
+    )
     if dataset.has_gaps:
-        values = values.withColumn("candidate", observed if dataset.medians_from_train else F.col("value"))
-        fitted = exact_quantiles(values, "candidate", {"median": 0.5}, keys, moments, dataset.size.group_rows)
-        median = F.coalesce("median", F.lit(0.0))
+        is_large = dataset.size.group_rows > MAX_CELLS and F.col(GROUP_ROWS) > MAX_CELLS
+        source = "train_value" if dataset.medians_from_train else "value"
+        fitted = moments.join(exact_quantiles(values, source, {"median": 0.5}, keys, is_large), keys, "left")
     else:
-        fitted, median = values.groupBy(*keys).agg(*moments), F.lit(0.0)
-
-    gap_share = 1 - ratio_or_zero(F.col("observed"), F.col("train_rows"))
-    pull = median - F.col("mean")
-    filler = F.when(gap_share > 0, median)
-    least = F.least("least", filler)
-    is_constant = least == F.greatest("greatest", filler)
-    mean = F.when(is_constant, least).otherwise(F.col("mean") + gap_share * pull)
-    deviation = F.sqrt((1 - gap_share) * (F.col("variance") + gap_share * pull * pull))
-    scale = F.when(is_constant | (deviation == 0), 1.0).otherwise(deviation)
-    has_train_rows = F.col("train_rows") > 0
-    return fitted.select(
+        fitted = moments.withColumn("median", F.lit(0.0))
+
+    mixed = fitted.selectExpr(
+        "*",
+        "coalesce(median, 0) AS median_value",
+        "if(gap_share > 0, median_value, NULL) AS filler",
+        "if(least(lowest, filler) = greatest(highest, filler), least(lowest, filler), NULL) AS constant",
+        "sqrt((1 - gap_share) * (variance + gap_share * pow(median_value - mean, 2))) AS deviation",
+    )
+    return mixed.select(
         *keys,
         feature_at_position(dataset.features),
         "missing_count",
-        median.alias("median_value"),
-        F.when(has_train_rows, mean).alias("train_mean"),
-        F.when(has_train_rows, scale).alias("train_scale"),
+        "median_value",
+        F.expr("coalesce(constant, mean + gap_share * (median_value - mean)) AS train_mean"),
+        F.expr("if(constant IS NOT NULL OR deviation = 0, 1, deviation) AS train_scale"),
     )

@@ -1,90 +1,91 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds every distinct value of a group in one task. Clamping the values to a bracket
-around the answer does not change the answer, and it leaves few distinct values. Large groups therefore first
-get a narrow bracket from mergeable sketches. That takes a scan per step, and no sort of the values.
+Spark's ``percentile`` holds every distinct value of a group in one task. Here a group's values are counted in
+a bounded number of ordered cells instead. The running count tells which cells hold the wanted ranks, and only
+those are cut into finer cells, until each holds a single value. Every step is one scan with plain counting, and
+three steps are usually enough for a hundred billion values.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pullcast.functions.numbers import double_array
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import attach, broadcast_if_small, stack
 from pullcast.workspace import materialize
 
-MAX_VALUES_IN_MEMORY = 65_536
+# Up to this many values get a cell each; more are cut into about this many cells at most.
+MAX_CELLS = 65_536
 
-_GRID_CELLS = 2_000
 _SKETCH_ACCURACY = 10_000
-# A new bracket spans at most four grid cells, and less than one more for the sketch's error.
-_NARROWING_PER_STEP = _GRID_CELLS // 5
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    value: str,
-    fractions: Mapping[str, float],
-    by: Sequence[str],
-    also: Sequence[Column] = (),
-    largest_group: int | None = None,
-    max_values: int = MAX_VALUES_IN_MEMORY,
+    rows: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str], is_large: Column | bool | None = None
 ) -> DataFrame:
-    """One row per group, with a column for each named fraction and the aggregates ``also``.
+    """One row for each group that has values, with a column for each named fraction.
 
-    ``value`` must be a finite double or null, and nulls are ignored. A caller who knows an upper bound of
-    the group sizes saves a scan by passing it as ``largest_group``.
+    ``value`` must be a finite double or null. A caller who knows which rows belong to groups of more than
+    ``MAX_CELLS`` values, or that none does, saves a scan by saying so in ``is_large``.
     """
-    sizes = rows.groupBy(*by).agg(F.count(value).alias("_values"))
-    if largest_group is None:
-        largest_group = sizes.agg(F.max("_values")).first()[0] or 0
-
-    measured = {name: F.col(value) for name in fractions}
-    if largest_group > max_values:
-        brackets = sizes.where(F.col("_values") > max_values).select(
-            *by,
-            *(F.lit(float("-inf")).alias(f"_low_{name}") for name in fractions),
-            *(F.lit(float("inf")).alias(f"_high_{name}") for name in fractions),
-        )
-        inside = largest_group
-        while inside > max_values:
-            brackets = materialize(_narrowed(rows.select(*by, value), value, fractions, by, brackets))
-            inside //= _NARROWING_PER_STEP
-        rows = attach(rows, brackets, by, "left")
-        measured = {
-            name: F.when(F.col(value).isNotNull(), F.least(F.greatest(value, f"_low_{name}"), f"_high_{name}"))
-            for name in fractions
-        }
-    quantiles = [F.percentile(measured[name], fraction).alias(name) for name, fraction in fractions.items()]
-    return rows.groupBy(*by).agg(*quantiles, *also)
+    values = rows.withColumn("value", F.col(value)).where("value IS NOT NULL")
+    if is_large is None:
+        large = materialize(values.groupBy(*by).agg((F.count("*") > MAX_CELLS).alias("is_large")).where("is_large"))
+        is_large = False if large.isEmpty() else F.col("is_large")
+        values = values if is_large is False else attach(values, broadcast_if_small(large), by, "left")
+
+    cell = F.when(F.lit(is_large), _leading_bits(F.col("value"))).otherwise(F.col("value"))
+    first_cells = values.select(*by, "value", cell.alias("cell"), F.expr("0L AS before"), F.expr("bigint(NULL) AS total"))
+    cells = _cells_around(fractions, first_cells, by)
+    if is_large is not False:
+        cells = _refined(cells, values.select(*by, "value"), fractions, by)
+
+    def quantile(fraction: float) -> Column:
+        place = f"{fraction!r}D * (total - 1)"
+        lower, upper = (f"max(if(before <= {nearest}({place}), low, NULL))" for nearest in ("floor", "ceil"))
+        return F.expr(f"{lower} + ({upper} - {lower}) * ({place} - floor({place}))")
+
+    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
+    return cells.groupBy(*by, "total").agg(*quantiles).drop("total")
 
 
 def approximate_quantiles(value: Column | str, fractions: float | Sequence[float]) -> Column:
     """An aggregate of bounded memory whose answers are values within 0.01% of the wanted ranks."""
-    wanted = fractions if isinstance(fractions, float) else double_array(fractions)
+    wanted = double_array(fractions) if isinstance(fractions, Sequence) else float(fractions)
     return F.percentile_approx(value, wanted, _SKETCH_ACCURACY)
 
 
-def _narrowed(
-    rows: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str], brackets: DataFrame
-) -> DataFrame:
-    """Lay an equal-count grid over the values inside each bracket, and keep the cells around the quantile."""
-    grid_fractions = [cell / _GRID_CELLS for cell in range(_GRID_CELLS + 1)]
-    number = F.col(value)
-    sketches, bounds = [], []
-    for name, fraction in fractions.items():
-        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
-        inner = F.when((number > low) & (number < high), number)
-        wanted_place = fraction * (F.count(number) - 1) - F.count_if(number <= low)
-        cells_per_value = F.try_divide(F.lit(float(_GRID_CELLS)), F.count(inner))
-        sketches += [
-            approximate_quantiles(inner, grid_fractions).alias(f"_grid_{name}"),
-            (F.floor(F.floor(wanted_place) * cells_per_value) - 1).alias(f"_from_{name}"),
-            (F.ceil((F.ceil(wanted_place) + 1) * cells_per_value) + 1).alias(f"_to_{name}"),
-        ]
-        grid, first, last = F.col(f"_grid_{name}"), F.col(f"_from_{name}"), F.col(f"_to_{name}")
-        new_low = F.when(first >= 0, grid[F.least(first, F.lit(_GRID_CELLS))])
-        new_high = F.when(last <= _GRID_CELLS, grid[F.greatest(last, F.lit(0))])
-        bounds += [F.coalesce(new_low, low).alias(f"_low_{name}"), F.coalesce(new_high, high).alias(f"_high_{name}")]
-    return attach(rows, brackets, by).groupBy(*brackets.columns).agg(*sketches).select(*by, *bounds)
+def _cells_around(fractions: Mapping[str, float], values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count ``values`` by ``cell``, and keep the cells that hold a rank next to one of the quantiles.
+
+    A cell has ``size`` values from ``low`` to ``high``; ``before`` of the group's ``total`` values are smaller.
+    On the way in, those two columns describe the coarser cell that a value lies in.
+    """
+    cells = values.groupBy(*by, "before", "total", "cell").agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    group = Window.partitionBy(*by)
+    upwards = Window.partitionBy(*by, "before").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    placed = cells.withColumn("total", F.coalesce("total", F.sum("size").over(group)))
+    placed = placed.withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(upwards), F.lit(0)))
+    places = [f"{fraction!r}D * (total - 1)" for fraction in fractions.values()]
+    wanted = " OR ".join(f"before <= ceil({place}) AND floor({place}) < before + size" for place in places)
+    return placed.where(wanted).drop("cell")
+
+
+def _refined(cells: DataFrame, values: DataFrame, fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """Cut cells until each holds one distinct value. Every step at least parts a cell's two ends."""
+    finer = F.expr(f"if(size <= {MAX_CELLS}, value, floor((value - low) / (high - low) * {MAX_CELLS}))")
+    steps = [materialize(cells)]
+    while not (mixed := steps[-1].where("low < high")).isEmpty():
+        inside = attach(values, broadcast_if_small(mixed), by).where("value BETWEEN low AND high")
+        steps.append(materialize(_cells_around(fractions, inside.withColumn("cell", finer), by)))
+    return stack(steps).where("low = high")
+
+
+def _leading_bits(value: Column) -> Column:
+    """The nearest number with eight significant bits (Veltkamp splitting): cells that suit any scale or tail."""
+    bounded = F.least(F.greatest(value, F.lit(-1e290)), F.lit(1e290))
+    shifted = bounded * float(2**45 + 1)
+    return shifted - (shifted - bounded)

@@ -127,3 +127,19 @@ FROM needs LEFT JOIN progress ON needs.project = progress.project AND needs.endp
                              AND needs.pr_number IS NOT DISTINCT FROM progress.pr_number
 WHERE outcome IS DISTINCT FROM 'complete'
 """
+
+INGEST_CRAWL_ARCHIVE = f"""
+SELECT project, table_name, count(is_row) AS row_count,
+       if(table_name = 'contributors', NULL, count(DISTINCT number)) AS pr_count
+FROM (
+    SELECT project, unnest(['pr_list', 'pr_details', 'pr_files', 'pr_reviews', 'contributors']) AS table_name
+    FROM api_responses GROUP BY project
+) LEFT JOIN (
+    SELECT project, 'pr_list' AS table_name, number, true AS is_row FROM ({INGEST_PR_LIST})
+    UNION ALL SELECT project, 'pr_details', number, true FROM ({INGEST_PR_DETAILS})
+    UNION ALL SELECT project, 'pr_files', pr_number, true FROM ({INGEST_PR_FILES})
+    UNION ALL SELECT project, 'pr_reviews', pr_number, true FROM ({INGEST_PR_REVIEWS})
+    UNION ALL SELECT project, 'contributors', NULL, true FROM ({INGEST_CONTRIBUTORS})
+) USING (project, table_name)
+GROUP BY project, table_name
+"""

@@ -10,7 +10,7 @@ from pullcast.models import forests
 from pullcast.models.forests import Forest, ForestSettings
 from pullcast.operators import metrics
 from pullcast.operators.distributions import kernel_density, score_measures
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import attach_summary
 from pullcast.operators.labelling import Recipe
 from pullcast.operators.preparation import Dataset
 from pullcast.operators.splitting import held_out_part
@@ -58,7 +58,7 @@ def forest_oob_score(spark: SparkSession, folder: str, **options: Unpack[Options
     r2 = answers.where("trees > 0").agg(
         F.expr("1 - try_divide(avg(pow(log_ttc_hours - answer, 2)), var_pop(log_ttc_hours)) AS oob_r2")
     )
-    return attach(answers, r2, ()).withColumnsRenamed({"trees": "oob_trees", "answer": "oob_prediction"})
+    return attach_summary(answers, r2, ()).withColumnsRenamed({"trees": "oob_trees", "answer": "oob_prediction"})
 
 
 def forest_merge(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pullcast.models import linear
 from pullcast.operators import curves, metrics, preparation
 from pullcast.operators.features import closed
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import attach_summary
 from pullcast.operators.labelling import time_funnel
 from pullcast.operators.preparation import Dataset, prepare
 from pullcast.operators.splitting import held_out_part
@@ -154,7 +154,7 @@ def logistic_merge_report(
         "top_coefficients": lambda: linear.top_coefficients(model, dataset.features, REPORT_FEATURES),
     }
     write_reports(spark, output_folder(spark, output, "logistic"), reports)
-    return attach(metrics.binary_metrics(scores), curves.curve_areas(sweep), ()).selectExpr(
+    return attach_summary(metrics.binary_metrics(scores), curves.curve_areas(sweep), ()).selectExpr(
         f"{dataset.size.train_rows}L AS train_rows",
         "row_count AS test_rows",
         "accuracy",

@@ -108,15 +108,16 @@ def compare_projects(spark: SparkSession, folder: str) -> DataFrame:
         )
         for origin in ("crawled", "curated")
     )
-    by = ("origin", "project")
-    measures = materialize(prs).unpivot([*by, "merged", "active"], ["ttc_hours", "additions"], "measure", "value")
-    shares = {"row_count": F.count("*"), "merge_rate": F.avg("merged"), "activity_share": F.avg("active")}
-    also = [share.alias(name) for name, share in shares.items()]
-    return exact_quantiles(measures, "value", {"median": 0.5}, (*by, "measure"), also).groupBy(*by).agg(
-        *(F.first(name).alias(name) for name in shares),
+    prs, by = materialize(prs), ["origin", "project"]
+    shares = prs.groupBy(*by).agg(
+        F.count("*").alias("row_count"), F.avg("merged").alias("merge_rate"), F.avg("active").alias("activity_share")
+    )
+    measures = prs.unpivot(by, ["ttc_hours", "additions"], "measure", "value")
+    medians = exact_quantiles(measures, "value", {"median": 0.5}, (*by, "measure")).groupBy(*by).agg(
         F.expr("max(median) FILTER (WHERE measure = 'ttc_hours') AS median_ttc_hours"),
         F.expr("max(median) FILTER (WHERE measure = 'additions') AS median_additions"),
     )
+    return shares.join(medians, by, "left")
 
 
 def _timed_prs(spark: SparkSession, folder: str, project: str | None) -> DataFrame:

@@ -14,8 +14,9 @@ from pullcast.sources import files
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import ddl
 
-# Naming the row end stops Spark from rewriting the line breaks inside quoted text.
-DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+# Naming the row end stops Spark from rewriting the line breaks inside quoted text. Naming both escape
+# characters stops it from giving that role to a backslash or a NUL.
+DIALECT = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 # How headings such as "user/login" and "Unnamed: 0" become column names.

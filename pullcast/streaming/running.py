@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pullcast.sources import files
 from pullcast.sources.keyed_table import KeyedTable
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import TABLES, ddl
@@ -16,9 +17,11 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     """The Parquet files of a table as a stream with its declared schema, oldest first."""
     # A declared column that the files lack would silently be null; the batch reader complains about it.
     read_table(spark, folder, name, formats=["parquet"])
-    # A file stream takes a folder or a pattern. A pattern with one match also covers a table of one file.
-    pattern = table_path(spark, folder, name, ["parquet"]).removesuffix("parquet") + "{parquet}"
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    path = table_path(spark, folder, name, ["parquet"])
+    if not files.is_folder(spark, path):
+        # A file stream takes a folder or a pattern, so a table of one file becomes a pattern with one match.
+        path = path.removesuffix("parquet") + "{parquet}"
+    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def keep_current(
