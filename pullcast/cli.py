@@ -31,9 +31,11 @@ from pullcast.workspace import output_folder
 
 Job = Callable[..., DataFrame]
 
+_MODULES = (collect, storage, features, datasets, linear, forests, networks, evaluation, profiles, steps, streams)
+# Every public function of those modules is a job.
 JOBS: dict[str, Job] = {
     name: job
-    for module in (collect, storage, features, datasets, linear, forests, networks, evaluation, profiles, steps, streams)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

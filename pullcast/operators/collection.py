@@ -132,23 +132,23 @@ def outstanding_requests(responses: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(stored: DataFrame, crawled: DataFrame | None = None) -> DataFrame:
-    """The most recently updated row of every pull request in two lists, with the ``outcome`` of merging them.
+def newest_versions(prs: DataFrame) -> DataFrame:
+    """The most recently updated row of every pull request. Ties go to the greatest values, not to row order."""
+    others = [name for name in prs.columns if name not in (*PR_KEY, "updated_at")]
+    newest = prs.where("number IS NOT NULL").groupBy(*PR_KEY).agg(F.max(F.struct("updated_at", *others)).alias("row"))
+    return newest.select(*PR_KEY, "row.*").select(*prs.columns)
 
-    On equal update times the stored row stays, so merging the same crawl twice changes nothing. Any
-    remaining tie goes to the greatest values, which makes the result independent of row order.
+
+def list_changes(stored: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The crawled pull requests that are new or newer than stored, as ``outcome`` inserted or updated.
+
+    On equal update times the stored row stays, so the same crawl brings no changes a second time. Of the
+    stored list, only keys and update times are read.
     """
-    candidates = stored.withColumn("is_stored", F.lit(True))
-    if crawled is not None:
-        numbered = crawled.where("number IS NOT NULL").withColumn("is_stored", F.lit(False))
-        candidates = candidates.unionByName(numbered, allowMissingColumns=True)
-    others = [name for name in stored.columns if name not in (*PR_KEY, "updated_at")]
-    winners = candidates.groupBy(*PR_KEY).agg(
-        F.max(F.struct("updated_at", "is_stored", *others)).alias("winner"),
-        F.bool_or("is_stored").alias("was_stored"),
-    )
-    outcome = F.when(F.col("winner.is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return winners.select(*PR_KEY, "winner.*", outcome.alias("outcome")).select(*stored.columns, "outcome")
+    known = stored.selectExpr(*PR_KEY, "updated_at AS stored_at", "true AS is_stored")
+    compared = newest_versions(crawled).join(known, list(PR_KEY), "left")
+    changed = compared.where("is_stored IS NULL OR coalesce(updated_at > stored_at, updated_at IS NOT NULL)")
+    return changed.selectExpr(*crawled.columns, "if(is_stored, 'updated', 'inserted') AS outcome")
 
 
 def _items_of_listed_prs(

@@ -146,8 +146,9 @@ def classification_report(scores: DataFrame, by: Sequence[str] = ()) -> DataFram
     negative, positive = _class_scores("tn", "fn", "fp"), _class_scores("tp", "fp", "fn")
     negatives, positives = F.expr("tn + fp"), F.expr("tp + fn")
     total = negatives + positives
+    weight = F.greatest(total, F.lit(1))
     plain = {name: (negative[name] + positive[name]) / 2 for name in positive}
-    weighted = {name: ratio_or_zero(negative[name] * negatives + positive[name] * positives, total) for name in positive}
+    weighted = {name: (negative[name] * negatives + positive[name] * positives) / weight for name in positive}
     entries = [
         F.struct(F.lit(entry).alias("entry"), *named(figures), support.alias("support"))
         for entry, figures, support in (
@@ -206,9 +207,8 @@ def rank_models(scores: DataFrame) -> DataFrame:
         *by, "'merge' AS task", "row_count", "accuracy AS score", "majority_baseline AS baseline"
     )
     best_first = Window.partitionBy("project", "task").orderBy(F.expr("if(task = 'ttc', score, -score)"), "model")
-    return ttc.unionByName(merge).select(
-        "project", "task", "model", "row_count", "score", "baseline", F.row_number().over(best_first).alias("model_rank")
-    )
+    both = ttc.unionByName(merge).select("project", "task", "model", "row_count", "score", "baseline")
+    return both.withColumn("model_rank", F.row_number().over(best_first))
 
 
 def named(columns: dict[str, Column]) -> list[Column]:

@@ -22,7 +22,6 @@ from pullcast.operators.quantiles import MAX_CELLS, exact_quantiles
 from pullcast.operators.splitting import chronological_split, train_part
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import PR_KEY
-from pullcast.workspace import materialize
 
 STATISTICS_SCHEMA = (
     "position int, feature string, missing_count bigint, median_value double, train_mean double, train_scale double"
@@ -56,7 +55,7 @@ class Dataset:
         """Per group and feature: its gaps, its exact median, and mean and scale of its filled train values."""
         fitted = _fit_statistics(self)
         if self.by:
-            return materialize(fitted)
+            return fitted
         unseen = [(position, name, 0, 0.0, None, None) for position, name in enumerate(self.features)]
         return small_table(self.rows.sparkSession, sorted(fitted.collect()) or unseen, STATISTICS_SCHEMA)
 
@@ -121,15 +120,7 @@ def apply_statistics(
         if scale:
             value = f"({value} - _means[{place}]) / _scales[{place}]"
         prepared[name] = f"{value} AS {quoted(name)}"
-    in_order = F.array_sort(F.collect_list(F.struct("position", "median_value", "train_mean", "train_scale")))
-    per_group = (
-        statistics.where("train_mean IS NOT NULL")
-        .groupBy(*by)
-        .agg(in_order.alias("fitted"))
-        .where("size(fitted) > 0")
-        .selectExpr(*by, "fitted.median_value _medians", "fitted.train_mean _means", "fitted.train_scale _scales")
-    )
-    return attach_summary(rows, per_group, by).selectExpr(*prepared.values())
+    return attach_summary(rows, _one_row_per_group(statistics, by), by).selectExpr(*prepared.values())
 
 
 def with_degree_two_terms(dataset: Dataset) -> Dataset:
@@ -178,6 +169,20 @@ def require_both_classes(dataset: Dataset) -> None:
         raise InputError("The train rows must hold both merged and unmerged pull requests.")
 
 
+def _one_row_per_group(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The statistics of each group that has train rows, as arrays in feature order."""
+    fitted = statistics.where("train_mean IS NOT NULL")
+    columns = ("position", "median_value", "train_mean", "train_scale")
+    if by:
+        arrays = fitted.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("each"))
+        return arrays.selectExpr(
+            *by, "each.median_value AS _medians", "each.train_mean AS _means", "each.train_scale AS _scales"
+        )
+    arrays = list(zip(*sorted(fitted.select(*columns).collect())))[1:]
+    schema = "_medians array<double>, _means array<double>, _scales array<double>"
+    return small_table(statistics.sparkSession, [arrays] if arrays else [], schema)
+
+
 def _fit_statistics(dataset: Dataset) -> DataFrame:
     """Medians and moments, found side by side.
 

@@ -22,7 +22,11 @@ _SKETCH_ACCURACY = 10_000
 
 
 def exact_quantiles(
-    rows: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str], is_large: Column | bool | None = None
+    rows: DataFrame,
+    value: str,
+    fractions: Mapping[str, float],
+    by: Sequence[str],
+    is_large: Column | bool | None = None,
 ) -> DataFrame:
     """One row for each group that has values, with a column for each named fraction.
 
@@ -36,8 +40,8 @@ def exact_quantiles(
         values = values if is_large is False else attach(values, broadcast_if_small(large), by, "left")
 
     cell = F.when(F.lit(is_large), _leading_bits(F.col("value"))).otherwise(F.col("value"))
-    first_cells = values.select(*by, "value", cell.alias("cell"), F.expr("0L AS before"), F.expr("bigint(NULL) AS total"))
-    cells = _cells_around(fractions, first_cells, by)
+    whole_group = {"cell": cell, "before": F.expr("0L"), "total": F.expr("bigint(NULL)")}
+    cells = _cells_around(fractions, values.withColumns(whole_group), by)
     if is_large is not False:
         cells = _refined(cells, values.select(*by, "value"), fractions, by)
 

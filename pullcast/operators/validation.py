@@ -38,13 +38,7 @@ def key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     Rows of one key are compared by a 64-bit hash of their values, so no text is shuffled.
     """
     by = ("table_name", "project")
-    keyed = stack(
-        rows.selectExpr(*_labelled_key(name), f"{_content_hash(rows)} AS content") for name, rows in tables.items()
-    )
-    keys = keyed.groupBy(*by, "key").agg(
-        F.count("*").alias("copies"), (F.min("content") != F.max("content")).alias("differs")
-    )
-    checks = keys.groupBy(*by).agg(
+    checks = _per_key(tables).groupBy(*by).agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("sum(if(key IS NULL, copies, 0)) AS null_keys"),
         F.expr("count_if(key IS NOT NULL AND copies > 1) AS repeated_keys"),
@@ -55,9 +49,8 @@ def key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every key that has more than one row, and so multiplies rows in a join."""
-    keyed = stack(rows.selectExpr(*_labelled_key(name)) for name, rows in tables.items())
-    counts = keyed.where("key IS NOT NULL").groupBy(*keyed.columns).agg(F.count("*").alias("row_count"))
-    return counts.where("row_count > 1")
+    repeated = _per_key(tables).where("key IS NOT NULL AND copies > 1")
+    return repeated.selectExpr("table_name", "project", "key", "copies AS row_count")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,10 +76,16 @@ def _orphan_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return matched.groupBy("table_name", "project").agg(F.expr("sum(if(is_known, 0, count)) AS orphan_rows"))
 
 
-def _labelled_key(name: str) -> list[str]:
-    return [f"'{name}' AS table_name", "project", f"string({RULES[name].key}) AS key"]
+def _per_key(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many ``copies`` each key has, and whether any of them ``differs`` from the others."""
 
+    def of_table(name: str, rows: DataFrame) -> DataFrame:
+        key = RULES[name].key
+        # The hash skips nulls, so it has to be told where they are.
+        content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in map(quoted, rows.columns))})"
+        keys = rows.groupBy("project", key).agg(
+            F.expr("count(*) AS copies"), F.expr(f"min({content}) != max({content}) AS differs")
+        )
+        return keys.selectExpr(f"'{name}' AS table_name", "project", f"string({key}) AS key", "copies", "differs")
 
-def _content_hash(rows: DataFrame) -> str:
-    # The hash skips nulls, so it has to be told where they are.
-    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted, rows.columns))})"
+    return stack(of_table(name, rows) for name, rows in tables.items())

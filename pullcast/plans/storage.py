@@ -68,10 +68,10 @@ def upsert_pr_list(spark: SparkSession, folder: str, *, output: str | None = Non
     table = KeyedTable(spark, f"{output_folder(spark, output, 'list')}/current_pr_list", PR_KEY)
     crawled = ingest_pr_list(spark, folder)
     if table.version() is None:
-        table.upsert(collection.newest_versions(read_table(spark, folder, "pr_list")), 0)
+        stored = collection.newest_versions(read_table(spark, folder, "pr_list").select(*crawled.columns))
+        table.upsert(stored.withColumn("outcome", F.lit("inserted")), 0)
     version = table.version() + 1
-    merged = collection.newest_versions(table.read().drop("outcome"), crawled)
-    table.upsert(merged.where("outcome != 'kept'"), version)
+    table.upsert(collection.list_changes(table.read("updated_at"), crawled), version)
     outcome = F.when(F.col(VERSION) == version, F.col("outcome")).otherwise("kept")
     return table.read_versioned().withColumn("outcome", outcome).drop(VERSION)
 

@@ -40,16 +40,18 @@ class KeyedTable:
         if len(self._current_folders()) > self.snapshot_every:
             self.read_versioned().write.parquet(f"{self.path}/snapshots/{version}", mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.read_versioned().drop(VERSION)
+    def read(self, *columns: str) -> DataFrame:
+        """The current row of every key. Naming ``columns`` keeps all others out of the scan and the shuffle."""
+        return self.read_versioned(*columns).drop(VERSION)
 
-    def read_versioned(self) -> DataFrame:
+    def read_versioned(self, *columns: str) -> DataFrame:
         """The current rows, each with the number of the change that wrote it."""
         folders = self._current_folders()
         if not folders:
             raise InputError(f"Nothing has been written to the table at {self.path} yet.")
         rows = self.spark.read.parquet(*folders)
+        if columns:
+            rows = rows.select(*dict.fromkeys([*self.keys, *columns, self.newest_by, VERSION]))
         if len(folders) == 1:
             return rows
         values = F.struct(*(name for name in rows.columns if name not in self.keys))

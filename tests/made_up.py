@@ -30,6 +30,7 @@ ODD_TIME_TEXTS = [
 # Pull requests per project. Several names need escaping in a path.
 PROJECTS = {"big/core": 150, "mid/a b=c%2F": 60, "all/merged": 12, "007/1": 3, "two/[rows]": 2, "one/row": 1}
 
+_MODELS = ("both", "merge", "ttc", "flat")
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -91,8 +92,9 @@ def odd_tables() -> dict[str, list[Record]]:
         return [{**row, "created_at": None} if chance.random() < 0.03 else row for row in records]
 
     relisted = [{**pr, "title": "changed", "user_login": "ana", "created_at": at(-5)} for pr in prs[:40:8]]
+    logins = ["ana", "Ana", "bot[bot]", "zoe", None]
     people = [
-        {"project": project, "login": chance.choice(["ana", "Ana", "bot[bot]", "zoe", None]), "contributions": count % 4}
+        {"project": project, "login": chance.choice(logins), "contributions": count % 4}
         for project in list(PROJECTS)[:4]
         for count in range(min(12, PROJECTS[project]))
     ]
@@ -107,7 +109,7 @@ def odd_tables() -> dict[str, list[Record]]:
         "pr_features": most_of(prs),
         "author_features": most_of(prs),
         "pr_comment_info": most_of(reviews),
-        "model_scores": most_of([_score(chance, model, pr) for model in ("both", "merge", "ttc", "flat") for pr in prs]),
+        "model_scores": most_of([_score(chance, model, pr) for model in _MODELS for pr in prs]),
         "model_weights": list(_units(chance)),
     }
 
@@ -171,7 +173,7 @@ def _responses(chance: random.Random, prs: list[Record]) -> Iterator[Record]:
 
     def attempts(endpoint: str, body: object, **request: object) -> Iterator[Record]:
         good = response(endpoint, body, **request)
-        bad = [{"status": 502}, {"body": None}, {"body": good["body"][:-1]}, {"body": good["body"] + "]"}, {"body": "7"}]
+        bad = [{"status": 502}, *({"body": text} for text in (None, good["body"][:-1], good["body"] + "]", "7"))]
         for _ in range(chance.choice([1, 1, 1, 2, 3])):
             yield {**good, **chance.choice(bad)} if request["pr_number"] and chance.random() < 0.2 else good
 

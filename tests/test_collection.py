@@ -74,7 +74,7 @@ def test_other_options_replace_the_tables_even_where_they_become_empty(spark, cr
     output = str(tmp_path / "out")
     everything = row_counts(collect.ingest_crawl_archive(spark, crawl, output=output))
     assert everything == {"pr_list": 4, "pr_details": 3, "pr_files": 2, "pr_reviews": 1, "contributors": 3}
-    reports = {name: table.select("pr_number", "reason").collect() for name, table in read_reports(spark, output).items()}
+    reports = {name: rows.select("pr_number", "reason").collect() for name, rows in read_reports(spark, output).items()}
     assert reports == {"rejected_details": [(4, "failed")], "rejected_pages": [(3, "unreadable")]}
 
     fewer = collect.ingest_crawl_archive(spark, crawl, output=output, state="closed", max_prs=1, max_contributors=2)

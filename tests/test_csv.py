@@ -14,7 +14,8 @@ from tests.made_up import ODD_TEXTS
 
 COLUMNS = {"project": "string", "body": "string", "user_login": "string", "number": "bigint"}
 
-awkward_texts = st.lists(st.text('",\\\r\n \t#a\x00\ufeff\U0001f600', min_size=1, max_size=6), min_size=150, max_size=200)
+awkward_text = st.text('",\\\r\n \t#a\x00\ufeff\U0001f600', min_size=1, max_size=6)
+awkward_texts = st.lists(awkward_text, min_size=150, max_size=200)
 # Every example runs Spark jobs, so there are few of them and they are not shrunk.
 few_examples = settings(
     max_examples=4,
@@ -33,7 +34,7 @@ def write_rows(path: Path, rows: list, **dialect) -> None:
 
 @few_examples
 @given(texts=awkward_texts)
-@example(texts=ODD_TEXTS[2:])
+@example(texts=[*ODD_TEXTS[2:], '"\x00'])
 def test_written_text_is_read_back_by_us_and_by_a_standard_reader(spark, tmp_path_factory, texts):
     path = tmp_path_factory.mktemp("export")
     rows = [("a/b", text, text, number) for number, text in enumerate(texts)]
@@ -49,7 +50,7 @@ def test_written_text_is_read_back_by_us_and_by_a_standard_reader(spark, tmp_pat
 
 @few_examples
 @given(texts=awkward_texts)
-@example(texts=ODD_TEXTS[2:])
+@example(texts=[*ODD_TEXTS[2:], '"\x00'])
 def test_files_of_both_row_endings_are_read_together(spark, tmp_path_factory, texts):
     path = tmp_path_factory.mktemp("collected")
     rows = [("a/b", text, text, number) for number, text in enumerate(texts)] + [("a/b", None, None, None)]

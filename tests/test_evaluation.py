@@ -46,7 +46,8 @@ def test_r_squared_at_its_edges(spark, pairs, r2):
 
 def test_ranges_include_their_lower_end_and_may_overlap(spark):
     scores = ttc_scores(spark, (24.0, 0.0), (168.0, 0.0), (720.0, 0.0))
-    assert {row[:2] for row in metrics.metrics_by_range(scores).collect()} == {("24-168", 1), ("168-720", 1), ("720+", 1)}
+    usual = metrics.metrics_by_range(scores)
+    assert {row[:2] for row in usual.collect()} == {("24-168", 1), ("168-720", 1), ("720+", 1)}
     overlapping = metrics.metrics_by_range(scores, ranges=[(0.5, 200), (100, math.inf)])
     assert {row[:2] for row in overlapping.collect()} == {("0.5-200", 2), ("100+", 2)}
 
@@ -84,6 +85,7 @@ def test_the_approximate_roc_area_copes_with_scores_that_crowd_together(spark):
     merged = chance.integers(0, 2, 6000)
     rows = pd.DataFrame({"model": "m", "merged": merged, "probability": 0.99 + 1e-9 * chance.normal(merged)})
     one_class = pd.DataFrame({"model": ["one"], "merged": 1, "probability": 0.3})
-    found = sorted(curves.approximate_roc_area(spark.createDataFrame(pd.concat([rows, one_class])), ["model"]).collect())
+    scores = spark.createDataFrame(pd.concat([rows, one_class]))
+    found = sorted(curves.approximate_roc_area(scores, ["model"]).collect())
     assert found[0].roc_area == pytest.approx(brute_force.roc_area(rows.merged, rows.probability), abs=0.001)
     assert found[1] == ("one", 1, 0, None)

@@ -9,7 +9,8 @@ from tests.made_up import at, write_tables
 
 def test_crawled_features_of_a_hand_worked_project(spark, tmp_path):
     def rows(*records: dict) -> list[dict]:
-        return [{"project": "a/b", "state": "closed", "created_at": at(0), "updated_at": at(1.5), **row} for row in records]
+        usual = {"project": "a/b", "state": "closed", "created_at": at(0), "updated_at": at(1.5)}
+        return [{**usual, **row} for row in records]
 
     folder = write_tables(
         tmp_path,

@@ -24,7 +24,8 @@ def exhaustive_tree(features, labels, weights, queries, depth: int) -> np.ndarra
     splits = [(column, cut) for column in range(features.shape[1]) for cut in np.unique(features[:, column])[:-1]]
     answers = np.full(len(queries), np.average(labels, weights=weights))
     if depth and splits:
-        column, cut = min(splits, key=lambda at: error(features[:, at[0]] <= at[1]) + error(features[:, at[0]] > at[1]))
+        errors = [error(features[:, column] <= cut) + error(features[:, column] > cut) for column, cut in splits]
+        column, cut = splits[np.argmin(errors)]
         for goes_left in (True, False):
             side, asked = (features[:, column] <= cut) == goes_left, (queries[:, column] <= cut) == goes_left
             answers[asked] = exhaustive_tree(features[side], labels[side], weights[side], queries[asked], depth - 1)
@@ -51,7 +52,8 @@ def test_histogram_trees_over_two_blocks_equal_exhaustive_search():
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
     draws = HistogramForest(100, 1, 2, 1, seed=42).draws(np.arange(100), np.arange(1, 5001))
-    np.testing.assert_allclose(np.bincount(draws.ravel())[:4] / draws.size, [0.3679, 0.3679, 0.1839, 0.0613], atol=0.003)
+    shares = np.bincount(draws.ravel()) / draws.size
+    np.testing.assert_allclose(shares[:4], [0.3679, 0.3679, 0.1839, 0.0613], atol=0.003)
     assert np.abs(np.corrcoef(draws) - np.eye(100)).max() < 0.07
 
 
@@ -119,8 +121,8 @@ def test_large_and_small_projects_each_learn_their_own_rule(spark):
         for project, (size, rising) in rules.items()
         for number in range(size)
     ]
-    table = spark.createDataFrame(rows, "project string, number long, created_at timestamp_ntz, merged boolean, x double")
-    dataset = prepare(table, Recipe(predicts_merge=True), ["project"])
+    schema = "project string, number long, created_at timestamp_ntz, merged boolean, x double"
+    dataset = prepare(spark.createDataFrame(rows, schema), Recipe(predicts_merge=True), ["project"])
     found = forest_models.merge_answers_per_group(dataset, ForestSettings(trees=20, block_rows=40)).toPandas()
     assert len(found) == 180 + 80 + 8
     assert ((found.answer > 0.5) == found.merged).all()

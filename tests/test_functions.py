@@ -35,12 +35,14 @@ def test_written_times_are_read_back_unchanged(spark):
 def test_hours_are_signed_fractional_and_ignore_daylight_saving(spark):
     pairs = [(at(1), at(2.5)), (at(4), at(0)), (at(0), at(1000)), (at(0), None), (at(0), at(1 / 3.6e9))]
     times = spark.createDataFrame(pairs, "start timestamp_ntz, end timestamp_ntz")
-    assert [row[0] for row in times.select(hours_between("start", "end")).collect()] == [1.5, -4, 1000, None, 1e-6 / 3600]
+    found = [row[0] for row in times.select(hours_between("start", "end")).collect()]
+    assert found == [1.5, -4, 1000, None, 1e-6 / 3600]
 
 
 def test_only_a_whole_well_formed_array_is_a_page(spark):
     # The broken bodies are made up for this test.
-    broken = ['[{"a": 1},', '[{"a": 1}]]', "[] x", "[],[]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1},]', "{}", "null", ""]
+    broken = ['[{"a": 1},', '[{"a": 1}]]', "[] x", "[],[]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1},]']
+    broken += ["{}", "null", ""]
     expected = {' [ {"a": 1, "a": 2} ]\n': 1, "[]": 0, '[1, null, {"a": 2}]': 3, **dict.fromkeys([*broken, None])}
     for schema in ("struct<>", "struct<a: bigint>", "string"):
         assert applied(spark, expected, F.array_size(parse_items(F.col("text"), schema))) == expected

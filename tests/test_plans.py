@@ -66,7 +66,8 @@ def test_the_newest_pull_requests_are_trimmed_before_the_shuffle(spark, small_fo
 
 
 @pytest.mark.parametrize(
-    "name", ["regression_dataset", "per_project_dataset", "score_saved_model", "score_density", "roc_auc", "explode_pages"]
+    "name",
+    ["regression_dataset", "per_project_dataset", "score_saved_model", "score_density", "roc_auc", "explode_pages"],
 )
 def test_no_cross_join_single_task_or_row_wise_python(spark, small_folder, name):
     plan = final_plan(JOBS[name](spark, small_folder))
