@@ -69,10 +69,12 @@ def _cells_around(fractions: Mapping[str, float], values: DataFrame, by: Sequenc
     cells = values.groupBy(*by, "before", "total", "cell").agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    group = Window.partitionBy(*by)
-    upwards = Window.partitionBy(*by, "before").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    placed = cells.withColumn("total", F.coalesce("total", F.sum("size").over(group)))
-    placed = placed.withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(upwards), F.lit(0)))
+    upwards = Window.partitionBy(*by, "before").orderBy("cell")
+    so_far, overall = (
+        F.sum("size").over(upwards.rowsBetween(Window.unboundedPreceding, last))
+        for last in (Window.currentRow, Window.unboundedFollowing)
+    )
+    placed = cells.withColumns({"before": so_far + F.expr("before - size"), "total": F.coalesce("total", overall)})
     places = [f"{fraction!r}D * (total - 1)" for fraction in fractions.values()]
     wanted = " OR ".join(f"before <= ceil({place}) AND floor({place}) < before + size" for place in places)
     return placed.where(wanted).drop("cell")
