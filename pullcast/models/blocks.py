@@ -5,6 +5,7 @@ larger groups advance together, one Spark job per pass: each block is summarised
 model, the summaries are added up, and the model takes a step. Models live in a table and are never collected.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Sequence
 from typing import Any, Protocol
@@ -96,7 +97,7 @@ def combine_blocks(
         schema = schema_of(summaries, [*keys, "block"], "summary binary")
         parents = summaries.withColumn("parent", F.expr(f"block div {FAN_IN}"))
         summaries = parents.groupBy(*keys, "parent").applyInArrow(merge, schema)
-        blocks = -(-blocks // FAN_IN)
+        blocks = math.ceil(blocks / FAN_IN)
     return summaries
 
 

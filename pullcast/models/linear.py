@@ -1,9 +1,11 @@
 """Ridge, least-squares and logistic regression on the scaled features of a data set.
 
 A fitted model is a table with one row per group: ``intercept`` and ``coefficients``, in feature order.
+A model that may be for unscaled features also has their train ``scales``.
 Intercepts are never penalised, and penalties are added to the summed loss, not to its mean.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +26,8 @@ from pullcast.operators.splitting import train_part
 from pullcast.sources.literals import small_table
 
 _MODEL_SCHEMA = "intercept double, coefficients array<double>"
-# Directions this much weaker than the strongest are floating-point noise of exactly collinear features.
-_COLLINEAR_BELOW = 1e-11
+# Relative variation below this is floating-point noise of constant or exactly collinear features.
+_NOISE = 1e-11
 
 
 def fit_ridge(dataset: Dataset, penalty: float) -> DataFrame:
@@ -39,35 +41,40 @@ def fit_ridge(dataset: Dataset, penalty: float) -> DataFrame:
     return _as_table(train.sparkSession, model)
 
 
-def fit_least_squares(dataset: Dataset, penalty: float = 0.0, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def fit_least_squares(
+    dataset: Dataset, penalty: float = 0.0, degree_two: bool = False, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The objective of ``fit_ridge`` for every group in one pass, and safe for collinear features.
 
-    Among equally good fits it takes the one with the smallest coefficients. Each task reduces its rows to
-    triangular QR factors, which merge like sums but, unlike normal equations, lose no precision (TSQR,
+    Among equally good fits it takes the one with the smallest scaled coefficients. Each task reduces its rows
+    to triangular QR factors, which merge like sums but, unlike normal equations, lose no precision (TSQR,
     Demmel et al. 2012). Only those factors are shuffled.
+
+    With ``degree_two``, the model is for the unscaled columns of ``with_degree_two_terms``. The products are
+    formed inside the tasks, and their scales are read off the factor, so they cost no further pass.
     """
     by = list(dataset.by)
     keys = [*by, "block"]
-    rows = train_part(dataset.scaled).withColumn("one", F.lit(1)).select(
-        *by,
-        F.expr(f"(time_rank - 1) div {block_rows} AS block"),
-        as_array(["one", *dataset.features, "log_ttc_hours"]),
+    rows = train_part(dataset.filled if degree_two else dataset.scaled).select(
+        *by, F.expr(f"(time_rank - 1) div {block_rows} AS block"), "log_ttc_hours", as_array(dataset.features)
     )
+    left, right = np.triu_indices(len(dataset.features) if degree_two else 0)
 
     def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            matrix = to_matrix(batch["values"])
+            values, labels = to_matrix(batch["values"]), batch["log_ttc_hours"].to_numpy()
+            matrix = np.column_stack([np.ones(len(batch)), values, values[:, left] * values[:, right], labels])
             members = list(batch.select(keys).to_pandas().groupby(keys, dropna=False).indices.values())
             factors = pack([_merged_factor([matrix[places]]) for places in members])
             yield batch.select(keys).take([places[0] for places in members]).append_column("summary", factors)
 
     def solve(factors: pa.Table) -> pa.Table:
-        intercept, coefficients = _solve(_merged_factor(unpack(factors["summary"])), penalty)
-        return keyed_like(factors, by, intercept=pa.array([intercept]), coefficients=pa.array([coefficients]))
+        model = _solve(_merged_factor(unpack(factors["summary"])), penalty)
+        return keyed_like(factors, by, **{name: pa.array([value]) for name, value in model.items()})
 
     factors = rows.mapInArrow(factorize, blocks.schema_of(rows, keys, "summary binary"))
-    factors = blocks.combine_blocks(factors, by, -(-dataset.size.train_rows // block_rows), _merged_factor)
-    return factors.groupBy(*by).applyInArrow(solve, blocks.schema_of(rows, by, _MODEL_SCHEMA))
+    factors = blocks.combine_blocks(factors, by, math.ceil(dataset.size.train_rows / block_rows), _merged_factor)
+    return factors.groupBy(*by).applyInArrow(solve, blocks.schema_of(rows, by, _MODEL_SCHEMA, "scales array<double>"))
 
 
 def fit_logistic(dataset: Dataset, max_iterations: int) -> DataFrame:
@@ -115,7 +122,9 @@ def with_merge_probability(rows: DataFrame, model: DataFrame, dataset: Dataset)
 
 
 def top_coefficients(model: DataFrame, features: Sequence[str], limit: int) -> DataFrame:
-    """The features that weigh most in a model. They are scaled, so their coefficients are comparable."""
+    """The features that weigh most in a model, by the coefficients that they have once they are scaled."""
+    if "scales" in model.columns:
+        model = model.withColumn("coefficients", F.zip_with("coefficients", "scales", lambda value, by: value * by))
     terms = F.zip_with(
         "coefficients",
         F.lit(list(features)),
@@ -169,13 +178,16 @@ def _merged_factor(factors: list[np.ndarray]) -> np.ndarray:
     return np.linalg.qr(np.vstack(factors), mode="r")
 
 
-def _solve(factor: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+def _solve(factor: np.ndarray, penalty: float) -> dict[str, float | np.ndarray]:
     """The first row of the factor of [1, features, label] holds the means, and the others the centred problem."""
-    means = factor[0, 1:] / factor[0, 0]
-    width = len(means) - 1
-    centred = np.vstack([factor[1:, 1:], np.sqrt(penalty) * np.eye(width, width + 1)])
-    coefficients = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=_COLLINEAR_BELOW)[0]
-    return means[-1] - means[:-1] @ coefficients, coefficients
+    means, label_mean = factor[0, 1:-1] / factor[0, 0], factor[0, -1] / factor[0, 0]
+    centred, labels = factor[1:, 1:-1], factor[1:, -1]
+    scales = np.linalg.norm(centred, axis=0) / abs(factor[0, 0])
+    varies = scales > _NOISE * np.abs(means)
+    per_unit = varies / np.where(varies, scales, 1)
+    penalised = np.vstack([centred * per_unit, math.sqrt(penalty) * np.eye(len(scales))])
+    coefficients = per_unit * np.linalg.lstsq(penalised, np.pad(labels, (0, len(scales))), rcond=_NOISE)[0]
+    return {"intercept": label_mean - means @ coefficients, "coefficients": coefficients, "scales": scales}
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str], *others: Column) -> DataFrame:

@@ -86,7 +86,8 @@ def polynomial_ttc(
     """
     wide = wide_table(spark, folder, project)
     dataset, model = _fit_polynomial(wide)
-    scores = materialize(model_reports.predictions(_ttc_scores(dataset, model), dataset))
+    scored = linear.with_linear_value(held_out_part(dataset.rows), model, dataset, "predicted_log_ttc")
+    scores = materialize(model_reports.predictions(scored, dataset))
     shape = [(dataset.size.train_rows, dataset.size.group_rows - dataset.size.train_rows, len(dataset.features))]
     reports = {
         **model_reports.ttc_reports(scores),
@@ -181,9 +182,10 @@ def logistic_merge_per_project(spark: SparkSession, folder: str, *, output: str
 
 
 def _fit_polynomial(wide: DataFrame) -> tuple[Dataset, DataFrame]:
-    dataset = preparation.with_degree_two_terms(prepare(wide, inputs.WIDE_CAPPED_TTC))
+    """The data set of all terms, and the model for its unscaled rows."""
+    dataset = prepare(wide, inputs.WIDE_CAPPED_TTC)
     preparation.require_train_rows(dataset)
-    return dataset, materialize(linear.fit_least_squares(dataset))
+    return preparation.with_degree_two_terms(dataset), materialize(linear.fit_least_squares(dataset, degree_two=True))
 
 
 def _ttc_scores(dataset: Dataset, model: DataFrame) -> DataFrame:

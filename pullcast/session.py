@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, which very wide tables would otherwise be run with.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative fits run the same plans again and again, and need more than the default 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the cost of building wide plans.

@@ -1,8 +1,6 @@
 """Headered UTF-8 CSV whose text survives unchanged: line breaks, quotes, backslashes and outer spaces."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +63,9 @@ def read_csv(
     fields = {name: text for name, text in fields.items() if name in columns}
 
     # Spark's own header check would tell LF from CRLF, so header rows are read too and known by their text.
-    is_header = reduce(operator.and_, (_is_heading(text, name) for name, text in fields.items()), F.lit(True))
+    # A short column is tried first, which spares the long texts of all other rows.
+    short = [name for name in fields if columns[name] != "string"][:1]
+    is_header = _spell_their_names(fields, short) & _spell_their_names(fields, list(fields))
     if "project" not in names and sample.count("/project=") > path.count("/project="):
         layout["project"] = "string"
         fields["project"] = F.col("project")
@@ -87,8 +87,9 @@ def _without_row_end(last_field: Column) -> Column:
     return F.when(last_field.endswith("\r"), shortened).otherwise(last_field)
 
 
-def _is_heading(text: Column, name: str) -> Column:
-    return F.lower(F.translate(text, _TO_UNDERSCORE + _DROPPED, "_" * len(_TO_UNDERSCORE))).eqNullSafe(name)
+def _spell_their_names(fields: Mapping[str, Column], names: Sequence[str]) -> Column:
+    text = F.concat_ws(",", *(fields[name] for name in names))
+    return F.lower(F.translate(text, _TO_UNDERSCORE + _DROPPED, "_" * len(_TO_UNDERSCORE))) == ",".join(names)
 
 
 def _typed(text: Column, name: str, kind: str) -> Column:
