@@ -5,6 +5,10 @@ class JobError(Exception):
     """A job cannot run as it was asked to."""
 
 
+class OptionError(JobError, ValueError):
+    """An option has a value that the job does not know or allow."""
+
+
 class InputError(JobError):
     """A folder, table or column is absent, or the rows do not allow the job."""
 

@@ -1,6 +1,5 @@
 """Text columns."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,14 +12,17 @@ MISSING_SPELLINGS = (
 )
 
 
-def null_if_missing(text: Column, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
-    """Null where the whole text is exactly one of ``spellings``."""
-    if not spellings:
-        return text
-    listed = F.from_json(F.lit(json.dumps(list(spellings))), "array<string>")
-    return F.when(~F.array_contains(listed, text), text)
+def null_if_missing(name: str, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
+    """A text column with null wherever the whole text is exactly one of ``spellings``."""
+    text = quoted(name)
+    return F.expr(f"if({text} IN ({', '.join(map(literal, spellings))}), NULL, {text})" if spellings else text)
 
 
 def quoted(name: str) -> str:
     """A column name as it has to be written inside a SQL expression."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A constant text as it has to be written inside a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

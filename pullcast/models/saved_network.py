@@ -66,15 +66,16 @@ def load_network(spark: SparkSession, folder: str, inputs: int, heads: Sequence[
     return network
 
 
-def load_statistics(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
-    """The preparation that was saved with the network in ``folder``, which must be for these ``features``."""
+def load_statistics(spark: SparkSession, folder: str, features: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The ``features`` in the order that the network in ``folder`` takes them, and their saved preparation."""
     path = f"{folder}/model_statistics.parquet"
     if not files.exists(spark, path):
         raise ModelError(f"The model in {folder} was saved without the preparation of its inputs.")
     saved = sorted(spark.read.schema(STATISTICS_SCHEMA).parquet(path).take(len(features) + 1))
-    if [row.feature for row in saved] != list(features):
+    ordered = [row.feature for row in saved]
+    if sorted(ordered) != sorted(features):
         raise ModelError(f"The model in {folder} was not trained on the features {list(features)}.")
-    return small_table(spark, saved, STATISTICS_SCHEMA)
+    return ordered, small_table(spark, saved, STATISTICS_SCHEMA)
 
 
 def with_network_outputs(rows: DataFrame, network: Network, features: Sequence[str]) -> DataFrame:

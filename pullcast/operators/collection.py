@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pullcast.errors import OptionError
 from pullcast.functions.payloads import Fields, field, flatten, object_schema, parse_whole
 from pullcast.operators.joins import attach, listed_prs
 from pullcast.operators.ordering import top_rows
@@ -28,7 +29,7 @@ def pr_list(
 ) -> DataFrame:
     """The listed pull requests in ``state``. ``limit`` keeps the first, and so newest, of each listing."""
     if state not in ("all", "open", "closed"):
-        raise ValueError(f"The state must be all, open or closed, not {state!r}.")
+        raise OptionError(f"The state must be all, open or closed, not {state!r}.")
     items = listing_items(responses, ["pulls"], object_schema(fields), ledger=ledger)
     if state != "all":
         items = items.where(F.col("item.state") == state)

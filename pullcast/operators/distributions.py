@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pullcast.errors import OptionError
 from pullcast.functions.numbers import is_finite
 from pullcast.operators.joins import attach, attach_summary
 from pullcast.operators.labelling import TTC_LABELS
@@ -39,7 +40,7 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str], bins: int) -> Data
     The last bin includes its upper end. If all values are equal, the range is widened by 0.5 each way.
     """
     if bins < 1:
-        raise ValueError(f"A histogram needs at least one bin, not {bins}.")
+        raise OptionError(f"A histogram needs at least one bin, not {bins}.")
     values = rows.select(*by, F.col(value).alias("value")).where(is_finite("value"))
     margin = F.expr("if(min(value) = max(value), 0.5D, 0D)")
     ranges = values.groupBy(*by).agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
@@ -68,7 +69,7 @@ def kernel_density(rows: DataFrame, value: str, by: Sequence[str], points: int =
     digits (the fast Gauss transform of Yang et al. 2003).
     """
     if points < 2:
-        raise ValueError(f"A density needs at least two points, not {points}.")
+        raise OptionError(f"A density needs at least two points, not {points}.")
     values = rows.select(*by, F.col(value).alias("value")).where(is_finite("value"))
     shapes = values.groupBy(*by).agg(
         F.expr("count(*) AS size"),

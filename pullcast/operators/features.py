@@ -33,7 +33,7 @@ def was_merged() -> Column:
 
 def text_lengths() -> list[Column]:
     """Code points in the title and in the body. A missing title has no length, and a missing body is empty."""
-    title, body = (F.length(null_if_missing(F.col(name))).cast("bigint") for name in ("title", "body"))
+    title, body = (F.length(null_if_missing(name)).cast("bigint") for name in ("title", "body"))
     return [title.alias("title_length"), F.coalesce(body, F.lit(0)).alias("body_length")]
 
 
@@ -94,7 +94,7 @@ def crawled_features(
     An author's merge rate covers all of their closed pull requests, also those whose details are absent.
     Titles and bodies are reduced to their lengths in the scan and are never shuffled.
     """
-    named = pr_list.withColumn("user_login", null_if_missing(F.col("user_login")))
+    named = pr_list.withColumn("user_login", null_if_missing("user_login"))
     authored = closed(named).where("user_login IS NOT NULL")
     authors = with_contributions(author_merge_rates(named), contributors)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from pullcast.errors import OptionError
 from pullcast.functions.times import hours_to_close
 from pullcast.operators.features import LAGS
 from pullcast.operators.joins import drop_index_columns
@@ -37,7 +38,7 @@ class Recipe:
 
     def __post_init__(self) -> None:
         if self.lags not in ("none", "raw", "log", "both"):
-            raise ValueError(f"The lags must be none, raw, log or both, not {self.lags!r}.")
+            raise OptionError(f"The lags must be none, raw, log or both, not {self.lags!r}.")
 
     @property
     def labels(self) -> tuple[str, ...]:

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pullcast.errors import OptionError
 from pullcast.operators.joins import attach_summary
 from pullcast.workspace import materialize
 
@@ -66,7 +67,7 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int | None, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, ranked in the column ``name``. None or 0 keeps all."""
     if limit is not None and limit < 0:
-        raise ValueError(f"A limit cannot be negative: {limit}")
+        raise OptionError(f"A limit cannot be negative: {limit}")
     # Up to this limit, Spark trims each group within every input partition before it shuffles.
     trimmed_early = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit and limit <= trimmed_early:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.functions.text import quoted
-from pullcast.operators.joins import attach, listed_prs, stack
+from pullcast.operators.joins import stack
 from pullcast.sources.schemas import PR_KEY
 
 
@@ -61,19 +61,20 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _orphan_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    rules = {name: RULES[name] for name in tables if RULES[name].parent}
-    children = stack(
-        tables[name].selectExpr(
-            f"'{name}' AS table_name", f"'{rule.parent}' AS parent", "project", f"{rule.number} AS number"
-        )
-        for name, rule in rules.items()
+    """Count the rows of all tables per pull request in one shuffle, and add up those that lack a parent row."""
+    parents = {name: RULES[name].parent for name in tables if RULES[name].parent}
+    related = sorted({*parents, *parents.values()})
+    mentions = stack(
+        tables[name].selectExpr("project", f"{RULES[name].number} AS number", f"{place} AS source")
+        for place, name in enumerate(related)
+    )
+    per_pr = mentions.groupBy(*PR_KEY).agg(
+        *(F.expr(f"count_if(source = {place}) AS {name}") for place, name in enumerate(related))
     )
-    parents = stack(
-        listed_prs(tables[name]).selectExpr("*", f"'{name}' AS parent", "true AS is_known")
-        for name in sorted({rule.parent for rule in rules.values()})
+    orphans = per_pr.groupBy("project").agg(
+        *(F.expr(f"sum(if(number IS NULL OR {parent} = 0, {name}, 0)) AS {name}") for name, parent in parents.items())
     )
-    matched = attach(children.groupBy(*children.columns).count(), parents, ("parent", *PR_KEY), "left")
-    return matched.groupBy("table_name", "project").agg(F.expr("sum(if(is_known, 0, count)) AS orphan_rows"))
+    return orphans.unpivot("project", list(parents), "table_name", "orphan_rows")
 
 
 def _per_key(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pullcast.errors import OptionError
 from pullcast.operators import features
 from pullcast.operators.joins import join_wide
 from pullcast.operators.labelling import Recipe
@@ -48,7 +49,7 @@ def feature_table(
         return features.crawled_features(**read_tables(spark, folder, CRAWLED_TABLES, project))
     if source == "stored":
         return read_table(spark, folder, FEATURE_TABLE, project)
-    raise ValueError(f"The source must be curated, crawled or stored, not {source!r}.")
+    raise OptionError(f"The source must be curated, crawled or stored, not {source!r}.")
 
 
 def wide_table(spark: SparkSession, folder: str, project: str | None = None, leftmost_only: bool = False) -> DataFrame:

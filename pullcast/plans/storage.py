@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pullcast.errors import OptionError
 from pullcast.functions.text import MISSING_SPELLINGS
 from pullcast.operators import collection, validation
 from pullcast.operators.joins import drop_index_columns, restrict_to_listed
@@ -85,7 +86,7 @@ def append_review_batches(
     replaces itself instead of being appended twice.
     """
     if batch == "stored":
-        raise ValueError("The name 'stored' is taken by the reviews that are appended to.")
+        raise OptionError("The name 'stored' is taken by the reviews that are appended to.")
     output = output_folder(spark, output, "reviews")
     archived = ingest_pr_reviews(spark, folder).select(F.lit(batch).alias("batch"), "*")
     stored = read_table(spark, folder, "pr_reviews").withColumn("batch", F.lit("stored"))

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pullcast.errors import OptionError
 from pullcast.operators import collection, paging
 from pullcast.operators.collection import State
 from pullcast.operators.joins import stack
@@ -48,14 +49,14 @@ class StoredCrawl:
     ) -> None:
         """Write the list and then, side by side, the tables that depend on it, unless skipped or finished."""
         if unknown := set(skip) - COLLECTED.keys():
-            raise ValueError(f"Cannot skip {sorted(unknown)}: the tables are {', '.join(COLLECTED)}.")
+            raise OptionError(f"Cannot skip {sorted(unknown)}: the tables are {', '.join(COLLECTED)}.")
         responses = self.responses
 
         origin = self._origin(state, max_prs)
         if "pr_list" not in skip and self._note("pr_list") != origin:
             self._write("pr_list", origin, lambda: collection.pr_list(responses, state, max_prs, self._ledger))
 
-        list_note = self._note("pr_list")
+        list_note = self._note("pr_list") or fingerprint(self.spark, self.output, "pr_list")
         origins = {name: self._origin(list_note) for name in COLLECTED if name != "pr_list"}
         origins["contributors"] = self._origin(list_note, max_contributors)
         pending = [name for name in origins if name not in skip and self._note(name) != origins[name]]

@@ -1,12 +1,12 @@
 """Headered UTF-8 CSV whose text survives unchanged: line breaks, quotes, backslashes and outer spaces."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pullcast.functions.payloads import Fields
-from pullcast.functions.text import MISSING_SPELLINGS, null_if_missing
+from pullcast.functions.text import MISSING_SPELLINGS, literal, null_if_missing, quoted
 from pullcast.functions.times import iso_text, parse_utc
 from pullcast.sources import files
 from pullcast.sources.literals import small_table
@@ -45,36 +45,49 @@ def write_empty_csv(projects: DataFrame, columns: Sequence[str], path: str) -> N
 def read_csv(
     spark: SparkSession, path: str, columns: Fields, missing: Sequence[str] = MISSING_SPELLINGS
 ) -> DataFrame:
-    """Load those of the declared ``columns`` that the files have. Empty and ``missing`` text becomes null.
+    """Load CSV files with the declared types of ``columns``. Empty and ``missing`` text becomes null.
 
     Files may end their rows with LF or CRLF, and both kinds are read in one scan: rows are cut at LF, and
     a CR left at the end of a row shows that the file uses CRLF. Free text that itself ends in a bare CR
     must therefore not be the last column.
 
-    All files must have the same header. Any other, like any value of the wrong type, fails the read.
+    All files must have the same header. Any other, like any value of the wrong type, fails the read. If the
+    files have columns that are not declared, one further scan finds their types.
     """
     sample = files.any_data_file(spark, path)
     if sample is None:
         return small_table(spark, [], ddl(columns))
-    names = [column_name(heading) for heading in spark.read.csv(sample, header=True, escape='"').columns]
-    layout = {f"field_{place}": "string" for place in range(len(names))}
-    fields = {name: F.col(place) for name, place in zip(names, layout)}
-    fields[names[-1]] = _without_row_end(fields[names[-1]])
-    fields = {name: text for name, text in fields.items() if name in columns}
+    texts = _read_as_text(spark, path, sample, columns)
+    texts = texts.withColumns({name: null_if_missing(name, missing) for name in texts.columns if name != "project"})
+    kinds = {name: kind for name, kind in columns.items() if name in texts.columns}
+    kinds.update(_narrowest_types(texts, [name for name in texts.columns if name not in columns]))
+    return texts.select(*(_typed(name, kind).alias(name) for name, kind in kinds.items()))
+
+
+def _read_as_text(spark: SparkSession, path: str, sample: str, columns: Fields) -> DataFrame:
+    """Every column of the header of ``sample``, and the project if it is in the path, as text."""
+    headings = spark.read.csv(sample, header=True, escape='"').columns
+    # Spark names a column without a heading by its place. In first place, it is the row label of an export.
+    names = ["unnamed_0" if heading == "_c0" else column_name(heading) for heading in headings]
+    in_path = ["project"] if "project" not in names and sample.count("/project=") > path.count("/project=") else []
+    rows = spark.read.options(**DIALECT).csv(path, ddl(dict.fromkeys(names + in_path, "string")), multiLine=True)
+    rows = rows.withColumn(names[-1], _without_row_end(F.col(quoted(names[-1]))))
 
     # Spark's own header check would tell LF from CRLF, so header rows are read too and known by their text.
     # A short column is tried first, which spares the long texts of all other rows.
-    short = [name for name in fields if columns[name] != "string"][:1]
-    is_header = _spell_their_names(fields, short) & _spell_their_names(fields, list(fields))
-    if "project" not in names and sample.count("/project=") > path.count("/project="):
-        layout["project"] = "string"
-        fields["project"] = F.col("project")
-    typed = [
-        _typed(null_if_missing(fields[name], () if name == "project" else missing), name, kind).alias(name)
-        for name, kind in columns.items()
-        if name in fields
-    ]
-    return spark.read.options(**DIALECT).csv(path, ddl(layout), multiLine=True).where(~is_header).select(*typed)
+    declared = [name for name in names if name in columns]
+    short = [name for name in declared if columns[name] != "string"][:1]
+    return rows.where(~(_spell_their_names(short) & _spell_their_names(declared)))
+
+
+def _narrowest_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """Double for columns of numbers, boolean for those of true and false, and string for the rest."""
+
+    def narrowest(text: str) -> str:
+        return f"""CASE WHEN count({text}) = count(try_cast({text} AS double)) THEN 'double'
+                        WHEN every(lower({text}) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END"""
+
+    return dict(zip(names, texts.selectExpr(*(narrowest(quoted(name)) for name in names)).first())) if names else {}
 
 
 def _per_project(rows: DataFrame) -> DataFrameWriter:
@@ -87,15 +100,18 @@ def _without_row_end(last_field: Column) -> Column:
     return F.when(last_field.endswith("\r"), shortened).otherwise(last_field)
 
 
-def _spell_their_names(fields: Mapping[str, Column], names: Sequence[str]) -> Column:
-    text = F.concat_ws(",", *(fields[name] for name in names))
+def _spell_their_names(names: Sequence[str]) -> Column:
+    text = F.concat_ws(",", *map(quoted, names))
     return F.lower(F.translate(text, _TO_UNDERSCORE + _DROPPED, "_" * len(_TO_UNDERSCORE))) == ",".join(names)
 
 
-def _typed(text: Column, name: str, kind: str) -> Column:
+def _typed(name: str, kind: str) -> Column:
+    text = quoted(name)
     if kind == "string":
-        return text
+        return F.col(text)
     if kind == "timestamp_ntz":
-        return parse_utc(text)
-    complaint = F.concat(F.lit(f"The CSV column {name} must hold {kind} values but has: "), text)
-    return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), F.raise_error(complaint)))
+        return parse_utc(F.col(text))
+    # An export writes 12.0 for 12 in a column of whole numbers that has gaps.
+    readings = f"try_cast({text} AS {kind}), try_cast(regexp_replace({text}, '[.]0+$', '') AS {kind})"
+    complaint = literal(f"The CSV column {name} must hold {kind} values but has: ")
+    return F.expr(f"if({text} IS NULL, NULL, coalesce({readings}, raise_error({complaint} || {text})))")

@@ -14,6 +14,12 @@ def project_folder(table_path: str, project: str) -> str:
     return f"{table_path}/project={name}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

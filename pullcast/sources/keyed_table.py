@@ -35,10 +35,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key once, as the change numbered ``version``."""
-        change = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-        change.write.parquet(f"{self.path}/changes/{version}", mode="overwrite")
+        self._write(rows.withColumn(VERSION, F.lit(version).cast("bigint")), "changes", version)
         if len(self._current_folders()) > self.snapshot_every:
-            self.read_versioned().write.parquet(f"{self.path}/snapshots/{version}", mode="overwrite")
+            self._write(self.read_versioned(), "snapshots", version)
 
     def read(self, *columns: str) -> DataFrame:
         """The current row of every key. Naming ``columns`` keeps all others out of the scan and the shuffle."""
@@ -58,6 +57,10 @@ class KeyedTable:
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, self.newest_by).alias("newest"))
         return newest.select(*self.keys, "newest.*")
 
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{kind}/{version}", mode="overwrite")
+
     def _current_folders(self) -> list[str]:
         snapshot = max(self._finished("snapshots"), default=-1)
         later = [f"{self.path}/changes/{number}" for number in self._finished("changes") if number > snapshot]

@@ -1,6 +1,7 @@
 """Declared columns of every table. Times are zone-free and hold UTC."""
 
 from pullcast.functions.payloads import Fields
+from pullcast.functions.text import quoted
 
 PR_KEY = ("project", "number")
 
@@ -61,7 +62,7 @@ def _counts(*names: str) -> dict[str, str]:
 _PR = {"project": "string", "number": "bigint"}
 _PR_TIMES = dict.fromkeys(("created_at", "updated_at", "merged_at", "closed_at"), "timestamp_ntz")
 
-# The columns a table must have. A Parquet table may bring more, and they are passed on.
+# The columns a table must have. It may bring more, and they are passed on.
 TABLES: dict[str, dict[str, str]] = {
     "api_responses": {
         "response_id": "bigint",
@@ -125,4 +126,4 @@ TABLES: dict[str, dict[str, str]] = {
 
 def ddl(columns: Fields) -> str:
     """Declared columns as the schema text that Spark's readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

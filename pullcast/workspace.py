@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pullcast.errors import JobError
+from pullcast.sources import files
 
 _choosing_folder = threading.Lock()
 
@@ -19,11 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+        configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if configured:
+            if current is None or not current.startswith(files.qualified(spark, configured)):
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise JobError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pullcast-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="pullcast-"))
         return context.getCheckpointDir()
 
 

@@ -70,8 +70,17 @@ def test_missing_spellings_are_a_parameter_and_never_apply_to_the_project(spark,
     assert found == [("N/A", "N/A", 1), ("N/A", None, 2)]
 
 
+def test_undeclared_columns_get_the_narrowest_type_that_fits_all_their_values(spark, tmp_path):
+    header = ["", "project", "login", "contributions", "Avg. Size", "is_bot", "note"]
+    rows = [[0, "a/b", "ana", "7.0", "1", "True", "1"], [1, "a/b", "zoe", "", "NaN", "False", "x"]]
+    write_rows(tmp_path / "contributors.csv", [header, *rows])
+    found = read_table(spark, str(tmp_path), "contributors")
+    assert found.columns[3:] == ["unnamed_0", "avg._size", "is_bot", "note"]
+    assert [row[2:] for row in found.collect()] == [(7, 0.0, 1.0, True, "1"), (None, 1.0, None, False, "x")]
+
+
 def test_a_single_projects_file_is_read_by_column_name(spark, tmp_path):
-    write_rows(tmp_path / "contributors.csv", [["\ufeffcontributions", "extra", "Login"], [7, "x", "ana"]])
+    write_rows(tmp_path / "contributors.csv", [["\ufeffcontributions", "Login"], [7, "ana"]])
     assert read_table(spark, str(tmp_path), "contributors", "a/b").collect() == [("a/b", "ana", 7)]
     with pytest.raises(InputError, match="lacks the columns: project"):
         read_table(spark, str(tmp_path), "contributors")

@@ -126,3 +126,12 @@ def test_large_and_small_projects_each_learn_their_own_rule(spark):
     found = forest_models.merge_answers_per_group(dataset, ForestSettings(trees=20, block_rows=40)).toPandas()
     assert len(found) == 180 + 80 + 8
     assert ((found.answer > 0.5) == found.merged).all()
+
+
+@pytest.mark.parametrize("job", [forests.forest_ttc, forests.forest_merge, forests.forest_oob_score])
+def test_answers_of_a_forest_with_one_train_row_are_that_rows_label(spark, odd_folder, job):
+    rows = run_sql(odd_folder, datasets_sql.PER_PROJECT_DATASET).to_pandas()
+    train = rows[(rows.project == "two/[rows]") & (rows.split == "train")].iloc[0]
+    (found,) = job(spark, odd_folder, project="two/[rows]", **SMALL).collect()
+    expected = {"predicted_log_ttc": train.log_ttc_hours, "probability": train.merged, "oob_prediction": None}
+    assert all(found[name] == pytest.approx(value) for name, value in expected.items() if name in found)

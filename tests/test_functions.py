@@ -63,4 +63,6 @@ def test_nested_fields_are_null_unless_every_step_is_an_object(spark):
 
 def test_missing_spellings_must_match_the_whole_text(spark):
     expected = {"N/A": None, "": None, "nan": None, " N/A": " N/A", "NONE": "NONE"}
-    assert applied(spark, expected, null_if_missing(F.col("text"))) == expected
+    assert applied(spark, expected, null_if_missing("text")) == expected
+    own = {"\\N": None, "it's": None, "N": "N"}
+    assert applied(spark, own, null_if_missing("text", ["\\N", "it's"])) == own
