@@ -121,17 +121,25 @@ def fit_groups(train: DataFrame, by: Sequence[str], columns: Sequence[str], lear
 
     first_blocks = _seated(rows.where("block = 0"), by, "block")
     passes = [materialize(first_blocks.groupBy("seat", *by).applyInArrow(start, schema))]
-    large_groups = _seated(rows.where("blocks > 1"), by, "block").persist()
+    most_blocks, units = passes[0].where("NOT done").agg(F.max("blocks"), F.sum("blocks")).first()
+    if not units:
+        return passes[0].drop("done")
+    large_groups = _seated(rows.where("blocks > 1"), by, "block", units).persist()
     try:
-        while most_blocks := (unfinished := passes[-1].where("NOT done")).agg(F.max("blocks")).first()[0]:
-            passes.append(materialize(_next_pass(large_groups, unfinished, by, learner, most_blocks)))
+        while not (unfinished := passes[-1].where("NOT done")).isEmpty():
+            passes.append(materialize(_next_pass(large_groups, unfinished, by, learner, most_blocks, units)))
     finally:
         large_groups.unpersist()
     return stack(passes).where("done").drop("done")
 
 
 def per_block(
-    rows: DataFrame, models: DataFrame, by: Sequence[str], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    rows: DataFrame,
+    models: DataFrame,
+    by: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    max_tasks: float = math.inf,
 ) -> DataFrame:
     """Call ``work`` with each block of ``rows`` and the parts of its group's model."""
 
@@ -139,7 +147,7 @@ def per_block(
         return work(block.sort_by("time_rank"), parts.sort_by("part")) if block and parts else pa.table({})
 
     copies = models.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    return _cogrouped(rows, copies, by, "block").applyInArrow(when_both_present, schema)
+    return _cogrouped(rows, copies, by, "block", max_tasks).applyInArrow(when_both_present, schema)
 
 
 def _fit_one_block(learner: Learner, state: State, block: Any) -> State:
@@ -149,7 +157,9 @@ def _fit_one_block(learner: Learner, state: State, block: Any) -> State:
     return state
 
 
-def _next_pass(rows: DataFrame, models: DataFrame, by: Sequence[str], learner: Learner, blocks: int) -> DataFrame:
+def _next_pass(
+    rows: DataFrame, models: DataFrame, by: Sequence[str], learner: Learner, blocks: int, max_tasks: int
+) -> DataFrame:
     def summarize(block: pa.Table, parts: pa.Table) -> pa.Table:
         states = unpack(parts["state"])
         encoded = learner.encode(states[0], to_matrix(block["values"]))
@@ -161,11 +171,11 @@ def _next_pass(rows: DataFrame, models: DataFrame, by: Sequence[str], learner: L
         return keyed_like(model, [*by, "blocks", "part"], state=pack([state]), done=pa.array([done]))
 
     schema = schema_of(rows, [*by, "block"], "part bigint", "summary binary")
-    totals = combine_blocks(per_block(rows, models, by, summarize, schema), [*by, "part"], blocks)
-    return _cogrouped(totals, models, by, "part").applyInArrow(step, models.schema)
+    totals = combine_blocks(per_block(rows, models, by, summarize, schema, max_tasks), [*by, "part"], blocks)
+    return _cogrouped(totals, models, by, "part", max_tasks).applyInArrow(step, models.schema)
 
 
-def _seated(rows: DataFrame, by: Sequence[str], index: str) -> DataFrame:
+def _seated(rows: DataFrame, by: Sequence[str], index: str, max_tasks: float = math.inf) -> DataFrame:
     """Send the consecutive blocks or parts of a group to consecutive partitions, unless they are there already.
 
     Hashing would pile some of these few, costly units onto one task, and Spark would merge partitions that
@@ -173,11 +183,13 @@ def _seated(rows: DataFrame, by: Sequence[str], index: str) -> DataFrame:
     """
     if "seat" in rows.columns:
         return rows
-    seats = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seats = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), max_tasks)
     seat = F.pmod(F.hash(F.lit(0), *by).cast("bigint") + F.col(index), F.lit(seats)).cast("int")
     return rows.withColumn("seat", seat).repartitionById(seats, "seat").sortWithinPartitions("seat", *by, index)
 
 
-def _cogrouped(left: DataFrame, right: DataFrame, by: Sequence[str], index: str) -> PandasCogroupedOps:
-    first, second = (_seated(side, by, index).groupBy("seat", *by, index) for side in (left, right))
+def _cogrouped(
+    left: DataFrame, right: DataFrame, by: Sequence[str], index: str, max_tasks: float
+) -> PandasCogroupedOps:
+    first, second = (_seated(side, by, index, max_tasks).groupBy("seat", *by, index) for side in (left, right))
     return first.cogroup(second)

@@ -9,7 +9,7 @@ from pullcast.errors import OptionError
 from pullcast.functions.payloads import Fields, field, flatten, object_schema, parse_whole
 from pullcast.operators.joins import attach, listed_prs
 from pullcast.operators.ordering import top_rows
-from pullcast.operators.paging import ITEM_ORDER, LISTING, audit_listings, failure_reason, listing_items
+from pullcast.operators.paging import ITEM_ORDER, LISTING, Listings, failure_reason
 from pullcast.sources import schemas
 from pullcast.sources.schemas import PR_KEY
 
@@ -21,16 +21,12 @@ _REQUEST = (*LISTING, "page", "response_id", "status")
 
 
 def pr_list(
-    responses: DataFrame,
-    state: State = "all",
-    limit: int | None = None,
-    ledger: DataFrame | None = None,
-    fields: Fields = schemas.PR_LIST_FIELDS,
+    listings: Listings, state: State = "all", limit: int | None = None, fields: Fields = schemas.PR_LIST_FIELDS
 ) -> DataFrame:
     """The listed pull requests in ``state``. ``limit`` keeps the first, and so newest, of each listing."""
     if state not in ("all", "open", "closed"):
         raise OptionError(f"The state must be all, open or closed, not {state!r}.")
-    items = listing_items(responses, ["pulls"], object_schema(fields), ledger=ledger)
+    items = listings.items(["pulls"], object_schema({"state": "string", **fields}))
     if state != "all":
         items = items.where(F.col("item.state") == state)
     if limit:
@@ -38,12 +34,6 @@ def pr_list(
     return items.select("project", *flatten(F.col("item"), fields))
 
 
-def pr_numbers(responses: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """Project and number of every row of ``pr_list``, without parsing or shuffling its text."""
-    items = listing_items(responses, ["pulls"], "struct<number: bigint>", ledger=ledger)
-    return items.select("project", "item.number")
-
-
 def detail_responses(responses: DataFrame) -> DataFrame:
     """Every response about a single pull request. ``detail`` is its parsed body, or null if it has none."""
     detail = F.when(F.col("status") == 200, parse_whole(F.col("body"), object_schema(_DETAIL_BODY)))
@@ -74,37 +64,35 @@ def rejected_details(details: DataFrame) -> DataFrame:
     return _with_reason(details.where("detail IS NULL"))
 
 
-def rejected_pages(ledger: DataFrame) -> DataFrame:
+def rejected_pages(listings: Listings) -> DataFrame:
     """The pages whose last attempt failed or cannot be read, with the reason."""
-    return _with_reason(ledger.where("item_count IS NULL"))
+    return _with_reason(listings.ledger.where("item_count IS NULL"))
 
 
-def pr_files(responses: DataFrame, listed: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def pr_files(listings: Listings, listed: DataFrame) -> DataFrame:
     """One row per changed file of each listed pull request."""
-    return _items_of_listed_prs(responses, listed, "files", schemas.FILE_FIELDS, ledger)
+    return _items_of_listed_prs(listings, listed, "files", schemas.FILE_FIELDS)
 
 
-def pr_reviews(responses: DataFrame, listed: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def pr_reviews(listings: Listings, listed: DataFrame) -> DataFrame:
     """One row per review of each listed pull request."""
-    return _items_of_listed_prs(responses, listed, "reviews", schemas.REVIEW_FIELDS, ledger)
+    return _items_of_listed_prs(listings, listed, "reviews", schemas.REVIEW_FIELDS)
 
 
-def contributors(
-    responses: DataFrame, listed: DataFrame, limit: int | None = None, ledger: DataFrame | None = None
-) -> DataFrame:
+def contributors(listings: Listings, listed: DataFrame, limit: int | None = None) -> DataFrame:
     """The first ``limit`` contributors, in listing order, of every project that has pull requests."""
     fields = schemas.CONTRIBUTOR_FIELDS
-    items = listing_items(responses, ["contributors"], object_schema(fields), ranked=True, ledger=ledger)
+    items = listings.items(["contributors"], object_schema(fields), ranked=True)
     if limit:
         items = items.where(F.col("item_rank") <= limit)
     people = items.select("project", "item_rank", *flatten(F.col("item"), fields))
     return attach(people, listed.select("project").distinct(), ["project"], "left_semi")
 
 
-def first_nested_object(responses: DataFrame, path: str, fields: Fields) -> DataFrame:
+def first_nested_object(listings: Listings, path: str, fields: Fields) -> DataFrame:
     """Per project, the ``fields`` of the object at ``path`` in the first listed pull request that has one."""
     root = path.split(".")[0]
-    items = listing_items(responses.where("pr_number IS NULL"), ["pulls"], object_schema({root: "variant"}))
+    items = listings.items(["pulls"], object_schema({root: "variant"})).where("pr_number IS NULL")
     item = F.col("item")
     is_object = F.try_variant_get(field(item, path, "variant"), "$", "map<string, variant>").isNotNull()
     values = [field(item, f"{path}.{name}", kind).alias(name.replace(".", "_")) for name, kind in fields.items()]
@@ -112,13 +100,14 @@ def first_nested_object(responses: DataFrame, path: str, fields: Fields) -> Data
     return items.where(is_object).groupBy("project").agg(first.alias("first")).select("project", "first.*")
 
 
-def outstanding_requests(responses: DataFrame, ledger: DataFrame) -> DataFrame:
+def outstanding_requests(responses: DataFrame) -> DataFrame:
     """The requests that a crawl still has to make, each with the page to go on from and the reason."""
-    listed = pr_numbers(responses, ledger).select("project", F.col("number").alias("pr_number")).distinct()
+    listings = Listings(responses)
+    listed = listings.pr_numbers().select("project", F.col("number").alias("pr_number")).distinct()
     needs = listed.select("project", F.inline(_requests_of_a_pr())).unionByName(
         responses.select("project", F.lit("pulls").alias("endpoint")), allowMissingColumns=True
     )
-    listings = audit_listings(ledger).select(
+    paged = listings.outcomes().select(
         *LISTING, F.coalesce("stop_page", F.col("last_page") + 1).alias("next_page"), "outcome"
     )
     outcome = F.when(F.col("detail").isNotNull(), "complete").otherwise(failure_reason(F.col("status")))
@@ -127,7 +116,7 @@ def outstanding_requests(responses: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy(*LISTING)
         .agg(F.max_by(outcome, "response_id").alias("outcome"))
     )
-    progress = attach(needs.distinct(), listings.unionByName(details, allowMissingColumns=True), LISTING, "left")
+    progress = attach(needs.distinct(), paged.unionByName(details, allowMissingColumns=True), LISTING, "left")
     return progress.where("outcome IS DISTINCT FROM 'complete'").selectExpr(
         *LISTING, "coalesce(next_page, 1) AS next_page", "coalesce(outcome, 'missing') AS reason"
     )
@@ -152,10 +141,8 @@ def list_changes(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     return changed.selectExpr(*crawled.columns, "if(is_stored, 'updated', 'inserted') AS outcome")
 
 
-def _items_of_listed_prs(
-    responses: DataFrame, listed: DataFrame, endpoint: str, fields: Fields, ledger: DataFrame | None
-) -> DataFrame:
-    items = listing_items(responses, [endpoint], object_schema(fields), ledger=ledger, only_prs=listed)
+def _items_of_listed_prs(listings: Listings, listed: DataFrame, endpoint: str, fields: Fields) -> DataFrame:
+    items = listings.items([endpoint], object_schema(fields), only_prs=listed)
     return items.select("project", "pr_number", *flatten(F.col("item"), fields))
 
 

@@ -1,8 +1,9 @@
 """Paged listings in an archive of API responses.
 
 A collector walks a listing page by page. It stops before a page that failed or cannot be read, and after a
-page that is not full. Which pages count is worked out on a ledger that holds no bodies, so the items of even
-the longest listing are shuffled only once, by response.
+page that is not full. One scan of the bodies yields a small ledger, on which it is worked out which pages count
+and which pull requests are listed. A second scan parses the wanted fields, and those are shuffled only once, by
+response, however long their listing is.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pullcast.functions.payloads import parse_items
 from pullcast.operators.joins import attach, listed_prs
 from pullcast.operators.ordering import with_running_totals
+from pullcast.workspace import materialize
 
 LISTING = ("project", "endpoint", "pr_number")
 ITEM_ORDER = ("page", "position")
@@ -23,81 +25,91 @@ ITEM_KEYS = {"pulls": "number", "files": "filename", "reviews": "id", "contribut
 PAGED_ENDPOINTS = tuple(ITEM_KEYS)
 
 
+class Listings:
+    """The listings of some ``endpoints`` in an archive.
+
+    ``ledger`` has one row per listing and page and describes the last attempt; ``item_count`` is null if that
+    attempt was bad.
+    """
+
+    def __init__(self, responses: DataFrame, endpoints: Sequence[str] = PAGED_ENDPOINTS):
+        self._endpoints = endpoints
+        self._responses = responses.where(F.col("endpoint").isin(*endpoints))
+        attempts = self._responses.withColumn("items", _items_of_page("struct<number: bigint>")).selectExpr(
+            *LISTING,
+            "page",
+            "struct(response_id, status, array_size(items) AS item_count,"
+            " if(endpoint = 'pulls', items.number, NULL) AS numbers) AS attempt",
+        )
+        last_attempts = attempts.groupBy(*LISTING, "page").agg(F.max("attempt").alias("attempt"))
+        self.ledger = materialize(last_attempts.select(*LISTING, "page", "attempt.*"))
+
+    def pr_numbers(self) -> DataFrame:
+        """Project and ``number`` of every item of the pull request lists, from the ledger alone."""
+        return self._taken_pages(["pulls"]).select("project", F.explode("numbers").alias("number"))
+
+    def items(
+        self, endpoints: Sequence[str], item_schema: str, ranked: bool = False, only_prs: DataFrame | None = None
+    ) -> DataFrame:
+        """One row per item that a collector would take: its listing, ``page``, ``position`` and parsed ``item``.
+
+        ``ranked`` adds ``item_rank``, which counts from 1 through the listing. ``only_prs`` keeps the listings
+        of those pull requests alone.
+        """
+        taken = self._taken_pages(endpoints).select(*LISTING, "page", "response_id", "item_count")
+        if only_prs is not None:
+            taken = attach(taken, listed_prs(only_prs, "pr_number"), ("project", "pr_number"))
+        if ranked:
+            taken = with_running_totals(taken, LISTING, ["page"], ["item_count"])
+
+        parsed = self._responses.where(F.col("endpoint").isin(*endpoints)).select(
+            "response_id", _items_of_page(item_schema).alias("items")
+        )
+        pages = parsed.groupBy("response_id").agg(F.first("items").alias("items")).join(taken, "response_id")
+        items = pages.select(*taken.columns, F.posexplode("items").alias("position", "item"))
+        rank = [F.expr("running_item_count - item_count + position + 1 AS item_rank")] if ranked else []
+        return items.select(*LISTING, *rank, *ITEM_ORDER, "item")
+
+    def outcomes(self) -> DataFrame:
+        """One row per listing: how and where it ended, what was taken from it, and its ``last_page``."""
+        stop = F.col("stop")
+        listings = _with_stop(self.ledger).groupBy(*LISTING, "stop").agg(
+            F.sum(F.when(_is_taken(), F.col("item_count")).otherwise(0)).alias("item_count"),
+            F.count_if(F.col("page") > stop["page"]).alias("ignored_pages"),
+            F.max("page").alias("last_page"),
+        )
+        outcome = (
+            F.when(stop.isNull(), "unfinished")
+            .when(stop["item_count"].isNotNull(), "complete")
+            .otherwise(failure_reason(stop["status"]))
+        )
+        ending = [outcome.alias("outcome"), stop["page"].alias("stop_page")]
+        return listings.select(*LISTING, *ending, "item_count", "ignored_pages", "last_page")
+
+    def extra_attempts(self) -> DataFrame:
+        """Per listing, the requests that repeated an earlier one."""
+        pages = self._responses.groupBy(*LISTING, "page").agg(F.count_distinct("response_id").alias("attempts"))
+        return pages.groupBy(*LISTING).agg(F.sum(F.col("attempts") - 1).alias("extra_attempts"))
+
+    def _taken_pages(self, endpoints: Sequence[str]) -> DataFrame:
+        if unread := set(endpoints) - set(self._endpoints):
+            raise ValueError(f"These listings were opened without the endpoints {sorted(unread)}.")
+        return _with_stop(self.ledger.where(F.col("endpoint").isin(*endpoints))).where(_is_taken())
+
+
 def failure_reason(status: Column) -> Column:
     """Why a response without a usable body was of no use."""
     return F.when(status != 200, "failed").otherwise("unreadable")
 
 
-def page_ledger(responses: DataFrame, endpoints: Sequence[str] = PAGED_ENDPOINTS) -> DataFrame:
-    """One row per listing and page, describing its last attempt. ``item_count`` is null if that was bad."""
-    item_count = F.when(F.col("status") == 200, F.array_size(parse_items(F.col("body"), "struct<>")))
-    attempts = responses.where(F.col("endpoint").isin(*endpoints)).select(
-        *LISTING, "page", "response_id", "status", item_count.alias("item_count")
-    )
-    last = F.max(F.struct("response_id", "status", "item_count")).alias("last")
-    pages = attempts.groupBy(*LISTING, "page").agg(last, F.count_distinct("response_id").alias("attempts"))
-    return pages.select(*LISTING, "page", "last.*", "attempts")
-
-
-def listing_items(
-    responses: DataFrame,
-    endpoints: Sequence[str],
-    item_schema: str,
-    ranked: bool = False,
-    ledger: DataFrame | None = None,
-    only_prs: DataFrame | None = None,
-) -> DataFrame:
-    """One row per item that a collector would take: its listing, ``page``, ``position`` and parsed ``item``.
-
-    ``ranked`` adds ``item_rank``, which counts from 1 through the listing. A ``ledger`` that was computed
-    before saves one pass over the bodies. ``only_prs`` keeps the listings of those pull requests alone.
-    """
-    wanted = F.col("endpoint").isin(*endpoints)
-    ledger = page_ledger(responses, endpoints) if ledger is None else ledger.where(wanted)
-    taken = _with_stop(ledger).where(_is_taken()).select(*LISTING, "page", "response_id", "item_count")
-    if only_prs is not None:
-        taken = attach(taken, listed_prs(only_prs, "pr_number"), ("project", "pr_number"))
-    if ranked:
-        taken = with_running_totals(taken, LISTING, ["page"], ["item_count"])
-
-    parsed = responses.where(wanted & (F.col("status") == 200)).select(
-        "response_id", parse_items(F.col("body"), item_schema).alias("items")
-    )
-    pages = parsed.groupBy("response_id").agg(F.first("items").alias("items")).join(taken, "response_id")
-    items = pages.select(*taken.columns, F.posexplode("items").alias("position", "item"))
-    rank = [F.expr("running_item_count - item_count + position + 1 AS item_rank")] if ranked else []
-    return items.select(*LISTING, *rank, *ITEM_ORDER, "item")
-
-
 def item_key(endpoint: Column, item: Column) -> Column:
     """The identifying field of an item that is given as JSON text."""
-    keys = F.from_json(item, ", ".join(f"{name} string" for name in ITEM_KEYS.values()))
-    return F.coalesce(*(F.when(endpoint == listed, keys[name]) for listed, name in ITEM_KEYS.items()))
-
-
-def audit_listings(ledger: DataFrame) -> DataFrame:
-    """One row per listing: how it ended, what was taken from it, and what was fetched in vain."""
-    stop = F.col("stop")
-    listings = _with_stop(ledger).groupBy(*LISTING, "stop").agg(
-        F.sum(F.when(_is_taken(), F.col("item_count")).otherwise(0)).alias("item_count"),
-        F.count_if(F.col("page") > stop["page"]).alias("ignored_pages"),
-        F.sum(F.col("attempts") - 1).alias("extra_attempts"),
-        F.max("page").alias("last_page"),
-    )
-    outcome = (
-        F.when(stop.isNull(), "unfinished")
-        .when(stop["item_count"].isNotNull(), "complete")
-        .otherwise(failure_reason(stop["status"]))
-    )
-    return listings.select(
-        *LISTING,
-        outcome.alias("outcome"),
-        stop["page"].alias("stop_page"),
-        "item_count",
-        "ignored_pages",
-        "extra_attempts",
-        "last_page",
-    )
+    keys = (F.when(endpoint == listed, F.from_json(item, f"{key} string")[key]) for listed, key in ITEM_KEYS.items())
+    return F.coalesce(*keys)
+
+
+def _items_of_page(item_schema: str) -> Column:
+    return F.when(F.col("status") == 200, parse_items(F.col("body"), item_schema))
 
 
 def _with_stop(ledger: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pullcast.functions.payloads import Fields
-from pullcast.operators import collection, paging
+from pullcast.operators import collection
 from pullcast.operators.collection import State
+from pullcast.operators.joins import attach
+from pullcast.operators.paging import LISTING, PAGED_ENDPOINTS, Listings, item_key
 from pullcast.plans.stored_crawl import StoredCrawl, details_with_report
 from pullcast.sources.schemas import REPOSITORY_FIELDS
 from pullcast.sources.tables import read_table
-from pullcast.workspace import materialize, output_folder
+from pullcast.workspace import output_folder
 
 
 def ingest_crawl_archive(
@@ -39,45 +41,45 @@ def ingest_crawl_archive(
 
 def explode_pages(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:
     """One row per item of every paged listing, as JSON text, up to where a collector would stop."""
-    responses = read_table(spark, folder, "api_responses", project)
-    items = paging.listing_items(responses, paging.PAGED_ENDPOINTS, "string", ranked=True)
-    key = paging.item_key(F.col("endpoint"), F.col("item")).alias("item_key")
-    return items.select(*paging.LISTING, "item_rank", "page", key, "item")
+    items = Listings(_archive(spark, folder, project)).items(PAGED_ENDPOINTS, "string", ranked=True)
+    key = item_key(F.col("endpoint"), F.col("item")).alias("item_key")
+    return items.select(*LISTING, "item_rank", "page", key, "item")
 
 
 def ingest_pr_list(
     spark: SparkSession, folder: str, *, project: str | None = None, state: State = "all", limit: int | None = None
 ) -> DataFrame:
     """The archived list of pull requests, optionally only those in one state or the first of each listing."""
-    return collection.pr_list(read_table(spark, folder, "api_responses", project), state, limit)
+    return collection.pr_list(Listings(_archive(spark, folder, project), ["pulls"]), state, limit)
 
 
 def ingest_pr_details(
     spark: SparkSession, folder: str, *, project: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The details of each listed pull request. Those without a usable response go to ``rejected_details``."""
-    responses = read_table(spark, folder, "api_responses", project)
-    return details_with_report(responses, collection.pr_numbers(responses), output_folder(spark, output, "details"))
+    responses = _archive(spark, folder, project)
+    listed = Listings(responses, ["pulls"]).pr_numbers()
+    return details_with_report(responses, listed, output_folder(spark, output, "details"))
 
 
 def ingest_pr_files(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:
     """One row per changed file of each listed pull request, with its whole patch."""
-    responses = read_table(spark, folder, "api_responses", project)
-    return collection.pr_files(responses, collection.pr_numbers(responses))
+    listings = Listings(_archive(spark, folder, project), ["pulls", "files"])
+    return collection.pr_files(listings, listings.pr_numbers())
 
 
 def ingest_pr_reviews(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:
     """One row per review of each listed pull request."""
-    responses = read_table(spark, folder, "api_responses", project)
-    return collection.pr_reviews(responses, collection.pr_numbers(responses))
+    listings = Listings(_archive(spark, folder, project), ["pulls", "reviews"])
+    return collection.pr_reviews(listings, listings.pr_numbers())
 
 
 def ingest_contributors(
     spark: SparkSession, folder: str, *, project: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Logins and commit counts in listing order, for the projects that have pull requests."""
-    responses = read_table(spark, folder, "api_responses", project)
-    return collection.contributors(responses, collection.pr_numbers(responses), limit)
+    listings = Listings(_archive(spark, folder, project), ["pulls", "contributors"])
+    return collection.contributors(listings, listings.pr_numbers(), limit)
 
 
 def ingest_repo_metadata(
@@ -92,16 +94,19 @@ def ingest_repo_metadata(
 
     ``path`` leads to the object, and ``fields`` maps dotted paths within it to Spark types.
     """
-    return collection.first_nested_object(read_table(spark, folder, "api_responses", project), path, fields)
+    return collection.first_nested_object(Listings(_archive(spark, folder, project), ["pulls"]), path, fields)
 
 
 def crawl_listing_audit(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:
     """Whether each archived listing is complete, failed, unreadable or unfinished, and at which page."""
-    ledger = materialize(paging.page_ledger(read_table(spark, folder, "api_responses", project)))
-    return paging.audit_listings(ledger).drop("last_page")
+    listings = Listings(_archive(spark, folder, project))
+    return attach(listings.outcomes().drop("last_page"), listings.extra_attempts(), LISTING)
 
 
 def crawl_resume_plan(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:
     """The requests that a stopped or partly failed crawl still has to make. None of them is sent."""
-    responses = read_table(spark, folder, "api_responses", project)
-    return collection.outstanding_requests(responses, materialize(paging.page_ledger(responses)))
+    return collection.outstanding_requests(_archive(spark, folder, project))
+
+
+def _archive(spark: SparkSession, folder: str, project: str | None) -> DataFrame:
+    return read_table(spark, folder, "api_responses", project)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pullcast.functions.times import parse_utc
-from pullcast.operators import collection, features, paging, validation
+from pullcast.operators import collection, features, validation
+from pullcast.operators.paging import Listings
 from pullcast.plans.inputs import CRAWLED_TABLES, CURATED_TABLES, feature_table, wide_table
 from pullcast.plans.stored_crawl import StoredCrawl
 from pullcast.session import run_together
@@ -128,11 +129,11 @@ def _store(rows: DataFrame, inputs: Mapping[str, DataFrame], project: str | None
 def _archived_features(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of ``archive_to_features``, without storing the collected tables on the way."""
     responses = read_table(spark, folder, "api_responses")
-    ledger = materialize(paging.page_ledger(responses, ("pulls", "reviews", "contributors")).drop("attempts"))
-    listed = materialize(collection.pr_list(responses, ledger=ledger))
+    listings = Listings(responses, ("pulls", "reviews", "contributors"))
+    listed = materialize(listings.pr_numbers())
     return features.crawled_features(
-        listed,
+        materialize(collection.pr_list(listings, state="closed")),
         collection.flatten_details(collection.counted_details(responses, listed)),
-        collection.pr_reviews(responses, listed, ledger),
-        collection.contributors(responses, listed, ledger=ledger),
+        collection.pr_reviews(listings, listed),
+        collection.contributors(listings, listed),
     )

@@ -7,6 +7,7 @@ from pullcast.functions.times import hours_to_close
 from pullcast.operators import collection, features, labelling, metrics, preparation
 from pullcast.operators.joins import attach
 from pullcast.operators.ordering import top_rows
+from pullcast.operators.paging import Listings
 from pullcast.operators.quantiles import exact_quantiles
 from pullcast.plans import inputs
 from pullcast.plans.inputs import PER_PROJECT, FeatureSource, feature_table, wide_table
@@ -25,7 +26,8 @@ def flatten_json_fields(
     spark: SparkSession, folder: str, *, project: str | None = None, fields: Fields = NESTED_FIELDS
 ) -> DataFrame:
     """Any fields of every archived list item, given as dotted paths of any depth with their Spark types."""
-    return collection.pr_list(read_table(spark, folder, "api_responses", project), fields=fields)
+    listings = Listings(read_table(spark, folder, "api_responses", project), ["pulls"])
+    return collection.pr_list(listings, fields=fields)
 
 
 def filter_closed(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:

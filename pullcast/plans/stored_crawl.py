@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pullcast.errors import OptionError
-from pullcast.operators import collection, paging
+from pullcast.operators import collection
 from pullcast.operators.collection import State
 from pullcast.operators.joins import stack
+from pullcast.operators.paging import Listings
 from pullcast.session import run_together
 from pullcast.sources import files
 from pullcast.sources.csv_tables import read_csv, write_csv, write_empty_csv
@@ -50,11 +51,10 @@ class StoredCrawl:
         """Write the list and then, side by side, the tables that depend on it, unless skipped or finished."""
         if unknown := set(skip) - COLLECTED.keys():
             raise OptionError(f"Cannot skip {sorted(unknown)}: the tables are {', '.join(COLLECTED)}.")
-        responses = self.responses
 
         origin = self._origin(state, max_prs)
         if "pr_list" not in skip and self._note("pr_list") != origin:
-            self._write("pr_list", origin, lambda: collection.pr_list(responses, state, max_prs, self._ledger))
+            self._write("pr_list", origin, lambda: collection.pr_list(self._listings, state, max_prs))
 
         list_note = self._note("pr_list") or fingerprint(self.spark, self.output, "pr_list")
         origins = {name: self._origin(list_note) for name in COLLECTED if name != "pr_list"}
@@ -63,12 +63,12 @@ class StoredCrawl:
         if not pending:
             return
         listed = materialize(read_table(self.spark, self.output, "pr_list", self.project).select("project", "number"))
-        ledger = self._ledger
+        listings = self._listings
         builders = {
-            "pr_details": lambda: details_with_report(responses, listed, self.output),
-            "pr_files": lambda: collection.pr_files(responses, listed, ledger),
-            "pr_reviews": lambda: collection.pr_reviews(responses, listed, ledger),
-            "contributors": lambda: collection.contributors(responses, listed, max_contributors, ledger),
+            "pr_details": lambda: details_with_report(self.responses, listed, self.output),
+            "pr_files": lambda: collection.pr_files(listings, listed),
+            "pr_reviews": lambda: collection.pr_reviews(listings, listed),
+            "contributors": lambda: collection.contributors(listings, listed, max_contributors),
         }
         run_together(self.spark, [partial(self._write, name, origins[name], builders[name]) for name in pending])
 
@@ -96,10 +96,10 @@ class StoredCrawl:
         return counts.where("is_archived").drop("is_archived")
 
     @cached_property
-    def _ledger(self) -> DataFrame:
-        ledger = materialize(paging.page_ledger(self.responses).drop("attempts"))
-        write_reports(self.spark, self.output, {"rejected_pages": lambda: collection.rejected_pages(ledger)})
-        return ledger
+    def _listings(self) -> Listings:
+        listings = Listings(self.responses)
+        write_reports(self.spark, self.output, {"rejected_pages": lambda: collection.rejected_pages(listings)})
+        return listings
 
     def _write(self, name: str, origin: str, build: Callable[[], DataFrame]) -> None:
         path, columns = self._path(name), list(TABLES[name])

@@ -57,8 +57,9 @@ def test_each_input_of_the_wide_table_is_shuffled_once(spark, configure, small_f
     assert final_plan(JOBS["wide_pr_table"](spark, small_folder)).count("Exchange hashpartitioning") == 4
 
 
-def test_a_listing_takes_one_scan_for_its_ledger_and_one_for_its_items(spark, small_folder):
-    assert final_plan(JOBS["ingest_pr_list"](spark, small_folder)).count("FileScan") == 2
+@pytest.mark.parametrize("name", ["ingest_pr_list", "ingest_pr_files", "ingest_contributors"])
+def test_after_the_ledger_a_listing_takes_one_more_scan_of_the_archive(spark, small_folder, name):
+    assert final_plan(JOBS[name](spark, small_folder)).count("FileScan") == 1
 
 
 def test_the_newest_pull_requests_are_trimmed_before_the_shuffle(spark, small_folder):
