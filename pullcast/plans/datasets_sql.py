@@ -53,13 +53,13 @@ def scaled(source: str, labels: str, features: Sequence[str], group: str = "") -
 def statistics(source: str, features: Sequence[str]) -> str:
     values = f"SELECT split, unnest({list(features)}) AS feature, unnest([{', '.join(map(finite, features))}]) AS value"
     return f"""
-    SELECT feature, count(*) - count(value) AS missing_count, any_value(middle) AS median_value,
+    SELECT feature, count(split) - count(value) AS missing_count, coalesce(any_value(middle), 0) AS median_value,
            avg(train) AS train_mean, if(min(train) = max(train), 1, stddev_pop(train)) AS train_scale
     FROM (
         SELECT *, coalesce(median(value) OVER (PARTITION BY feature), 0) AS middle,
                if(split = 'train', coalesce(value, middle), NULL) AS train
         FROM ({values} FROM ({split(source)}))
-    ) GROUP BY feature
+    ) RIGHT JOIN (SELECT unnest({list(features)}) AS feature) USING (feature) GROUP BY feature
     """
 
 

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -41,6 +42,28 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     change(dict(before))
 
 
+@pytest.fixture(scope="session")
+def finished_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, finished_cases: dict[str, Future]) -> Callable[[Callable], object]:
+    """``side_by_side(run)`` gives ``run(**parameters)`` for this case of a parametrized test.
+
+    A job on tiny tables leaves most cores idle, so the first case computes all selected cases together.
+    """
+
+    def result_of(run: Callable) -> object:
+        if request.node.nodeid not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                finished_cases.update({case.nodeid: pool.submit(run, **case.callspec.params) for case in cases})
+        return finished_cases[request.node.nodeid].result()
+
+    return result_of
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
