@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pullcast.functions.text import quoted
 from pullcast.operators.joins import stack
+from pullcast.session import shuffle_partitions
 from pullcast.workspace import materialize
 
 BLOCK_ROWS = 100_000
@@ -183,7 +184,7 @@ def _seated(rows: DataFrame, by: Sequence[str], index: str, max_tasks: float = m
     """
     if "seat" in rows.columns:
         return rows
-    seats = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), max_tasks)
+    seats = min(shuffle_partitions(rows.sparkSession), max_tasks)
     seat = F.pmod(F.hash(F.lit(0), *by).cast("bigint") + F.col(index), F.lit(seats)).cast("int")
     return rows.withColumn("seat", seat).repartitionById(seats, "seat").sortWithinPartitions("seat", *by, index)
 

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default, listing a table that is laid out by project starts a task for every project.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # The JVM does not compile longer methods, which very wide tables would otherwise be run with.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative fits run the same plans again and again, and need more than the default 100 compiled classes.
@@ -38,6 +40,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle that the session was configured for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

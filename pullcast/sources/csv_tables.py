@@ -9,6 +9,7 @@ from pullcast.functions.payloads import Fields
 from pullcast.functions.text import MISSING_SPELLINGS, literal, null_if_missing, quoted
 from pullcast.functions.times import iso_text, parse_utc
 from pullcast.sources import files
+from pullcast.sources.layout import project_writer
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import ddl
 
@@ -45,7 +46,9 @@ def write_empty_csv(projects: DataFrame, columns: Sequence[str], path: str) -> N
 def read_csv(
     spark: SparkSession, path: str, columns: Fields, missing: Sequence[str] = MISSING_SPELLINGS
 ) -> DataFrame:
-    """Load CSV files with the declared types of ``columns``. Empty and ``missing`` text becomes null.
+    """Load CSV files with the declared types of ``columns``.
+
+    Text that is empty or in ``missing`` becomes null, except for the project, which every row has.
 
     Files may end their rows with LF or CRLF, and both kinds are read in one scan: rows are cut at LF, and
     a CR left at the end of a row shows that the file uses CRLF. Free text that itself ends in a bare CR
@@ -58,7 +61,10 @@ def read_csv(
     if sample is None:
         return small_table(spark, [], ddl(columns))
     texts = _read_as_text(spark, path, sample, columns)
-    texts = texts.withColumns({name: null_if_missing(name, missing) for name in texts.columns if name != "project"})
+    project = F.expr("coalesce(project, '')")
+    texts = texts.withColumns(
+        {name: project if name == "project" else null_if_missing(name, missing) for name in texts.columns}
+    )
     kinds = {name: kind for name, kind in columns.items() if name in texts.columns}
     kinds.update(_narrowest_types(texts, [name for name in texts.columns if name not in columns]))
     return texts.select(*(_typed(name, kind).alias(name) for name, kind in kinds.items()))
@@ -91,8 +97,8 @@ def _narrowest_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
 
 
 def _per_project(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.hint("rebalance", "project").write.partitionBy("project").mode("overwrite")
-    return writer.options(partitionOverwriteMode="dynamic", **DIALECT, **_VERBATIM)
+    first_column = next(name for name in rows.columns if name != "project")
+    return project_writer(rows, quoted(first_column)).options(**DIALECT, **_VERBATIM)
 
 
 def _without_row_end(last_field: Column) -> Column:

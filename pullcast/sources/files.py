@@ -1,18 +1,7 @@
 """The few file operations Spark has no DataFrame call for. They work on any Hadoop file system."""
 
-import re
-
 from pyspark.sql import SparkSession
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
-
-
-def project_folder(table_path: str, project: str) -> str:
-    """Where a table that is laid out by project keeps the files of ``project``."""
-    name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", project)
-    return f"{table_path}/project={name}"
-
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system."""

@@ -16,6 +16,7 @@ from pullcast.functions.times import parse_utc
 from pullcast.session import run_together
 from pullcast.sources import files
 from pullcast.sources.csv_tables import column_name, read_csv
+from pullcast.sources.layout import project_folder, project_writer
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import TABLES, ddl
 
@@ -50,8 +51,8 @@ def read_table(
         raise InputError(f"Unknown table {name}. Choose one of: {', '.join(TABLES)}.")
     columns = TABLES[name]
     path = table_path(spark, folder, name, formats)
-    if project is not None and files.exists(spark, files.project_folder(path, project)):
-        location = files.project_folder(path, project)
+    if project is not None and files.exists(spark, project_folder(path, project)):
+        location = project_folder(path, project)
     else:
         location = path
     if path.endswith(".csv"):
@@ -72,20 +73,16 @@ def read_tables(
     return dict(zip(names, loaded))
 
 
-def write_by_project(rows: DataFrame, folder: str, name: str, order: str = "number") -> None:
-    """Store a table as Parquet, one folder per project, sorted by ``order``.
-
-    Projects that occur in ``rows`` are replaced whole, and the files of all others stay untouched. A large
-    project is cut into consecutive ranges of ``order``, each written by a task of its own.
-    """
-    laid_out = rows.repartitionByRange("project", order).sortWithinPartitions("project", order)
-    writer = laid_out.write.partitionBy("project").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+def write_by_project(rows: DataFrame, folder: str, name: str) -> None:
+    """Store a table as Parquet per project, in number order, replacing only the projects that ``rows`` has."""
+    project_writer(rows, "number").parquet(f"{folder}/{name}.parquet")
 
 
 def read_back(like: DataFrame, folder: str, name: str) -> DataFrame:
     """A stored Parquet table with exactly the columns of ``like``."""
-    return like.sparkSession.read.schema(like.schema).parquet(f"{folder}/{name}.parquet").select(*like.columns)
+    stored = like.sparkSession.read.schema(like.schema).parquet(f"{folder}/{name}.parquet")
+    # A folder name cannot tell an empty project from a null one, and projects are never null.
+    return stored.select(*like.columns).fillna({"project": ""})
 
 
 def fingerprint(spark: SparkSession, folder: str, name: str) -> str:

@@ -63,11 +63,11 @@ def test_files_of_both_row_endings_are_read_together(spark, tmp_path_factory, te
 
 
 def test_missing_spellings_are_a_parameter_and_never_apply_to_the_project(spark, tmp_path):
-    rows = [["project", "login", "contributions"], ["N/A", "N/A", 1], ["N/A", "-", 2]]
+    rows = [["project", "login", "contributions"], ["N/A", "N/A", 1], ["", "-", 2]]
     write_rows(tmp_path / "contributors.csv", rows)
-    assert storage.scan_csv(spark, str(tmp_path), table="contributors").collect() == [("N/A", None, 1), ("N/A", "-", 2)]
+    assert storage.scan_csv(spark, str(tmp_path), table="contributors").collect() == [("N/A", None, 1), ("", "-", 2)]
     found = storage.scan_csv(spark, str(tmp_path), table="contributors", missing=["-"]).collect()
-    assert found == [("N/A", "N/A", 1), ("N/A", None, 2)]
+    assert found == [("N/A", "N/A", 1), ("", None, 2)]
 
 
 def test_undeclared_columns_get_the_narrowest_type_that_fits_all_their_values(spark, tmp_path):
@@ -96,3 +96,10 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 def test_exporting_twice_leaves_the_rows_once(spark, odd_folder, tmp_path):
     counts = [storage.sink_csv(spark, odd_folder, output=str(tmp_path)).count() for _ in range(2)]
     assert counts == [read_table(spark, odd_folder, "pr_details").count()] * 2
+
+
+def test_a_large_project_is_exported_by_several_tasks(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 'hot', string(id % 20)) AS project", "id AS number")
+    write_csv(rows, str(tmp_path))
+    assert len(list(tmp_path.glob("project=hot/*.csv"))) >= 4
+    assert read_csv(spark, str(tmp_path), COLUMNS).count() == 3000
