@@ -1,4 +1,4 @@
-"""Combining tables. All joins are equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables. All joins are equi-joins, arranged so that Spark can split a key that holds many rows."""
 
 import re
 from collections import Counter

@@ -18,7 +18,7 @@ from pullcast.functions.text import quoted
 from pullcast.operators.joins import attach_summary
 from pullcast.operators.labelling import Recipe, feature_names, labelled_rows
 from pullcast.operators.ordering import GROUP_ROWS
-from pullcast.operators.quantiles import MAX_CELLS, exact_quantiles
+from pullcast.operators.quantiles import MAX_CELLS, quantiles_of_sized_groups
 from pullcast.operators.splitting import chronological_split, train_part
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import PR_KEY
@@ -81,7 +81,7 @@ class Dataset:
 
 
 def prepare(table: DataFrame, recipe: Recipe, by: Sequence[str] = (), medians_from_train: bool = False) -> Dataset:
-    """Label and split ``table``. Its joins run once, however often the data set is read afterwards."""
+    """Label and split ``table``. The result is checkpointed, so later passes do not repeat its joins."""
     rows = labelled_rows(table, recipe)
     features = feature_names(rows, recipe)
     if not features:
@@ -202,9 +202,10 @@ def _fit_statistics(dataset: Dataset) -> DataFrame:
         F.expr("max(train_value) AS highest"),
     )
     if dataset.has_gaps:
-        is_large = dataset.size.group_rows > MAX_CELLS and F.col(GROUP_ROWS) > MAX_CELLS
+        is_large = F.col(GROUP_ROWS) > MAX_CELLS if dataset.size.group_rows > MAX_CELLS else None
         source = "train_value" if dataset.medians_from_train else "value"
-        fitted = moments.join(exact_quantiles(values, source, {"median": 0.5}, keys, is_large), keys, "left")
+        medians = quantiles_of_sized_groups(values, source, {"median": 0.5}, keys, is_large)
+        fitted = moments.join(medians, keys, "left")
     else:
         fitted = moments.withColumn("median", F.lit(0.0))
 

@@ -21,28 +21,32 @@ MAX_CELLS = 65_536
 _SKETCH_ACCURACY = 10_000
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    value: str,
-    fractions: Mapping[str, float],
-    by: Sequence[str],
-    is_large: Column | bool | None = None,
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     """One row for each group that has values, with a column for each named fraction.
 
-    ``value`` must be a finite double or null. A caller who knows which rows belong to groups of more than
-    ``MAX_CELLS`` values, or that none does, saves a scan by saying so in ``is_large``.
+    ``value`` must be a finite double or null.
     """
-    values = rows.withColumn("value", F.col(value)).where("value IS NOT NULL")
-    if is_large is None:
-        large = materialize(values.groupBy(*by).agg((F.count("*") > MAX_CELLS).alias("is_large")).where("is_large"))
-        is_large = False if large.isEmpty() else F.col("is_large")
-        values = values if is_large is False else attach(values, broadcast_if_small(large), by, "left")
+    large = materialize(rows.groupBy(*by).agg((F.count(value) > MAX_CELLS).alias("is_large")).where("is_large"))
+    if large.isEmpty():
+        return quantiles_of_sized_groups(rows, value, fractions, by, None)
+    marked = attach(rows, broadcast_if_small(large), by, "left")
+    return quantiles_of_sized_groups(marked, value, fractions, by, F.col("is_large"))
 
-    cell = F.when(F.lit(is_large), _leading_bits(F.col("value"))).otherwise(F.col("value"))
+
+def quantiles_of_sized_groups(
+    rows: DataFrame, value: str, fractions: Mapping[str, float], by: Sequence[str], is_large: Column | None
+) -> DataFrame:
+    """``exact_quantiles`` without the scan that sizes the groups.
+
+    ``is_large`` must hold for the rows of groups with more than ``MAX_CELLS`` values. None says there are none.
+    """
+    values = rows.withColumn("value", F.col(value)).where("value IS NOT NULL")
+    cell = F.col("value")
+    if is_large is not None:
+        cell = F.when(is_large, _leading_bits(cell)).otherwise(cell)
     whole_group = {"cell": cell, "before": F.expr("0L"), "total": F.expr("bigint(NULL)")}
     cells = _cells_around(fractions, values.withColumns(whole_group), by)
-    if is_large is not False:
+    if is_large is not None:
         cells = _refined(cells, values.select(*by, "value"), fractions, by)
 
     def quantile(fraction: float) -> Column:

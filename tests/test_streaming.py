@@ -1,4 +1,6 @@
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +72,27 @@ def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path):
     assert (found.count(), found.columns) == (0, ["model", "score_date", "row_count", "accuracy", "mae_hours"])
 
 
+def test_a_stream_with_an_interval_goes_on_until_it_is_stopped(spark, tmp_path):
+    def arrive(number: int) -> None:
+        row = {"project": "a/b", "number": number, "state": "closed", "user_login": "ana"}
+        made_up.write_file(tmp_path / "next.parquet", "pr_list", [row])
+        (tmp_path / "next.parquet").rename(tmp_path / f"pr_list.parquet/{number}.parquet")
+
+    (tmp_path / "pr_list.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_author_merge_rate, spark, str(tmp_path), every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in (1, 2):
+                arrive(number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert job.result().collect() == [("a/b", "ana", 2, 0, 0.0)]
+
+
 def test_scoring_needs_a_model(spark, odd_folder, tmp_path):
     with pytest.raises(ModelError, match="no saved model"):
         streams.stream_score_open_prs(spark, odd_folder, model=str(tmp_path))
