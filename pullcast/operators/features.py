@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pullcast.functions.text import null_if_missing
 from pullcast.functions.times import hours_between, parse_utc
-from pullcast.operators.joins import attach, attach_many
+from pullcast.operators.joins import attach, left_join
 from pullcast.sources.schemas import PR_KEY
 
 AUTHOR_KEY = ("project", "user_login")
@@ -31,10 +31,11 @@ def was_merged() -> Column:
     return F.col("merged_at").isNotNull().alias("merged")
 
 
-def text_lengths() -> list[Column]:
-    """Code points in the title and in the body. A missing title has no length, and a missing body is empty."""
+def with_text_lengths(pr_list: DataFrame) -> DataFrame:
+    """Replace title and body by their code points. A missing title has no length, and a missing body is empty."""
     title, body = (F.length(null_if_missing(name)).cast("bigint") for name in ("title", "body"))
-    return [title.alias("title_length"), F.coalesce(body, F.lit(0)).alias("body_length")]
+    lengths = {"title_length": title, "body_length": F.coalesce(body, F.lit(0))}
+    return pr_list.withColumns(lengths).drop("title", "body")
 
 
 def author_merge_rates(pr_list: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def with_sizes(prs: DataFrame, pr_details: DataFrame) -> DataFrame:
 def with_contributions(authors: DataFrame, contributors: DataFrame) -> DataFrame:
     """Add each author's commit count in the project; 0 for someone who is not listed as a contributor."""
     people = contributors.where("login IS NOT NULL").selectExpr("project", "login AS user_login", "contributions")
-    return attach(authors, people, AUTHOR_KEY, "left").fillna({"contributions": 0})
+    return left_join(authors, [people], AUTHOR_KEY).fillna({"contributions": 0})
 
 
 def last_activity(activity: DataFrame, number: str, time: Column) -> DataFrame:
@@ -82,7 +83,7 @@ def review_lags(prs: DataFrame, pr_reviews: DataFrame) -> DataFrame:
     reviews = pr_reviews.selectExpr(
         "project", "pr_number AS number", "id AS review_id", "user_login AS reviewer", "submitted_at"
     )
-    pairs = attach_many(prs.select(*PR_KEY, "created_at"), reviews, PR_KEY)
+    pairs = left_join(prs.select(*PR_KEY, "created_at"), [reviews], PR_KEY)
     return pairs.withColumn("lag_hours", hours_between("created_at", "submitted_at"))
 
 
@@ -91,14 +92,14 @@ def crawled_features(
 ) -> DataFrame:
     """Size, author record and activity lags of every closed pull request that has an author and details.
 
-    An author's merge rate covers all of their closed pull requests, also those whose details are absent.
-    Titles and bodies are reduced to their lengths in the scan and are never shuffled.
+    ``pr_list`` comes from ``with_text_lengths``, so no text is shuffled. An author's merge rate covers all of
+    their closed pull requests, also those whose details are absent.
     """
     named = pr_list.withColumn("user_login", null_if_missing("user_login"))
     authored = closed(named).where("user_login IS NOT NULL")
     authors = with_contributions(author_merge_rates(named), contributors)
 
-    prs = authored.select(*PR_KEY, "user_login", *text_lengths(), *PR_TIMES)
+    prs = authored.select(*PR_KEY, "user_login", "title_length", "body_length", *PR_TIMES)
     prs = attach(with_sizes(prs, pr_details), last_review_lags(authored, pr_reviews), PR_KEY, "left")
     return attach(prs, authors, AUTHOR_KEY).select(
         *PR_KEY,
@@ -125,12 +126,15 @@ def curated_features(
 
     A pull request that one of the two feature tables lacks is dropped, or gets nulls with ``keep_unmatched``.
     """
-    how = "left" if keep_unmatched else "inner"
     prs = closed(pr_info_add_conversation).select(
         *PR_KEY, *PR_TIMES, "merged", "additions", "deletions", update_lag()
     )
-    prs = attach(prs, pr_features.select(*PR_KEY, *CONTENT_FEATURES), PR_KEY, how)
-    prs = attach(prs, author_features.select(*PR_KEY, *AUTHOR_FEATURES), PR_KEY, how)
+    content = pr_features.select(*PR_KEY, *CONTENT_FEATURES)
+    author = author_features.select(*PR_KEY, *AUTHOR_FEATURES)
+    if keep_unmatched:
+        prs = left_join(prs, [content, author], PR_KEY)
+    else:
+        prs = attach(attach(prs, content, PR_KEY), author, PR_KEY)
     return prs if pr_comment_info is None else with_comment_lag(prs, pr_comment_info)
 
 

@@ -3,22 +3,27 @@
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.functions.numbers import double_array
 from pullcast.functions.text import quoted
+from pullcast.session import run_together
 from pullcast.sources.schemas import PR_KEY
 from pullcast.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A key with fewer rows than this is never worth splitting.
+MIN_HOT_ROWS = 10_000
 
 # The row labels that a spreadsheet export leaves behind.
 _INDEX_COLUMN = re.compile(r"unnamed(: |_)0", re.IGNORECASE)
 # The endings that tell the copies of a clashing column apart, from left to right.
 _CLASH_SUFFIXES = ("_x", "_y", "_z")
+_BUCKETS = 1024
 
 
 def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,13 +57,17 @@ def broadcast_if_small(materialized: DataFrame) -> DataFrame:
     return F.broadcast(materialized) if size <= MAX_BROADCAST_BYTES else materialized
 
 
-def attach_many(rows: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join for when one row may have a vast number of ``children``.
+def left_join(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left-join each of ``tables``, in which a key may have a mass of rows: a long thread, or copies of a row.
 
-    Spark cannot split the right side of a left join, so matched and unmatched rows are found separately.
+    Spark cannot split the right side of a left join, so keys are counted first and hot ones are salted.
     """
-    childless = attach(rows, children.select(*keys).distinct(), keys, "left_anti")
-    return attach(rows, children, keys).unionByName(childless, allowMissingColumns=True)
+    salts = run_together(rows.sparkSession, [partial(_salts_of_hot_buckets, table, keys) for table in tables])
+    columns = dict.fromkeys(name for table in (rows, *tables) for name in table.columns)
+    # Salted joins come last, so that no later join gathers their rows in one task again.
+    for table, hot in sorted(zip(tables, salts), key=lambda pair: bool(pair[1])):
+        rows = _salted_left_join(rows, table, keys, hot) if hot else attach(rows, table, keys, "left")
+    return rows.selectExpr(*map(quoted, columns))
 
 
 def stack(batches: Iterable[DataFrame]) -> DataFrame:
@@ -93,7 +102,7 @@ def join_wide(
     tables = [drop_index_columns(table) for table in tables]
     uses = Counter(name for table in tables for name in table.columns)
     seen: Counter[str] = Counter()
-    wide = None
+    renamed = []
     for table in tables:
         names = {key: key for key in keys}
         for name in (name for name in table.columns if name not in keys):
@@ -103,9 +112,29 @@ def join_wide(
                 names[name] = name + (_CLASH_SUFFIXES[copy] if copy < len(_CLASH_SUFFIXES) else f"_{copy + 1}")
             elif copy == 0:
                 names[name] = name
-        renamed = table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()))
-        wide = renamed if wide is None else attach(wide, renamed, keys, "left")
-    return wide
+        renamed.append(table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in names.items())))
+    return left_join(renamed[0], renamed[1:], keys)
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that both sides agree even if their number types differ."""
+    return F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), F.lit(_BUCKETS))
+
+
+def _salts_of_hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Count rows in a fixed number of key buckets. One that stands out gets a salt per average bucket it holds."""
+    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+    average = sum(sizes.values()) / _BUCKETS
+    return {bucket: int(size / average) for bucket, size in sizes.items() if size > max(MIN_HOT_ROWS, 3 * average)}
+
+
+def _salted_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: dict[int, int]) -> DataFrame:
+    """A row of ``table`` takes one salt of its bucket, and a row of ``rows`` meets it under each of them."""
+    ways = F.coalesce(F.create_map(*map(F.lit, chain(*salts.items())))[_bucket(keys)], F.lit(1))
+    spread = table.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), ways))
+    copies = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    unmatched = attach(rows, table.select(*keys).distinct(), keys, "left_anti")
+    return attach(copies, spread, ["_salt", *keys]).drop("_salt").unionByName(unmatched, allowMissingColumns=True)
 
 
 def _with_constants(rows: DataFrame, only_row: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pullcast.functions.times import parse_utc
 from pullcast.operators import collection, features, validation
 from pullcast.operators.paging import Listings
-from pullcast.plans.inputs import CRAWLED_TABLES, CURATED_TABLES, feature_table, wide_table
+from pullcast.plans.inputs import CURATED_TABLES, crawled_tables, feature_table, wide_table
 from pullcast.plans.stored_crawl import StoredCrawl
 from pullcast.session import run_together
 from pullcast.sources import files
@@ -28,7 +28,7 @@ def crawled_pr_features(
 
     Repeated numbers and logins multiply rows; the report ``repeated_keys`` names them.
     """
-    tables = read_tables(spark, folder, CRAWLED_TABLES, project)
+    tables = crawled_tables(spark, folder, project)
     return _store(features.crawled_features(**tables), tables, project, output_folder(spark, output, "features"))
 
 
@@ -132,7 +132,7 @@ def _archived_features(spark: SparkSession, folder: str) -> DataFrame:
     listings = Listings(responses, ("pulls", "reviews", "contributors"))
     listed = materialize(listings.pr_numbers())
     return features.crawled_features(
-        materialize(collection.pr_list(listings, state="closed")),
+        materialize(features.with_text_lengths(collection.pr_list(listings))),
         collection.flatten_details(collection.counted_details(responses, listed)),
         collection.pr_reviews(listings, listed),
         collection.contributors(listings, listed),

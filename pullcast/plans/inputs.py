@@ -12,7 +12,8 @@ from pullcast.operators.labelling import Recipe
 from pullcast.operators.preparation import Dataset, prepare
 from pullcast.operators.splitting import chronological_split
 from pullcast.sources.schemas import FEATURE_TABLE, PR_KEY
-from pullcast.sources.tables import read_table, read_tables
+from pullcast.sources.tables import read_table, read_tables, table_path
+from pullcast.workspace import materialize
 
 # Where feature rows come from: built from curated or crawled tables, or read as a feature job stored them.
 FeatureSource = Literal["curated", "crawled", "stored"]
@@ -34,6 +35,17 @@ WIDE_TTC = Recipe(predicts_ttc=True, max_hours=None, lags="raw")
 WIDE_CAPPED_TTC = Recipe(predicts_ttc=True, lags="raw")
 
 
+def crawled_tables(spark: SparkSession, folder: str, project: str | None = None) -> dict[str, DataFrame]:
+    """The arguments of ``crawled_features``.
+
+    The list is read several times. CSV cannot skip its long texts as Parquet can, so it is parsed only once.
+    """
+    tables = read_tables(spark, folder, CRAWLED_TABLES, project)
+    measured = features.with_text_lengths(tables["pr_list"])
+    is_csv = table_path(spark, folder, "pr_list").endswith(".csv")
+    return {**tables, "pr_list": materialize(measured) if is_csv else measured}
+
+
 def feature_table(
     spark: SparkSession,
     folder: str,
@@ -46,7 +58,7 @@ def feature_table(
         names = [name for name in CURATED_TABLES if with_comments or name != "pr_comment_info"]
         return features.curated_features(**read_tables(spark, folder, names, project))
     if source == "crawled":
-        return features.crawled_features(**read_tables(spark, folder, CRAWLED_TABLES, project))
+        return features.crawled_features(**crawled_tables(spark, folder, project))
     if source == "stored":
         return read_table(spark, folder, FEATURE_TABLE, project)
     raise OptionError(f"The source must be curated, crawled or stored, not {source!r}.")

@@ -38,7 +38,8 @@ def filter_closed(spark: SparkSession, folder: str, *, project: str | None = Non
 
 def text_lengths(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:
     """The code points in the title and body of every listed pull request."""
-    return read_table(spark, folder, "pr_list", project).select(*PR_KEY, *features.text_lengths())
+    measured = features.with_text_lengths(read_table(spark, folder, "pr_list", project))
+    return measured.select(*PR_KEY, "title_length", "body_length")
 
 
 def hours_between(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:

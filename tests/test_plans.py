@@ -4,10 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pullcast.cli import JOBS
 from pullcast.operators import joins
 from pullcast.plans.inputs import feature_table
+from tests.comparing import assert_same_rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,9 +34,15 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(hot):
     assert "skew=true" in final_plan(joins.attach(hot, hot.groupBy("key").count(), ["key"]))
 
 
-def test_a_hot_key_on_the_many_side_of_a_left_join_is_split(spark, hot):
-    parents = spark.range(100).selectExpr("nullif(id, 99) AS key")
-    assert "skew=true" in final_plan(joins.attach_many(parents, hot, ["key"]))
+@pytest.mark.parametrize("payload", ["id", "'the same in every row'"])
+def test_a_hot_key_on_the_right_of_a_left_join_is_spread_over_tasks(spark, hot, configure, payload):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    keys = spark.range(100).selectExpr("nullif(id, 99) AS key")
+    tables = [hot.selectExpr("key", f"{payload} AS payload"), spark.range(50).selectExpr("id AS key", "-id AS other")]
+    joined = joins.left_join(keys, tables, ["key"])
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+    plain = joins.attach(joins.attach(keys, tables[0], ["key"], "left"), tables[1], ["key"], "left")
+    assert_same_rows(joined, plain)
 
 
 def test_a_summary_is_broadcast_only_if_it_was_measured_small(hot, monkeypatch):
