@@ -1,6 +1,7 @@
 """Many short sequences held as one flat array plus offsets, which is how Arrow stores texts and lists."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -124,3 +125,21 @@ def look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray, defau
         known = sorted_keys[places] == keys
         found[known] = values[places[known]]
     return found
+
+
+def concatenated(parts: pa.Array, picks: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """For each sequence of ``picks``, the binary ``parts`` with those numbers joined together."""
+    data, part_offsets = bytes_of(parts.take(picks))
+    return binary_array(data, part_offsets[offsets])
+
+
+def distinct_per_sequence(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of each sequence in ascending order, their offsets, and how often each occurred."""
+    values = values.copy()
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
+    is_first = np.ones(len(values) + 1, bool)
+    is_first[1:-1] = values[1:] != values[:-1]
+    is_first[offsets] = True
+    firsts = np.flatnonzero(is_first)
+    return values[firsts[:-1]], np.searchsorted(firsts, offsets), np.diff(firsts)

@@ -28,15 +28,18 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
         self.counts = np.diff(self.offsets)
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of every word as an integer. At most eight fit."""
+        return self._read(self.starts, np.minimum(self.ends - self.starts, size))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        eights = np.ndarray(max(len(self.data) - 7, 0), "<i8", self.data, strides=1)
         lengths = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths
+        hashes = mix(self.prefixes(8)) + lengths
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        parts = eights[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        parts = self._read(self.starts[word] + skipped, np.minimum(lengths[word] - skipped, 8))
         hashes[long] += sums(mix(parts ^ mix(skipped)), offsets_of(further))
         return mix(hashes)
 
@@ -51,6 +54,10 @@ class Words:
         counts = np.maximum(self.counts - width + 1, self.counts > 0)
         return window_hashes(hashes, width)[ranges(spaced[:-1], counts)], offsets_of(counts)
 
+    def _read(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        eights = np.ndarray(max(len(self.data) - 7, 0), "<i8", self.data, strides=1)
+        return eights[starts] & _LOW_BYTES[sizes]
+
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of ``width`` consecutive ``hashes``."""
