@@ -57,9 +57,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     The columns are ``doc_id``, ``digest``, ``item_id``, ``coverage`` (the share of the item's tokens that was
-    found), ``slot_consistency`` (1 if slot values correspond one to one) and ``reparameterised`` (whether any value
-    differs). Punctuation and white space are ignored, and so is a copy's being all upper or all lower case. Null
-    and empty texts match nothing. Repeated rows on either side count once.
+    found), ``slot_consistency`` (1 if slot values correspond one to one) and ``reparameterised`` (whether a value of
+    the longest run differs). Punctuation and white space are ignored, and so is a copy's being all upper or all
+    lower case. Null and empty texts match nothing. Repeated rows on either side count once.
     """
     item_windows = lookup_table(_item_windows(benchmark, rules))
     widths = [row.width for row in item_windows.select("width").distinct().collect()]
@@ -70,7 +70,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
     found = runs.groupBy(*item).agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("tokens"),
         F.min("consistency").alias("slot_consistency"),
-        F.max("changed").alias("reparameterised"),
+        F.max_by("changed", F.struct(F.size("places"), "changed")).alias("reparameterised"),
     )
     found = found.withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
     found = found.where((F.col("coverage") >= rules.min_coverage) | (F.col("tokens") >= rules.enough_tokens))
