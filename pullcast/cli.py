@@ -17,6 +17,7 @@ from pullcast.plans import (
     datasets,
     evaluation,
     features,
+    forecast,
     forests,
     linear,
     networks,
@@ -24,6 +25,8 @@ from pullcast.plans import (
     steps,
     storage,
     streams,
+    studies,
+    tuning,
 )
 from pullcast.session import build_session
 from pullcast.sources.reports import read_reports
@@ -31,27 +34,35 @@ from pullcast.workspace import output_folder
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (collect, storage, features, datasets, linear, forests, networks, evaluation, profiles, steps, streams)
-# Every public function of those modules is a job.
-JOBS: dict[str, Job] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+
+def jobs_of(*modules: types.ModuleType) -> dict[str, Job]:
+    """Every public function of the ``modules`` is a job."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = {
+    **jobs_of(collect, storage, features, datasets),
+    **jobs_of(linear, forests, networks, forecast, tuning, studies),
+    **jobs_of(evaluation, profiles, steps, streams),
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job, and print the first rows of its reports and of its result."""
-    given = vars(build_parser().parse_args(arguments))
+    given = vars(build_parser(jobs).parse_args(arguments))
     name, folder, result_path, rows = (given.pop(key) for key in ("job", "input", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pullcast").setLevel(logging.INFO)
     spark = build_session(given.pop("master"))
     try:
-        if "output" in _options(JOBS[name]):
+        if "output" in _options(jobs[name]):
             given["output"] = output_folder(spark, given.get("output"), name)
-        result = JOBS[name](spark, folder, **given)
+        result = jobs[name](spark, folder, **given)
     except JobError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
@@ -65,10 +76,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pullcast", description="Pull-request analytics on Spark.")
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = "\n\n".join(inspect.getdoc(part) for part in (job, *_shared_options(job)))
         command = subcommands.add_parser(
             name,

@@ -4,6 +4,7 @@ Wanted fields are declared as a mapping from a dotted path of any depth to a Spa
 ``{"number": "bigint", "user.login": "string"}``. The parser skips everything else.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -15,19 +16,22 @@ from pullcast.functions.times import parse_utc
 Fields = Mapping[str, str]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LAST_KEY = secrets.token_hex(8)
 
 
 def parse_whole(body: Column, schema: str) -> Column:
     """Parse ``body`` as one JSON value of the type ``schema``; null unless all of it is well formed.
 
     Left to itself, Spark returns the readable part of cut-off text and ignores whatever follows the first
-    value. The body is therefore parsed inside an envelope whose last field is reached only if it is intact.
+    value. The body is therefore parsed inside an envelope whose last key is reached only if it is intact. A body
+    cannot guess that key, and the envelope is read as a map, so that any key which a body adds to it shows.
     """
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"intact":true}'))
-    parsed = F.from_json(envelope, f"values array<{schema}>, intact boolean", _STRICT)
+    envelope = F.concat(F.lit('{"values":['), body, F.lit(f'],"{_LAST_KEY}":[]}}'))
+    parsed = F.from_json(envelope, f"map<string, array<{schema}>>", _STRICT)
 
     def unwrap(found: Column) -> Column:
-        return F.when(found["intact"] & (F.size(found["values"]) == 1), found["values"][0])
+        is_intact = F.map_keys(found) == F.lit(["values", _LAST_KEY])
+        return F.when(is_intact & (F.size(found["values"]) == 1), found["values"][0])
 
     # Going through a lambda keeps the optimizer from parsing the body again for each field that is read.
     return F.transform(F.array(parsed), unwrap)[0]

@@ -12,7 +12,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.functions.text import quoted
@@ -28,13 +28,13 @@ State = dict[str, Any]
 
 
 class Learner(Protocol):
-    """A model that can be fitted from sums over blocks of rows. It may have independent parts."""
+    """A model that can be fitted from sums over blocks of rows."""
 
-    def start(self, sample: np.ndarray) -> list[State]:
-        """The untrained state of each part, given one block of the group."""
+    def start(self, columns: int) -> State:
+        """The untrained state for rows of so many columns."""
 
-    def encode(self, state: State, rows: np.ndarray) -> Any:
-        """A block in the form that ``summarize`` takes, which must be the same for all parts and steps."""
+    def encode(self, rows: np.ndarray) -> Any:
+        """A block in the form that ``summarize`` takes."""
 
     def summarize(self, state: State, block: Any) -> np.ndarray:
         """What the next step needs to know about a block. Summaries of blocks must add up."""
@@ -76,10 +76,10 @@ def keyed_like(source: pa.Table, keys: Sequence[str], **columns: pa.Array) -> pa
     return pa.table({**{key: source[key].take(first) for key in keys}, **columns})
 
 
-def with_blocks(rows: DataFrame, block_rows: int = BLOCK_ROWS, at_least: int = 1) -> DataFrame:
+def with_blocks(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Deal the ranked rows of each group into ``blocks`` like cards, so that every ``block`` spans all times."""
-    blocks = F.expr(f"least(train_rows, greatest(ceil(train_rows / {block_rows}), {at_least}))")
-    return rows.withColumn("blocks", blocks).withColumn("block", F.expr("try_mod(time_rank - 1, blocks)"))
+    counted = rows.withColumn("blocks", F.expr(f"ceil(train_rows / {block_rows})"))
+    return counted.withColumn("block", F.expr("try_mod(time_rank - 1, blocks)"))
 
 
 def combine_blocks(
@@ -103,29 +103,22 @@ def combine_blocks(
 
 
 def fit_groups(train: DataFrame, by: Sequence[str], columns: Sequence[str], learner: Learner) -> DataFrame:
-    """Fit ``learner`` to the rows of ``with_blocks``. Returns one ``state`` per group and ``part``.
-
-    The learner sees ``time_rank`` followed by ``columns``, in the order of that rank.
-    """
-    rows = train.select(*by, "blocks", "block", "time_rank", as_array(["time_rank", *columns]))
-    schema = schema_of(rows, [*by, "blocks"], "part bigint", "state binary", "done boolean")
+    """Fit ``learner`` to the ``columns`` of the rows of ``with_blocks``. Returns one ``state`` per group."""
+    rows = train.select(*by, "blocks", "block", "time_rank", as_array(columns))
+    schema = schema_of(rows, [*by, "blocks"], "state binary", "done boolean")
 
     def start(block: pa.Table) -> pa.Table:
-        matrix = to_matrix(block.sort_by("time_rank")["values"])
-        states = learner.start(matrix)
-        is_whole_group = block["blocks"][0].as_py() == 1
+        state, is_whole_group = learner.start(len(columns)), block["blocks"][0].as_py() == 1
         if is_whole_group:
-            encoded = learner.encode(states[0], matrix)
-            states = [_fit_one_block(learner, state, encoded) for state in states]
-        parts, done = pa.array(range(len(states))), pa.array([is_whole_group] * len(states))
-        return keyed_like(block, [*by, "blocks"], part=parts, state=pack(states), done=done)
+            state = _fit_one_block(learner, state, _encoded(learner, block))
+        return keyed_like(block, [*by, "blocks"], state=pack([state]), done=pa.array([is_whole_group]))
 
-    first_blocks = _seated(rows.where("block = 0"), by, "block")
+    first_blocks = seated(rows.where("block = 0"), by, "block")
     passes = [materialize(first_blocks.groupBy("seat", *by).applyInArrow(start, schema))]
     most_blocks, units = passes[0].where("NOT done").agg(F.max("blocks"), F.sum("blocks")).first()
     if not units:
         return passes[0].drop("done")
-    large_groups = _seated(rows.where("blocks > 1"), by, "block", units).persist()
+    large_groups = seated(rows.where("blocks > 1"), by, "block", units).persist()
     try:
         while not (unfinished := passes[-1].where("NOT done")).isEmpty():
             passes.append(materialize(_next_pass(large_groups, unfinished, by, learner, most_blocks, units)))
@@ -134,21 +127,21 @@ def fit_groups(train: DataFrame, by: Sequence[str], columns: Sequence[str], lear
     return stack(passes).where("done").drop("done")
 
 
-def per_block(
-    rows: DataFrame,
-    models: DataFrame,
-    by: Sequence[str],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    max_tasks: float = math.inf,
-) -> DataFrame:
-    """Call ``work`` with each block of ``rows`` and the parts of its group's model."""
+def seated(rows: DataFrame, by: Sequence[str], index: str, max_tasks: float = math.inf) -> DataFrame:
+    """Send the consecutive units of a group to consecutive partitions, unless they are there already.
+
+    Hashing would pile some of these few, costly units onto one task, and Spark would merge partitions that
+    are small in bytes but large in work.
+    """
+    if "seat" in rows.columns:
+        return rows
+    seats = min(shuffle_partitions(rows.sparkSession), max_tasks)
+    seat = F.pmod(F.hash(F.lit(0), *by).cast("bigint") + F.col(index), F.lit(seats)).cast("int")
+    return rows.withColumn("seat", seat).repartitionById(seats, "seat").sortWithinPartitions("seat", *by, index)
 
-    def when_both_present(block: pa.Table, parts: pa.Table) -> pa.Table:
-        return work(block.sort_by("time_rank"), parts.sort_by("part")) if block and parts else pa.table({})
 
-    copies = models.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    return _cogrouped(rows, copies, by, "block", max_tasks).applyInArrow(when_both_present, schema)
+def _encoded(learner: Learner, block: pa.Table) -> Any:
+    return learner.encode(to_matrix(block.sort_by("time_rank")["values"]))
 
 
 def _fit_one_block(learner: Learner, state: State, block: Any) -> State:
@@ -161,36 +154,18 @@ def _fit_one_block(learner: Learner, state: State, block: Any) -> State:
 def _next_pass(
     rows: DataFrame, models: DataFrame, by: Sequence[str], learner: Learner, blocks: int, max_tasks: int
 ) -> DataFrame:
-    def summarize(block: pa.Table, parts: pa.Table) -> pa.Table:
-        states = unpack(parts["state"])
-        encoded = learner.encode(states[0], to_matrix(block["values"]))
-        summaries = [learner.summarize(state, encoded) for state in states]
-        return keyed_like(block, [*by, "block"], part=parts["part"], summary=pack(summaries))
+    def summarize(block: pa.Table, model: pa.Table) -> pa.Table:
+        if not model:
+            return pa.table({})
+        summary = learner.summarize(unpack(model["state"])[0], _encoded(learner, block))
+        return keyed_like(block, [*by, "block"], summary=pack([summary]))
 
     def step(summaries: pa.Table, model: pa.Table) -> pa.Table:
         state, done = learner.step(unpack(model["state"])[0], sum(unpack(summaries.sort_by("block")["summary"])))
-        return keyed_like(model, [*by, "blocks", "part"], state=pack([state]), done=pa.array([done]))
-
-    schema = schema_of(rows, [*by, "block"], "part bigint", "summary binary")
-    totals = combine_blocks(per_block(rows, models, by, summarize, schema, max_tasks), [*by, "part"], blocks)
-    return _cogrouped(totals, models, by, "part", max_tasks).applyInArrow(step, models.schema)
+        return keyed_like(model, [*by, "blocks"], state=pack([state]), done=pa.array([done]))
 
-
-def _seated(rows: DataFrame, by: Sequence[str], index: str, max_tasks: float = math.inf) -> DataFrame:
-    """Send the consecutive blocks or parts of a group to consecutive partitions, unless they are there already.
-
-    Hashing would pile some of these few, costly units onto one task, and Spark would merge partitions that
-    are small in bytes but large in work.
-    """
-    if "seat" in rows.columns:
-        return rows
-    seats = min(shuffle_partitions(rows.sparkSession), max_tasks)
-    seat = F.pmod(F.hash(F.lit(0), *by).cast("bigint") + F.col(index), F.lit(seats)).cast("int")
-    return rows.withColumn("seat", seat).repartitionById(seats, "seat").sortWithinPartitions("seat", *by, index)
-
-
-def _cogrouped(
-    left: DataFrame, right: DataFrame, by: Sequence[str], index: str, max_tasks: float
-) -> PandasCogroupedOps:
-    first, second = (_seated(side, by, index, max_tasks).groupBy("seat", *by, index) for side in (left, right))
-    return first.cogroup(second)
+    copies = models.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    by_block, beside = (seated(side, by, "block", max_tasks).groupBy("seat", *by, "block") for side in (rows, copies))
+    summaries = by_block.cogroup(beside).applyInArrow(summarize, schema_of(rows, [*by, "block"], "summary binary"))
+    totals = combine_blocks(summaries, by, blocks)
+    return totals.groupBy(*by).cogroup(models.groupBy(*by)).applyInArrow(step, models.schema)

@@ -137,16 +137,16 @@ def top_coefficients(model: DataFrame, features: Sequence[str], limit: int) -> D
 
 @dataclass(frozen=True)
 class NewtonLogistic:
-    """Newton's method on blocks of rank, label, weight and features. A step that overshoots is halved."""
+    """Newton's method on blocks of label, weight and features. A step that overshoots is halved."""
 
     max_iterations: int
 
-    def start(self, sample: np.ndarray) -> list[State]:
-        origin = np.zeros(sample.shape[1] - 2)
-        return [{"trial": origin, "accepted": origin, "loss": np.inf, "iteration": 0}]
+    def start(self, columns: int) -> State:
+        origin = np.zeros(columns - 1)
+        return {"trial": origin, "accepted": origin, "loss": np.inf, "iteration": 0}
 
-    def encode(self, state: State, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        return rows[:, 1], rows[:, 2], np.column_stack([np.ones(len(rows)), rows[:, 3:]])
+    def encode(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        return rows[:, 0], rows[:, 1], np.column_stack([np.ones(len(rows)), rows[:, 2:]])
 
     def summarize(self, state: State, block: tuple[np.ndarray, ...]) -> np.ndarray:
         """Loss, gradient and curvature at the trial point, in one vector."""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pullcast.errors import InputError, ModelError
 from pullcast.models.blocks import as_array, to_matrix
 from pullcast.models.network import HEAD_OUTPUTS, Architecture, Network
-from pullcast.operators.preparation import STATISTICS_SCHEMA
+from pullcast.operators.preparation import STATISTICS_SCHEMA, apply_statistics
+from pullcast.operators.splitting import held_out_part
 from pullcast.sources import files
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import TABLES, ddl
@@ -33,8 +34,12 @@ def save_network(folder: str, network: Network, statistics: DataFrame) -> None:
         for unit, (weights, bias) in enumerate(zip(*layer))
     ]
     weights = small_table(statistics.sparkSession, units, ddl(TABLES["model_weights"]))
-    for name, table in (("model_weights", weights), ("model_statistics", statistics)):
-        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+    weights.coalesce(1).write.parquet(f"{folder}/model_weights.parquet", mode="overwrite")
+    save_statistics(folder, statistics)
+
+
+def save_statistics(folder: str, statistics: DataFrame) -> None:
+    statistics.coalesce(1).write.parquet(f"{folder}/model_statistics.parquet", mode="overwrite")
 
 
 def load_network(spark: SparkSession, folder: str, inputs: int, heads: Sequence[str]) -> Network:
@@ -90,6 +95,11 @@ def with_network_outputs(rows: DataFrame, network: Network, features: Sequence[s
     return rows.withColumn("_outputs", outputs(as_array(features))).select("*", "_outputs.*").drop("_outputs")
 
 
+def held_out_outputs(rows: DataFrame, network: Network, features: Sequence[str], statistics: DataFrame) -> DataFrame:
+    """The test rows, filled and scaled by ``statistics``, with the network's outputs."""
+    return with_network_outputs(apply_statistics(held_out_part(rows), features, statistics), network, features)
+
+
 def _architecture(saved: dict[str, list[Row]], heads: Sequence[str]) -> Architecture:
     """What the layer names and sizes suggest. Whether every shape fits is for the caller to check."""
     depth = sum(name.startswith("hidden") for name in saved)

@@ -9,7 +9,7 @@ from pullcast.errors import OptionError
 from pullcast.functions.payloads import Fields, field, flatten, object_schema, parse_whole
 from pullcast.operators.joins import attach, listed_prs
 from pullcast.operators.ordering import top_rows
-from pullcast.operators.paging import ITEM_ORDER, LISTING, Listings, failure_reason
+from pullcast.operators.paging import ITEM_ORDER, LISTING, Listings, failure_reason, has_copies, with_parsed
 from pullcast.sources import schemas
 from pullcast.sources.schemas import PR_KEY
 
@@ -36,8 +36,7 @@ def pr_list(
 
 def detail_responses(responses: DataFrame) -> DataFrame:
     """Every response about a single pull request. ``detail`` is its parsed body, or null if it has none."""
-    detail = F.when(F.col("status") == 200, parse_whole(F.col("body"), object_schema(_DETAIL_BODY)))
-    return responses.where(F.col("endpoint") == "pull").select(*_REQUEST, detail.alias("detail"))
+    return responses.where(F.col("endpoint") == "pull").select(*_REQUEST, _detail())
 
 
 def last_attempts(details: DataFrame) -> DataFrame:
@@ -48,8 +47,10 @@ def last_attempts(details: DataFrame) -> DataFrame:
 
 def counted_details(responses: DataFrame, listed: DataFrame) -> DataFrame:
     """The detail response that counts for each listed pull request: the last, even if an earlier one worked."""
-    attempts = last_attempts(detail_responses(responses.where(F.col("page") == 1)))
-    return attempts.join(listed_prs(listed, "pr_number"), ["project", "pr_number"])
+    attempts = responses.where("endpoint = 'pull' AND page = 1")
+    last = attempts.groupBy(*LISTING, "page").agg(F.max(F.struct("response_id", "status")).alias("last"), has_copies())
+    chosen = last.join(listed_prs(listed, "pr_number"), ["project", "pr_number"]).select("*", "last.*").drop("last")
+    return with_parsed(chosen, attempts, _detail())
 
 
 def flatten_details(details: DataFrame, *keep: str) -> DataFrame:
@@ -141,6 +142,10 @@ def list_changes(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     return changed.selectExpr(*crawled.columns, "if(is_stored, 'updated', 'inserted') AS outcome")
 
 
+def _detail() -> Column:
+    return F.when(F.col("status") == 200, parse_whole(F.col("body"), object_schema(_DETAIL_BODY))).alias("detail")
+
+
 def _items_of_listed_prs(listings: Listings, listed: DataFrame, endpoint: str, fields: Fields) -> DataFrame:
     items = listings.items([endpoint], object_schema(fields), only_prs=listed)
     return items.select("project", "pr_number", *flatten(F.col("item"), fields))

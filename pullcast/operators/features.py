@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pullcast.functions.text import null_if_missing
 from pullcast.functions.times import hours_between, parse_utc
-from pullcast.operators.joins import attach, left_join
+from pullcast.operators.joins import Side, attach, join_chain
 from pullcast.sources.schemas import PR_KEY
 
 AUTHOR_KEY = ("project", "user_login")
@@ -53,13 +53,14 @@ def with_merge_proportion(counts: DataFrame) -> DataFrame:
 
 def with_sizes(prs: DataFrame, pr_details: DataFrame) -> DataFrame:
     """Add the changed lines and files. Pull requests without details are dropped."""
-    return attach(prs, pr_details.select(*PR_KEY, *SIZE_FEATURES), PR_KEY)
+    return join_chain([Side(prs), Side(pr_details.select(*PR_KEY, *SIZE_FEATURES))], PR_KEY)
 
 
-def with_contributions(authors: DataFrame, contributors: DataFrame) -> DataFrame:
+def with_contributions(authors: DataFrame, contributors: DataFrame, once_each: bool = False) -> DataFrame:
     """Add each author's commit count in the project; 0 for someone who is not listed as a contributor."""
     people = contributors.where("login IS NOT NULL").selectExpr("project", "login AS user_login", "contributions")
-    return left_join(authors, [people], AUTHOR_KEY).fillna({"contributions": 0})
+    sides = [Side(authors, is_unique=once_each), Side(people, "left")]
+    return join_chain(sides, AUTHOR_KEY).fillna({"contributions": 0})
 
 
 def last_activity(activity: DataFrame, number: str, time: Column) -> DataFrame:
@@ -83,7 +84,7 @@ def review_lags(prs: DataFrame, pr_reviews: DataFrame) -> DataFrame:
     reviews = pr_reviews.selectExpr(
         "project", "pr_number AS number", "id AS review_id", "user_login AS reviewer", "submitted_at"
     )
-    pairs = left_join(prs.select(*PR_KEY, "created_at"), [reviews], PR_KEY)
+    pairs = join_chain([Side(prs.select(*PR_KEY, "created_at")), Side(reviews, "left")], PR_KEY)
     return pairs.withColumn("lag_hours", hours_between("created_at", "submitted_at"))
 
 
@@ -97,10 +98,11 @@ def crawled_features(
     """
     named = pr_list.withColumn("user_login", null_if_missing("user_login"))
     authored = closed(named).where("user_login IS NOT NULL")
-    authors = with_contributions(author_merge_rates(named), contributors)
+    authors = with_contributions(author_merge_rates(named), contributors, once_each=True)
 
     prs = authored.select(*PR_KEY, "user_login", "title_length", "body_length", *PR_TIMES)
-    prs = attach(with_sizes(prs, pr_details), last_review_lags(authored, pr_reviews), PR_KEY, "left")
+    sizes, lags = pr_details.select(*PR_KEY, *SIZE_FEATURES), last_review_lags(authored, pr_reviews)
+    prs = join_chain([Side(prs), Side(sizes), Side(lags, "left", is_unique=True)], PR_KEY)
     return attach(prs, authors, AUTHOR_KEY).select(
         *PR_KEY,
         "title_length",
@@ -131,17 +133,13 @@ def curated_features(
     )
     content = pr_features.select(*PR_KEY, *CONTENT_FEATURES)
     author = author_features.select(*PR_KEY, *AUTHOR_FEATURES)
-    if keep_unmatched:
-        prs = left_join(prs, [content, author], PR_KEY)
-    else:
-        prs = attach(attach(prs, content, PR_KEY), author, PR_KEY)
-    return prs if pr_comment_info is None else with_comment_lag(prs, pr_comment_info)
+    sides = [Side(prs), *(Side(table, "left" if keep_unmatched else "inner") for table in (content, author))]
+    return join_chain(sides, PR_KEY) if pr_comment_info is None else _joined_with_comment_lag(sides, pr_comment_info)
 
 
 def with_comment_lag(prs: DataFrame, pr_comment_info: DataFrame) -> DataFrame:
     """Add the hours from creation to the latest readable update of a comment; null if there is none."""
-    commented = last_activity(pr_comment_info, "belong_to_pr", parse_utc(F.col("updated_at")))
-    return attach(prs, commented, PR_KEY, "left").select(*prs.columns, activity_lag())
+    return _joined_with_comment_lag([Side(prs)], pr_comment_info)
 
 
 def update_lag() -> Column:
@@ -152,3 +150,9 @@ def update_lag() -> Column:
 def activity_lag() -> Column:
     """Hours from creation to the time that ``last_activity`` found."""
     return hours_between("created_at", "last_activity_at").alias("last_comment_update")
+
+
+def _joined_with_comment_lag(sides: list[Side], pr_comment_info: DataFrame) -> DataFrame:
+    commented = last_activity(pr_comment_info, "belong_to_pr", parse_utc(F.col("updated_at")))
+    joined = join_chain([*sides, Side(commented, "left", is_unique=True)], PR_KEY)
+    return joined.select("*", activity_lag()).drop("last_activity_at")

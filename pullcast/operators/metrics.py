@@ -77,16 +77,26 @@ def residuals(scores: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def error_aggregates() -> dict[str, Column]:
-    """Errors in hours, as aggregates over rows with a valid time-to-close score.
+def r_squared(truth: Column, error: Column) -> Column:
+    """An aggregate that is null for a single row. If all true values are equal, it is 1 for a perfect fit, else 0."""
+    mse = F.avg(error * error)
+    r2 = F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mse, F.var_pop(truth)))
+    return r2.when(F.count("*") > 1, (F.max(F.abs(error)) == 0).cast("double"))
 
-    R² is null for a single row. If all true values are equal, it is 1 for a perfect fit and 0 otherwise.
-    """
+
+def log_residual() -> Column:
+    """The error on the scale that regressors are trained on."""
+    return F.log1p("ttc_hours") - F.col("predicted_log_ttc")
+
+
+def log_r_squared() -> Column:
+    return r_squared(F.log1p("ttc_hours"), log_residual()).alias("r2_log")
+
+
+def error_aggregates() -> dict[str, Column]:
+    """Errors in hours, as aggregates over rows with a valid time-to-close score."""
     error = residual()
-    mae, mse = F.avg(F.abs(error)), F.avg(error * error)
-    truth_varies = F.min("ttc_hours") < F.max("ttc_hours")
-    r2 = F.when(truth_varies, 1 - F.try_divide(mse, F.var_pop("ttc_hours")))
-    r2 = r2.when(F.count("*") > 1, (mae == 0).cast("double"))
+    mae, mse, r2 = F.avg(F.abs(error)), F.avg(error * error), r_squared(F.col("ttc_hours"), error)
     return {"row_count": F.count("*"), "mae": mae, "mae_days": mae / 24, "mse": mse, "rmse": F.sqrt(mse), "r2": r2}
 
 
@@ -136,14 +146,14 @@ def binary_metrics(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by,
         F.expr("tn + fp + fn + tp AS row_count"),
         accuracy(),
-        *named(_class_scores("tp", "fp", "fn")),
+        *named(class_scores("tp", "fp", "fn")),
         F.expr("try_divide(greatest(tp + fn, tn + fp), tn + fp + fn + tp) AS majority_baseline"),
     )
 
 
 def classification_report(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of both classes, with their plain and support-weighted means."""
-    negative, positive = _class_scores("tn", "fn", "fp"), _class_scores("tp", "fp", "fn")
+    negative, positive = class_scores("tn", "fn", "fp"), class_scores("tp", "fp", "fn")
     negatives, positives = F.expr("tn + fp"), F.expr("tp + fn")
     total = negatives + positives
     weight = F.greatest(total, F.lit(1))
@@ -161,17 +171,21 @@ def classification_report(scores: DataFrame, by: Sequence[str] = ()) -> DataFram
     return confusion_counts(scores, by).select(*by, F.inline(F.array(*entries)), accuracy())
 
 
-def losses(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The losses that networks are trained on: squared error of the log hours, cross-entropy, and their sum."""
-    log_error = F.when(has_ttc_score(), F.log1p("ttc_hours") - F.col("predicted_log_ttc"))
+def log_loss() -> Column:
+    """The cross-entropy of a valid merge score, else null."""
     chance_of_truth = F.expr("if(boolean(merged), probability, 1 - probability)")
     # The logarithm of 0 is null in Spark, and least() skips nulls.
-    log_loss = F.when(has_merge_score(), F.least(-F.log(chance_of_truth), F.lit(MAX_LOG_LOSS)))
+    return F.when(has_merge_score(), F.least(-F.log(chance_of_truth), F.lit(MAX_LOG_LOSS)))
+
+
+def losses(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The losses that networks are trained on: squared error of the log hours, cross-entropy, and their sum."""
+    log_error = F.when(has_ttc_score(), log_residual())
     means = scores.groupBy(*by).agg(
         F.count(log_error).alias("ttc_rows"),
         F.avg(log_error * log_error).alias("mse_loss"),
-        F.count(log_loss).alias("merge_rows"),
-        F.avg(log_loss).alias("bce_loss"),
+        F.count(log_loss()).alias("merge_rows"),
+        F.avg(log_loss()).alias("bce_loss"),
     )
     return means.withColumn("total_loss", F.col("mse_loss") + F.col("bce_loss"))
 
@@ -180,7 +194,7 @@ def multitask_metrics(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One long table of merge and time-to-close figures, over the rows that are valid for both tasks."""
     figures = scores.where(has_merge_score() & has_ttc_score()).groupBy(*by)
     figures = figures.agg(*named(cell_aggregates()), *named(error_aggregates()))
-    shares = {name.removesuffix("_score"): value for name, value in _class_scores("tp", "fp", "fn").items()}
+    shares = {name.removesuffix("_score"): value for name, value in class_scores("tp", "fp", "fn").items()}
     tasks = {"merge": [*CELLS, "accuracy", *shares], "ttc": ["mae", "mse"]}
     rows = [f"'{task}', '{metric}', double(`{metric}`)" for task, names in tasks.items() for metric in names]
     return figures.select("*", accuracy(), *named(shares)).selectExpr(
@@ -215,7 +229,8 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _class_scores(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
+def class_scores(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
+    """Precision, recall and F1 from three columns of counts, with 0 for a zero denominator."""
     hit, false_alarm, miss = F.col(hits), F.col(false_alarms), F.col(misses)
     return {
         "precision_score": ratio_or_zero(hit, hit + false_alarm),

@@ -80,13 +80,19 @@ class Dataset:
         return rows.selectExpr(*self.keys, "split", *self.labels, *map(quoted, self.features))
 
 
-def prepare(table: DataFrame, recipe: Recipe, by: Sequence[str] = (), medians_from_train: bool = False) -> Dataset:
-    """Label and split ``table``. The result is checkpointed, so later passes do not repeat its joins."""
+def prepare(
+    table: DataFrame, recipe: Recipe, by: Sequence[str] = (), medians_from_train: bool = False, keep: Sequence[str] = ()
+) -> Dataset:
+    """Label and split ``table``, along with its columns ``keep``.
+
+    The result is checkpointed, so later passes do not repeat its joins.
+    """
     rows = labelled_rows(table, recipe)
     features = feature_names(rows, recipe)
     if not features:
         raise InputError("No numeric column is left to serve as a feature.")
-    rows = without_non_finite(rows.select(*PR_KEY, "created_at", *recipe.labels, *map(quoted, features)), features)
+    rows = rows.select(*PR_KEY, "created_at", *keep, *recipe.labels, *map(quoted, features))
+    rows = without_non_finite(rows, features)
     # Rows that share a key but differ are ordered by their values, so that every run ranks them alike.
     rows = rows.withColumn("_values", F.xxhash64(*map(quoted, features)))
     split = chronological_split(rows, by, tie_breakers=[*recipe.labels, "_values"])
@@ -164,8 +170,12 @@ def require_train_rows(dataset: Dataset) -> None:
         raise InputError(f"A model needs at least two usable rows, but there are {dataset.size.group_rows}.")
 
 
+def has_both_classes(dataset: Dataset) -> bool:
+    return tuple(train_part(dataset.rows).agg(F.min("merged"), F.max("merged")).first()) == (0, 1)
+
+
 def require_both_classes(dataset: Dataset) -> None:
-    if tuple(train_part(dataset.rows).agg(F.min("merged"), F.max("merged")).first()) != (0, 1):
+    if not has_both_classes(dataset):
         raise InputError("The train rows must hold both merged and unmerged pull requests.")
 
 

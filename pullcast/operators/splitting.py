@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pullcast.operators.joins import attach_summary
 from pullcast.operators.ordering import GROUP_ROWS, with_rank
 from pullcast.operators.quantiles import approximate_quantiles
 from pullcast.sources.schemas import PR_KEY
@@ -24,6 +25,13 @@ def chronological_split(
     return ranked.withColumn("split", _side(F.col("time_rank") <= F.col("train_rows")))
 
 
+def split_by_rule(rows: DataFrame, is_train: Column, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The columns of ``chronological_split`` for any choice of train rows, which take each group's first ranks."""
+    ranked = with_rank(rows.withColumn("split", _side(is_train)), by, [F.desc("split"), *order], "time_rank")
+    sizes = ranked.groupBy(*by).agg(F.expr("count_if(split = 'train') AS train_rows"))
+    return attach_summary(ranked, sizes, by)
+
+
 def split_at_cutoff(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Split at one creation time near the wanted share. Nothing is sorted, and equal times stay together."""
     cutoff = rows.agg(approximate_quantiles("created_at", train_share)).scalar()
@@ -47,5 +55,16 @@ def split_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def split_aggregates() -> list[Column]:
+    """The figures of ``split_summary`` side by side, from ``train_rows`` to ``test_last_at``."""
+    sides = {side: F.col("split") == side for side in ("train", "test")}
+    ends = {"first": F.min, "last": F.max}
+    return [F.count_if(is_own).alias(f"{side}_rows") for side, is_own in sides.items()] + [
+        extreme(F.when(is_own, F.col("created_at"))).alias(f"{side}_{end}_at")
+        for side, is_own in sides.items()
+        for end, extreme in ends.items()
+    ]
+
+
 def _side(is_train: Column) -> Column:
     return F.when(is_train, "train").otherwise("test")

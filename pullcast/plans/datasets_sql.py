@@ -75,7 +75,7 @@ FROM ({timed(CURATED_PR_FEATURES)})
 MERGE_ROWS = f"SELECT * FROM ({CURATED_PR_FEATURES}) WHERE merged IS NOT NULL"
 MULTITASK_ROWS = timed(MERGE_ROWS)
 WIDE_TTC_ROWS = timed(WIDE_PR_TABLE, "'inf'::DOUBLE")
-_WIDE_MERGE_ROWS = f"""
+WIDE_MERGE_ROWS = f"""
 SELECT *, comments_x AS comments FROM ({WIDE_PR_TABLE}) WHERE state = 'closed' AND merged IS NOT NULL
 """
 BY_PROJECT = "PARTITION BY project"
@@ -87,8 +87,8 @@ MULTITASK_DATASET = _dataset(MULTITASK_ROWS, f"{_MERGE_LABEL}, {_TTC_LABELS}", M
 PER_PROJECT_DATASET = _dataset(MULTITASK_ROWS, f"{_MERGE_LABEL}, {_TTC_LABELS}", MULTITASK_FEATURES, BY_PROJECT)
 WIDE_REGRESSION_DATASET = _dataset(WIDE_TTC_ROWS, _TTC_LABELS, WIDE_TTC_FEATURES)
 WIDE_REGRESSION_PER_PROJECT = _dataset(WIDE_TTC_ROWS, _TTC_LABELS, WIDE_TTC_FEATURES, BY_PROJECT)
-WIDE_CLASSIFICATION_DATASET = _dataset(_WIDE_MERGE_ROWS, _MERGE_LABEL, WIDE_MERGE_FEATURES)
-WIDE_CLASSIFICATION_PER_PROJECT = _dataset(_WIDE_MERGE_ROWS, _MERGE_LABEL, WIDE_MERGE_FEATURES, BY_PROJECT)
+WIDE_CLASSIFICATION_DATASET = _dataset(WIDE_MERGE_ROWS, _MERGE_LABEL, WIDE_MERGE_FEATURES)
+WIDE_CLASSIFICATION_PER_PROJECT = _dataset(WIDE_MERGE_ROWS, _MERGE_LABEL, WIDE_MERGE_FEATURES, BY_PROJECT)
 FEATURE_STATISTICS = statistics(TTC_ROWS, TTC_FEATURES)
 
 _PRODUCTS = {f"{a}__{b}": f"{a} * {b}" for a, b in combinations_with_replacement(WIDE_TTC_FEATURES, 2)}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pullcast.operators import curves, distributions, metrics
+from pullcast.operators.thresholds import choose_threshold
 from pullcast.plans.model_reports import SCORE_BINS
 from pullcast.sources.schemas import PR_KEY
 from pullcast.sources.tables import read_table
@@ -107,6 +108,11 @@ def score_density(
     return distributions.kernel_density(scores, "probability", PER_MODEL, points)
 
 
+def choose_merge_threshold(spark: SparkSession, folder: str, *, project: str | None = None) -> DataFrame:
+    """Choose each model's merge threshold by F1 on its earlier scores, and judge it on the later ones beside 0.5."""
+    return choose_threshold(_scores(spark, folder, project), PER_MODEL)
+
+
 def _scores(spark: SparkSession, folder: str, project: str | None) -> DataFrame:
     return read_table(spark, folder, "model_scores", project)
 

@@ -210,3 +210,31 @@ SELECT model, grid_index, grid_value, bandwidth,
        avg(exp(-pow((grid_value - probability) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS density
 FROM grid JOIN scores USING (model) GROUP BY model, grid_index, grid_value, bandwidth
 """
+
+CHOOSE_MERGE_THRESHOLD = f"""
+WITH cutoffs AS (
+    SELECT model, list(scored_at ORDER BY scored_at)[(4 * count(*) + 4) // 5] AS cutoff_at
+    FROM {_MERGE_SCORES} GROUP BY model
+),
+dated AS (SELECT *, scored_at > cutoff_at AS is_test FROM {_MERGE_SCORES} JOIN cutoffs USING (model)),
+tried AS (
+    SELECT model, probability AS threshold,
+           2 * sum(actual) OVER down / (count(*) OVER down + sum(actual) OVER (PARTITION BY model)) AS tune_f1
+    FROM dated WHERE NOT is_test WINDOW down AS (PARTITION BY model ORDER BY probability DESC)
+),
+best AS (FROM tried QUALIFY row_number() OVER (PARTITION BY model ORDER BY tune_f1 DESC, threshold DESC) = 1),
+counts AS (
+    SELECT model, cutoff_at, count(*) FILTER (WHERE NOT is_test) AS tune_rows,
+           count(*) FILTER (WHERE is_test) AS test_rows, threshold, tune_f1,
+           count(*) FILTER (WHERE is_test AND merged) AS positives,
+           count(*) FILTER (WHERE is_test AND probability >= threshold) AS calls,
+           count(*) FILTER (WHERE is_test AND probability >= threshold AND merged) AS hits,
+           count(*) FILTER (WHERE is_test AND probability > 0.5) AS default_calls,
+           count(*) FILTER (WHERE is_test AND probability > 0.5 AND merged) AS default_hits
+    FROM dated JOIN best USING (model) GROUP BY ALL
+)
+SELECT model, cutoff_at, tune_rows, test_rows, threshold, tune_f1, hits / greatest(calls, 1) AS test_precision,
+       hits / greatest(positives, 1) AS test_recall, 2 * hits / greatest(calls + positives, 1) AS test_f1,
+       2 * default_hits / greatest(default_calls + positives, 1) AS default_f1
+FROM counts
+"""

@@ -1,20 +1,25 @@
-"""Feature extraction: one row per closed pull request, stored per project as ``pr_extracted_features``."""
+"""Feature extraction: one row per closed pull request, stored per project as ``pr_extracted_features``.
+
+A job for all projects replaces its whole table, and a job for one project replaces that project.
+"""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pullcast.functions.times import parse_utc
 from pullcast.operators import collection, features, validation
+from pullcast.operators.history import HISTORY_FEATURES, with_history
 from pullcast.operators.paging import Listings
 from pullcast.plans.inputs import CURATED_TABLES, crawled_tables, feature_table, wide_table
 from pullcast.plans.stored_crawl import StoredCrawl
 from pullcast.session import run_together
 from pullcast.sources import files
 from pullcast.sources.reports import write_reports
-from pullcast.sources.schemas import FEATURE_TABLE
-from pullcast.sources.tables import read_back, read_table, read_tables, write_by_project
+from pullcast.sources.schemas import FEATURE_TABLE, PR_KEY
+from pullcast.sources.tables import read_back, read_table, read_tables, replace_table, write_by_project
 from pullcast.workspace import materialize, output_folder
 
 # Reviews and comments are reduced before they are joined, so their repeats multiply nothing.
@@ -62,8 +67,23 @@ def archive_to_features(
 ) -> DataFrame:
     """From archived responses to the feature table. After a stop, it goes on from the tables in ``output``."""
     output = output_folder(spark, output, "features")
-    StoredCrawl(spark, folder, output, project).store()
-    return crawled_pr_features(spark, output, project=project, output=output)
+    crawl = StoredCrawl(spark, folder, output, project)
+    crawl.store()
+    # The folder may also hold the collected tables of projects from another archive.
+    tables = {name: crawl.of_archived_projects(table) for name, table in crawled_tables(spark, output, project).items()}
+    return _store(features.crawled_features(**tables), tables, project, output)
+
+
+def pr_history_features(
+    spark: SparkSession, folder: str, *, project: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The project's backlog and the author's record at the moment each listed pull request was opened.
+
+    Nothing that happened later counts. The result is stored per project as ``pr_history_features``.
+    """
+    prs = materialize(collection.newest_versions(read_table(spark, folder, "pr_list", project)).drop("title", "body"))
+    rows = with_history(prs).select(*PR_KEY, "user_login", "created_at", *HISTORY_FEATURES)
+    return replace_table(rows, output_folder(spark, output, "history"), "pr_history_features", project)
 
 
 def replace_project_features(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -119,11 +139,8 @@ def _store(rows: DataFrame, inputs: Mapping[str, DataFrame], project: str | None
     spark = rows.sparkSession
     joined = {name: table for name, table in inputs.items() if name not in _ACTIVITY_TABLES}
     reports = {"repeated_keys": lambda: validation.repeated_keys(joined)}
-    run_together(
-        spark, [lambda: write_by_project(rows, output, FEATURE_TABLE), lambda: write_reports(spark, output, reports)]
-    )
-    stored = read_back(rows, output, FEATURE_TABLE)
-    return stored if project is None else stored.where(F.col("project") == project)
+    write = partial(replace_table, rows, output, FEATURE_TABLE, project)
+    return run_together(spark, [write, lambda: write_reports(spark, output, reports)])[0]
 
 
 def _archived_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,3 +91,27 @@ SELECT pr.project, number, created_at, id AS review_id, review.user_login AS rev
 FROM pr_list pr LEFT JOIN pr_reviews review ON review.project = pr.project AND pr_number = number
 WHERE state = 'closed'
 """
+
+PR_HISTORY_FEATURES = f"""
+WITH prs AS (
+    SELECT *, coalesce(state = 'closed' AND closed_at >= created_at, false) AS finished FROM pr_list
+    QUALIFY row_number() OVER (
+        PARTITION BY project, number
+        ORDER BY updated_at DESC NULLS LAST, state DESC NULLS LAST, title DESC NULLS LAST, user_login DESC NULLS LAST,
+                 body DESC NULLS LAST, created_at DESC NULLS LAST, closed_at DESC NULLS LAST, merged_at DESC NULLS LAST
+    ) = 1
+),
+pairs AS (
+    SELECT pr.project, pr.number, pr.user_login, pr.created_at, older.user_login = pr.user_login AS own,
+           older.finished AND older.closed_at < pr.created_at AS settled, older.merged_at IS NOT NULL AS merged,
+           {hours("older.created_at", "older.closed_at")} AS hours_open
+    FROM prs pr LEFT JOIN (FROM prs WHERE finished OR state = 'open') older
+        ON older.project = pr.project AND older.created_at < pr.created_at
+)
+SELECT project, number, user_login, created_at, count(*) FILTER (WHERE NOT settled) AS open_backlog,
+       if(user_login IS NULL, NULL, count(*) FILTER (WHERE own)) AS author_opened,
+       if(user_login IS NULL, NULL, count(*) FILTER (WHERE own AND settled)) AS author_closed,
+       avg(merged::INT) FILTER (WHERE own AND settled) AS author_merge_share,
+       avg(hours_open) FILTER (WHERE own AND settled) AS author_mean_hours
+FROM pairs GROUP BY project, number, user_login, created_at
+"""

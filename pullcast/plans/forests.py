@@ -1,34 +1,42 @@
 """Random forests of the time to close and of merging."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import TypedDict, Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pullcast.models import forests
-from pullcast.models.forests import Forest, ForestSettings
-from pullcast.operators import metrics
-from pullcast.operators.distributions import kernel_density, score_measures
+from pullcast.models.forests import MERGE_FOREST, TTC_FOREST, Forest, ForestSettings
+from pullcast.operators import distributions, metrics
 from pullcast.operators.joins import attach_summary
-from pullcast.operators.labelling import Recipe
+from pullcast.operators.labelling import TTC_LABELS, Recipe
 from pullcast.operators.preparation import Dataset
-from pullcast.operators.splitting import held_out_part
+from pullcast.operators.splitting import held_out_part, split_aggregates, train_part
 from pullcast.plans import model_reports
 from pullcast.plans.inputs import MERGE, PER_PROJECT, TTC, FeatureSource, feature_dataset
 from pullcast.sources.reports import Reports, write_reports
 from pullcast.workspace import materialize, output_folder
 
+REPORT_FEATURES = 15
+LABEL_BINS = 50
+
 
 class Options(TypedDict, total=False):
-    """What every forest job takes: which feature rows to learn from, and the size of the forest."""
+    """What every forest job takes: the feature rows to learn from, features to ``exclude``, and the forest's size.
+
+    Time-to-close trees are fully grown unless given a ``depth``. ``block_rows`` bounds the memory of a task.
+    """
 
     project: str | None
     source: FeatureSource
+    exclude: Sequence[str]
     trees: int
     depth: int
     bins: int
     seed: int
+    block_rows: int
 
 
 def forest_ttc(spark: SparkSession, folder: str, *, output: str | None = None, **options: Unpack[Options]) -> DataFrame:
@@ -39,8 +47,8 @@ def forest_ttc(spark: SparkSession, folder: str, *, output: str | None = None, *
     reports = {
         **model_reports.ttc_reports(scores),
         **model_reports.residual_reports(scores),
-        **model_reports.histogram_reports(scores),
-        **_importance_reports(dataset, forest),
+        **_forest_reports(dataset, forest, scores),
+        "out_of_bag_score": lambda: _out_of_bag_score(forest),
     }
     write_reports(spark, output_folder(spark, output, "forest"), reports)
     return scores
@@ -49,16 +57,43 @@ def forest_ttc(spark: SparkSession, folder: str, *, output: str | None = None, *
 def forest_ttc_importances(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
     """Rank the features by how much they reduce the squared error in the forest of ``forest_ttc``."""
     dataset, settings = _prepared(spark, folder, TTC, **options)
-    return forests.importances(spark, forests.fit_ttc_forest(dataset, settings), dataset.features)
+    return forests.importances(dataset, forests.fit_ttc_forest(dataset, settings))
 
 
 def forest_oob_score(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
-    """Measure a time-to-close forest without test rows: each train row is scored by the trees that never saw it."""
-    answers = materialize(forests.out_of_bag_answers(*_prepared(spark, folder, TTC, **options)))
-    r2 = answers.where("trees > 0").agg(
-        F.expr("1 - try_divide(avg(pow(log_ttc_hours - answer, 2)), var_pop(log_ttc_hours)) AS oob_r2")
-    )
-    return attach_summary(answers, r2, ()).withColumnsRenamed({"trees": "oob_trees", "answer": "oob_prediction"})
+    """Measure the forest of ``forest_ttc`` without test rows: each train row is scored by trees that never saw it."""
+    forest = forests.fit_ttc_forest(*_prepared(spark, folder, TTC, **options))
+    return attach_summary(_out_of_bag_predictions(forest), _out_of_bag_score(forest).select("oob_r2"), ())
+
+
+def forest_ttc_report(
+    spark: SparkSession, folder: str, *, output: str | None = None, **options: Unpack[Options]
+) -> DataFrame:
+    """One row on the forest of ``forest_ttc``: where its split fell, its out-of-bag score and its test errors.
+
+    The reports hold both kinds of predictions, the residuals, the importances and a profile of the input. Without
+    train rows there is no row and no report.
+    """
+    dataset, settings = _prepared(spark, folder, TTC, **options)
+    split = dataset.rows.agg(*split_aggregates())
+    if not dataset.size.train_rows:
+        figures = {"oob_rows": "bigint"} | dict.fromkeys(["oob_r2", *_test_figures()], "double")
+        return split.withColumns({name: F.lit(None).cast(kind) for name, kind in figures.items()}).limit(0)
+    forest = forests.fit_ttc_forest(dataset, settings)
+    scores = _predictions(dataset, forest)
+    labels = dataset.rows.unpivot([], list(TTC_LABELS), "measure", "value")
+    reports = {
+        "missing_counts": lambda: dataset.statistics.select("feature", "missing_count"),
+        "label_summary": lambda: distributions.describe(labels, "value", ["measure"]),
+        "label_histograms": lambda: distributions.histogram(labels, "value", ["measure"], LABEL_BINS),
+        "out_of_bag_predictions": lambda: _out_of_bag_predictions(forest),
+        "test_predictions": lambda: scores,
+        **model_reports.residual_reports(scores),
+        **_forest_reports(dataset, forest, scores, REPORT_FEATURES),
+    }
+    write_reports(spark, output_folder(spark, output, "forest"), reports)
+    with_score = attach_summary(split, _out_of_bag_score(forest), ())
+    return attach_summary(with_score, scores.agg(*metrics.named(_test_figures())), ())
 
 
 def forest_merge(
@@ -68,11 +103,11 @@ def forest_merge(
     dataset, settings = _prepared(spark, folder, MERGE, **options)
     forest = forests.fit_merge_forest(dataset, settings)
     scores = _predictions(dataset, forest)
+    measures = distributions.score_measures(scores)
     reports = {
         **model_reports.merge_reports(scores),
-        **model_reports.histogram_reports(scores),
-        **_importance_reports(dataset, forest),
-        "score_density": lambda: kernel_density(score_measures(scores), "value", ["measure"]),
+        **_forest_reports(dataset, forest, scores),
+        "score_density": lambda: distributions.kernel_density(measures, "value", ["measure"]),
     }
     write_reports(spark, output_folder(spark, output, "forest"), reports)
     return scores
@@ -81,7 +116,7 @@ def forest_merge(
 def forest_merge_importances(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
     """Rank the features by how much they reduce the Gini impurity in the forest of ``forest_merge``."""
     dataset, settings = _prepared(spark, folder, MERGE, **options)
-    return forests.importances(spark, forests.fit_merge_forest(dataset, settings), dataset.features)
+    return forests.importances(dataset, forests.fit_merge_forest(dataset, settings))
 
 
 def crawled_forest_per_project(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
@@ -101,17 +136,39 @@ def _prepared(
     *,
     project: str | None = None,
     source: FeatureSource = "curated",
+    exclude: Sequence[str] = (),
     **size: int,
 ) -> tuple[Dataset, ForestSettings]:
-    settings = ForestSettings(**size)
-    return feature_dataset(spark, folder, recipe, project, source, by), settings
+    settings = replace(TTC_FOREST if recipe.predicts_ttc else MERGE_FOREST, **size)
+    return feature_dataset(spark, folder, replace(recipe, exclude=exclude), project, source, by), settings
 
 
 def _predictions(dataset: Dataset, forest: Forest) -> DataFrame:
-    scored = forests.with_forest_answer(held_out_part(dataset.filled), forest, dataset.features)
-    return materialize(model_reports.predictions(scored, dataset))
+    return materialize(model_reports.predictions(held_out_part(forest.answers), dataset))
+
+
+def _out_of_bag_predictions(forest: Forest) -> DataFrame:
+    return train_part(forest.answers).selectExpr(
+        "time_rank", "log_ttc_hours", "trees AS oob_trees", "predicted_log_ttc AS oob_prediction"
+    )
 
 
-def _importance_reports(dataset: Dataset, forest: Forest) -> Reports:
-    ranked = forests.importances(dataset.rows.sparkSession, forest, dataset.features)
-    return {"top_importances": lambda: ranked.where(F.col("feature_rank") <= model_reports.TOP_FEATURES)}
+def _out_of_bag_score(forest: Forest) -> DataFrame:
+    r2 = F.expr("1 - try_divide(avg(pow(log_ttc_hours - oob_prediction, 2)), var_pop(log_ttc_hours)) AS oob_r2")
+    return _out_of_bag_predictions(forest).where("oob_trees > 0").agg(F.count("*").alias("oob_rows"), r2)
+
+
+def _test_figures() -> dict[str, Column]:
+    errors = metrics.error_aggregates()
+    in_hours = {f"{name}_hours": errors[name] for name in ("mae", "mse", "rmse", "r2")}
+    return {"r2_log": metrics.log_r_squared(), **in_hours}
+
+
+def _forest_reports(
+    dataset: Dataset, forest: Forest, scores: DataFrame, features: int = model_reports.TOP_FEATURES
+) -> Reports:
+    return {
+        **model_reports.split_reports(dataset),
+        **model_reports.histogram_reports(scores),
+        "top_importances": lambda: forests.importances(dataset, forest).where(F.col("feature_rank") <= features),
+    }

@@ -1,5 +1,8 @@
 """Linear models: ridge and polynomial regression of the time to close, and logistic regression of merging."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +33,12 @@ def ridge_ttc(
     *,
     project: str | None = None,
     penalty: float = RIDGE_PENALTY,
+    exclude: Sequence[str] = (),
     output: str | None = None,
 ) -> DataFrame:
     """Fit ridge regression to the wide table and predict the hours to close of the newest pull requests."""
     wide = wide_table(spark, folder, project)
-    dataset = prepare(wide, inputs.WIDE_TTC)
+    dataset = prepare(wide, replace(inputs.WIDE_TTC, exclude=exclude))
     model = linear.fit_ridge(dataset, penalty)
     scores = model_reports.predictions(_ttc_scores(dataset, model), dataset)
     reports = {
@@ -78,20 +82,26 @@ def ridge_ttc_per_project(spark: SparkSession, folder: str, *, penalty: float =
 
 
 def polynomial_ttc(
-    spark: SparkSession, folder: str, *, project: str | None = None, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    project: str | None = None,
+    exclude: Sequence[str] = (),
+    output: str | None = None,
 ) -> DataFrame:
     """Fit least squares to degree-two terms and predict the log time to close of the newest pull requests.
 
     The report ``residuals`` has the predictions in hours. Outlying pull requests can make them enormous.
     """
     wide = wide_table(spark, folder, project)
-    dataset, model = _fit_polynomial(wide)
+    dataset, model = _fit_polynomial(wide, exclude)
     scored = linear.with_linear_value(held_out_part(dataset.rows), model, dataset, "predicted_log_ttc")
     scores = materialize(model_reports.predictions(scored, dataset))
     shape = [(dataset.size.train_rows, dataset.size.group_rows - dataset.size.train_rows, len(dataset.features))]
     reports = {
         **model_reports.ttc_reports(scores),
         **model_reports.residual_reports(scores),
+        **model_reports.split_reports(dataset),
         "row_funnel": lambda: time_funnel(wide),
         "shape": lambda: small_table(spark, shape, "train_rows bigint, test_rows bigint, terms int"),
         "top_coefficients": lambda: linear.top_coefficients(model, dataset.features, TOP_FEATURES),
@@ -109,11 +119,16 @@ def polynomial_top_coefficients(
 
 
 def logistic_merge(
-    spark: SparkSession, folder: str, *, project: str | None = None, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    project: str | None = None,
+    exclude: Sequence[str] = (),
+    output: str | None = None,
 ) -> DataFrame:
     """Fit a class-balanced logistic model to the wide table and predict merging for the newest pull requests."""
     wide = wide_table(spark, folder, project, leftmost_only=True)
-    dataset = prepare(closed(wide), inputs.MERGE)
+    dataset = prepare(closed(wide), replace(inputs.MERGE, exclude=exclude))
     model = linear.fit_logistic(dataset, LOGISTIC_ITERATIONS)
     scores = _merge_predictions(dataset, model)
     reports = {
@@ -139,10 +154,11 @@ def logistic_merge_report(
     *,
     project: str | None = None,
     source: FeatureSource = "curated",
+    exclude: Sequence[str] = (),
     output: str | None = None,
 ) -> DataFrame:
     """Fit the logistic model to the feature table, lags included, and give its test quality in one row."""
-    dataset = feature_dataset(spark, folder, inputs.MERGE, project, source)
+    dataset = feature_dataset(spark, folder, replace(inputs.MERGE, exclude=exclude), project, source)
     model = linear.fit_logistic(dataset, REPORT_ITERATIONS)
     scores = _merge_predictions(dataset, model)
     sweep = materialize(curves.threshold_sweep(scores))
@@ -150,6 +166,7 @@ def logistic_merge_report(
         "roc_curve": lambda: curves.roc_curve(sweep),
         "precision_recall_curve": lambda: curves.precision_recall_curve(sweep),
         "missing_counts": lambda: dataset.statistics.select("feature", "missing_count"),
+        **model_reports.split_reports(dataset),
         "class_balance": lambda: preparation.class_balance(dataset.rows),
         **model_reports.merge_reports(scores),
         "top_coefficients": lambda: linear.top_coefficients(model, dataset.features, REPORT_FEATURES),
@@ -181,9 +198,9 @@ def logistic_merge_per_project(spark: SparkSession, folder: str, *, output: str
     return _merge_predictions(dataset, models)
 
 
-def _fit_polynomial(wide: DataFrame) -> tuple[Dataset, DataFrame]:
+def _fit_polynomial(wide: DataFrame, exclude: Sequence[str] = ()) -> tuple[Dataset, DataFrame]:
     """The data set of all terms, and the model for its unscaled rows."""
-    dataset = prepare(wide, inputs.WIDE_CAPPED_TTC)
+    dataset = prepare(wide, replace(inputs.WIDE_CAPPED_TTC, exclude=exclude))
     preparation.require_train_rows(dataset)
     return preparation.with_degree_two_terms(dataset), materialize(linear.fit_least_squares(dataset, degree_two=True))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pullcast.operators import distributions, metrics
 from pullcast.operators.preparation import Dataset
-from pullcast.operators.splitting import held_out_part, train_part
+from pullcast.operators.splitting import held_out_part, split_summary, train_part
 from pullcast.operators.validation import row_counts
 from pullcast.sources.reports import Reports
 from pullcast.sources.schemas import PR_KEY
@@ -26,7 +26,12 @@ def row_reports(joined: DataFrame, dataset: Dataset) -> Reports:
     """How many rows there are after joining, after filtering and on each side of the split."""
     rows = dataset.rows
     stages = {"joined": joined, "filtered": rows, "train": train_part(rows), "test": held_out_part(rows)}
-    return {"row_counts": partial(row_counts, stages)}
+    return {"row_counts": partial(row_counts, stages), **split_reports(dataset)}
+
+
+def split_reports(dataset: Dataset) -> Reports:
+    """Where the split fell: the size and date range of train and test."""
+    return {"split_summary": partial(split_summary, dataset.rows)}
 
 
 def ttc_reports(scores: DataFrame) -> Reports:

@@ -29,9 +29,12 @@ def sink_csv(
     project: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Export a table as headered CSV per project, replacing an earlier export, and return it as read back."""
+    """Export a table as headered CSV per project, and return it as read back.
+
+    An earlier export is replaced whole or, given a ``project``, for that project.
+    """
     output = output_folder(spark, output, "export")
-    write_csv(read_table(spark, folder, table, project), f"{output}/{table}.csv")
+    write_csv(read_table(spark, folder, table, project), f"{output}/{table}.csv", "table", project)
     return scan_csv(spark, output, table=table, project=project, missing=())
 
 

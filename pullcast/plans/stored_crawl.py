@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pullcast.errors import OptionError
 from pullcast.operators import collection
 from pullcast.operators.collection import State
-from pullcast.operators.joins import stack
+from pullcast.operators.joins import broadcast_if_small, stack
 from pullcast.operators.paging import Listings
 from pullcast.session import run_together
 from pullcast.sources import files
@@ -40,6 +40,7 @@ class StoredCrawl:
         self.spark, self.output, self.project = spark, output, project
         self.responses = read_table(spark, folder, "api_responses", project)
         self._archive = fingerprint(spark, folder, "api_responses")
+        self._projects = materialize(self.responses.select("project").distinct())
 
     def store(
         self,
@@ -54,7 +55,7 @@ class StoredCrawl:
 
         origin = self._origin(state, max_prs)
         if "pr_list" not in skip and self._note("pr_list") != origin:
-            self._write("pr_list", origin, lambda: collection.pr_list(self._listings, state, max_prs))
+            self._write("pr_list", origin, lambda: collection.pr_list(self.listings, state, max_prs))
 
         list_note = self._note("pr_list") or fingerprint(self.spark, self.output, "pr_list")
         origins = {name: self._origin(list_note) for name in COLLECTED if name != "pr_list"}
@@ -63,7 +64,7 @@ class StoredCrawl:
         if not pending:
             return
         listed = materialize(read_table(self.spark, self.output, "pr_list", self.project).select("project", "number"))
-        listings = self._listings
+        listings = self.listings
         builders = {
             "pr_details": lambda: details_with_report(self.responses, listed, self.output),
             "pr_files": lambda: collection.pr_files(listings, listed),
@@ -80,7 +81,7 @@ class StoredCrawl:
                 "project", f"'{name}' AS table_name", f"bigint({COLLECTED[name] or 'NULL'}) AS number", "true AS is_row"
             )
 
-        expected = self.responses.select("project").distinct().select(
+        expected = self._projects.select(
             "project",
             F.explode(F.lit(list(COLLECTED))).alias("table_name"),
             F.expr("bigint(NULL) AS number"),
@@ -95,19 +96,28 @@ class StoredCrawl:
         )
         return counts.where("is_archived").drop("is_archived")
 
+    def of_archived_projects(self, table: DataFrame) -> DataFrame:
+        return table.join(self._projects_to_join, "project", "left_semi")
+
+    @cached_property
+    def _projects_to_join(self) -> DataFrame:
+        return broadcast_if_small(self._projects)
+
     @cached_property
-    def _listings(self) -> Listings:
+    def listings(self) -> Listings:
         listings = Listings(self.responses)
         write_reports(self.spark, self.output, {"rejected_pages": lambda: collection.rejected_pages(listings)})
         return listings
 
     def _write(self, name: str, origin: str, build: Callable[[], DataFrame]) -> None:
         path, columns = self._path(name), list(TABLES[name])
-        if files.exists(self.spark, path):
-            files.write_note(self.spark, self._note_path(name), "")
-            # Without this, a project that has no rows any more would keep its older ones.
-            write_empty_csv(self.responses.select("project").distinct(), columns, path)
-        write_csv(build().select(*columns), path)
+        # The rows are built before anything is replaced, so a failed rebuild leaves the older table whole.
+        rows = materialize(build().select(*columns))
+        is_new = not files.exists(self.spark, path)
+        files.write_note(self.spark, self._note_path(name), "")
+        write_csv(rows, path)
+        without_rows = self._projects.join(rows.select("project").distinct(), "project", "left_anti")
+        write_empty_csv(without_rows, columns, path, is_new)
         files.write_note(self.spark, self._note_path(name), origin)
         log.info("Stored %s", path)
 

@@ -1,13 +1,15 @@
 """Streaming: follow the Parquet files that arrive in a table's folder and keep a result current."""
 
+import json
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pullcast.models.saved_network import load_network
+from pullcast.models.saved_network import load_network, load_statistics, save_statistics
 from pullcast.operators.features import AUTHOR_FEATURES, CONTENT_FEATURES
 from pullcast.plans.inputs import BOTH, feature_dataset
 from pullcast.plans.networks import TWO_HEADS
+from pullcast.sources import files
 from pullcast.sources.schemas import PR_KEY
 from pullcast.sources.tables import read_table
 from pullcast.streaming import tables
@@ -53,16 +55,17 @@ def stream_score_open_prs(
     """Predict merging and hours to close for open pull requests as they arrive.
 
     The two-headed network lies in ``model``, by default the input folder. Its inputs are filled and scaled as
-    in ``multitask_dataset`` of the input folder.
+    in ``multitask_dataset`` of the input folder at the first start. Those statistics are saved with the result, so
+    that rows which arrive after a restart are scored alike.
     """
-    history = feature_dataset(spark, folder, BOTH)
-    network = load_network(spark, model or folder, len(history.features), TWO_HEADS)
+    prs, path, every = _open(spark, folder, "pr_info_add_conversation", "current_open_pr_scores", **options)
+    inputs, statistics = _fixed_statistics(spark, folder, path)
+    network = load_network(spark, model or folder, len(inputs), TWO_HEADS)
     lookups = [
         read_table(spark, folder, "pr_features").select(*PR_KEY, *CONTENT_FEATURES),
         read_table(spark, folder, "author_features").select(*PR_KEY, *AUTHOR_FEATURES),
     ]
-    prs, path, every = _open(spark, folder, "pr_info_add_conversation", "current_open_pr_scores", **options)
-    return tables.current_open_pr_scores(prs, lookups, network, history.features, history.statistics, path, every)
+    return tables.current_open_pr_scores(prs, lookups, network, inputs, statistics, path, every)
 
 
 def stream_model_metrics(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
@@ -71,6 +74,17 @@ def stream_model_metrics(spark: SparkSession, folder: str, **options: Unpack[Opt
     return tables.current_daily_metrics(scores, path, every)
 
 
+def _fixed_statistics(spark: SparkSession, folder: str, path: str) -> tuple[list[str], DataFrame]:
+    """The features and statistics of the first start. The note that lists the features is written last."""
+    if not (note := files.read_note(spark, f"{path}/_features")):
+        history = feature_dataset(spark, folder, BOTH)
+        if not history.size.train_rows:
+            return list(history.features), history.statistics
+        save_statistics(path, history.statistics)
+        files.write_note(spark, f"{path}/_features", note := json.dumps(history.features))
+    return load_statistics(spark, path, json.loads(note))
+
+
 def _open(
     spark: SparkSession,
     folder: str,

@@ -1,5 +1,6 @@
 """Headered UTF-8 CSV whose text survives unchanged: line breaks, quotes, backslashes and outer spaces."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +10,7 @@ from pullcast.functions.payloads import Fields
 from pullcast.functions.text import MISSING_SPELLINGS, literal, null_if_missing, quoted
 from pullcast.functions.times import iso_text, parse_utc
 from pullcast.sources import files
-from pullcast.sources.layout import project_writer
+from pullcast.sources.layout import Replace, project_writer
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import ddl
 
@@ -21,6 +22,7 @@ _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False
 # How headings such as "user/login" and "Unnamed: 0" become column names.
 _TO_UNDERSCORE = "/ "
 _DROPPED = ":\r\ufeff"
+_NO_HEADING = re.compile(r"_c\d+")
 
 
 def column_name(heading: str) -> str:
@@ -28,19 +30,19 @@ def column_name(heading: str) -> str:
     return heading.translate(str.maketrans(_TO_UNDERSCORE, "_" * len(_TO_UNDERSCORE), _DROPPED)).lower()
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Store ``rows`` in one folder per project, replacing those projects and leaving the others alone.
+def write_csv(rows: DataFrame, path: str, replace: Replace = "projects", project: str | None = None) -> None:
+    """Store ``rows`` in one folder per project, replacing what ``project_writer`` says.
 
     Files with multi-line fields cannot be split for reading, so a large project is written as several.
     """
     times = {name: iso_text(rows[name]) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    _per_project(rows.withColumns(times)).csv(path, header=True)
+    _per_project(rows.withColumns(times), path, replace, project).save(header=True)
 
 
-def write_empty_csv(projects: DataFrame, columns: Sequence[str], path: str) -> None:
-    """Give each of ``projects`` a table that has its header and no rows."""
+def write_empty_csv(projects: DataFrame, columns: Sequence[str], path: str, are_new: bool) -> None:
+    """Give each of ``projects`` a table that has its header and no rows. New ones have nothing to replace."""
     headings = [F.lit(name).alias(name) for name in columns if name != "project"]
-    _per_project(projects.select("project", *headings)).csv(path, header=False)
+    _per_project(projects.select("project", *headings), path).save(mode="append" if are_new else None, header=False)
 
 
 def read_csv(
@@ -54,13 +56,13 @@ def read_csv(
     a CR left at the end of a row shows that the file uses CRLF. Free text that itself ends in a bare CR
     must therefore not be the last column.
 
-    All files must have the same header. Any other, like any value of the wrong type, fails the read. If the
-    files have columns that are not declared, one further scan finds their types.
+    All files must have the same header. Any other fails the read, whichever columns are used, and so does
+    a used value of the wrong type. If the files have columns that are not declared, one further scan finds their types.
     """
     sample = files.any_data_file(spark, path)
     if sample is None:
         return small_table(spark, [], ddl(columns))
-    texts = _read_as_text(spark, path, sample, columns)
+    texts = _read_as_text(spark, path, sample, columns, missing)
     project = F.expr("coalesce(project, '')")
     texts = texts.withColumns(
         {name: project if name == "project" else null_if_missing(name, missing) for name in texts.columns}
@@ -70,7 +72,7 @@ def read_csv(
     return texts.select(*(_typed(name, kind).alias(name) for name, kind in kinds.items()))
 
 
-def _read_as_text(spark: SparkSession, path: str, sample: str, columns: Fields) -> DataFrame:
+def _read_as_text(spark: SparkSession, path: str, sample: str, columns: Fields, missing: Sequence[str]) -> DataFrame:
     """Every column of the header of ``sample``, and the project if it is in the path, as text."""
     headings = spark.read.csv(sample, header=True, escape='"').columns
     # Spark names a column without a heading by its place. In first place, it is the row label of an export.
@@ -79,11 +81,22 @@ def _read_as_text(spark: SparkSession, path: str, sample: str, columns: Fields)
     rows = spark.read.options(**DIALECT).csv(path, ddl(dict.fromkeys(names + in_path, "string")), multiLine=True)
     rows = rows.withColumn(names[-1], _without_row_end(F.col(quoted(names[-1]))))
 
-    # Spark's own header check would tell LF from CRLF, so header rows are read too and known by their text.
-    # A short column is tried first, which spares the long texts of all other rows.
-    declared = [name for name in names if name in columns]
-    short = [name for name in declared if columns[name] != "string"][:1]
-    return rows.where(~(_spell_their_names(short) & _spell_their_names(declared)))
+    # Spark's own header check would tell LF from CRLF, so header rows are read too. A row whose number column holds
+    # no number can only be a header. The check is a filter, so no query can prune it away.
+    headed = [name for name, heading in zip(names, headings) if not _NO_HEADING.fullmatch(heading)]
+    is_header = _spell_their_names(headed)
+    numbers = [name for name in headed if columns.get(name) in ("bigint", "int")]
+    if not numbers:
+        return rows.where(~is_header)
+    number, fields = F.col(quoted(numbers[0])), F.array(*map(quoted, names))
+    is_text = null_if_missing(numbers[0], missing).isNotNull() & number.try_cast("double").isNull()
+    has_moved = number.isNull() & F.array_contains(F.array_compact(fields), headings[names.index(numbers[0])])
+    complaint = F.concat(
+        F.lit(f"The CSV column {numbers[0]} must hold {columns[numbers[0]]} values but has: "),
+        F.coalesce(number, F.lit("nothing")),
+        F.lit(". Do all files have the same header?"),
+    )
+    return rows.where(F.when(~(is_text | has_moved), True).when(is_header, False).otherwise(F.raise_error(complaint)))
 
 
 def _narrowest_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -96,9 +109,12 @@ def _narrowest_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return dict(zip(names, texts.selectExpr(*(narrowest(quoted(name)) for name in names)).first())) if names else {}
 
 
-def _per_project(rows: DataFrame) -> DataFrameWriter:
+def _per_project(
+    rows: DataFrame, path: str, replace: Replace = "projects", project: str | None = None
+) -> DataFrameWriter:
     first_column = next(name for name in rows.columns if name != "project")
-    return project_writer(rows, quoted(first_column)).options(**DIALECT, **_VERBATIM)
+    writer = project_writer(rows, path, quoted(first_column), replace, project)
+    return writer.format("csv").options(**DIALECT, **_VERBATIM)
 
 
 def _without_row_end(last_field: Column) -> Column:

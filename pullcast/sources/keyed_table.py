@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,10 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the last finished change, or None before the first."""
-        return max(self._finished("changes") + self._finished("snapshots"), default=None)
+        return max((int(folder.rsplit("/", 1)[1]) for folder in self._current_folders()), default=None)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, which hold each key once, as the change numbered ``version``."""
+        """Insert or replace ``rows``, which hold each key once, as a change. Versions count up from 0."""
         self._write(rows.withColumn(VERSION, F.lit(version).cast("bigint")), "changes", version)
         if len(self._current_folders()) > self.snapshot_every:
             self._write(self.read_versioned(), "snapshots", version)
@@ -62,10 +63,12 @@ class KeyedTable:
         writer.parquet(f"{self.path}/{kind}/{version}", mode="overwrite")
 
     def _current_folders(self) -> list[str]:
-        snapshot = max(self._finished("snapshots"), default=-1)
-        later = [f"{self.path}/changes/{number}" for number in self._finished("changes") if number > snapshot]
-        return later if snapshot < 0 else [f"{self.path}/snapshots/{snapshot}", *later]
-
-    def _finished(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self.path}/{kind}/*/_SUCCESS")
-        return [int(marker.split("/")[-2]) for marker in markers]
+        """The last snapshot and the changes after it, found without listing the older ones."""
+        snapshots = files.matching(self.spark, f"{self.path}/snapshots/*")
+        newest_first = sorted((int(path.rsplit("/", 1)[1]) for path in snapshots), reverse=True)
+        snapshot = next((number for number in newest_first if self._is_finished(f"{self.path}/snapshots/{number}")), -1)
+        later = takewhile(self._is_finished, (f"{self.path}/changes/{number}" for number in count(snapshot + 1)))
+        return [*later] if snapshot < 0 else [f"{self.path}/snapshots/{snapshot}", *later]
+
+    def _is_finished(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/_SUCCESS")

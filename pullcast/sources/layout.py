@@ -1,27 +1,51 @@
 """Tables that are laid out by project: one folder per project, named ``project=<name>``."""
 
 import re
+from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from pullcast.session import shuffle_partitions
+from pullcast.sources import files
 
-# The characters that Spark percent-encodes in the name of a partition folder.
+# What a write replaces: the projects that it has rows of, or the whole table.
+Replace = Literal["projects", "table"]
+
+# A file with multi-line CSV fields cannot be split for reading.
+MAX_ROWS_PER_FILE = 1_000_000
+
+# The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty value.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def project_folder(table_path: str, project: str) -> str:
     """Where the table keeps the files of ``project``."""
     name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", project)
-    return f"{table_path}/project={name}"
+    return f"{table_path}/project={name or _EMPTY_FOLDER_NAME}"
+
 
+def project_writer(
+    rows: DataFrame, path: str, order: str, replace: Replace = "projects", project: str | None = None
+) -> DataFrameWriter:
+    """A writer of ``rows`` into the table at ``path``, each project sorted by ``order``.
 
-def project_writer(rows: DataFrame, order: str) -> DataFrameWriter:
-    """A writer that replaces the projects in ``rows`` whole, sorted by ``order``, and leaves all others alone.
+    Given a ``project``, all rows must be its own, and just that project is replaced, even by no rows.
 
     A small project becomes one file, and a large one is cut into consecutive ranges for several tasks. The
-    number of tasks is fixed, because many small files are slow to write however few bytes they hold.
+    number of tasks is fixed, because many small files are slow to write however few bytes they hold. The ranges
+    come from a sample, so rows that are costly to compute should be materialized first.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "project", order)
-    writer = ranges.sortWithinPartitions("project", order).write.partitionBy("project")
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = rows.sparkSession
+    # The input partition is the last key, so that even a mass of equal values is spread over several tasks.
+    ranges = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = ranges.repartitionByRange(shuffle_partitions(spark), "project", order, "_origin").drop("_origin")
+    ordered = ranges.sortWithinPartitions("project", order)
+    if project is not None:
+        writer = ordered.drop("project").write.option("path", project_folder(path, project))
+    else:
+        # Replacing projects one by one is slow, and a new table has none to keep.
+        mode = "dynamic" if replace == "projects" and files.exists(spark, path) else "static"
+        writer = ordered.write.partitionBy("project").options(path=path, partitionOverwriteMode=mode)
+    return writer.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

@@ -19,6 +19,7 @@ from pullcast.sources.csv_tables import column_name, read_csv
 from pullcast.sources.layout import project_folder, project_writer
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import TABLES, ddl
+from pullcast.workspace import materialize
 
 FORMATS = ("parquet", "csv")
 
@@ -75,7 +76,23 @@ def read_tables(
 
 def write_by_project(rows: DataFrame, folder: str, name: str) -> None:
     """Store a table as Parquet per project, in number order, replacing only the projects that ``rows`` has."""
-    project_writer(rows, "number").parquet(f"{folder}/{name}.parquet")
+    _require_same_columns(rows, f"{folder}/{name}.parquet")
+    project_writer(rows, f"{folder}/{name}.parquet", "number").save(format="parquet")
+
+
+def replace_table(rows: DataFrame, folder: str, name: str, project: str | None = None) -> DataFrame:
+    """Replace a per-project Parquet table, or just one ``project`` of it, and return the new rows as read back.
+
+    The rows are computed first, so a failure to build them leaves the older ones in place.
+    """
+    path = f"{folder}/{name}.parquet"
+    if project is not None:
+        _require_same_columns(rows, path)
+    project_writer(materialize(rows), path, "number", "table", project).save(format="parquet")
+    if project is None:
+        return read_back(rows, folder, name)
+    own = rows.sparkSession.read.schema(rows.drop("project").schema).parquet(project_folder(path, project))
+    return own.withColumn("project", F.lit(project)).select(*rows.columns)
 
 
 def read_back(like: DataFrame, folder: str, name: str) -> DataFrame:
@@ -91,6 +108,16 @@ def fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
+def _require_same_columns(rows: DataFrame, path: str) -> None:
+    """Refuse to make some projects of a table another kind of table than the rest."""
+    if sample := files.exists(rows.sparkSession, path) and files.any_data_file(rows.sparkSession, path):
+        if differing := {"project", *rows.sparkSession.read.parquet(sample).columns} ^ set(rows.columns):
+            raise InputError(
+                f"The table at {path} is of another kind: the columns {', '.join(sorted(differing))} differ."
+                " Rebuild it for all projects, or choose another output folder."
+            )
+
+
 def _read_parquet(spark: SparkSession, path: str, columns: Fields) -> DataFrame:
     if files.any_data_file(spark, path) is None:
         return small_table(spark, [], ddl(columns))

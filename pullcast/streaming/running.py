@@ -40,12 +40,10 @@ def keep_current(
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        if set_aside is None:
-            table.upsert(finish(batch), number)
-            return
         batch.persist()
         try:
-            set_aside(batch).write.parquet(f"{table.path}/rejected/batch={number}", mode="overwrite")
+            if set_aside is not None:
+                set_aside(batch).write.parquet(f"{table.path}/rejected/batch={number}", mode="overwrite")
             table.upsert(finish(batch), number)
         finally:
             batch.unpersist()

@@ -4,8 +4,9 @@ Rows may arrive late, repeatedly and in any order, and none is dropped, so there
 depends neither on batch boundaries nor on restarts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from pullcast.functions.times import hours_between
 from pullcast.models.network import Network
 from pullcast.models.saved_network import with_network_outputs
 from pullcast.operators import collection, features, metrics
-from pullcast.operators.joins import attach
+from pullcast.operators.joins import broadcast_if_small
 from pullcast.operators.preparation import apply_statistics, without_non_finite
 from pullcast.sources.keyed_table import KeyedTable
 from pullcast.sources.schemas import PR_KEY
@@ -42,17 +43,16 @@ def current_review_lags(reviews: DataFrame, pr_list: DataFrame, path: str, every
 
     A review that comes again may bring another time, so its id and its time are deduplicated separately.
     """
-    facts = reviews.selectExpr(
-        "project", "pr_number AS number", "stack(2, id, NULL, NULL, submitted_at) AS (review_id, review_time)"
-    )
-    threads = facts.dropDuplicates().groupBy(*PR_KEY).agg(
+    both = "stack(2, true, id, NULL, false, NULL, submitted_at) AS (is_id, review_id, review_time)"
+    facts = reviews.selectExpr("project", "pr_number AS number", both).where("is_id OR review_time IS NOT NULL")
+    threads = _new_facts(facts).groupBy(*PR_KEY).agg(
         F.count("review_id").alias("review_count"), F.max("review_time").alias("last_submitted_at")
     )
     created = materialize(features.first_created(pr_list))
 
     def with_lag(changed: DataFrame) -> DataFrame:
         lag = hours_between("created_at", "last_submitted_at").alias("last_comment_update")
-        return changed.join(created, list(PR_KEY)).select(*changed.columns, lag)
+        return changed.join(_rows_for(changed, [created])[0], list(PR_KEY)).select(*changed.columns, lag)
 
     return keep_current(threads, KeyedTable(reviews.sparkSession, path, PR_KEY), with_lag, every=every)
 
@@ -63,7 +63,7 @@ def current_merge_rates(pr_list: DataFrame, path: str, every: str | None = None)
     facts = authored.select(
         *features.AUTHOR_KEY, "number", F.explode(F.array(F.lit(False), features.was_merged())).alias("is_merge")
     )
-    counts = facts.dropDuplicates().groupBy(*features.AUTHOR_KEY).agg(
+    counts = _new_facts(facts).groupBy(*features.AUTHOR_KEY).agg(
         F.expr("count_if(NOT is_merge) AS closed_prs"), F.expr("count_if(is_merge) AS merged_prs")
     )
     table = KeyedTable(pr_list.sparkSession, path, features.AUTHOR_KEY)
@@ -88,8 +88,8 @@ def current_open_pr_scores(
 
     def score(batch: DataFrame) -> DataFrame:
         rows = batch.dropDuplicates(list(PR_KEY))
-        for lookup in known:
-            rows = attach(rows, lookup, PR_KEY, "left")
+        for lookup in _rows_for(batch, known):
+            rows = rows.join(lookup, list(PR_KEY), "left")
         prepared = apply_statistics(without_non_finite(rows, inputs), inputs, statistics)
         return with_network_outputs(prepared, network, inputs).select(
             *PR_KEY, "probability", "predicted_log_ttc", metrics.predicted_hours().alias("predicted_hours")
@@ -107,3 +107,19 @@ def current_daily_metrics(scores: DataFrame, path: str, every: str | None = None
         F.avg(F.when(metrics.has_ttc_score(), F.abs(metrics.residual()))).alias("mae_hours"),
     )
     return keep_current(days, KeyedTable(scores.sparkSession, path, keys), every=every)
+
+
+def _new_facts(facts: DataFrame) -> DataFrame:
+    """The rows never seen before. A stream has no map-side deduplication, so each task thins out its copies first."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return facts.mapInArrow(distinct, facts.schema).dropDuplicates()
+
+
+def _rows_for(batch: DataFrame, static: Sequence[DataFrame]) -> list[DataFrame]:
+    """Cut static tables down to a batch's pull requests while they are scanned, so that they are not shuffled."""
+    keys = broadcast_if_small(batch.select(*PR_KEY))
+    return [table.join(keys, list(PR_KEY), "left_semi") for table in static]

@@ -1,5 +1,6 @@
 """The shared folder that holds checkpoints and the output of jobs that were given no output folder."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -15,8 +16,8 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: on a cluster, a temporary folder would be lost with
-    its machine.
+    Only a local session may leave the setting out, and then gets a temporary folder until the process ends.
+    On a cluster, such a folder would be lost with its machine.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if not context.master.startswith("local"):
                 raise JobError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="pullcast-"))
+            own_folder = tempfile.TemporaryDirectory(prefix="pullcast-", ignore_cleanup_errors=True)
+            atexit.register(own_folder.cleanup)
+            context.setCheckpointDir(own_folder.name)
         return context.getCheckpointDir()
 
 

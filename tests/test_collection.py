@@ -3,12 +3,15 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pullcast.errors import InputError
 from pullcast.operators import collection
 from pullcast.plans import collect, collect_sql, features, storage
 from pullcast.plans.stored_crawl import COLLECTED
 from pullcast.sources.reports import read_reports
+from pullcast.sources.schemas import TABLES
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import archive, numbered, response, write_tables
 
@@ -120,3 +123,38 @@ def test_refreshing_features_again_touches_only_recrawled_projects(spark, odd_fo
     assert_same_rows(features.replace_project_features(spark, odd_folder, output=str(tmp_path)), first)
     untouched = {path.parent.name for path in before & stored_files(tmp_path, "pr_extracted_features")}
     assert "project=007%2F1" in untouched and "project=big%2Fcore" not in untouched
+
+
+def test_every_archived_project_gets_five_headered_tables(spark, odd_folder, tmp_path):
+    counts = collect.ingest_crawl_archive(spark, odd_folder, output=str(tmp_path))
+    projects = counts.select("project").distinct().count()
+    for table in COLLECTED:
+        parts = stored_files(tmp_path, table)
+        assert len({part.parent for part in parts}) == projects
+        assert {part.read_bytes().split(b"\n")[0].decode() for part in parts} == {",".join(list(TABLES[table])[1:])}
+
+
+def test_a_rebuild_that_fails_leaves_the_older_rows(spark, crawl, tmp_path, monkeypatch):
+    output, build = str(tmp_path / "out"), collection.pr_reviews
+    collect.ingest_crawl_archive(spark, crawl, output=output)
+    broken = F.raise_error("broken on purpose").cast("string")
+    monkeypatch.setattr(collection, "pr_reviews", lambda *inputs: build(*inputs).withColumn("body", broken))
+    with pytest.raises(PySparkException, match="broken on purpose"):
+        collect.ingest_crawl_archive(spark, crawl, output=output, state="open")
+    assert storage.scan_csv(spark, output, table="pr_reviews").select("id").collect() == [(1,)]
+
+
+def test_features_of_another_archive_in_the_same_folder_hold_only_its_projects(spark, tmp_path):
+    for project in ("old/one", "new/one"):
+        listed = response("pulls", numbered(1, 1, state="closed", user={"login": "ana"}), project=project)
+        responses = archive([listed, response("pull", {}, 1, project=project)])
+        folder = write_tables(tmp_path / project, api_responses=responses)
+        found = features.archive_to_features(spark, folder, output=str(tmp_path / "out"))
+        assert found.select("project").collect() == [(project,)]
+
+
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark, tmp_path):
+    endings = ['],"intact":true}', '],"more":[', '],"values":[[{"number":2}]', "]}", ",[]", ""]
+    responses = archive(response("files", '[{"number":1}]' + ending, number) for number, ending in enumerate(endings))
+    found = collect.crawl_listing_audit(spark, write_tables(tmp_path, api_responses=responses)).orderBy("pr_number")
+    assert [row.outcome for row in found.collect()] == ["unreadable"] * 5 + ["complete"]

@@ -10,7 +10,7 @@ from pullcast.errors import InputError
 from pullcast.plans import storage
 from pullcast.sources.csv_tables import read_csv, write_csv
 from pullcast.sources.tables import read_table
-from tests.made_up import ODD_TEXTS
+from tests.made_up import ODD_TEXTS, write_tables
 
 COLUMNS = {"project": "string", "body": "string", "user_login": "string", "number": "bigint"}
 
@@ -103,3 +103,23 @@ def test_a_large_project_is_exported_by_several_tasks(spark, tmp_path):
     write_csv(rows, str(tmp_path))
     assert len(list(tmp_path.glob("project=hot/*.csv"))) >= 4
     assert read_csv(spark, str(tmp_path), COLUMNS).count() == 3000
+
+
+@pytest.mark.parametrize("other", ["user/login body number", "body author number", "body number"])
+def test_another_header_is_refused_even_if_no_number_column_is_used(spark, tmp_path, other):
+    write_rows(tmp_path / "1.csv", [["project", "body", "user/login", "number"], ["a/b", "text", "ana", 1]])
+    write_rows(tmp_path / "2.csv", [["project", *other.split()]])
+    with pytest.raises(PySparkException, match="same header"):
+        read_csv(spark, str(tmp_path), COLUMNS).select("body").collect()
+
+
+def test_an_export_replaces_a_project_that_became_empty_or_left_the_input(spark, tmp_path):
+    def export(projects: str, **options) -> list[str]:
+        folder = write_tables(tmp_path / projects, pr_details=[{"project": name, "number": 1} for name in projects])
+        return sorted(row.project for row in storage.sink_csv(spark, folder, output=str(tmp_path), **options).collect())
+
+    assert export("abc") == ["a", "b", "c"]
+    assert export("aac", project="b") == []
+    stored = storage.scan_csv(spark, str(tmp_path), table="pr_details")
+    assert sorted(row.project for row in stored.collect()) == ["a", "c"]
+    assert export("aa") == ["a", "a"]

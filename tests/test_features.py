@@ -1,8 +1,11 @@
 import pyarrow.parquet as pq
+import pytest
 
+from pullcast.errors import InputError
 from pullcast.operators.joins import join_wide
 from pullcast.plans import datasets, features
 from pullcast.sources.reports import read_reports
+from pullcast.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.made_up import at, write_tables
 
@@ -53,3 +56,23 @@ def test_clashing_columns_keep_the_leftmost_copy_or_all_of_them(spark):
     tables = [spark.sql(f"SELECT 1 AS key, {size} AS size, 0 AS `Unnamed: 0`") for size in ("int(NULL)", 2, 3)]
     assert join_wide(tables, None, ["key"]).first().asDict() == {"key": 1, "size": None}
     assert join_wide(tables, [], ["key"]).first().asDict() == {"key": 1, "size_x": None, "size_y": 2, "size_z": 3}
+
+
+def test_a_reused_output_holds_only_what_the_input_gives(spark, odd_folder, tmp_path):
+    output = str(tmp_path / "out")
+
+    def build(states: dict[str, str], **options) -> list[str]:
+        prs = [{"project": project, "number": 1, "state": state} for project, state in states.items()]
+        tables = dict.fromkeys(["pr_info_add_conversation", "pr_features", "author_features"], prs)
+        folder = write_tables(tmp_path / "-".join(states.values()), pr_comment_info=[], **tables)
+        table = features.curated_pr_features(spark, folder, output=output, **options)
+        return sorted(row.project for row in table.collect())
+
+    features.crawled_pr_features(spark, odd_folder, output=output)
+    with pytest.raises(InputError, match="of another kind"):
+        build({"a/b": "closed"}, project="a/b")
+    assert build({"a/b": "closed", "c/d": "closed", "e/f": "closed"}) == ["a/b", "c/d", "e/f"]
+    assert build({"a/b": "open"}, project="a/b") == []
+    assert read_table(spark, output, "pr_extracted_features").count() == 2
+    assert build({"a/b": "closed", "c/d": "open"}) == ["a/b"]
+    assert read_table(spark, output, "pr_extracted_features").count() == 1

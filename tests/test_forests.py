@@ -2,11 +2,13 @@ import numpy as np
 import pytest
 
 from pullcast.models import forests as forest_models
+from pullcast.models import tree_tops
 from pullcast.models.forests import ForestSettings
-from pullcast.models.trees import HistogramForest, binned
+from pullcast.models.trees import Bagging, Rows, bin_edges, binned
 from pullcast.operators.labelling import Recipe
 from pullcast.operators.preparation import prepare
-from pullcast.plans import datasets_sql, features_sql, forests
+from pullcast.plans import datasets_sql, features_sql, forests, studies_sql
+from pullcast.sources.literals import small_table
 from pullcast.sources.reports import read_reports
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
@@ -32,31 +34,93 @@ def exhaustive_tree(features, labels, weights, queries, depth: int) -> np.ndarra
     return answers
 
 
-def test_histogram_trees_over_two_blocks_equal_exhaustive_search():
-    chance = np.random.default_rng(5)
-    features = np.column_stack([chance.integers(-3, 9, (400, 3)), np.full(400, 7)]).astype(float)
-    labels = features[:, 0] * (features[:, 1] > 2) + chance.normal(size=400)
-    rows = np.column_stack([np.arange(1, 401), labels, chance.uniform(0.5, 2, 400), features])
-    learner = HistogramForest(trees=4, depth=3, bins=32, features_per_split=4, seed=42)
+def made_up_dataset(spark, rows: list[tuple], recipe: Recipe, by=()):
+    """Rows of project, hours to close and two features, in order of creation. Long-lived ones count as merged."""
+    records = [(project, n, at(n), at(n + hours), hours > 5, x, y) for n, (project, hours, x, y) in enumerate(rows)]
+    schema = "project string, number long, created_at timestamp_ntz, closed_at timestamp_ntz, merged boolean"
+    return prepare(small_table(spark, records, f"{schema}, x double, y double"), recipe, by)
 
-    (state,), done = learner.start(rows), False
-    blocks = [learner.encode(state, block) for block in (rows[:150], rows[150:])]
-    while not done:
-        state, done = learner.step(state, sum(learner.summarize(state, block) for block in blocks))
 
-    for draws, found in zip(learner.draws(state["trees"], rows[:, 0]), learner.predict(state, binned(state, features))):
+@pytest.mark.parametrize("depth, features", [(3, 4), (None, 1)])
+def test_trees_equal_exhaustive_search_on_their_bootstrap_samples(depth, features):
+    chance = np.random.default_rng(5)
+    values = np.column_stack([chance.integers(-3, 9, (2000, 3)), np.full(2000, 7)]).astype(float)
+    labels, values = values[:, 0] * (values[:, 1] > 2) + chance.normal(size=2000), values[:, :features]
+    bins = binned(values, [bin_edges(column, 32) for column in values.T])
+    rows, trees = Rows(np.arange(1, 2001), labels, chance.uniform(0.5, 2, 2000), bins), np.arange(4)
+    bagging = Bagging(len(trees), depth, features, features_per_split=features, seed=42)
+
+    answers, _ = bagging.grow(rows, trees, bagging.roots(np.array([0]), trees), level=0)
+    for draws, found in zip(bagging.draws(trees, rows.ranks), answers):
         drawn = draws > 0
-        expected = exhaustive_tree(features[drawn], labels[drawn], (draws * rows[:, 2])[drawn], features, 3)
-        np.testing.assert_allclose(found, expected)
+        expected = exhaustive_tree(values[drawn], labels[drawn], (draws * rows.weights)[drawn], values, depth or 99)
+        np.testing.assert_allclose(found, np.where(drawn, np.nan, expected), atol=1e-6)
 
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
-    draws = HistogramForest(100, 1, 2, 1, seed=42).draws(np.arange(100), np.arange(1, 5001))
+    draws = Bagging(100, 1, 1, 1, seed=42).draws(np.arange(100), np.arange(1, 5001))
     shares = np.bincount(draws.ravel()) / draws.size
     np.testing.assert_allclose(shares[:4], [0.3679, 0.3679, 0.1839, 0.0613], atol=0.003)
     assert np.abs(np.corrcoef(draws) - np.eye(100)).max() < 0.07
 
 
+def test_a_forest_is_the_same_however_few_rows_fit_in_a_task(spark, monkeypatch):
+    """A third of the rows have equal features, so they end in one leaf that is too large for a task."""
+    monkeypatch.setattr(tree_tops, "NODES_PER_PASS", 8)
+    points = np.random.default_rng(1).normal(size=(600, 2)).tolist()
+    rows = [("a/b", abs(9 * x + y), *((x, y) if n % 3 else (0.5, 0.5))) for n, (x, y) in enumerate(points)]
+    dataset = made_up_dataset(spark, rows, Recipe(predicts_ttc=True))
+    whole, in_parts = (
+        forest_models.fit_ttc_forest(dataset, ForestSettings(trees=5, bins=8, block_rows=size)) for size in (600, 150)
+    )
+    assert_same_rows(in_parts.answers, whole.answers, tolerance=0)
+    assert in_parts.shares() == pytest.approx(whole.shares())
+
+
+def test_a_feature_that_alternates_from_row_to_row_is_learnt_by_a_group_of_several_tasks(spark):
+    rows = [("a/b", 10 * (n % 2), float(n % 2), 0.0) for n in range(1000)]
+    dataset = made_up_dataset(spark, rows, Recipe(predicts_merge=True), ["project"])
+    found = forest_models.merge_answers_per_group(dataset, ForestSettings(trees=5, block_rows=799)).toPandas()
+    assert len(found) == 200 and (found.answer == found.merged).all()
+
+
+def test_a_task_shuffles_one_histogram_however_many_rows_it_has(spark):
+    bagging = Bagging(trees=3, depth=None, features=1, features_per_split=1, seed=1)
+    tops, roots = tree_tops.Tops.empty(bagging), np.sort(bagging.roots(np.array([0]), np.arange(3)))
+    columns = ["0L AS group", "id AS time_rank", "1D AS label", "1D AS weight", "unhex(hex(id % 10)) AS bins"]
+    for size in (1000, 100_000):
+        assert tree_tops.histograms(spark.range(0, size, 1, 2).selectExpr(*columns), tops, roots).count() == 2 * 3 * 10
+
+
+def test_ten_train_rows_are_bootstrapped_into_differing_trees(spark):
+    dataset = made_up_dataset(spark, [("a/b", n % 10, n % 10, 0) for n in range(13)], Recipe(predicts_ttc=True))
+    found = forest_models.fit_ttc_forest(dataset).answers.toPandas()
+    train, test = found[found.split == "train"], found[found.split == "test"]
+    assert len(train) == 10 and train.trees.between(20, 55).all()
+    assert found.predicted_log_ttc.between(0, np.log1p(9)).all()
+    assert (abs(test.predicted_log_ttc - test.log_ttc_hours) > 0.01).all()
+
+
+def test_the_report_and_the_other_jobs_describe_one_forest(spark, odd_folder, tmp_path):
+    report = forests.forest_ttc_report(spark, odd_folder, output=str(tmp_path), **SMALL)
+    (figures,), tables = report.collect(), read_reports(spark, str(tmp_path))
+    scores, out_of_bag = (job(spark, odd_folder, **SMALL) for job in (forests.forest_ttc, forests.forest_oob_score))
+    assert_same_rows(tables["test_predictions"], scores)
+    assert_same_rows(tables["out_of_bag_predictions"], out_of_bag.drop("oob_r2"))
+    scores = scores.toPandas()
+    assert (figures.oob_r2, figures.r2_log, figures.r2_hours) == pytest.approx(
+        (
+            out_of_bag.first().oob_r2,
+            brute_force.r_squared(np.log1p(scores.ttc_hours), scores.predicted_log_ttc),
+            brute_force.r_squared(scores.ttc_hours, scores.predicted_hours),
+        )
+    )
+    split = run_sql(odd_folder, f"FROM ({studies_sql.MODEL_SPLIT_AUDIT}) WHERE model = 'forest_ttc'").to_pylist()[0]
+    assert figures[:6] == tuple(split.values())[1:7]
+    without_train_rows = forests.forest_ttc_report(spark, odd_folder, project="one/row")
+    assert (without_train_rows.count(), without_train_rows.dtypes) == (0, report.dtypes)
+
+
 def test_the_time_to_close_forest_predicts_held_out_rows(spark, medium_folder, tmp_path):
     found = forests.forest_ttc(spark, medium_folder, output=str(tmp_path)).toPandas()
     rows = run_sql(medium_folder, datasets_sql.REGRESSION_DATASET).to_pandas()

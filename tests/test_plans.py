@@ -10,6 +10,7 @@ from pullcast.cli import JOBS
 from pullcast.operators import joins
 from pullcast.plans.inputs import feature_table
 from tests.comparing import assert_same_rows
+from tests.made_up import archive, numbered, response, write_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,15 +35,32 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(hot):
     assert "skew=true" in final_plan(joins.attach(hot, hot.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_side", [0, 1, 2])
 @pytest.mark.parametrize("payload", ["id", "'the same in every row'"])
-def test_a_hot_key_on_the_right_of_a_left_join_is_spread_over_tasks(spark, hot, configure, payload):
+def test_a_hot_key_on_any_side_of_a_chain_is_spread_over_tasks(spark, hot, configure, payload, hot_side, how):
     configure({"spark.sql.adaptive.enabled": "false"})
-    keys = spark.range(100).selectExpr("nullif(id, 99) AS key")
-    tables = [hot.selectExpr("key", f"{payload} AS payload"), spark.range(50).selectExpr("id AS key", "-id AS other")]
-    joined = joins.left_join(keys, tables, ["key"])
+    tables = [spark.range(100).selectExpr("nullif(id, 99) AS key"), spark.range(50).selectExpr("id AS key", "-id AS x")]
+    tables.insert(hot_side, hot.selectExpr("key", f"{payload} AS payload"))
+    joined = joins.join_chain([joins.Side(table, how) for table in tables], ["key"])
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000
-    plain = joins.attach(joins.attach(keys, tables[0], ["key"], "left"), tables[1], ["key"], "left")
-    assert_same_rows(joined, plain)
+    assert_same_rows(joined, tables[0].join(tables[1], "key", how).join(tables[2], "key", how))
+
+
+def test_keys_that_are_hot_on_both_sides_or_null_join_as_usual(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
+    left, right = (spark.range(n).selectExpr("nullif(id % 2, 1) AS key", f"id AS of_{n}") for n in (200, 180))
+    joined = joins.join_chain([joins.Side(left), joins.Side(right, "left")], ["key"])
+    assert "Generate" in final_plan(joined)
+    assert_same_rows(joined, left.join(right, "key", "left"))
+
+
+def test_a_key_with_a_thousandth_of_the_rows_is_hot_on_a_wide_cluster(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    rows = spark.range(40_000_000).selectExpr("if(id % 1000 = 0, 0, id) AS key")
+    (pieces,) = joins._hot_keys([joins.Side(rows)], ["key"])
+    assert len(pieces) == 1 and min(pieces.values()) >= 4
 
 
 def test_a_summary_is_broadcast_only_if_it_was_measured_small(hot, monkeypatch):
@@ -66,8 +84,20 @@ def test_each_input_of_the_wide_table_is_shuffled_once(spark, configure, small_f
 
 
 @pytest.mark.parametrize("name", ["ingest_pr_list", "ingest_pr_files", "ingest_contributors"])
-def test_after_the_ledger_a_listing_takes_one_more_scan_of_the_archive(spark, small_folder, name):
-    assert final_plan(JOBS[name](spark, small_folder)).count("FileScan") == 1
+def test_after_the_ledger_a_listing_takes_one_more_scan_which_filters_before_it_parses(spark, tmp_path, name):
+    responses = [response("pulls", numbered(1, 1)), response("files", [{}], 1), response("contributors", [{}])]
+    plan = final_plan(JOBS[name](spark, write_tables(tmp_path, api_responses=archive(responses))))
+    assert plan.count("FileScan") == 1
+    above_the_scan = plan[: plan.index("FileScan")]
+    assert "Exchange" not in above_the_scan
+    assert re.search(r"from_json.*BroadcastHashJoin \[pmod\(.*LeftSemi", above_the_scan, re.DOTALL)
+
+
+def test_the_bitmap_filter_never_loses_a_wanted_number(spark):
+    numbers = [-(2**63), -65, -1, 0, 63, 64, 2**40 + 5, 2**63 - 1]
+    wanted = spark.createDataFrame([(number,) for number in numbers], "id long")
+    found = joins.probably_among(wanted.union(spark.range(100, 5000)), wanted, "id")
+    assert sorted(row.id for row in found.collect()) == numbers
 
 
 def test_the_newest_pull_requests_are_trimmed_before_the_shuffle(spark, small_folder):

@@ -96,3 +96,15 @@ def test_a_stream_with_an_interval_goes_on_until_it_is_stopped(spark, tmp_path):
 def test_scoring_needs_a_model(spark, odd_folder, tmp_path):
     with pytest.raises(ModelError, match="no saved model"):
         streams.stream_score_open_prs(spark, odd_folder, model=str(tmp_path))
+
+
+def test_rows_that_arrive_after_a_restart_are_scored_with_the_first_statistics(spark, odd_folder, tmp_path):
+    tables = made_up.odd_tables()
+    prs = tables.pop("pr_info_add_conversation")
+    folder = made_up.write_tables(tmp_path, **tables)
+    history = [pr for pr in prs if pr["state"] != "open"]
+    later = [pr if pr["state"] == "open" else {**pr, "additions": 10**6} for pr in prs]
+    for part, records in enumerate((history, later)):
+        made_up.write_file(tmp_path / f"pr_info_add_conversation.parquet/{part}", "pr_info_add_conversation", records)
+        found = streams.stream_score_open_prs(spark, folder, output=f"{folder}/out")
+    assert_same_rows(found, run_sql(odd_folder, streams_sql.STREAM_SCORE_OPEN_PRS))
