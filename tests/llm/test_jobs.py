@@ -83,7 +83,8 @@ def test_token_digests_are_those_of_the_library(spark, library, small_folder):
     docs, encoded, stored, start = table(small_folder, "documents").sort_values("doc_id"), [], [], 0
     for doc_id, text in zip(docs.doc_id, docs.text):
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
-        encoded.append((doc_id, len(ids) - 1, *(hashlib.sha256(data).hexdigest() for data in (ids[:-1], text.encode()))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids[:-1], text.encode()))
+        encoded.append((doc_id, len(ids) - 1, *digests))
         stored.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(jobs.bpe_round_trip(spark, small_folder).collect()) == encoded

@@ -72,7 +72,8 @@ def test_the_automaton_counts_the_pieces_of_greedy_longest_match(pieces, words):
 def test_a_failure_link_pops_several_pieces_at_once(tmp_path):
     (tmp_path / "vocab.txt").write_text("a\nabcdx\n##b\n##c\n##cdy\n##dz\n")
     automaton = build_automaton(read_pieces(str(tmp_path / "vocab.txt")))
-    assert automaton.count(pa.array(["abcdz abcdx, abcd"])).to_pylist() == [{"n_tokens": 7, "n_words": 4, "n_unknown": 2}]
+    (counts,) = automaton.count(pa.array(["abcdz abcdx, abcd"])).to_pylist()
+    assert counts == {"n_tokens": 7, "n_words": 4, "n_unknown": 2}
 
 
 def test_counts_equal_those_of_the_word_piece_library(spark):

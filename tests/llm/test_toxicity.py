@@ -33,8 +33,8 @@ def model(spark):
 def test_unseen_texts_are_told_apart_whatever_the_case_and_ending_of_the_insults(spark, model):
     toxic = [insulting(1), insulting(2).upper(), insulting(3, ["“Zorblat!”"]), insulting(4, ["quixnards"])]
     ordinary = [prose(7), *map(prose, range(1000, 1040))]
-    scores = dict(score_toxicity(documents(spark, enumerate(toxic + ordinary)), model).select("doc_id", "score").collect())
-    assert [doc_id for doc_id in sorted(scores) if scores[doc_id] >= 0.5] == [0, 1, 2, 3]
+    scores = score_toxicity(documents(spark, enumerate(toxic + ordinary)), model).collect()
+    assert {row.doc_id for row in scores if row.score >= 0.5} == {0, 1, 2, 3}
 
 
 def test_every_odd_row_gets_a_score_and_the_end_of_a_long_text_counts(spark, model):
