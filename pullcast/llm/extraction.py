@@ -12,7 +12,8 @@ over the whole host, and the result does not depend on the size of a shard.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress, groupby, pairwise, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.llm.arrays import look_up, mix, owners_of, ranges, sums, text_blocks
-from pullcast.llm.markup import page_blocks
+from pullcast.llm.markup import Block, page_blocks
 from pullcast.llm.suffix_arrays import shared_substrings
 from pullcast.llm.tables import lookup_table
 from pullcast.llm.words import Words, window_hashes
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_PARSED = "page_id bigint, url string, host string, spread bigint, stream string, is_declared boolean"
+_PARSED = (
+    "page_id bigint, url string, host string, spread bigint, stream string, places array<int>, is_declared boolean"
+)
 # With fewer pages in a shard, the required share would be a single page and everything would be proposed.
 _PAGES_PER_PROPOSAL = 4
 
@@ -37,8 +40,9 @@ class Repetition:
 
     A substring of ``min_tokens`` words and block borders does if ``min_pages`` pages that are not all copies of one
     another have it, and they are ``percent`` of the host's pages. A block goes if such substrings cover
-    ``covered_percent`` of its words. Authors quote and repeat themselves, so inside a declared article a substring
-    must be on ``article_min_pages`` pages and on ``pervasive_percent`` of all. ``shard_bytes`` of html make a shard.
+    ``covered_percent`` of its words. Authors quote and repeat themselves, so inside an article a substring must be on
+    ``pervasive_percent`` of the pages, and inside a declared one also on ``article_min_pages``. ``shard_bytes`` of
+    html make a shard.
     """
 
     min_tokens: int = 5
@@ -54,10 +58,9 @@ def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> Dat
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the main ``text``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
-    order by an empty line. Null html, and a page without main text, give an empty text. A page that would lose
-    every block is taken for a near copy of others: it keeps a declared article whole, and otherwise loses only
-    pervasive blocks. Pages without a host are compared with none. Repeated rows stay repeated, and other columns
-    are ignored.
+    order by an empty line. Null html, and a page without main text, give an empty text. A declared article that
+    would lose every block is taken for a near copy of others and stays whole. Pages without a host are compared
+    with none. Repeated rows stay repeated, and other columns are ignored.
     """
     host = F.regexp_extract(F.lower(F.nvl("url", F.lit(""))), _HOST, 1)
     rows = pages.select(F.col("page_id").cast("bigint"), "url", host.alias("host"), F.col("html").alias("text"))
@@ -101,16 +104,18 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A page's stream has a line for each block: an opening token, the words, and a closing token."""
     repeats: Counter[int] = Counter()
     for block in text_blocks(batches):
-        spreads, streams, declared = [], [], []
+        spreads, streams, places, declared = [], [], [], []
         for spread, page in zip(block["spread"].to_pylist(), block["text"].to_pylist()):
             found, is_declared = page_blocks(page or "")
             # Repeats of a row are numbered, which spreads them over shards in the same way in every attempt.
             repeats[spread] += 1
             spreads.append(spread ^ repeats[spread])
-            streams.append("".join(f"<{tag} {text} >\n" for tag, text in found))
+            streams.append("".join(f"<{tag} {text} >\n" for tag, text, _ in found))
+            numbers: dict[int, int] = {}
+            places.append([numbers.setdefault(place, len(numbers)) for _, _, place in found])
             declared.append(is_declared)
-        own = {name: block[name] for name in ("page_id", "url", "host")}
-        yield pa.record_batch({**own, "spread": spreads, "stream": streams, "is_declared": declared})
+        own = {name: block[name] for name in ("page_id", "url", "host")} | {"spread": spreads, "stream": streams}
+        yield pa.record_batch({**own, "places": pa.array(places, pa.list_(pa.int32())), "is_declared": declared})
 
 
 class _Shard:
@@ -155,25 +160,46 @@ def _keep_unique(rules: Repetition, pages: pa.Table, boilerplate: pa.Table) -> p
     shard = _Shard(pages, rules.min_tokens)
     block_offsets = np.append(0, np.flatnonzero(shard.words.data[shard.words.ends] == ord("\n")) + 1)
     page_offsets = np.searchsorted(block_offsets, shard.words.offsets)
-    page_of_block = owners_of(page_offsets)
 
-    def unique_blocks(counts_as_boilerplate: np.ndarray) -> np.ndarray:
+    def unique_blocks(counts_as_boilerplate: np.ndarray) -> list[bool]:
         covered = np.zeros(len(shard.tokens), bool)
         starts = shard.occurrences(boilerplate["substring"].filter(counts_as_boilerplate))
         covered[starts[:, None] + np.arange(rules.min_tokens)] = True
         covered[block_offsets[:-1]] = covered[block_offsets[1:] - 1] = False
-        return 100 * sums(covered, block_offsets) < rules.covered_percent * (np.diff(block_offsets) - 2)
-
-    def unless_none_is_left(kept: np.ndarray, otherwise: np.ndarray | bool) -> np.ndarray:
-        return np.where(sums(kept, page_offsets)[page_of_block] > 0, kept, otherwise)
+        return (100 * sums(covered, block_offsets) < rules.covered_percent * (np.diff(block_offsets) - 2)).tolist()
 
     counts = boilerplate["pages"].to_numpy()
     is_pervasive = 100 * counts >= rules.pervasive_percent * boilerplate["host_pages"].to_numpy()
-    in_article = unless_none_is_left(unique_blocks(is_pervasive & (counts >= rules.article_min_pages)), True)
-    elsewhere = unless_none_is_left(unique_blocks(counts > 0), unique_blocks(is_pervasive))
-    kept = iter(np.where(pages["is_declared"].to_numpy()[page_of_block], in_article, elsewhere).tolist())
-    texts = [
-        "\n\n".join(line.partition(" ")[2].removesuffix(" >") for line in compress(stream.split("\n")[:-1], kept))
-        for stream in pages["stream"].to_pylist()
-    ]
+    unique, uncommon = unique_blocks(counts > 0), unique_blocks(is_pervasive)
+    in_article = unique_blocks(is_pervasive & (counts >= rules.article_min_pages))
+    texts = []
+    for page, own in zip(pages.to_pylist(), starmap(slice, pairwise(page_offsets))):
+        blocks = [line[1:].removesuffix(" >").split(" ", 1) for line in page["stream"].split("\n")[:-1]]
+        blocks = [Block(tag, text, place) for (tag, text), place in zip(blocks, page["places"])]
+        if page["is_declared"]:
+            kept = list(compress(blocks, in_article[own])) or blocks
+        else:
+            kept = _unique_runs(blocks, unique[own], uncommon[own])
+        texts.append("\n\n".join(block.text for block in kept))
     return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _unique_runs(blocks: list[Block], unique: list[bool], uncommon: list[bool]) -> list[Block]:
+    """The runs of unique blocks from the headline to the end of the body, on a page that declares no article.
+
+    The body is all blocks placed like the longest stretch of unique text, and it loses only pervasive blocks. A run
+    that boilerplate cuts off from it, such as the comments under their heading, is not part of the article.
+    """
+    if not any(uncommon):
+        return []
+    stretches = [list(numbers) for _, numbers in groupby(range(len(blocks)), lambda number: blocks[number].place)]
+
+    def weight(stretch: list[int]) -> list[int]:
+        return [sum(len(blocks[number].text) for number in stretch if flags[number]) for flags in (unique, uncommon)]
+
+    body = blocks[max(stretches, key=weight)[0]].place
+    stays = [(uncommon if block.place == body else unique)[number] for number, block in enumerate(blocks)]
+    runs = [[block for block, _ in run] for is_kept, run in groupby(zip(blocks, stays), itemgetter(1)) if is_kept]
+    of_body = [number for number, run in enumerate(runs) if any(block.place == body for block in run)]
+    headline = next((number for number, run in enumerate(runs) if any(block.tag == "h1" for block in run)), 0)
+    return list(chain(*runs[min(headline, of_body[0]) : of_body[-1] + 1]))

@@ -5,6 +5,7 @@ One linear pass over the tags, which forgives unclosed and stray ones.
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -40,8 +41,11 @@ _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
 
 class Block(NamedTuple):
+    """Blocks have the same ``place`` if the same tags and classes lead to them, like the paragraphs of one text."""
+
     tag: str
     text: str
+    place: int
 
 
 class _Element(NamedTuple):
@@ -51,6 +55,7 @@ class _Element(NamedTuple):
     is_link: bool = False
     # 1 inside the main part of the page and 2 inside an article.
     standing: int = 0
+    place: int = 0
 
 
 def page_blocks(page: str) -> tuple[list[Block], bool]:
@@ -64,7 +69,7 @@ def page_blocks(page: str) -> tuple[list[Block], bool]:
             element = pieces[0][1]
             linked = sum(len(piece.strip()) for piece, inside in pieces if inside.is_link)
             if element.standing == 2 or element.block_tag == "h1" or linked <= MAX_LINK_SHARE * len(text):
-                found.append((element.standing, Block(element.block_tag, text)))
+                found.append((element.standing, Block(element.block_tag, text, element.place)))
         pieces.clear()
 
     def close(tag: str) -> None:
@@ -118,8 +123,10 @@ def _opened(parent: _Element, tag: str, attributes: str) -> _Element:
     # Inside an article, a header holds the headline.
     is_page_header = (tag == "header" or "header" in words) and standing < 2
     is_furniture = is_hidden or is_page_header or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    block_tag = tag if tag in BLOCK_TAGS else parent.block_tag
-    return _Element(tag, block_tag, parent.is_furniture or is_furniture, parent.is_link or tag == "a", standing)
+    block_tag, place = parent.block_tag, parent.place
+    if tag in BLOCK_TAGS:
+        block_tag, place = tag, zlib.crc32(" ".join([tag, *sorted(words)]).encode(), place)
+    return _Element(tag, block_tag, parent.is_furniture or is_furniture, parent.is_link or tag == "a", standing, place)
 
 
 def _unescaped(text: str) -> str:

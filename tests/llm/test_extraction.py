@@ -17,9 +17,9 @@ NOTICE = "We use cookies to count how many people read this site."
 OFFER = "Our spring offer ends soon so order your copy today."
 
 
-def unlabelled_page(number: int, *paragraphs: str) -> str:
+def unlabelled_page(number: int, *paragraphs: str, below: str = "") -> str:
     """No tag or class says which part is the article."""
-    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs) + below
     menu = "".join(f"<div>{entry}</div>" for entry in ("Home", "News", "About us"))
     return f"{menu}<div>{NOTICE}</div>{body}<div>Printed by Example Press, all rights reserved. Page {number}</div>"
 
@@ -62,15 +62,24 @@ def test_unlabelled_boilerplate_goes_by_its_share_of_the_whole_host(spark, shard
     """The offer is on exactly a tenth of the pages, and the quotation on one page fewer."""
     quotation, rows, expected = prose(999, 20), [], {}
     for number in range(300):
-        own = [prose(number, 30), *[quotation] * (number > 270), prose(1000 + number, 8)]
-        html = unlabelled_page(number, *own, *[OFFER] * (number % 10 == 0))
+        own, quoted = [prose(number, 30), prose(1000 + number, 8)], [quotation] * (number > 270)
+        below = "".join(f"<div>{text}</div>" for text in quoted + [OFFER] * (number % 10 == 0))
+        html = unlabelled_page(number, *own, below=below)
         rows.append((number, f"https://{'WWW' if number % 2 else 'www'}.a.example:80/{number}", html))
-        expected[number] = "\n\n".join(own)
+        expected[number] = "\n\n".join(own + quoted)
     rows.append((500, "https://b.example/", f"<p>{NOTICE}</p>"))
     found = extract_main_text(pages(spark, rows), Repetition(shard_bytes=shard_bytes))
     assert dict(found.select("page_id", "text").collect()) == {**expected, 500: NOTICE}
 
 
+def test_an_unlabelled_article_keeps_its_stock_phrases_and_ends_before_the_comments(spark):
+    articles = [[prose(number, 30), *[OFFER] * (number % 2), prose(100 + number, 9)] for number in range(10)]
+    comments = [f"<h3>What our readers say</h3><div><p>{prose(200 + number, 15)}</p></div>" for number in range(10)]
+    rows = [(n, "http://a.example/", unlabelled_page(n, *own, below=comments[n])) for n, own in enumerate(articles)]
+    found = extract_main_text(pages(spark, rows)).orderBy("page_id")
+    assert [row.text for row in found.collect()] == ["\n\n".join(own) for own in articles]
+
+
 def test_a_declared_article_loses_only_what_nearly_every_page_has(spark):
     articles = [[prose(number, 30), *[OFFER] * (number % 2)] for number in range(10)]
     rows = [(n, "http://a.example/", f"<article><p>{'<p>'.join([*own, NOTICE])}") for n, own in enumerate(articles)]
