@@ -7,6 +7,7 @@ positions together, and only the lists of the neighbouring pairs are updated.
 
 import heapq
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pullcast.errors import InputError
@@ -29,6 +31,7 @@ from pullcast.llm.arrays import (
     offsets_of,
     sizes_of,
     sums,
+    text_blocks,
 )
 from pullcast.llm.chunks import TOKENIZING_BLOCK_SIZE, cut_into_chunks, tokenizer_file
 
@@ -40,6 +43,7 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CODE_POINT = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE)), 256))
 _NONE = -1
+_PAIRS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,8 @@ class BytePairs:
                     heapq.heappush(active, rank)
                 occurrences.setdefault(rank, []).append(positions[start:stop])
 
-        index(np.arange(outside, dtype=np.int32))
+        for start in range(0, outside, _PAIRS_AT_ONCE):
+            index(np.arange(start, min(start + _PAIRS_AT_ONCE, outside), dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
@@ -167,8 +172,14 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
     Texts of any length are encoded whole. Null and empty texts have no ids, and the spelling of an added token
     becomes its id. Repeated rows stay repeated, and other columns of ``docs`` are ignored. Nothing is shuffled.
     """
-    encode = blockwise(vocabulary.encode, "array<int>", TOKENIZING_BLOCK_SIZE)
-    return docs.select("doc_id", encode("text").alias("token_ids"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, TOKENIZING_BLOCK_SIZE):
+            yield pa.record_batch([block["doc_id"], vocabulary.encode(block["text"])], ["doc_id", "token_ids"])
+
+    # As a column function, the optimizer would repeat the encoding for every use of the ids.
+    schema = StructType([docs.schema["doc_id"]]).add("token_ids", ArrayType(IntegerType()))
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decoded(token_ids: Column | str, vocabulary: BytePairs) -> Column:
