@@ -29,7 +29,7 @@ from pullcast.llm.arrays import (
     text_blocks,
 )
 from pullcast.llm.tables import stored
-from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary, count_level, fit_vocabulary, least_count
+from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary, fit_vocabulary
 from pullcast.llm.words import Words
 
 MODELS = ("target", "background")
@@ -83,8 +83,8 @@ def cross_entropy_difference(
     The target model learns from the rows where ``is_target`` is true, and the background model from all rows. To
     aim at an outside sample, add it to ``docs``. The vocabulary is the target's most frequent words. Losses are
     nats per token, and a lower score is closer to the target. A row's own bigrams are taken out of the counts it
-    is scored with, so being in the target earns it nothing. ``frequent_bigrams`` bounds what tasks hold in memory
-    and does not change the result.
+    is scored with, so being in the target earns it nothing. Tasks hold the bigrams that make up at least one in
+    ``frequent_bigrams`` tokens, of which there cannot be more than that. It does not change the result.
 
     The end of a text is a token, so null and empty texts have one. Repeated rows all count and get the same score.
     Null in ``is_target`` is false, and an empty target gives a uniform target model.
@@ -95,8 +95,8 @@ def cross_entropy_difference(
         partial(_count_bigrams, vocabulary), "bigram bigint, target bigint, background bigint"
     )
     counts = stored(counted.groupBy("bigram").agg(*(F.sum(name).alias(name) for name in MODELS)))
-    histogram = counts.groupBy(count_level(F.col("background"))).count().toArrow()
-    is_frequent = F.col("background") >= least_count(*(part.to_numpy() for part in histogram.columns), frequent_bigrams)
+    tokens = counts.agg(F.sum("background")).first()[0] or 1
+    is_frequent = F.col("background") / tokens * frequent_bigrams >= 1
     frequent = _frequent_counts(counts, is_frequent, vocabulary, strength)
 
     losses = blockwise(frequent.partial_losses, _PARTIAL_LOSSES)("text", "is_target")
