@@ -1,6 +1,7 @@
 """The derived tables and data sets that several jobs start from."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pullcast.operators.joins import join_wide
 from pullcast.operators.labelling import Recipe
 from pullcast.operators.preparation import Dataset, prepare
 from pullcast.operators.splitting import chronological_split
+from pullcast.session import run_together
 from pullcast.sources.schemas import FEATURE_TABLE, PR_KEY
 from pullcast.sources.tables import read_table, read_tables, table_path
 from pullcast.workspace import materialize
@@ -38,12 +40,17 @@ WIDE_CAPPED_TTC = Recipe(predicts_ttc=True, lags="raw")
 def crawled_tables(spark: SparkSession, folder: str, project: str | None = None) -> dict[str, DataFrame]:
     """The arguments of ``crawled_features``.
 
-    The list is read several times. CSV cannot skip its long texts as Parquet can, so it is parsed only once.
+    The list and the details are read several times. CSV cannot skip their long texts as Parquet can, so it is
+    parsed only once.
     """
     tables = read_tables(spark, folder, CRAWLED_TABLES, project)
-    measured = features.with_text_lengths(tables["pr_list"])
-    is_csv = table_path(spark, folder, "pr_list").endswith(".csv")
-    return {**tables, "pr_list": materialize(measured) if is_csv else measured}
+    narrow = {
+        "pr_list": features.with_text_lengths(tables["pr_list"]),
+        "pr_details": tables["pr_details"].select(*PR_KEY, *features.SIZE_FEATURES),
+    }
+    from_csv = [name for name in narrow if table_path(spark, folder, name).endswith(".csv")]
+    parsed = run_together(spark, [partial(materialize, narrow[name]) for name in from_csv])
+    return tables | narrow | dict(zip(from_csv, parsed))
 
 
 def feature_table(

@@ -57,7 +57,8 @@ def read_csv(
     must therefore not be the last column.
 
     All files must have the same header. Any other fails the read, whichever columns are used, and so does
-    a used value of the wrong type. If the files have columns that are not declared, one further scan finds their types.
+    a used value of the wrong type. If the files have columns that are not declared, one further scan finds
+    their types.
     """
     sample = files.any_data_file(spark, path)
     if sample is None:
