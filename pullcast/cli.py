@@ -77,7 +77,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
 
 
 def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pullcast", description="Pull-request analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="pullcast", description="Run one job on a folder of tables, with Spark.")
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = "\n\n".join(inspect.getdoc(part) for part in (job, *_shared_options(job)))
