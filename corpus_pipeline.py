@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pullcast.llm import bpe
+from pullcast.llm.bpe import encode_documents, load_byte_pairs
 from pullcast.llm.decontamination import without_contaminated
 from pullcast.llm.inputs import read_corpus, training_labels
 from pullcast.llm.near_duplicates import without_near_duplicates
@@ -43,13 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens``, and the SHA-256 of the text that the ids decode to."""
-    vocabulary = bpe.load_byte_pairs()
-    return bpe.encode_documents(docs, vocabulary).select(
-        "*",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    """``doc_id``, ``n_tokens``, ``token_ids``, and the SHA-256 of the text that the ids decode to."""
+    encoded = encode_documents(docs, load_byte_pairs(), decode=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -17,12 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pullcast.errors import InputError
 from pullcast.llm.arrays import (
     binary_array,
+    blocks,
     blockwise,
     bytes_of,
     concatenated,
@@ -166,20 +167,28 @@ def load_byte_pairs(path: str | None = None) -> BytePairs:
     return BytePairs(byte_ids, merges, pairs, ranks.astype(np.int32), token_spellings(description), added_ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of each row, as the tokenizers library encodes it without adding special tokens.
+def encode_documents(docs: DataFrame, vocabulary: BytePairs, packed: bool = False, decode: bool = False) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, as the tokenizers library encodes it.
 
-    Texts of any length are encoded whole. Null and empty texts have no ids, and the spelling of an added token
-    becomes its id. Repeated rows stay repeated, and other columns of ``docs`` are ignored. Nothing is shuffled.
+    The ids are a list or, if ``packed``, little-endian unsigned 32-bit integers. ``decode`` adds the text that they
+    spell as ``decoded``, without a second Python worker.
+
+    Texts of any length are encoded whole. Null and empty texts have no ids. No special token is added, but the
+    spelling of one becomes its id. Repeated rows stay repeated, and other columns are ignored. Nothing is shuffled.
     """
+    schema = StructType([docs.schema["doc_id"]]).add("n_tokens", LongType())
+    schema = schema.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, TOKENIZING_BLOCK_SIZE):
-            yield pa.record_batch([block["doc_id"], vocabulary.encode(block["text"])], ["doc_id", "token_ids"])
+            ids = vocabulary.encode(block["text"])
+            for part in blocks(sizes := sizes_of(ids).astype(np.int64)):
+                own = _packed(ids[part]) if packed else ids[part]
+                batch = pa.record_batch({"doc_id": block["doc_id"][part], "n_tokens": sizes[part], "token_ids": own})
+                yield batch.append_column("decoded", vocabulary.decode(ids[part])) if decode else batch
 
     # As a column function, the optimizer would repeat the encoding for every use of the ids.
-    schema = StructType([docs.schema["doc_id"]]).add("token_ids", ArrayType(IntegerType()))
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+    return docs.select("doc_id", "text").mapInArrow(encode, schema.add("decoded", StringType()) if decode else schema)
 
 
 def decoded(token_ids: Column | str, vocabulary: BytePairs) -> Column:
@@ -187,13 +196,8 @@ def decoded(token_ids: Column | str, vocabulary: BytePairs) -> Column:
     return blockwise(vocabulary.decode, "string")(token_ids)
 
 
-def packed(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers."""
-    return blockwise(_packed, "binary")(token_ids)
-
-
 def _packed(id_lists: pa.ListArray) -> pa.Array:
-    return binary_array(id_lists.flatten().to_numpy().astype("<u4"), offsets_of(sizes_of(id_lists)))
+    return binary_array(id_lists.flatten().to_numpy().astype("<u4"), offsets_of(sizes_of(id_lists))).cast(pa.binary())
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pullcast.llm import bpe
+from pullcast.llm.bpe import encode_documents, load_byte_pairs
 from pullcast.llm.cross_entropy import cross_entropy_difference
 from pullcast.llm.decontamination import flag_contaminated
 from pullcast.llm.extraction import extract_main_text
@@ -55,13 +55,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and report the digests of its ids and of the decoded text."""
-    vocabulary = bpe.load_byte_pairs(tokenizer)
-    return bpe.encode_documents(read_corpus(spark, folder, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    docs, vocabulary = read_corpus(spark, folder, "documents"), load_byte_pairs(tokenizer)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encode_documents(docs, vocabulary, packed=True, decode=True).select("doc_id", "n_tokens", *digests)
 
 
 def near_duplicates(spark: SparkSession, folder: str, *, percent: int = Similarity.percent) -> DataFrame:

@@ -50,8 +50,10 @@ def test_broken_characters_and_unknown_ids_decode_as_in_the_library(vocabulary,
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_every_row_is_encoded_and_decoded_whole(spark, vocabulary, library, rows):
-    found = bpe.encode_documents(documents(spark, rows), vocabulary).select("*", bpe.decoded("token_ids", vocabulary))
-    expected = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in rows]
+    found = bpe.encode_documents(documents(spark, rows), vocabulary, decode=True)
+    found = found.select("*", bpe.decoded("token_ids", vocabulary))
+    encoded = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in rows]
+    expected = [(doc_id, len(ids), ids, text, text) for doc_id, ids, text in encoded]
     assert in_any_order(found) == in_any_order(expected)
 
 
