@@ -51,7 +51,7 @@ class Repetition:
     covered_percent: int = 60
     article_min_pages: int = 5
     pervasive_percent: int = 75
-    shard_bytes: int = 4 * 2**20
+    shard_bytes: int = 2**20
 
 
 def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> DataFrame:
