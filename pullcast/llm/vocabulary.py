@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pullcast.llm.arrays import BLOCK_SIZE, factorize, look_up, offsets_of, ranges, text_blocks
 from pullcast.llm.words import Words
-from pullcast.operators.ordering import top_rows
+from pullcast.operators.ordering import with_rank
 
 # Blocks are counted on their own before Spark adds them up, so larger ones hand fewer rows over.
 COUNTING_BLOCK_SIZE = 2 * BLOCK_SIZE
@@ -63,7 +63,8 @@ def fit_vocabulary(texts: DataFrame, size: int, min_count: int) -> Vocabulary:
     """The ``size`` most frequent words of each ``language`` number, of those that occur ``min_count`` times."""
     counted = texts.select("text", "language").mapInArrow(_count_words, "language int, key bigint, n bigint")
     counts = counted.groupBy("language", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    top = top_rows(counts, ["language"], [F.desc("n"), "key"], size, "rank").toArrow().sort_by("key")
+    ranked = with_rank(counts, ["language"], [F.desc("n"), "key"], "rank")
+    top = ranked.where(F.col("rank") <= size).toArrow().sort_by("key")
     ids = top["rank"].to_numpy() + _FIRST_WORD - 1
     return Vocabulary(top["key"].to_numpy(), ids, int(ids.max(initial=_FIRST_WORD - 1)) + 1)
 
