@@ -3,16 +3,20 @@
 Both sides are rewritten as templates, in which numbers, names and units are typed slots. Hashed windows of the
 templates are joined. Windows that line up form a run, and a run counts if it fills its slots consistently: where
 the item repeats a value the document repeats its own, and different values stay different.
+
+Many items may share an instruction or a whole template, and so may many documents. Such common windows do not
+pair all of them. They are looked up for the pairs that a rarer window proposed, and are joined directly only for
+one item that stands in for all those that they would match in the same way.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pullcast.llm.tables import DOCUMENT_KEY, digest, lookup_table, without
-from pullcast.operators.joins import attach
+from pullcast.llm.tables import DOCUMENT_KEY, digest, lookup_table, stored, without
+from pullcast.operators.joins import attach, broadcast_if_small
 
 # English numerals that are written as words.
 NUMBER_WORDS = """
@@ -30,6 +34,8 @@ OTHER_UNITS = "inch inches foot feet mm cm km ft mph mg kg oz lb lbs ml percent
 # In a template, a slot is one of these numbers and any other word is its hash.
 NUMBER, UNIT, NAME = 1, 2, 3
 
+_ITEM_KEY = ("item_id", "variant")
+
 # A token is a run of letters, a number, a unit sign, or one character of a script that is written without spaces.
 _UNSPACED = r"\x{3040}-\x{30ff}\x{4e00}-\x{9fff}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[%°$€£¥{_UNSPACED}]"
@@ -43,6 +49,9 @@ class MatchRules:
     says too little to match anything. A window with fewer than ``min_plain_words`` words outside slots would fit
     any table of figures, so it matches only word for word. Runs need a slot consistency of ``min_consistency``,
     and together must cover ``min_coverage`` of the item or ``enough_tokens`` of its tokens.
+
+    A window is common if more than ``rare_templates`` templates have it, two being made of each item. That number
+    has no effect on which documents are contaminated, or on their best coverage.
     """
 
     window: int = 8
@@ -51,6 +60,7 @@ class MatchRules:
     min_consistency: float = 0.8
     min_coverage: float = 0.6
     enough_tokens: int = 20
+    rare_templates: int = 16
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -59,21 +69,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
     The columns are ``doc_id``, ``digest``, ``item_id``, ``coverage`` (the share of the item's tokens that was
     found), ``slot_consistency`` (1 if slot values correspond one to one) and ``reparameterised`` (whether a value of
     the longest run differs). Punctuation and white space are ignored, and so is a copy's being all upper or all
-    lower case. Null and empty texts match nothing. Repeated rows on either side count once.
+    lower case. Null and empty texts match nothing. Repeated rows on either side count once. Of items that a
+    document matches by the same common windows alone, only the shortest is listed, and on a tie the highest id.
     """
-    item_windows = lookup_table(_item_windows(benchmark, rules))
+    item_windows = stored(_item_windows(benchmark, rules))
     widths = [row.width for row in item_windows.select("width").distinct().collect()]
-    hits = _document_windows(docs, widths, rules).join(item_windows, "key")
+    hits = _hits(_document_windows(docs, widths, rules), item_windows, rules)
 
-    item = (*DOCUMENT_KEY, "item_id", "variant", "item_tokens")
+    item = (*DOCUMENT_KEY, *_ITEM_KEY, "item_tokens")
     runs = _runs(hits, item).where(F.col("consistency") >= rules.min_consistency)
     found = runs.groupBy(*item).agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("tokens"),
         F.min("consistency").alias("slot_consistency"),
         F.max_by("changed", F.struct(F.size("places"), "changed")).alias("reparameterised"),
     )
-    found = found.withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
-    found = found.where((F.col("coverage") >= rules.min_coverage) | (F.col("tokens") >= rules.enough_tokens))
+    found = _covering_enough(found, rules)
     best = F.max(F.struct("coverage", "slot_consistency", "reparameterised")).alias("best")
     return found.groupBy(*DOCUMENT_KEY, "item_id").agg(best).select(*DOCUMENT_KEY, "item_id", "best.*")
 
@@ -139,6 +149,49 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], rules: MatchRules)
     return windows.select(*DOCUMENT_KEY, "start", "words", "key")
 
 
+def _hits(document_windows: DataFrame, item_windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """All equal windows of each document and item that share a rare window, or a common one if the item stands in."""
+    spread = item_windows.select("key", *_ITEM_KEY).distinct().groupBy("key").count()
+    common_keys = spread.where(F.col("count") > rules.rare_templates).select("key")
+    if common_keys.isEmpty():
+        return document_windows.join(broadcast_if_small(item_windows), "key")
+
+    common_keys = lookup_table(common_keys)
+    rare, common = (item_windows.join(common_keys, "key", how) for how in ("left_anti", "left_semi"))
+    stand_ins = lookup_table(_stand_ins(common, rules))
+    proposing = lookup_table(rare.unionByName(attach(common, stand_ins, _ITEM_KEY, "left_semi")))
+    deferred = lookup_table(attach(common, stand_ins, _ITEM_KEY, "left_anti"))
+
+    seen = stored(document_windows.join(lookup_table(spread.select("key")), "key", "left_semi"))
+    proposed = seen.join(proposing, "key")
+    wanted = attach(proposed.select(*DOCUMENT_KEY, *_ITEM_KEY).distinct(), deferred, _ITEM_KEY)
+    return proposed.unionByName(attach(wanted, seen, (*DOCUMENT_KEY, "key")))
+
+
+def _stand_ins(common: DataFrame, rules: MatchRules) -> DataFrame:
+    """The shortest item of each outline, if its ``common`` windows alone could cover enough of it.
+
+    An outline is the common windows, their distances, and which of their slots repeat a value. Nothing else
+    decides what runs those windows form in a document, so the shortest item is found whenever another would be.
+    """
+    tokens = common.select("*", F.posexplode("item_words").alias("step", "word"))
+    origin = F.min("item_start").over(Window.partitionBy(*_ITEM_KEY))
+    tokens = tokens.withColumn("place", F.col("item_start") + F.col("step") - origin)
+    tokens = tokens.withColumn("first_use", F.min("place").over(Window.partitionBy(*_ITEM_KEY, "word")))
+    outlines = tokens.groupBy(*_ITEM_KEY, "item_tokens").agg(
+        F.bit_xor(F.xxhash64("key", "template", "place", "step", "first_use")).alias("outline"),
+        F.count_distinct("place").alias("tokens"),
+    )
+    shortest = F.max(F.struct(-F.col("item_tokens"), *_ITEM_KEY)).alias("item")
+    return _covering_enough(outlines, rules).groupBy("outline").agg(shortest).select("item.*").select(*_ITEM_KEY)
+
+
+def _covering_enough(matches: DataFrame, rules: MatchRules) -> DataFrame:
+    """The ``matches`` whose ``tokens`` are enough of their ``item_tokens``, with that share as ``coverage``."""
+    matches = matches.withColumn("coverage", F.col("tokens") / F.col("item_tokens"))
+    return matches.where((F.col("coverage") >= rules.min_coverage) | (F.col("tokens") >= rules.enough_tokens))
+
+
 def _runs(hits: DataFrame, item: Sequence[str]) -> DataFrame:
     """Merge the windows that lie equally far apart in document and item, and check how they fill the slots."""
     tokens = hits.select(

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pullcast.llm.decontamination import find_benchmark_items, flag_contaminated, without_contaminated
+from pullcast.llm.decontamination import MatchRules, find_benchmark_items, flag_contaminated, without_contaminated
 from pullcast.sources.literals import small_table
 from tests.llm.texts import documents, in_any_order, odd_rows, prose, with_clashing_columns
 
@@ -49,16 +49,50 @@ def items(spark):
     return with_clashing_columns(small_table(spark, ITEMS, "item_id bigint, text string"))
 
 
-@pytest.mark.parametrize("plan", ["broadcast", "shuffled"])
+@pytest.mark.parametrize("plan", ["broadcast", "shuffled", "every window common"])
 def test_copies_are_found_with_consistent_values_only(spark, items, request, plan):
     if plan == "shuffled":
         request.getfixturevalue("without_broadcasts")
     docs = documents(spark, [(n, f"{prose(n)} zz {text} zz") for n, (text, _) in enumerate(CASES.values())])
-    found = flag_contaminated(docs, items).orderBy("doc_id").collect()
+    rules = MatchRules(rare_templates=0) if plan == "every window common" else MatchRules()
+    found = flag_contaminated(docs, items, rules).orderBy("doc_id").collect()
     outcomes = [(row.item_id, row.reparameterised) if row.contaminated else None for row in found]
     assert dict(zip(CASES, outcomes)) == {name: outcome for name, (_, outcome) in CASES.items()}
 
 
+def test_what_many_items_share_pairs_a_document_with_few_of_them_and_changes_no_verdict(spark):
+    long_lead, short_lead = prose(80, 24), prose(81, 12)
+    sums = "a crate holds {} pears and a basket holds {} plums so how many pears are left if {} of them are eaten"
+    texts = [
+        *(f"{long_lead} {prose(n, 30)}" for n in range(100, 140)),
+        *(f"{short_lead} {prose(n, 18)}" for n in range(140, 180)),
+        *(sums.format(n, n + 100, n + 200) for n in range(40)),
+        sums.format(5, 6, 5),
+    ]
+    benchmark = small_table(spark, [*enumerate(texts), (None, texts[3])], "item_id bigint, text string")
+    passages = [
+        long_lead,
+        short_lead,
+        texts[3],
+        " ".join(texts[45].split()[:19]),
+        sums.format(1, 2, 3),
+        sums.format(8, 9, 8),
+        sums.format(7, 7, 7),
+    ]
+    docs = documents(spark, [(n or None, f"{prose(n)} zz {text} zz") for n, text in enumerate(passages)])
+
+    def matches(rules: MatchRules) -> set[tuple]:
+        return set(map(tuple, find_benchmark_items(docs, benchmark, rules).drop("digest").collect()))
+
+    def best_coverage(found: set[tuple]) -> dict:
+        return {doc_id: coverage for doc_id, _, coverage, *_ in sorted(found, key=lambda match: match[2])}
+
+    few, all_pairs = matches(MatchRules()), matches(MatchRules(rare_templates=1000))
+    assert few < all_pairs and len(few) < 15 and len(all_pairs) > 120
+    assert best_coverage(few) == best_coverage(all_pairs) == {None: 24 / 54, 2: 1, 3: 19 / 30, 4: 1, 5: 1}
+    assert {(2, 3), (2, None), (3, 45), (5, 120)} <= {match[:2] for match in few}
+
+
 def test_odd_rows_stay_and_a_leak_takes_only_its_own_row(spark, items):
     clean = odd_rows()
     docs = documents(spark, [*clean, (None, ORIGINAL), (51, ORIGINAL), (51, ORIGINAL)])
