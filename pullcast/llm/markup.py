@@ -1,12 +1,14 @@
 """The text blocks of one web page, without what its own markup declares to be page furniture.
 
-One linear pass over the tags, which forgives unclosed and stray ones.
+A linear pass over the tags, which forgives unclosed and stray ones. Some sites put the whole page in a form, or in
+an element with a class such as "content-sidebar-wrap". Such a page is read once more without believing that label.
 """
 
 import html
 import re
 import zlib
 from collections import Counter
+from collections.abc import Collection
 from typing import NamedTuple
 
 # Elements by their part in HTML: those that start a block, that have no content, and whose content is not text.
@@ -24,6 +26,8 @@ FURNITURE_WORDS = set(
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
+# Words in the classes and ids of elements that hold the article, perhaps beside furniture.
+LAYOUT_WORDS = set("article container content entry layout main page post site story wrap wrapper".split())
 # Outside a declared article, a block with more than this share of its characters in links is navigation.
 MAX_LINK_SHARE = 0.7
 
@@ -56,11 +60,29 @@ class _Element(NamedTuple):
     # 1 inside the main part of the page and 2 inside an article.
     standing: int = 0
     place: int = 0
+    # The number of the innermost tag around it that is labelled as furniture but might wrap the article, or -1.
+    suspect: int = -1
 
 
 def page_blocks(page: str) -> tuple[list[Block], bool]:
-    """The blocks that may be main text, and whether the page declares them to be its article or main part."""
+    """The blocks that may be main text, and whether the page declares them to be its article or main part.
+
+    If no article is declared outside furniture, a label is not believed where it would hide the headline together
+    with a declared article or with most of the text.
+    """
+    blocks, is_declared, wrappers = _read(page, ())
+    if wrappers and not is_declared:
+        unwrapped, has_article, _ = _read(page, wrappers)
+        if has_article or sum(len(block.text) for block in unwrapped) > 2 * sum(len(block.text) for block in blocks):
+            return unwrapped, has_article
+    return blocks, is_declared
+
+
+def _read(page: str, wrappers: Collection[int]) -> tuple[list[Block], bool, set[int]]:
+    """``page_blocks`` without the labels of the tags numbered ``wrappers``, and the suspects around the headline."""
     open_elements, open_tags = [_Element()], Counter()
+    outer_suspects: dict[int, int] = {}
+    headline_suspect = -1
     found: list[tuple[int, Block]] = []
     pieces: list[tuple[str, _Element]] = []
 
@@ -78,7 +100,7 @@ def page_blocks(page: str) -> tuple[list[Block], bool]:
             open_tags[open_elements.pop().tag] -= 1
 
     parts = iter([None, None, None, None, *_MARKUP.split(page)])
-    for _, is_end, tag, attributes, text in zip(*[parts] * 5):
+    for number, (_, is_end, tag, attributes, text) in enumerate(zip(*[parts] * 5)):
         tag = tag and tag.lower()
         if tag in BLOCK_TAGS:
             if pieces:
@@ -91,12 +113,21 @@ def page_blocks(page: str) -> tuple[list[Block], bool]:
         elif tag and tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
             if tag == "a" or tag == open_elements[-1].block_tag and tag in ("li", "dd", "dt", "td", "th"):
                 close(tag)
-            open_elements.append(_opened(open_elements[-1], tag, attributes))
+            element = _opened(open_elements[-1], tag, attributes, number, number in wrappers)
+            if element.suspect == number:
+                outer_suspects[number] = open_elements[-1].suspect
+            if tag == "h1" and headline_suspect < 0:
+                headline_suspect = element.suspect
+            open_elements.append(element)
             open_tags[tag] += 1
         if text and not open_elements[-1].is_furniture:
             pieces.append((_unescaped(text) if "&" in text else text, open_elements[-1]))
     end_block()
-    return _best_declared(found)
+    suspects = set()
+    while headline_suspect >= 0:
+        suspects.add(headline_suspect)
+        headline_suspect = outer_suspects[headline_suspect]
+    return *_best_declared(found), suspects
 
 
 def _best_declared(found: list[tuple[int, Block]]) -> tuple[list[Block], bool]:
@@ -109,7 +140,7 @@ def _best_declared(found: list[tuple[int, Block]]) -> tuple[list[Block], bool]:
     return blocks, best > 0
 
 
-def _opened(parent: _Element, tag: str, attributes: str) -> _Element:
+def _opened(parent: _Element, tag: str, attributes: str, number: int, is_wrapper: bool) -> _Element:
     words, is_hidden, role = set(), False, None
     if attributes and tag not in ("html", "body") and (tag in BLOCK_TAGS or not parent.is_furniture):
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
@@ -122,11 +153,20 @@ def _opened(parent: _Element, tag: str, attributes: str) -> _Element:
     standing = 2 if tag == "article" else parent.standing
     # Inside an article, a header holds the headline.
     is_page_header = (tag == "header" or "header" in words) and standing < 2
-    is_furniture = is_hidden or is_page_header or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    is_labelled = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    is_furniture = parent.is_furniture or is_hidden or is_page_header or is_labelled and not is_wrapper
+    suspect = number if is_labelled and _might_wrap(tag, words) else parent.suspect
     block_tag, place = parent.block_tag, parent.place
     if tag in BLOCK_TAGS:
         block_tag, place = tag, zlib.crc32(" ".join([tag, *sorted(words)]).encode(), place)
-    return _Element(tag, block_tag, parent.is_furniture or is_furniture, parent.is_link or tag == "a", standing, place)
+    return _Element(tag, block_tag, is_furniture, parent.is_link or tag == "a", standing, place, suspect)
+
+
+def _might_wrap(tag: str, words: set[str]) -> bool:
+    """Whether an element that is labelled as furniture is a plain form, or is also named like a layout or a text."""
+    if tag in FURNITURE_TAGS:
+        return tag == "form" and FURNITURE_WORDS.isdisjoint(words)
+    return tag == "article" or not LAYOUT_WORDS.isdisjoint(words)
 
 
 def _unescaped(text: str) -> str:

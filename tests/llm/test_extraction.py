@@ -45,6 +45,24 @@ def test_blocks_of_one_page(page, expected):
     assert [block.text for block in page_blocks(page)[0]] == expected
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<form id=page><nav>n</nav><h1>T</h1><p>x</p><div class=ad>a</div></form>", ["T", "x"]),
+        ('<form><div class="content-sidebar-wrap"><h1>T</h1><p>x<div class=sidebar>s</div></div></form>', ["T", "x"]),
+        ('<p>Printed by Example Press</p><article class="comments-open"><h1>T</h1><p>x</article>', ["T", "x"]),
+        ("<form class=newsletter><h1>Sign up</h1></form><div class=sidebar><h1>More</h1><p>s</div>", []),
+        ('<div class="modal-content"><h1>Wait</h1></div><p>a longer text', ["a longer text"]),
+        ("<form><h1>Search the whole site</h1></form><article><p>x</article>", ["x"]),
+        ("<form hidden><h1>T</h1></form><header><form><h1>Site</h1></form></header>", []),
+        ("<form>" * 20_000 + "<h1>deep", ["deep"]),
+    ],
+    ids=range(8),
+)
+def test_a_label_around_the_whole_article_is_not_believed(page, expected):
+    assert [block.text for block in page_blocks(page)[0]] == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=15), max_size=6), st.integers(1, 6), st.integers(1, 3))
 def test_the_suffix_array_finds_what_counting_every_substring_finds(sequences, length, least):
