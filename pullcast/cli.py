@@ -20,6 +20,7 @@ from pullcast.plans import (
     forecast,
     forests,
     linear,
+    monitoring,
     networks,
     profiles,
     steps,
@@ -47,7 +48,7 @@ def jobs_of(*modules: types.ModuleType) -> dict[str, Job]:
 
 JOBS = {
     **jobs_of(collect, storage, features, datasets),
-    **jobs_of(linear, forests, networks, forecast, tuning, studies),
+    **jobs_of(linear, forests, networks, forecast, tuning, studies, monitoring),
     **jobs_of(evaluation, profiles, steps, streams),
 }
 

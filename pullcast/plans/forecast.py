@@ -12,14 +12,17 @@ from pullcast.models.saved_network import load_statistics, save_statistics
 from pullcast.operators import collection, features, metrics
 from pullcast.operators.features import SIZE_FEATURES
 from pullcast.operators.history import HISTORY_FEATURES, is_finished, with_history
+from pullcast.operators.paging import Listings
 from pullcast.operators.preparation import Dataset, apply_statistics, require_both_classes, without_non_finite
 from pullcast.operators.splitting import split_by_rule
+from pullcast.plans import model_reports
 from pullcast.plans.linear import LOGISTIC_ITERATIONS, RIDGE_PENALTY
 from pullcast.plans.stored_crawl import StoredCrawl
 from pullcast.session import run_together
 from pullcast.sources import files
+from pullcast.sources.reports import write_reports
 from pullcast.sources.schemas import PR_KEY
-from pullcast.sources.tables import replace_table
+from pullcast.sources.tables import read_table, read_tables, replace_table
 from pullcast.workspace import materialize, output_folder
 
 FEATURES = (*HISTORY_FEATURES, "title_length", "body_length", *SIZE_FEATURES)
@@ -41,19 +44,48 @@ def archive_to_forecast(
     output = output_folder(spark, output, "forecast")
     crawl = StoredCrawl(spark, folder, output, project)
     crawl.store()
-    table = replace_table(_features(crawl), output, "forecast_features", project)
-    prs = Dataset(without_non_finite(table, FEATURES), FEATURES, ("merged", "log_ttc_hours"))
+    # Rows come from the archive and not from the stored tables, as CSV has no empty text.
+    details = collection.flatten_details(collection.counted_details(crawl.responses, crawl.listings.pr_numbers()))
+    prs = _stored_dataset(_features(collection.pr_list(crawl.listings), details), output, project)
     if model is None:
         _train_and_save(prs, output)
     return replace_table(_forecast(prs, model or output), output, "forecast", project)
 
 
-def _features(crawl: StoredCrawl) -> DataFrame:
-    """Labels are null unless a pull request is finished. Rows come from the archive, as CSV has no empty text."""
-    listed = collection.newest_versions(collection.pr_list(crawl.listings).where("created_at IS NOT NULL"))
+def forecast_outcomes(
+    spark: SparkSession, folder: str, *, project: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Forecast the pull requests that were open in the stored crawl, and look up in a later archive how they ended.
+
+    The models learn from the stored crawl alone. ``later_state`` is null where the archive does not list a pull
+    request, and ``merged`` and ``ttc_hours`` are null unless it has finished. The reports judge the finished ones.
+    """
+    output = output_folder(spark, output, "forecast_outcomes")
+    prs = _stored_dataset(_features(**read_tables(spark, folder, ("pr_list", "pr_details"), project)), output, project)
+    _train_and_save(prs, output)
+    later = collection.pr_list(Listings(read_table(spark, folder, "api_responses", project))).drop("title", "body")
+    outcomes = collection.newest_versions(later).select(
+        *PR_KEY,
+        F.col("state").alias("later_state"),
+        F.when(is_finished(), features.was_merged()).alias("merged"),
+        F.when(is_finished(), hours_to_close()).alias("ttc_hours"),
+    )
+    compared = _forecast(prs, output).join(outcomes, list(PR_KEY), "left")
+    scores = replace_table(compared, output, "forecast_outcomes", project)
+    write_reports(spark, output, {**model_reports.ttc_reports(scores), **model_reports.merge_reports(scores)})
+    return scores
+
+
+def _stored_dataset(rows: DataFrame, output: str, project: str | None) -> Dataset:
+    table = replace_table(rows, output, "forecast_features", project)
+    return Dataset(without_non_finite(table, FEATURES), FEATURES, ("merged", "log_ttc_hours"))
+
+
+def _features(pr_list: DataFrame, pr_details: DataFrame) -> DataFrame:
+    """One row for each listed pull request. Its labels are null unless it is finished."""
+    listed = collection.newest_versions(pr_list.where("created_at IS NOT NULL"))
     prs = with_history(materialize(features.with_text_lengths(listed)))
-    details = collection.flatten_details(collection.counted_details(crawl.responses, crawl.listings.pr_numbers()))
-    sizes = details.groupBy(*PR_KEY).agg(*(F.max(name).alias(name) for name in SIZE_FEATURES))
+    sizes = pr_details.groupBy(*PR_KEY).agg(*(F.max(name).alias(name) for name in SIZE_FEATURES))
     labels = {"merged": features.was_merged().cast("int"), "log_ttc_hours": F.log1p(hours_to_close())}
     outcomes = [F.when(is_finished(), label).alias(name) for name, label in labels.items()]
     return prs.join(sizes, list(PR_KEY), "left").select(*PR_KEY, "state", *outcomes, *FEATURES)

@@ -44,3 +44,14 @@ def r_squared(truth: pd.Series, predicted: pd.Series) -> float:
 
 def rank_correlation(first: pd.Series, second: pd.Series) -> float:
     return float(first.rank().corr(second.rank()))
+
+
+def predictions(train: pd.DataFrame, asked: pd.DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
+    """The ridge value and the chance of a merge, with medians and scaling from the train rows alone."""
+    known, new = (rows[features].astype(float).replace([np.inf, -np.inf], np.nan) for rows in (train, asked))
+    known, new = (values.fillna(known.median().fillna(0)) for values in (known, new))
+    scales = known.std(ddof=0).where(known.nunique() > 1, 1)
+    known, new = (((values - known.mean()) / scales).to_numpy() for values in (known, new))
+    ridge = least_squares(known, train.log_ttc_hours.to_numpy(), penalty=1)
+    logistic = balanced_logistic(known, train.merged.to_numpy(int))
+    return ridge[0] + new @ ridge[1], sigmoid(logistic[0] + new @ logistic[1])
