@@ -1,15 +1,16 @@
 """Binary files that tasks write and read themselves, on any file system that PyArrow can reach.
 
 Every attempt of a task writes under a new name and reports it in a table that Spark commits. Readers go by that
-table, so whatever a lost or repeated attempt leaves behind is never seen, and nothing is renamed or deleted.
+table, so whatever a lost or repeated attempt leaves behind is never seen, and no shared file is renamed or deleted.
 """
 
+import os
 import uuid
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import SparkFiles, TaskContext
 
 # Hadoop's names for file systems that PyArrow calls otherwise.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -31,6 +32,20 @@ def open_to_seek(folder: str, name: str) -> pa.NativeFile:
     return file_system.open_input_file(f"{path}/{name}")
 
 
+def mapped(folder: str, name: str) -> pa.Buffer:
+    """A file mapped into memory. A remote one is first copied to the executor's own folder, once for all its tasks."""
+    file_system, path = _locate(folder)
+    is_local = isinstance(file_system, LocalFileSystem)
+    local = os.path.join(path if is_local else SparkFiles.getRootDirectory(), name)
+    if not is_local and not os.path.exists(local):
+        unfinished = f"{local}.{uuid.uuid4().hex}"
+        with open_to_seek(folder, name) as remote, open(unfinished, "wb") as copy:
+            copy.write(remote.read_buffer())
+        os.replace(unfinished, local)
+    with pa.memory_map(local) as file:
+        return file.read_buffer()
+
+
 def _locate(qualified_folder: str) -> tuple[FileSystem, str]:
     scheme, _, rest = qualified_folder.partition(":")
     return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pullcast.llm.arrays import BLOCK_SIZE, factorize, look_up, offsets_of, ranges, text_blocks
+from pullcast.llm.array_files import ArrayFiles, write_array_files
+from pullcast.llm.arrays import BLOCK_SIZE, factorize, offsets_of, ranges, text_blocks
+from pullcast.llm.tables import stored
 from pullcast.llm.words import Words
 from pullcast.operators.ordering import with_rank
 
@@ -33,40 +35,51 @@ _FIRST_WORD = 1 + 2 ** len(_KINDS) * (len(_LENGTH_STEPS) + 1)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Ids below ``size`` for the words of one or more numbered languages, found by their sorted ``keys``."""
+    """Ids for the words of one or more numbered languages, found by the hash of word and language."""
 
-    keys: np.ndarray
-    ids: np.ndarray
-    size: int
+    ids: ArrayFiles
+    word_counts: dict[int, int]
+
+    def size_of(self, language: int) -> int:
+        """The number of a language's ids: the border, the shapes and its words."""
+        return _FIRST_WORD + self.word_counts.get(language, 0)
+
+    @property
+    def size(self) -> int:
+        return _FIRST_WORD + max(self.word_counts.values(), default=0)
 
     @property
     def bits(self) -> int:
         return (self.size - 1).bit_length()
 
-    def ngrams(self, words: Words, languages: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, words: Words, languages: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The n-gram that ends in each word and in the end of each text, and their offsets by text.
 
-        An n-gram is packed into one integer, ``bits`` for each id and the newest in the lowest bits.
+        There is an array of ids for each position in the n-grams, the newest last.
         """
-        distinct, places = factorize(_keys(words, languages))
-        known = look_up(self.keys, self.ids, distinct, 0)[places]
+        known = self.ids.look_up(_keys(words, languages), 0)[:, 0]
         spaced = offsets_of(words.counts + order)
         ids = np.zeros(spaced[-1] + order, np.int64)
         ids[ranges(spaced[:-1] + order - 1, words.counts)] = np.where(known > 0, known, _shapes(words))
-        packed = np.zeros(spaced[-1], np.int64)
-        for step in range(order):
-            packed = packed << self.bits | ids[step : step + len(packed)]
-        return packed[ranges(spaced[:-1], words.counts + 1)], offsets_of(words.counts + 1)
+        starts = ranges(spaced[:-1], words.counts + 1)
+        return [ids[starts + step] for step in range(order)], offsets_of(words.counts + 1)
+
+    def ngrams(self, words: Words, languages: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``windows``, each packed into one integer with ``bits`` for each id and the newest in the lowest."""
+        if order * self.bits > 63:
+            raise OverflowError(f"{order} ids of {self.bits} bits do not fit into one integer.")
+        ids, offsets = self.windows(words, languages, order)
+        return sum(column << self.bits * age for age, column in enumerate(reversed(ids))), offsets
 
 
-def fit_vocabulary(texts: DataFrame, size: int, min_count: int) -> Vocabulary:
-    """The ``size`` most frequent words of each ``language`` number, of those that occur ``min_count`` times."""
+def fit_vocabulary(texts: DataFrame, size: int | None, min_count: int) -> Vocabulary:
+    """The words that occur ``min_count`` times in their ``language`` number: all, or the ``size`` most frequent."""
     counted = texts.select("text", "language").mapInArrow(_count_words, "language int, key bigint, n bigint")
     counts = counted.groupBy("language", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     ranked = with_rank(counts, ["language"], [F.desc("n"), "key"], "rank")
-    top = ranked.where(F.col("rank") <= size).toArrow().sort_by("key")
-    ids = top["rank"].to_numpy() + _FIRST_WORD - 1
-    return Vocabulary(top["key"].to_numpy(), ids, int(ids.max(initial=_FIRST_WORD - 1)) + 1)
+    ranked = stored(ranked if size is None else ranked.where(F.col("rank") <= size))
+    ids = write_array_files(ranked.select("key", (F.col("rank") + _FIRST_WORD - 1).alias("id")))
+    return Vocabulary(ids, dict(ranked.groupBy("language").count().collect()))
 
 
 def _keys(words: Words, languages: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pullcast.llm.kneser_ney import FALLBACK_DISCOUNTS, LANGUAGE_BITS, fit_kneser_ney
+from pullcast.llm import array_files
+from pullcast.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_kneser_ney
 from pullcast.llm.quality import COUNTS, judge_quality, without_low_quality
 from pullcast.llm.vocabulary import fit_vocabulary
 from pullcast.llm.words import Words
@@ -47,24 +48,41 @@ def textbook_losses(texts: list[str], vocabulary_size: int) -> list[float]:
 def corpus(spark):
     texts = {0: [zipf_text(seed) for seed in range(150)], 7: [zipf_text(seed) for seed in range(200, 300)]}
     table = small_table(spark, [(text, n) for n in texts for text in texts[n]], "text string, language int")
-    return texts, table, fit_vocabulary(table, 1000, min_count=1)
+    return texts, table, fit_vocabulary(table, None, min_count=1)
 
 
 def test_each_language_gets_the_textbook_model(corpus):
     texts, table, vocabulary = corpus
-    model = fit_kneser_ney(table, vocabulary, order=3, max_ngrams=10**6, min_count=1)
+    model = fit_kneser_ney(table, vocabulary, order=3, min_count=1)
     for language, own in texts.items():
         found = model.log_perplexities(Words(pa.array(own)), np.full(len(own), language))
-        np.testing.assert_allclose(found, textbook_losses(own, vocabulary.size), rtol=1e-5)
+        np.testing.assert_allclose(found, textbook_losses(own, vocabulary.size_of(language)), rtol=1e-5)
 
 
-def test_a_pruned_model_is_bounded_and_its_probabilities_sum_to_one(corpus):
-    _, table, vocabulary = corpus
-    model = fit_kneser_ney(table, vocabulary, order=3, max_ngrams=100, min_count=2)
-    assert all(0 < len(level.ngram_hashes) <= 100 for level in model.levels)
-    for ngram in vocabulary.ngrams(Words(pa.array(["w1 w1 w2 Unseen! w3"])), np.zeros(1, int), 3)[0]:
-        every_word = (ngram >> vocabulary.bits << vocabulary.bits) + np.arange(vocabulary.size)
-        assert model.probabilities(every_word << LANGUAGE_BITS).sum() == pytest.approx(1, abs=1e-5)
+def test_a_model_in_many_files_has_every_frequent_ngram_and_its_probabilities_sum_to_one(corpus, monkeypatch):
+    texts, table, vocabulary = corpus
+    monkeypatch.setattr(array_files, "FILE_ROWS", 100)
+    model = fit_kneser_ney(table, vocabulary, order=3, min_count=2)
+    padded = [(language, [None, None, *text.split(), None]) for language in texts for text in texts[language]]
+    counts = Counter((language, *ngram) for language, words in padded for ngram in zip(words, words[1:], words[2:]))
+    trigrams = model.levels[-1].ngrams
+    assert trigrams.size == sum(count >= 2 for count in counts.values()) > 100
+    assert trigrams.size <= 100 * len(trigrams.names)
+    size = vocabulary.size_of(0)
+    for *context, _ in zip(*vocabulary.windows(Words(pa.array(["w1 w1 w2 Unseen! w3"])), np.zeros(1, int), 3)[0]):
+        every_word = [*(np.full(size, word) for word in context), np.arange(size)]
+        assert model.probabilities(np.zeros(size, int), every_word).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_a_million_frequent_trigrams_of_one_language_change_no_perplexity_of_another(spark):
+    def perplexities(rows: list[tuple]) -> dict:
+        judged = judge_quality(documents(spark, rows)).where("lang = 'small'")
+        return dict(judged.select("doc_id", "perplexity").collect())
+
+    words = list(map(str, range(250)))
+    small = [(seed, prose(seed), "small") for seed in range(30)]
+    large = [(seed, " ".join(random.Random(seed).choices(words, k=10_000) * 3), "large") for seed in range(100, 210)]
+    assert perplexities(small + large) == pytest.approx(perplexities(small))
 
 
 def test_both_bands_reject_in_their_own_language_and_a_mass_of_copies_stays(spark):
