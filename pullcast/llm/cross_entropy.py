@@ -5,7 +5,8 @@ Both models are bigram models over one vocabulary, with the same Dirichlet smoot
     p(word | previous) = (count(previous, word) + strength * p(word)) / (count(previous) + strength)
 
 No bigram is pruned. The most frequent ones travel to the tasks, which also takes all hot keys out of the join
-that looks up the others in a table of any size.
+that looks up the others in a table of any size. The vocabulary and its counts grow with the target, so they are
+looked up in files.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pullcast.llm.array_files import ArrayFiles, write_array_files
 from pullcast.llm.arrays import (
     blockwise,
     distinct_per_sequence,
     factorize,
     list_array,
     look_up,
+    mix,
     offsets_of,
     struct_array,
     sums,
@@ -31,6 +34,7 @@ from pullcast.llm.arrays import (
 from pullcast.llm.tables import stored
 from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary, fit_vocabulary
 from pullcast.llm.words import Words
+from pullcast.operators.joins import broadcast_if_small
 
 MODELS = ("target", "background")
 
@@ -39,17 +43,19 @@ _PARTIAL_LOSSES = "n_tokens bigint, target double, background double, rare array
 
 @dataclass(frozen=True)
 class FrequentCounts:
-    """The bounded part of both models. Counts and priors have a column for each of ``MODELS``."""
+    """Both models but for their rare bigrams. Counts have a column for each of ``MODELS``."""
 
     vocabulary: Vocabulary
     strength: float
-    word_counts: np.ndarray
+    token_counts: np.ndarray
+    word_counts: ArrayFiles
     bigrams: np.ndarray
     bigram_counts: np.ndarray
 
     @property
-    def priors(self) -> np.ndarray:
-        return self.strength * (self.word_counts + 1) / (self.word_counts + 1).sum(axis=0)
+    def prior_scales(self) -> np.ndarray:
+        """What turns one more than a word's count into ``strength * p(word)``."""
+        return self.strength / (self.token_counts + self.vocabulary.size)
 
     def partial_losses(self, texts: pa.Array, is_target: pa.Array) -> pa.StructArray:
         """Each text's losses if no other text had its rare bigrams, and those bigrams with its own counts."""
@@ -61,10 +67,11 @@ class FrequentCounts:
             return np.array([sums(own * logs, offsets, np.float64) for logs in np.log(elsewhere + added).T])
 
         contexts, offsets, own = distinct_per_sequence(found >> self.vocabulary.bits, token_offsets)
-        losses = log_sums(self.word_counts[contexts], self.strength, own, offsets)
+        losses = log_sums(self.word_counts.look_up(mix(contexts), 0), self.strength, own, offsets)
         bigrams, offsets, own = distinct_per_sequence(found, token_offsets)
         counts = look_up(self.bigrams, self.bigram_counts, bigrams, 0)
-        losses -= log_sums(counts, self.priors[bigrams % 2**self.vocabulary.bits], own, offsets)
+        priors = self.prior_scales * (self.word_counts.look_up(mix(bigrams % 2**self.vocabulary.bits), 0) + 1)
+        losses -= log_sums(counts, priors, own, offsets)
         is_rare = counts[:, 1] == 0
         rare = list_array(struct_array(bigram=bigrams[is_rare], own=own[is_rare]), offsets_of(sums(is_rare, offsets)))
         return struct_array(n_tokens=np.diff(token_offsets), target=losses[0], background=losses[1], rare=rare)
@@ -73,7 +80,7 @@ class FrequentCounts:
 def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
-    vocabulary_size: int = 30_000,
+    vocabulary_size: int | None = None,
     min_count: int = 5,
     strength: float = 1000.0,
     frequent_bigrams: int = 1_000_000,
@@ -81,10 +88,11 @@ def cross_entropy_difference(
     """For each row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
     The target model learns from the rows where ``is_target`` is true, and the background model from all rows. To
-    aim at an outside sample, add it to ``docs``. The vocabulary is the target's most frequent words. Losses are
-    nats per token, and a lower score is closer to the target. A row's own bigrams are taken out of the counts it
-    is scored with, so being in the target earns it nothing. Tasks hold the bigrams that make up at least one in
-    ``frequent_bigrams`` tokens, of which there cannot be more than that. It does not change the result.
+    aim at an outside sample, add it to ``docs``. The vocabulary is every word that the target has ``min_count``
+    times, unless ``vocabulary_size`` asks for only the most frequent. Losses are nats per token, and a lower score is
+    closer to the target. A row's own bigrams are taken out of the counts it is scored with, so being in the target
+    earns it nothing. Tasks hold the bigrams that make up at least one in ``frequent_bigrams`` tokens, of which there
+    cannot be more than that. It does not change the result.
 
     The end of a text is a token, so null and empty texts have one. Repeated rows all count and get the same score.
     Null in ``is_target`` is false, and an empty target gives a uniform target model.
@@ -95,15 +103,20 @@ def cross_entropy_difference(
         partial(_count_bigrams, vocabulary), "bigram bigint, target bigint, background bigint"
     )
     counts = stored(counted.groupBy("bigram").agg(*(F.sum(name).alias(name) for name in MODELS)))
-    tokens = counts.agg(F.sum("background")).first()[0] or 1
-    is_frequent = F.col("background") / tokens * frequent_bigrams >= 1
-    frequent = _frequent_counts(counts, is_frequent, vocabulary, strength)
+    words = stored(counts.groupBy(_last_word(vocabulary)).agg(*(F.sum(name).alias(name) for name in MODELS)))
+    tokens = [total or 0 for total in words.agg(*map(F.sum, MODELS)).first()]
+    is_frequent = F.col("background") / max(tokens[1], 1) * frequent_bigrams >= 1
+    bigrams, *bigram_counts = (part.to_numpy() for part in counts.where(is_frequent).toArrow().sort_by("bigram"))
+    word_counts = write_array_files(words.select(F.arrow_udf(_mixed, "bigint")("word").alias("key"), *MODELS))
+    frequent = FrequentCounts(
+        vocabulary, strength, np.array(tokens), word_counts, bigrams, np.column_stack(bigram_counts)
+    )
 
     losses = blockwise(frequent.partial_losses, _PARTIAL_LOSSES)("text", "is_target")
     partly = rows.select("doc_id", "is_target", losses.alias("losses")).select("doc_id", "is_target", "losses.*")
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
     # A bigram that occurs once occurs in no other text, and so changes no loss.
-    gains = _gains(partly, counts.where(~is_frequent & (F.col("background") > 1)), frequent)
+    gains = _gains(partly, counts.where(~is_frequent & (F.col("background") > 1)), words, frequent)
     target, background = ((F.col(name) - F.coalesce(f"{name}_gain", F.lit(0.0))) / F.col("n_tokens") for name in MODELS)
     return partly.join(gains, "row", "left").select(
         "doc_id",
@@ -131,20 +144,16 @@ def _last_word(vocabulary: Vocabulary) -> Column:
     return (F.col("bigram") % 2**vocabulary.bits).alias("word")
 
 
-def _frequent_counts(counts: DataFrame, is_frequent: Column, vocabulary: Vocabulary, strength: float) -> FrequentCounts:
-    words = counts.groupBy(_last_word(vocabulary)).agg(*(F.sum(name).alias(name) for name in MODELS)).toArrow()
-    word_counts = np.zeros((vocabulary.size, len(MODELS)), np.int64)
-    word_counts[words["word"].to_numpy()] = np.column_stack([words[name].to_numpy() for name in MODELS])
-    bigrams, *bigram_counts = (part.to_numpy() for part in counts.where(is_frequent).toArrow().sort_by("bigram"))
-    return FrequentCounts(vocabulary, strength, word_counts, bigrams, np.column_stack(bigram_counts))
+def _mixed(ids: pa.Array) -> pa.Array:
+    return pa.array(mix(ids.to_numpy()))
 
 
-def _gains(partly: DataFrame, rare_counts: DataFrame, frequent: FrequentCounts) -> DataFrame:
+def _gains(partly: DataFrame, rare_counts: DataFrame, words: DataFrame, frequent: FrequentCounts) -> DataFrame:
     """How much each row's losses fall because other rows have its rare bigrams too."""
-    names = ["word", *(f"{name}_prior" for name in MODELS)]
-    priors = pa.table([np.arange(frequent.vocabulary.size), *frequent.priors.T], names)
+    scales = dict(zip(MODELS, frequent.prior_scales.tolist()))
+    priors = [((F.col(name) + 1) * scale).alias(f"{name}_prior") for name, scale in scales.items()]
     rare_counts = rare_counts.select("*", _last_word(frequent.vocabulary))
-    rare_counts = rare_counts.join(F.broadcast(partly.sparkSession.createDataFrame(priors)), "word")
+    rare_counts = rare_counts.join(broadcast_if_small(words.select("word", *priors)), "word")
     uses = partly.select("row", "is_target", F.inline("rare")).join(rare_counts, "bigram")
     own = {"target": F.col("own") * F.col("is_target").cast("int"), "background": F.col("own")}
     gains = {name: F.col("own") * F.log1p((F.col(name) - own[name]) / F.col(f"{name}_prior")) for name in MODELS}

@@ -43,6 +43,15 @@ def test_losses_equal_brute_force_however_many_bigrams_are_joined(spark, frequen
     assert in_any_order(found) == [pytest.approx(row, abs=1e-9) for row in in_any_order(expected)]
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_told_from_unknown_ones_of_their_shape(spark, without_broadcasts):
+    sizes = {"c": 31_000, "r": 50, "u": 50}
+    common, rare, unknown = (" ".join(f"{letter}{10_000 + n}" for n in range(size)) for letter, size in sizes.items())
+    rows = [(0, common, "target")] * 6 + [(0, rare, "target")] * 5 + [(1, rare, None), (2, unknown, None)]
+    found = cross_entropy_difference(documents(spark, rows), F.expr(IS_TARGET))
+    losses = dict(found.select("doc_id", "target_loss").collect())
+    assert losses[1] + 3 < losses[2]
+
+
 def test_unlabelled_text_like_the_target_scores_lowest(spark, without_broadcasts):
     rows = [(seed, prose(seed), "target" if seed < 60 else None) for seed in range(80)]
     rows += [(seed, " ".join(reversed(prose(seed, 3000).split()))) for seed in range(100, 120)]
