@@ -7,6 +7,9 @@ comment, cannot be found that way and is removed beforehand if the markup names
 A large host is dealt into shards of bounded size. A substring on a tenth of a host's pages is on a tenth of the
 pages of at least one shard (Savasere et al. 1995). So the shards only propose substrings, which are then counted
 over the whole host, and the result does not depend on the size of a shard.
+
+The template of a small section may be on a single page of every shard. So long substrings are also counted
+directly: the suffixes of all pages are dealt out by the hash of their first tokens, which brings equal ones together.
 """
 
 from collections import Counter
@@ -17,6 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,7 @@ from pullcast.llm.markup import Block, page_blocks
 from pullcast.llm.suffix_arrays import shared_substrings
 from pullcast.llm.tables import lookup_table
 from pullcast.llm.words import Words, window_hashes
+from pullcast.operators.joins import attach
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PARSED = (
@@ -43,6 +48,9 @@ class Repetition:
     ``covered_percent`` of its words. Authors quote and repeat themselves, so inside an article a substring must be on
     ``pervasive_percent`` of the pages, and inside a declared one also on ``article_min_pages``. ``shard_bytes`` of
     html make a shard.
+
+    Outside the article's body, a substring of ``long_tokens`` needs no share of the host. It is enough that
+    ``long_min_pages`` different pages have it. A page that declares its article has no say: only that is read.
     """
 
     min_tokens: int = 5
@@ -52,6 +60,8 @@ class Repetition:
     article_min_pages: int = 5
     pervasive_percent: int = 75
     shard_bytes: int = 2**20
+    long_tokens: int = 10
+    long_min_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> DataFrame:
@@ -69,15 +79,17 @@ def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> Dat
     shard = F.when(F.col("host") == "", F.col("spread")).otherwise(F.pmod("spread", F.nvl("shards", F.lit(1))))
     sharded = parsed.join(hosts, "host", "left").withColumn("shard", shard).drop("spread")
 
-    def beside_shards(per_host: DataFrame):
-        copies = per_host.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    def for_all_shards(per_host: DataFrame) -> DataFrame:
+        return per_host.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+
+    def beside_shards(found: DataFrame):
         # Both sides derive from the same rows, and renaming gives this one columns of its own.
-        return sharded.groupBy("host", "shard").cogroup(copies.toDF(*copies.columns).groupBy("host", "shard"))
+        return sharded.groupBy("host", "shard").cogroup(found.toDF(*found.columns).groupBy("host", "shard"))
 
     proposed = sharded.groupBy("host", "shard").applyInArrow(
         lambda shard: _propose(rules, shard), "host string, shards bigint, substring bigint"
     )
-    counted = beside_shards(proposed.distinct()).applyInArrow(
+    counted = beside_shards(for_all_shards(proposed.distinct())).applyInArrow(
         lambda shard, substrings: _count_pages(rules, shard, substrings),
         "host string, substring bigint, pages bigint, lowest bigint, highest bigint",
     )
@@ -85,7 +97,8 @@ def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> Dat
         F.sum("pages").alias("pages"), (F.min("lowest") != F.max("highest")).alias("pages_differ")
     )
     is_frequent = (F.col("pages") >= rules.min_pages) & (100 * F.col("pages") >= rules.percent * F.col("host_pages"))
-    boilerplate = totals.join(hosts, "host").where(F.col("pages_differ") & is_frequent)
+    frequent = for_all_shards(totals.join(hosts, "host").where(F.col("pages_differ") & is_frequent))
+    boilerplate = frequent.unionByName(_long_repeats(sharded, rules), allowMissingColumns=True)
     return beside_shards(boilerplate).applyInArrow(
         lambda shard, substrings: _keep_unique(rules, shard, substrings), "page_id bigint, url string, text string"
     )
@@ -100,6 +113,17 @@ def _compared_hosts(rows: DataFrame, rules: Repetition) -> DataFrame:
     return hosts.where(F.col("host_pages") >= rules.min_pages)
 
 
+def _long_repeats(sharded: DataFrame, rules: Repetition) -> DataFrame:
+    """Each ``long_substring`` that enough different pages of a ``host`` have, for every ``shard`` that it is in."""
+    uses = sharded.groupBy("host", "shard").applyInArrow(
+        lambda shard: _list_long(rules, shard), "host string, shard bigint, long_substring bigint, print bigint"
+    )
+    key = ["host", "long_substring"]
+    counts = uses.groupBy(*key).agg(F.count_distinct("print").alias("pages"))
+    repeats = counts.where(F.col("pages") >= rules.long_min_pages).select(*key)
+    return attach(uses.drop("print"), repeats, key, "left_semi").distinct()
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A page's stream has a line for each block: an opening token, the words, and a closing token."""
     repeats: Counter[int] = Counter()
@@ -131,6 +155,27 @@ class _Shard:
         wanted = np.sort(substrings.to_numpy())
         return self.starts[look_up(wanted, np.ones(len(wanted), bool), self.substrings[self.starts], False)]
 
+    def covered(self, substrings: pa.ChunkedArray) -> np.ndarray:
+        """Whether each token lies in one of ``substrings``."""
+        covered = np.zeros(len(self.tokens), bool)
+        covered[self.occurrences(substrings)[:, None] + np.arange(self.length)] = True
+        return covered
+
+    def fingerprints(self) -> np.ndarray:
+        """A hash of each page, which copies share."""
+        places = ranges(np.zeros_like(self.words.counts), self.words.counts)
+        return sums(mix(self.tokens + places), self.words.offsets)
+
+
+def _list_long(rules: Repetition, pages: pa.Table) -> pa.Table:
+    """Every long substring of the compared pages that declare no article, beside its page's fingerprint."""
+    pages = pages.filter(pc.and_not(pc.is_valid(pages["shards"]), pages["is_declared"]))
+    shard = _Shard(pages, rules.long_tokens)
+    owners = owners_of(shard.words.offsets)[shard.starts]
+    uses = pages.select(["host", "shard"]).take(owners)
+    uses = uses.append_column("long_substring", [shard.substrings[shard.starts]])
+    return uses.append_column("print", [shard.fingerprints()[owners]])
+
 
 def _propose(rules: Repetition, pages: pa.Table) -> pa.Table:
     found = np.zeros(0, np.int64)
@@ -144,8 +189,7 @@ def _propose(rules: Repetition, pages: pa.Table) -> pa.Table:
 def _count_pages(rules: Repetition, pages: pa.Table, proposed: pa.Table) -> pa.Table:
     """The pages that have each substring, and the range of their fingerprints, which is a point for copies."""
     shard = _Shard(pages, rules.min_tokens)
-    places = ranges(np.zeros_like(shard.words.counts), shard.words.counts)
-    fingerprints = sums(mix(shard.tokens + places), shard.words.offsets)
+    fingerprints = shard.fingerprints()
     starts = shard.occurrences(proposed["substring"])
     owners = owners_of(shard.words.offsets)[starts]
     uses = pa.table({"substring": shard.substrings[starts], "page": owners, "print": fingerprints[owners]})
@@ -161,16 +205,19 @@ def _keep_unique(rules: Repetition, pages: pa.Table, boilerplate: pa.Table) -> p
     block_offsets = np.append(0, np.flatnonzero(shard.words.data[shard.words.ends] == ord("\n")) + 1)
     page_offsets = np.searchsorted(block_offsets, shard.words.offsets)
 
-    def unique_blocks(counts_as_boilerplate: np.ndarray) -> list[bool]:
-        covered = np.zeros(len(shard.tokens), bool)
-        starts = shard.occurrences(boilerplate["substring"].filter(counts_as_boilerplate))
-        covered[starts[:, None] + np.arange(rules.min_tokens)] = True
+    long_repeats = boilerplate["long_substring"].drop_null()
+    boilerplate = boilerplate.filter(pc.is_valid(boilerplate["substring"]))
+    in_long_repeat = len(long_repeats) > 0 and _Shard(pages, rules.long_tokens).covered(long_repeats)
+
+    def unique_blocks(counts_as_boilerplate: np.ndarray, also_covered: np.ndarray | bool = False) -> list[bool]:
+        covered = shard.covered(boilerplate["substring"].filter(counts_as_boilerplate)) | also_covered
         covered[block_offsets[:-1]] = covered[block_offsets[1:] - 1] = False
         return (100 * sums(covered, block_offsets) < rules.covered_percent * (np.diff(block_offsets) - 2)).tolist()
 
     counts = boilerplate["pages"].to_numpy()
     is_pervasive = 100 * counts >= rules.pervasive_percent * boilerplate["host_pages"].to_numpy()
-    unique, uncommon = unique_blocks(counts > 0), unique_blocks(is_pervasive)
+    unique = unique_blocks(counts > 0, in_long_repeat)
+    rare, uncommon = unique_blocks(counts > 0), unique_blocks(is_pervasive)
     in_article = unique_blocks(is_pervasive & (counts >= rules.article_min_pages))
     texts = []
     for page, own in zip(pages.to_pylist(), starmap(slice, pairwise(page_offsets))):
@@ -179,19 +226,21 @@ def _keep_unique(rules: Repetition, pages: pa.Table, boilerplate: pa.Table) -> p
         if page["is_declared"]:
             kept = list(compress(blocks, in_article[own])) or blocks
         else:
-            kept = _unique_runs(blocks, unique[own], uncommon[own])
+            kept = _unique_runs(blocks, unique[own], rare[own], uncommon[own])
         texts.append("\n\n".join(block.text for block in kept))
     return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _unique_runs(blocks: list[Block], unique: list[bool], uncommon: list[bool]) -> list[Block]:
+def _unique_runs(blocks: list[Block], unique: list[bool], rare: list[bool], uncommon: list[bool]) -> list[Block]:
     """The runs of unique blocks from the headline to the end of the body, on a page that declares no article.
 
     The body is all blocks placed like the longest stretch of unique text, and it loses only pervasive blocks. A run
-    that boilerplate cuts off from it, such as the comments under their heading, is not part of the article.
+    that boilerplate cuts off from it, such as the comments under their heading, is not part of the article. A page
+    without a unique block is taken for a near copy of others, and its ``rare`` blocks count as unique.
     """
     if not any(uncommon):
         return []
+    unique = unique if any(unique) else rare
     stretches = [list(numbers) for _, numbers in groupby(range(len(blocks)), lambda number: blocks[number].place)]
 
     def weight(stretch: list[int]) -> list[int]:

@@ -76,20 +76,39 @@ def test_the_suffix_array_finds_what_counting_every_substring_finds(sequences, l
 
 
 @pytest.mark.parametrize("shard_bytes", [2**22, 1])
-def test_unlabelled_boilerplate_goes_by_its_share_of_the_whole_host(spark, shard_bytes):
-    """The offer is on exactly a tenth of the pages, and the quotation on one page fewer."""
+def test_unlabelled_boilerplate_goes_by_its_share_of_the_whole_host_or_by_its_length(spark, shard_bytes):
+    """The offer is on exactly a tenth of the pages, and the long quotation on one page fewer."""
     quotation, rows, expected = prose(999, 20), [], {}
     for number in range(300):
         own, quoted = [prose(number, 30), prose(1000 + number, 8)], [quotation] * (number > 270)
         below = "".join(f"<div>{text}</div>" for text in quoted + [OFFER] * (number % 10 == 0))
         html = unlabelled_page(number, *own, below=below)
         rows.append((number, f"https://{'WWW' if number % 2 else 'www'}.a.example:80/{number}", html))
-        expected[number] = "\n\n".join(own + quoted)
+        expected[number] = "\n\n".join(own)
     rows.append((500, "https://b.example/", f"<p>{NOTICE}</p>"))
     found = extract_main_text(pages(spark, rows), Repetition(shard_bytes=shard_bytes))
     assert dict(found.select("page_id", "text").collect()) == {**expected, 500: NOTICE}
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 1])
+def test_the_templates_of_small_sections_go_but_repeats_in_the_body_and_on_few_pages_stay(spark, shard_bytes):
+    """Each template is on ten pages, and the remark on nine different ones that all have a copy."""
+    remark, rows, expected = prose(998, 20), [], []
+    for number in range(300):
+        template = " ".join(f"section{number // 10}word{place}" for place in range(80))
+        own = [prose(number, 30), *[prose(999, 20)] * (number % 20 == 0), prose(1000 + number, 8)]
+        remarks = [remark] * (number < 9)
+        html = unlabelled_page(number, *own, below="".join(f"<div>{text}</div>" for text in [*remarks, template]))
+        rows += [(number, "http://a.example/", html)] * (1 + len(remarks))
+        expected += [(number, "\n\n".join(own + remarks))] * (1 + len(remarks))
+    for number in range(400, 412):
+        near_copy = unlabelled_page(number, below=f"<h1>{OFFER}</h1><p>{prose(997)}</p>")
+        rows.append((number, "http://a.example/", near_copy))
+        expected.append((number, f"{OFFER}\n\n{prose(997)}"))
+    found = extract_main_text(pages(spark, rows), Repetition(shard_bytes=shard_bytes))
+    assert in_any_order(found.select("page_id", "text")) == in_any_order(expected)
+
+
 def test_an_unlabelled_article_keeps_its_stock_phrases_and_ends_before_the_comments(spark):
     articles = [[prose(number, 30), *[OFFER] * (number % 2), prose(100 + number, 9)] for number in range(10)]
     comments = [f"<h3>What our readers say</h3><div><p>{prose(200 + number, 15)}</p></div>" for number in range(10)]
