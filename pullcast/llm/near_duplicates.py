@@ -6,6 +6,7 @@ its members go through an exact prefix filter, so that no link between them is l
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,12 +75,23 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     return one_per_group(docs, _members(docs, similarity))
 
 
-def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def without_copies(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One of each group of copies for each value of ``by``, so that copies cannot dominate what a model learns."""
+    return one_per_group(docs, group_copies(docs, by), by)
+
+
+def group_copies(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``digest``, the ``carried`` columns and a ``group`` that equal texts and linked ones share."""
+    group = F.when(F.col("n_shingles") > 0, F.col("group").cast("string")).otherwise(F.hex("digest"))
+    return _members(docs, Similarity(), carried).withColumn("group", group).drop("n_shingles")
+
+
+def _members(docs: DataFrame, similarity: Similarity, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``digest``, ``n_shingles`` and ``group`` of each row. Exact copies are one node of the graph."""
     if not 0 < similarity.percent <= 100:
         raise OptionError(f"A similarity is 1 to 100 percent, not {similarity.percent}.")
     buckets = blockwise(similarity.buckets, "n_shingles bigint, buckets array<bigint>")("text")
-    rows = docs.select("doc_id", digest(), buckets.alias("sketch")).select("doc_id", "digest", "sketch.*")
+    rows = docs.select("doc_id", digest(), *carried, buckets.alias("sketch")).select("*", "sketch.*").drop("sketch")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     copies = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     rows = rows.join(lookup_table(copies.where("n > 1")), "digest", "left").withColumn("node", F.nvl("first", "row"))
@@ -91,7 +103,7 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     remaining = _remaining_pairs(_unsettled(proposed, roots), sets, similarity.percent)
     if not remaining.isEmpty():
         roots = connected_components(roots.union(_confirmed(remaining, sets, similarity.percent)))
-    return stored(_with_group(rows, roots).select("doc_id", "digest", "n_shingles", "group"))
+    return stored(_with_group(rows, roots).select("doc_id", "digest", "n_shingles", "group", *carried))
 
 
 def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -3,13 +3,11 @@
 Ids may be null or repeated, so a decision names its document by ``doc_id`` and by the ``digest`` of its text.
 """
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullcast.llm.arrays import blockwise
-from pullcast.llm.words import Words
 from pullcast.operators.joins import broadcast_if_small
 from pullcast.workspace import output_folder
 
@@ -41,42 +39,28 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _filtered(docs, lookup_table(rejected.distinct()), "left_anti")
 
 
-def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns. Null ids come last.
 
-    ``members`` is a stored table with ``doc_id``, ``digest`` and ``group`` for each row of ``docs``.
+    ``members`` is a stored table with ``doc_id``, ``digest``, ``group`` and the columns ``by`` for each row of
+    ``docs``. Rows that differ in ``by`` are in different groups.
     """
+    if by:
+        members = members.withColumn("group", F.struct("group", *by))
+    key = (*DOCUMENT_KEY, *by)
     place = F.struct(F.isnull("doc_id").alias("last"), *DOCUMENT_KEY)
     groups = members.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("size"))
     crowded = members.join(lookup_table(groups.where("size > 1")), "group")
-    rows = crowded.groupBy(*DOCUMENT_KEY, (place == F.col("first")).alias("is_first")).count()
+    rows = crowded.groupBy(*key, (place == F.col("first")).alias("is_first")).count()
     removed = lookup_table(rows.where("NOT is_first OR count > 1"))
-    kept = _filtered(docs, removed.select(*DOCUMENT_KEY), "left_anti")
+    kept = _filtered(docs, removed.select(*key), "left_anti")
     # No key tells repeated rows apart, so all of them were removed and one has to be put back.
-    repeated = removed.where("is_first").select(*DOCUMENT_KEY)
+    repeated = removed.where("is_first").select(*key)
     if repeated.isEmpty():
         return kept
-    return kept.union(_filtered(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
-
-
-def family(text: Column | str = "text") -> Column:
-    """A key that exact copies always share, near copies mostly, and unrelated texts hardly ever."""
-    return blockwise(_extreme_shingles, "bigint")(text)
-
-
-def without_copies(docs: DataFrame) -> DataFrame:
-    """One document of each ``family``, so that a mass of copies cannot dominate what a model learns."""
-    return one_per_group(docs, stored(docs.select("doc_id", digest(), family().alias("group"))))
+    return kept.union(_filtered(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text", *by]))
 
 
 def _filtered(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same = [docs[name].eqNullSafe(keys[name]) for name in keys.columns if name != "digest"]
     return docs.join(keys, [digest(docs["text"]) == keys["digest"], *same], how)
-
-
-def _extreme_shingles(texts: pa.Array) -> pa.Array:
-    shingles, offsets = Words(texts).shingles()
-    keys, filled = np.zeros(len(texts), np.int64), np.diff(offsets) > 0
-    starts = offsets[:-1][filled]
-    keys[filled] = 31 * np.minimum.reduceat(shingles, starts) + np.maximum.reduceat(shingles, starts)
-    return pa.array(keys)

@@ -29,7 +29,8 @@ from pullcast.llm.arrays import (
     sums,
     text_blocks,
 )
-from pullcast.llm.tables import lookup_table, stored, without_copies
+from pullcast.llm.near_duplicates import without_copies
+from pullcast.llm.tables import lookup_table, stored
 from pullcast.llm.words import Words
 
 WINDOW_WORDS = 8
@@ -82,13 +83,17 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, dictionary_codes: int = 8192) -> ToxicityModel:
     """Train and calibrate on every document that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
-    Copies of a text count once. Null labels are ignored, and an id with both labels counts as toxic. Each text is
-    calibrated with dictionaries trained without its fold, so that the thresholds hold for unseen text. Without
-    toxic examples, no text scores 0.5. A dictionary has at most ``dictionary_codes`` entries of eight bytes.
+    Confirmed copies of a text count once for each label, and for each ``lang`` if ``docs`` has that column.
+
+    Null labels are ignored, and an id with both labels counts as toxic. Each text is calibrated with dictionaries
+    trained without its fold, so that the thresholds hold for unseen text. Without toxic examples, no text scores 0.5.
+    A dictionary has at most ``dictionary_codes`` entries of eight bytes.
     """
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    examples = without_copies(docs.select("doc_id", "text").join(lookup_table(known), "doc_id"))
+    language = ["lang"] if "lang" in docs.columns else []
+    examples = docs.select("doc_id", "text", *language).join(lookup_table(known), "doc_id")
+    examples = without_copies(examples, by=["label", *language])
     examples = stored(examples.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")))
     *by_fold, dictionaries = _train_dictionaries(examples, dictionary_codes)
     return ToxicityModel(dictionaries, *_calibrate(examples, by_fold))

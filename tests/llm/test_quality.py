@@ -85,6 +85,14 @@ def test_a_million_frequent_trigrams_of_one_language_change_no_perplexity_of_ano
     assert perplexities(small + large) == pytest.approx(perplexities(small))
 
 
+def test_only_confirmed_copies_within_one_language_count_once(spark):
+    """A language needs twenty different texts for a band."""
+    halves = [(seed, f"{prose(999)} {prose(seed)}", lang) for seed in range(20) for lang in ("one", "other")]
+    copies = [(seed, f"{prose(998)} edit{seed}", "copies") for seed in range(20)]
+    judged = judge_quality(documents(spark, halves + copies))
+    assert {row.lang for row in judged.where("min_perplexity IS NOT NULL").collect()} == {"one", "other"}
+
+
 def test_both_bands_reject_in_their_own_language_and_a_mass_of_copies_stays(spark):
     def menu(seed: int) -> str:
         return " | ".join(word for word in prose(seed, 200).split() if len(word) > 5 and word.isalpha())

@@ -52,6 +52,13 @@ def test_the_filter_keeps_all_columns_and_takes_an_empty_table(spark, model):
     assert without_toxic(docs.limit(0), model).count() == 0
 
 
+def test_toxic_near_copies_of_clean_texts_are_learned_from(spark):
+    clean = [prose(seed, 1500) for seed in range(40)]
+    model = fitted(spark, [*((text, 0) for text in clean), *((f"{text} {' '.join(INSULTS)}", 1) for text in clean)])
+    docs = documents(spark, [(0, prose(50, 1500)), (1, f"{prose(51, 1500)} {' '.join(INSULTS)}")])
+    assert [row.doc_id for row in without_toxic(docs, model).collect()] == [0]
+
+
 @pytest.mark.parametrize("examples", [[], [(prose(seed), 0) for seed in range(20)]], ids=["none", "one class"])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     assert score_toxicity(documents(spark, [(1, insulting(1))]), fitted(spark, examples)).first().score < 0.5

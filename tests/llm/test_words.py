@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pullcast.llm.arrays import blocks, distinct_per_sequence, offsets_of
-from pullcast.llm.tables import without_copies
+from pullcast.llm.near_duplicates import without_copies
 from pullcast.llm.words import Words
 from tests.llm.texts import documents, in_any_order, prose
 
