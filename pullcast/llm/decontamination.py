@@ -6,7 +6,8 @@ the item repeats a value the document repeats its own, and different values stay
 
 Many items may share an instruction or a whole template, and so may many documents. Such common windows do not
 pair all of them. They are looked up for the pairs that a rarer window proposed, and are joined directly only for
-one item that stands in for all those that they would match in the same way.
+one item that stands in for all those that they would match in the same way. Where the stand-in's windows cover
+enough of another of those items, that item is paired with the document too, so no link is lost.
 """
 
 from collections.abc import Sequence
@@ -69,23 +70,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
     The columns are ``doc_id``, ``digest``, ``item_id``, ``coverage`` (the share of the item's tokens that was
     found), ``slot_consistency`` (1 if slot values correspond one to one) and ``reparameterised`` (whether a value of
     the longest run differs). Punctuation and white space are ignored, and so is a copy's being all upper or all
-    lower case. Null and empty texts match nothing. Repeated rows on either side count once. Of items that a
-    document matches by the same common windows alone, only the shortest is listed, and on a tie the highest id.
+    lower case. Null and empty texts match nothing. Repeated rows on either side count once.
     """
-    item_windows = stored(_item_windows(benchmark, rules))
-    widths = [row.width for row in item_windows.select("width").distinct().collect()]
-    hits = _hits(_document_windows(docs, widths, rules), item_windows, rules)
-
-    item = (*DOCUMENT_KEY, *_ITEM_KEY, "item_tokens")
-    runs = _runs(hits, item).where(F.col("consistency") >= rules.min_consistency)
-    found = runs.groupBy(*item).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("tokens"),
-        F.min("consistency").alias("slot_consistency"),
-        F.max_by("changed", F.struct(F.size("places"), "changed")).alias("reparameterised"),
-    )
-    found = _covering_enough(found, rules)
-    best = F.max(F.struct("coverage", "slot_consistency", "reparameterised")).alias("best")
-    return found.groupBy(*DOCUMENT_KEY, "item_id").agg(best).select(*DOCUMENT_KEY, "item_id", "best.*")
+    return _matches(docs, benchmark, rules, every_item=True)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -102,7 +89,27 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The rows that hold no item, with all their columns."""
-    return without(docs, find_benchmark_items(docs, benchmark, rules).select(*DOCUMENT_KEY))
+    return without(docs, _matches(docs, benchmark, rules, every_item=False).select(*DOCUMENT_KEY))
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, every_item: bool) -> DataFrame:
+    """Without ``every_item``, a stand-in is listed instead of all its items, which is enough to drop a document."""
+    item_windows = stored(_item_windows(benchmark, rules))
+    widths = [row.width for row in item_windows.select("width").distinct().collect()]
+    hits = _hits(_document_windows(docs, widths, rules), item_windows, rules, every_item)
+    found = _covering_enough(_covered(hits, (*DOCUMENT_KEY, *_ITEM_KEY, "item_tokens"), rules), rules)
+    best = F.max(F.struct("coverage", "slot_consistency", "reparameterised")).alias("best")
+    return found.groupBy(*DOCUMENT_KEY, "item_id").agg(best).select(*DOCUMENT_KEY, "item_id", "best.*")
+
+
+def _covered(hits: DataFrame, item: Sequence[str], rules: MatchRules) -> DataFrame:
+    """How many ``tokens`` of each ``item`` lie in consistent runs."""
+    runs = _runs(hits, item).where(F.col("consistency") >= rules.min_consistency)
+    return runs.groupBy(*item).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("tokens"),
+        F.min("consistency").alias("slot_consistency"),
+        F.max_by("changed", F.struct(F.size("places"), "changed")).alias("reparameterised"),
+    )
 
 
 def _with_template(texts: DataFrame, has_names: Column) -> DataFrame:
@@ -149,8 +156,8 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], rules: MatchRules)
     return windows.select(*DOCUMENT_KEY, "start", "words", "key")
 
 
-def _hits(document_windows: DataFrame, item_windows: DataFrame, rules: MatchRules) -> DataFrame:
-    """All equal windows of each document and item that share a rare window, or a common one if the item stands in."""
+def _hits(document_windows: DataFrame, item_windows: DataFrame, rules: MatchRules, every_item: bool) -> DataFrame:
+    """All equal windows of each document and item that share a rare window, or enough common ones."""
     spread = item_windows.select("key", *_ITEM_KEY).distinct().groupBy("key").count()
     common_keys = spread.where(F.col("count") > rules.rare_templates).select("key")
     if common_keys.isEmpty():
@@ -158,18 +165,22 @@ def _hits(document_windows: DataFrame, item_windows: DataFrame, rules: MatchRule
 
     common_keys = lookup_table(common_keys)
     rare, common = (item_windows.join(common_keys, "key", how) for how in ("left_anti", "left_semi"))
-    stand_ins = lookup_table(_stand_ins(common, rules))
-    proposing = lookup_table(rare.unionByName(attach(common, stand_ins, _ITEM_KEY, "left_semi")))
-    deferred = lookup_table(attach(common, stand_ins, _ITEM_KEY, "left_anti"))
+    members = stored(_members(common, rules))
+    stand_ins = members.where("stands_in").select(*_ITEM_KEY, "outline")
 
     seen = stored(document_windows.join(lookup_table(spread.select("key")), "key", "left_semi"))
-    proposed = seen.join(proposing, "key")
-    wanted = attach(proposed.select(*DOCUMENT_KEY, *_ITEM_KEY).distinct(), deferred, _ITEM_KEY)
-    return proposed.unionByName(attach(wanted, seen, (*DOCUMENT_KEY, "key")))
+    outline_hits = seen.join(lookup_table(attach(common, stand_ins, _ITEM_KEY)), "key")
+    outlines = _covered(outline_hits, (*DOCUMENT_KEY, "outline"), rules)
+    listed = broadcast_if_small(members if every_item else members.where("stands_in"))
+    rare_hits = seen.join(lookup_table(rare), "key")
+    pair = (*DOCUMENT_KEY, *_ITEM_KEY)
+    pairs = rare_hits.select(*pair).union(_covering_enough(outlines.join(listed, "outline"), rules).select(*pair))
+    wanted = attach(pairs.distinct(), lookup_table(common), _ITEM_KEY)
+    return rare_hits.unionByName(attach(wanted, seen, (*DOCUMENT_KEY, "key")))
 
 
-def _stand_ins(common: DataFrame, rules: MatchRules) -> DataFrame:
-    """The shortest item of each outline, if its ``common`` windows alone could cover enough of it.
+def _members(common: DataFrame, rules: MatchRules) -> DataFrame:
+    """The ``outline`` of each item that its ``common`` windows could cover enough of. The shortest ``stands_in``.
 
     An outline is the common windows, their distances, and which of their slots repeat a value. Nothing else
     decides what runs those windows form in a document, so the shortest item is found whenever another would be.
@@ -182,8 +193,10 @@ def _stand_ins(common: DataFrame, rules: MatchRules) -> DataFrame:
         F.bit_xor(F.xxhash64("key", "template", "place", "step", "first_use")).alias("outline"),
         F.count_distinct("place").alias("tokens"),
     )
-    shortest = F.max(F.struct(-F.col("item_tokens"), *_ITEM_KEY)).alias("item")
-    return _covering_enough(outlines, rules).groupBy("outline").agg(shortest).select("item.*").select(*_ITEM_KEY)
+    members = _covering_enough(outlines, rules).select("outline", *_ITEM_KEY, "item_tokens")
+    item = F.struct("item_tokens", *_ITEM_KEY)
+    members = attach(members, members.groupBy("outline").agg(F.min(item).alias("shortest")), ["outline"])
+    return members.withColumn("stands_in", item == F.col("shortest")).drop("shortest")
 
 
 def _covering_enough(matches: DataFrame, rules: MatchRules) -> DataFrame:

@@ -1,6 +1,7 @@
 """The benchmark questions here are made up for the tests."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -60,7 +61,7 @@ def test_copies_are_found_with_consistent_values_only(spark, items, request, pla
     assert dict(zip(CASES, outcomes)) == {name: outcome for name, (_, outcome) in CASES.items()}
 
 
-def test_what_many_items_share_pairs_a_document_with_few_of_them_and_changes_no_verdict(spark):
+def test_what_many_items_share_loses_no_link_and_changes_no_verdict(spark):
     long_lead, short_lead = prose(80, 24), prose(81, 12)
     sums = "a crate holds {} pears and a basket holds {} plums so how many pears are left if {} of them are eaten"
     texts = [
@@ -78,6 +79,7 @@ def test_what_many_items_share_pairs_a_document_with_few_of_them_and_changes_no_
         sums.format(1, 2, 3),
         sums.format(8, 9, 8),
         sums.format(7, 7, 7),
+        texts[84],
     ]
     docs = documents(spark, [(n or None, f"{prose(n)} zz {text} zz") for n, text in enumerate(passages)])
 
@@ -87,10 +89,14 @@ def test_what_many_items_share_pairs_a_document_with_few_of_them_and_changes_no_
     def best_coverage(found: set[tuple]) -> dict:
         return {doc_id: coverage for doc_id, _, coverage, *_ in sorted(found, key=lambda match: match[2])}
 
-    few, all_pairs = matches(MatchRules()), matches(MatchRules(rare_templates=1000))
-    assert few < all_pairs and len(few) < 15 and len(all_pairs) > 120
-    assert best_coverage(few) == best_coverage(all_pairs) == {None: 24 / 54, 2: 1, 3: 19 / 30, 4: 1, 5: 1}
-    assert {(2, 3), (2, None), (3, 45), (5, 120)} <= {match[:2] for match in few}
+    found, all_pairs = matches(MatchRules()), matches(MatchRules(rare_templates=1000))
+    assert found == all_pairs and len(all_pairs) > 120
+    assert best_coverage(found) == {None: 24 / 54, 2: 1, 3: 19 / 30, 4: 1, 5: 1, 7: 1}
+    assert {(2, 3), (2, None), (3, 45), (5, 120)} <= {match[:2] for match in found}
+    assert (7, 84, 1, 1, False) in found
+    counts = flag_contaminated(docs, benchmark).where("contaminated").select("doc_id", "n_items")
+    assert dict(counts.collect()) == Counter(match[0] for match in all_pairs)
+    assert {row.doc_id for row in without_contaminated(docs, benchmark).collect()} == {1, 6}
 
 
 def test_odd_rows_stay_and_a_leak_takes_only_its_own_row(spark, items):
