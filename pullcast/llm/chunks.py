@@ -21,7 +21,7 @@ _SPACE, _MARK, _LETTER = 1, 2, 3
 _CLASSES = {_SPACE: string.whitespace, _MARK: ".,;:!?", _LETTER: string.ascii_letters}
 _CLASS_OF_BYTE = bytes(sum(kind for kind, members in _CLASSES.items() if chr(byte) in members) for byte in range(256))
 # The last two bytes in UTF-8 of the white space beyond ASCII.
-_WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def cut_into_chunks(texts: pa.Array) -> Chunks:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (kinds[1:] == _SPACE) & (kinds[:-1] != _SPACE)
     doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    is_cut[doubtful] = ~np.isin(data[doubtful - 2].astype(np.int32) << 8 | data[doubtful - 1], _WIDE_SPACE_ENDS)
+    is_cut[doubtful] = ~np.isin(data[doubtful - 2].astype(np.int32) << 8 | data[doubtful - 1], WIDE_SPACE_ENDS)
     is_cut[1:-1] |= (kinds[1:] == _MARK) & (kinds[:-1] == _LETTER)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)

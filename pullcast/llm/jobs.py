@@ -9,15 +9,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pullcast.llm.alignment import align_distinct_texts, measure_documents
 from pullcast.llm.bpe import encode_documents, load_byte_pairs
 from pullcast.llm.cross_entropy import cross_entropy_difference
 from pullcast.llm.decontamination import flag_contaminated
 from pullcast.llm.extraction import extract_main_text
 from pullcast.llm.inputs import is_held_out, read_corpus, training_labels
+from pullcast.llm.line_dedup import LineRule, remove_common_lines
 from pullcast.llm.near_duplicates import Similarity, find_near_duplicates
 from pullcast.llm.quality import judge_quality
+from pullcast.llm.resampling import Draw, Features, draw_by_importance
 from pullcast.llm.tables import lookup_table
 from pullcast.llm.token_files import Planes, read_token_files, write_token_files
+from pullcast.llm.token_pairs import load_tokenizer_pair
 from pullcast.llm.toxicity import fit_toxicity, score_toxicity
 from pullcast.llm.warc import read_archive, write_archive
 from pullcast.llm.word_pieces import build_automaton, count_word_pieces, read_pieces
@@ -92,3 +96,42 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     good = training_labels(spark, folder).groupBy("doc_id").agg(F.bool_and(F.col("quality") == 1).alias("is_good"))
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     return cross_entropy_difference(docs.join(lookup_table(good.where("is_good")), "doc_id", "left"), F.col("is_good"))
+
+
+def importance_draw(
+    spark: SparkSession,
+    folder: str,
+    *,
+    max_words: int = Features.max_words,
+    buckets: int = Features.buckets,
+    percent: int = Draw.percent,
+    min_words: int = Draw.min_words,
+    seed: int = Draw.seed,
+) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and rank those that are drawn."""
+    docs, target = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark")
+    drawn = draw_by_importance(docs, target, Features(max_words, buckets), Draw(percent, min_words, seed))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, *, byte_level: str | None = None, piece_model: str | None = None
+) -> DataFrame:
+    """Align the tokens of two tokenizers in every document, and measure how usual its links are in the corpus."""
+    docs, pair = read_corpus(spark, folder, "documents"), load_tokenizer_pair(byte_level, piece_model)
+    digested = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    aligned = align_distinct_texts(docs, pair).withColumn("groups_sha256", digested).drop("groups")
+    measures = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return measure_documents(docs, aligned, pair).select("doc_id", *measures, "groups_sha256")
+
+
+def line_dedup(
+    spark: SparkSession,
+    folder: str,
+    *,
+    min_documents: int = LineRule.min_documents,
+    min_chars: int = LineRule.min_chars,
+) -> DataFrame:
+    """Remove the lines that several documents share, and report what each document lost and the digest of the rest."""
+    cleaned = remove_common_lines(read_corpus(spark, folder, "documents"), LineRule(min_documents, min_chars))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.operators.joins import broadcast_if_small
+from pullcast.session import shuffle_partitions
+from pullcast.sources.literals import small_table
 from pullcast.workspace import output_folder
 
 DOCUMENT_KEY = ("doc_id", "digest")
+# The rows of a hot key are joined in pieces of about this size.
+PIECE_ROWS = 100
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -39,6 +43,26 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _filtered(docs, lookup_table(rejected.distinct()), "left_anti")
 
 
+def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents that a row of ``wanted`` names. It has ``digest`` and any columns of ``docs``."""
+    return _filtered(docs, lookup_table(wanted.distinct()), "left_semi")
+
+
+def join_counted(rows: DataFrame, summary: DataFrame, key: str, count: str) -> DataFrame:
+    """Join ``rows`` to the one row of ``summary`` for their ``key``, whose column ``count`` says how many they are.
+
+    The most frequent keys are salted, as many as there are shuffle partitions. That bounds what is broadcast, and
+    leaves no key with more rows than an average task.
+    """
+    spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    hottest = summary.where(F.col(count) > PIECE_ROWS).select(key, count).orderBy(F.desc(count)).limit(tasks)
+    sizes = hottest.select(key, F.least(F.ceil(F.col(count) / PIECE_ROWS), F.lit(8 * tasks)).alias("_pieces"))
+    sizes, pieces = F.broadcast(small_table(spark, sizes.collect(), sizes.schema)), F.coalesce("_pieces", F.lit(1))
+    dealt = rows.join(sizes, key, "left").withColumn("_pieces", F.pmod(F.xxhash64(*rows.columns), pieces))
+    copied = summary.join(sizes, key, "left").withColumn("_pieces", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_pieces"]).drop("_pieces")
+
+
 def one_per_group(docs: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns. Null ids come last.
 
