@@ -9,7 +9,8 @@ from pullcast.errors import OptionError
 from pullcast.functions.payloads import Fields, field, flatten, object_schema, parse_whole
 from pullcast.operators.joins import attach, listed_prs
 from pullcast.operators.ordering import top_rows
-from pullcast.operators.paging import ITEM_ORDER, LISTING, Listings, failure_reason, has_copies, with_parsed
+from pullcast.operators.paging import ITEM_ORDER, LISTING, Listings, failure_reason
+from pullcast.operators.positions import POSITION, rows_at, with_position
 from pullcast.sources import schemas
 from pullcast.sources.schemas import PR_KEY
 
@@ -47,10 +48,10 @@ def last_attempts(details: DataFrame) -> DataFrame:
 
 def counted_details(responses: DataFrame, listed: DataFrame) -> DataFrame:
     """The detail response that counts for each listed pull request: the last, even if an earlier one worked."""
-    attempts = responses.where("endpoint = 'pull' AND page = 1")
-    last = attempts.groupBy(*LISTING, "page").agg(F.max(F.struct("response_id", "status")).alias("last"), has_copies())
-    chosen = last.join(listed_prs(listed, "pr_number"), ["project", "pr_number"]).select("*", "last.*").drop("last")
-    return with_parsed(chosen, attempts, _detail())
+    attempts = with_position(responses, "response_id").where("endpoint = 'pull' AND page = 1")
+    last = attempts.groupBy("project", "pr_number").agg(F.max(F.struct("response_id", POSITION)).alias("last"))
+    chosen = last.join(listed_prs(listed, "pr_number"), ["project", "pr_number"]).select("last.*")
+    return detail_responses(rows_at(attempts, chosen))
 
 
 def flatten_details(details: DataFrame, *keep: str) -> DataFrame:
@@ -123,6 +124,13 @@ def outstanding_requests(responses: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_listings(listings: Listings, listed: DataFrame, endpoint: str) -> DataFrame:
+    """The listed pull requests whose listing at ``endpoint`` is missing or incomplete, with its ``outcome``."""
+    outcomes = listings.outcomes().where(F.col("endpoint") == endpoint).withColumnRenamed("pr_number", "number")
+    progress = listed_prs(listed).join(outcomes, list(PR_KEY), "left").fillna({"outcome": "missing", "item_count": 0})
+    return progress.where("outcome != 'complete'").select(*PR_KEY, "outcome", "stop_page", "item_count")
+
+
 def newest_versions(prs: DataFrame) -> DataFrame:
     """The most recently updated row of every pull request. Ties go to the greatest values, not to row order."""
     others = [name for name in prs.columns if name not in (*PR_KEY, "updated_at")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pullcast.functions.text import null_if_missing
 from pullcast.functions.times import hours_between, parse_utc
+from pullcast.operators.hot_keys import UNIQUE
 from pullcast.operators.joins import Side, attach, join_chain
 from pullcast.sources.schemas import PR_KEY
 
@@ -59,7 +60,7 @@ def with_sizes(prs: DataFrame, pr_details: DataFrame) -> DataFrame:
 def with_contributions(authors: DataFrame, contributors: DataFrame, once_each: bool = False) -> DataFrame:
     """Add each author's commit count in the project; 0 for someone who is not listed as a contributor."""
     people = contributors.where("login IS NOT NULL").selectExpr("project", "login AS user_login", "contributions")
-    sides = [Side(authors, is_unique=once_each), Side(people, "left")]
+    sides = [Side(authors, summary=UNIQUE if once_each else None), Side(people, "left")]
     return join_chain(sides, AUTHOR_KEY).fillna({"contributions": 0})
 
 
@@ -102,7 +103,7 @@ def crawled_features(
 
     prs = authored.select(*PR_KEY, "user_login", "title_length", "body_length", *PR_TIMES)
     sizes, lags = pr_details.select(*PR_KEY, *SIZE_FEATURES), last_review_lags(authored, pr_reviews)
-    prs = join_chain([Side(prs), Side(sizes), Side(lags, "left", is_unique=True)], PR_KEY)
+    prs = join_chain([Side(prs), Side(sizes), Side(lags, "left", UNIQUE)], PR_KEY)
     return attach(prs, authors, AUTHOR_KEY).select(
         *PR_KEY,
         "title_length",
@@ -137,6 +138,15 @@ def curated_features(
     return join_chain(sides, PR_KEY) if pr_comment_info is None else _joined_with_comment_lag(sides, pr_comment_info)
 
 
+def open_pr_features(
+    pr_info_add_conversation: DataFrame, pr_features: DataFrame, author_features: DataFrame
+) -> DataFrame:
+    """Each open pull request once, with its curated features. Those of a table that lacks it are null."""
+    prs = pr_info_add_conversation.where("state = 'open'").select(*PR_KEY, "additions", "deletions")
+    tables = prs, pr_features.select(*PR_KEY, *CONTENT_FEATURES), author_features.select(*PR_KEY, *AUTHOR_FEATURES)
+    return join_chain([Side(table.dropDuplicates(list(PR_KEY)), "left", UNIQUE) for table in tables], PR_KEY)
+
+
 def with_comment_lag(prs: DataFrame, pr_comment_info: DataFrame) -> DataFrame:
     """Add the hours from creation to the latest readable update of a comment; null if there is none."""
     return _joined_with_comment_lag([Side(prs)], pr_comment_info)
@@ -154,5 +164,5 @@ def activity_lag() -> Column:
 
 def _joined_with_comment_lag(sides: list[Side], pr_comment_info: DataFrame) -> DataFrame:
     commented = last_activity(pr_comment_info, "belong_to_pr", parse_utc(F.col("updated_at")))
-    joined = join_chain([*sides, Side(commented, "left", is_unique=True)], PR_KEY)
+    joined = join_chain([*sides, Side(commented, "left", UNIQUE)], PR_KEY)
     return joined.select("*", activity_lag()).drop("last_activity_at")

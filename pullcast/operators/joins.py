@@ -1,19 +1,19 @@
 """Combining tables. All joins are equi-joins, arranged so that Spark can split a key that holds many rows."""
 
-import math
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.functions.numbers import double_array
 from pullcast.functions.text import quoted
+from pullcast.operators import grids
+from pullcast.operators.hot_keys import KeySummary, key_hash, summarize_keys
 from pullcast.session import shuffle_partitions
-from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import PR_KEY
 from pullcast.workspace import materialize
 
@@ -25,11 +25,8 @@ MIN_HOT_ROWS = 10_000
 _INDEX_COLUMN = re.compile(r"unnamed(: |_)0", re.IGNORECASE)
 # The endings that tell the copies of a clashing column apart, from left to right.
 _CLASH_SUFFIXES = ("_x", "_y", "_z")
-# The share of rows that is counted to find hot keys. It decides the plan of a join, and never its result.
-_SAMPLED_SHARE = 0.01
-# Pieces are hashed to tasks, so they must be small enough for a few to meet in one.
-_PIECES_PER_TASK = 16
-_BITMAP_WORDS = 2**20
+# The pieces of a hot key are this much smaller than an average task, so that tasks stay even.
+_PIECES_PER_TASK = 4
 
 
 def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,42 +61,38 @@ def broadcast_if_small(materialized: DataFrame) -> DataFrame:
 
 
 class Side(NamedTuple):
-    """A table of ``join_chain``. One that ``is_unique`` has one row per key, and need not be searched for hot ones."""
+    """A table of ``join_chain``, and the ``summary`` of its keys if one is at hand."""
 
     table: DataFrame
     how: Literal["inner", "left"] = "inner"
-    is_unique: bool = False
+    summary: KeySummary | None = None
 
 
 def join_chain(sides: Sequence[Side], keys: Sequence[str]) -> DataFrame:
     """Join all further ``sides`` to the first on equal ``keys``, where a key may have a mass of rows on any side.
 
-    Spark splits a hot key neither on the right of a left join nor, by default, in a chain of joins. So a sample of
-    the keys is counted first. Without hot keys, each side is shuffled once. Otherwise a hot key's rows are dealt
-    over a grid of tasks, with a row for each piece of one side and a column for each piece of the other.
+    Spark splits a hot key neither on the right of a left join nor, by default, in a chain of joins. So the keys that
+    have more rows than an average task are read off the summaries of the tables, and their rows take another way, over
+    ``grids`` of tasks. For all other keys, each side is shuffled once.
     """
-    columns = dict.fromkeys(name for side in sides for name in side.table.columns)
-    if any(hot := _hot_keys(sides, keys)):
-        # Rows are dealt by their values. The input partition spreads even exact copies, and alike in every attempt.
-        marked = (side.table.withColumn(f"_origin_{place}", F.spark_partition_id()) for place, side in enumerate(sides))
-        sides = [side._replace(table=table) for side, table in zip(sides, marked)]
-    rows, pieces = sides[0].table, hot[0]
-    most_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    for side, own in zip(sides[1:], hot[1:]):
-        grids = {key: (pieces.get(key, 1), own.get(key, 1)) for key in pieces | own}
-        rows = _grid_join(rows, side, keys, grids) if grids else rows.join(side.table, list(keys), side.how)
-        pieces = {key: min(left * right, most_pieces) for key, (left, right) in grids.items()}
-    return rows.selectExpr(*map(quoted, columns))
-
-
-def probably_among(rows: DataFrame, wanted: DataFrame, number: str) -> DataFrame:
-    """Without a shuffle, keep the rows whose integer column ``number`` is in ``wanted``, and perhaps some others.
-
-    The filter is a bitmap of at most 2**26 bits, which is exact while the numbers span no more than that.
-    """
-    word, bit = F.expr(f"pmod(shiftright({number}, 6), {_BITMAP_WORDS})"), F.expr(f"shiftleft(1L, int({number} & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    looked_up = iter(summarize_keys([side.table for side in sides if side.summary is None], keys))
+    summaries = [side.summary or next(looked_up) for side in sides]
+    tasks = shuffle_partitions(sides[0].table.sparkSession)
+    task_rows = max(sum(summary.rows for summary in summaries) / tasks, MIN_HOT_ROWS)
+    hot = sorted({key for summary in summaries for key in summary.above(task_rows)})
+    if not hot:
+        return _plain_chain(sides, keys)
+
+    keyed = [side.table.withColumn("_key", key_hash(keys)) for side in sides]
+    is_hot = F.expr(f"_key IN ({', '.join(f'{key}L' for key in hot)})")
+    cold = _plain_chain([Side(table.where(~is_hot).drop("_key"), side.how) for table, side in zip(keyed, sides)], keys)
+    rows, *others = (grids.collapsed(table.where(is_hot)) for table in keyed)
+    counts = summaries[0].counts
+    for other, side, summary in zip(others, sides[1:], summaries[1:]):
+        sizes = {key: (counts.get(key, 1), summary.counts.get(key, 1)) for key in hot}
+        rows = grids.grid_join(rows, other, keys, side.how, sizes, task_rows / _PIECES_PER_TASK)
+        counts = {key: left * right for key, (left, right) in sizes.items()}
+    return cold.union(grids.expanded(rows).selectExpr(*map(quoted, cold.columns)))
 
 
 def stack(batches: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -148,47 +141,9 @@ def join_wide(
     return join_chain([Side(table, "left") for table in renamed], keys)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Keys are hashed as text, so that all sides agree even if their number types differ."""
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_key")
-
-
-def _hot_keys(sides: Sequence[Side], keys: Sequence[str]) -> list[dict[int, int]]:
-    """For each side, the hashes of the keys with more rows than an average task, and the pieces to cut them in.
-
-    There are fewer such keys than shuffle partitions, which bounds what is collected.
-    """
-    tasks = shuffle_partitions(sides[0].table.sparkSession)
-    sampled = stack(
-        side.table.select(F.lit(place).alias("side"), _key_hash(keys)).sample(_SAMPLED_SHARE, seed=place)
-        for place, side in enumerate(sides)
-        if not side.is_unique
-    )
-    counts = sampled.groupingSets([["side", "_key"], []], "side", "_key").count()
-    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("side")).take(tasks + 1)
-    hot: list[dict[int, int]] = [{} for _ in sides]
-    for place, key, size in largest[1:]:
-        if (load := size / max(largest[0]["count"] / tasks, MIN_HOT_ROWS * _SAMPLED_SHARE)) > 1:
-            hot[place][key] = math.ceil(load * _PIECES_PER_TASK)
-    return hot
-
-
-def _grid_join(rows: DataFrame, side: Side, keys: Sequence[str], grids: dict[int, tuple[int, int]]) -> DataFrame:
-    """A row takes one line of its key's grid, and is copied to where that crosses each line of the other side."""
-    sizes = [(key, *grid) for key, grid in grids.items()]
-    sizes = F.broadcast(small_table(rows.sparkSession, sizes, "_key bigint, _lefts int, _rights int"))
-
-    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
-        sized = table.withColumn("_key", _key_hash(keys)).join(sizes, "_key", "left").fillna(1, ["_lefts", "_rights"])
-        placed = sized.withColumn(own, F.pmod(F.hash("*"), F.col(f"{own}s")))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("_key", "_lefts")
-
-    right = dealt(side.table, "_right", "_left").withColumnRenamed("_rights", "_matched")
-    joined = dealt(rows, "_left", "_right").join(right, [*keys, "_left", "_right"], side.how)
-    # A key with several columns has rows on the right, so a copy that met none is surplus, unless the key is null.
-    is_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-    kept = joined.where(f"_matched IS NOT NULL OR _rights = 1 OR _right = 0 AND ({is_null})")
-    return kept.drop("_left", "_right", "_rights", "_matched")
+def _plain_chain(sides: Sequence[Side], keys: Sequence[str]) -> DataFrame:
+    rows = reduce(lambda left, side: left.join(side.table, list(keys), side.how), sides[1:], sides[0].table)
+    return rows.selectExpr(*map(quoted, dict.fromkeys(name for side in sides for name in side.table.columns)))
 
 
 def _with_constants(rows: DataFrame, only_row: DataFrame) -> DataFrame:

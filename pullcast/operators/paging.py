@@ -2,7 +2,8 @@
 
 A collector walks a listing page by page. It stops before a page that failed or cannot be read, and after a
 page that is not full. One scan of the bodies yields a small ledger, on which it is worked out which pages count
-and which pull requests are listed. A second scan parses the wanted fields of those pages alone.
+and which pull requests are listed. The ledger notes where each response lies, so that a second scan can parse
+the wanted fields of those pages alone, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.functions.payloads import parse_items
-from pullcast.operators.joins import attach, broadcast_if_small, listed_prs, probably_among
+from pullcast.operators.joins import attach, broadcast_if_small, listed_prs
 from pullcast.operators.ordering import with_running_totals
+from pullcast.operators.positions import POSITION, rows_at, with_position
 from pullcast.workspace import materialize
 
 LISTING = ("project", "endpoint", "pr_number")
@@ -33,16 +35,15 @@ class Listings:
 
     def __init__(self, responses: DataFrame, endpoints: Sequence[str] = PAGED_ENDPOINTS):
         self._endpoints = endpoints
-        self._responses = responses.where(F.col("endpoint").isin(*endpoints))
+        self._responses = with_position(responses, "response_id").where(F.col("endpoint").isin(*endpoints))
         attempts = self._responses.withColumn("items", _items_of_page("struct<number: bigint>")).selectExpr(
             *LISTING,
             "page",
-            "response_id",
-            "struct(response_id, status, array_size(items) AS item_count,"
+            f"struct(response_id, {POSITION}, status, array_size(items) AS item_count,"
             " if(endpoint = 'pulls', items.number, NULL) AS numbers) AS attempt",
         )
-        last_attempts = attempts.groupBy(*LISTING, "page").agg(F.max("attempt").alias("attempt"), has_copies())
-        self.ledger = materialize(last_attempts.select(*LISTING, "page", "attempt.*", "has_copies"))
+        last_attempts = attempts.groupBy(*LISTING, "page").agg(F.max("attempt").alias("attempt"))
+        self.ledger = materialize(last_attempts.select(*LISTING, "page", "attempt.*"))
 
     def pr_numbers(self) -> DataFrame:
         """Project and ``number`` of every item of the pull request lists, from the ledger alone."""
@@ -56,17 +57,18 @@ class Listings:
         ``ranked`` adds ``item_rank``, which counts from 1 through the listing. ``only_prs`` keeps the listings
         of those pull requests alone.
         """
-        taken = self._taken_pages(endpoints).select(*LISTING, "page", "response_id", "item_count", "has_copies")
+        taken = self._taken_pages(endpoints).select(*LISTING, "page", POSITION, "item_count")
         if only_prs is not None:
             taken = attach(taken, listed_prs(only_prs, "pr_number"), ("project", "pr_number"))
+        responses = rows_at(self._responses.where(F.col("endpoint").isin(*endpoints)), taken)
+        pages = responses.select(*LISTING, "page", POSITION, _items_of_page(item_schema).alias("items"))
         if ranked:
-            taken = with_running_totals(taken, LISTING, ["page"], ["item_count"])
-            taken = taken.drop("next_item_count", "total_item_count")
-
-        responses = self._responses.where(F.col("endpoint").isin(*endpoints))
-        pages = with_parsed(taken, responses, _items_of_page(item_schema).alias("items"))
-        items = pages.select(*taken.columns, F.posexplode("items").alias("position", "item"))
-        rank = [F.expr("running_item_count - item_count + position + 1 AS item_rank")] if ranked else []
+            totals = with_running_totals(taken, LISTING, ["page"], ["item_count"])
+            earlier = materialize(totals.selectExpr(POSITION, "running_item_count - item_count AS earlier_items"))
+            pages = pages.join(broadcast_if_small(earlier), POSITION)
+        # No taken page is empty. With a plain explode, Spark would parse every body in the scan to make sure of that.
+        items = pages.select("*", F.posexplode_outer("items").alias("position", "item"))
+        rank = [F.expr("earlier_items + position + 1 AS item_rank")] if ranked else []
         return items.select(*LISTING, *rank, *ITEM_ORDER, "item")
 
     def outcomes(self) -> DataFrame:
@@ -96,27 +98,6 @@ class Listings:
         return _with_stop(self.ledger.where(F.col("endpoint").isin(*endpoints))).where(_is_taken())
 
 
-def has_copies() -> Column:
-    """An aggregate over the attempts of one request: whether the archive holds any of them more than once."""
-    return (F.count("*") > F.size(F.collect_set("response_id"))).alias("has_copies")
-
-
-def with_parsed(chosen: DataFrame, responses: DataFrame, parsed: Column) -> DataFrame:
-    """Give each row of ``chosen`` (``response_id``, ``has_copies``) the column ``parsed`` of its response.
-
-    Other responses are filtered out before they are parsed. Parsed text is shuffled only if ``chosen`` is too large
-    to broadcast, or to remove the copies of those few responses that have some.
-    """
-    chosen = materialize(chosen)
-
-    def parsed_for(wanted: DataFrame) -> DataFrame:
-        bodies = probably_among(responses, wanted, "response_id").select("response_id", parsed)
-        return bodies.join(broadcast_if_small(wanted), "response_id")
-
-    single, copied = parsed_for(chosen.where("NOT has_copies")), chosen.where("has_copies")
-    return single if copied.isEmpty() else single.unionByName(parsed_for(copied).dropDuplicates(["response_id"]))
-
-
 def failure_reason(status: Column) -> Column:
     """Why a response without a usable body was of no use."""
     return F.when(status != 200, "failed").otherwise("unreadable")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.cli import JOBS
-from pullcast.operators import joins
+from pullcast.operators import grids, joins
+from pullcast.operators.hot_keys import UNIQUE, summarize_keys
 from pullcast.plans.inputs import feature_table
 from tests.comparing import assert_same_rows
 from tests.made_up import archive, numbered, response, write_tables
@@ -47,20 +48,58 @@ def test_a_hot_key_on_any_side_of_a_chain_is_spread_over_tasks(spark, hot, confi
     assert_same_rows(joined, tables[0].join(tables[1], "key", how).join(tables[2], "key", how))
 
 
-def test_keys_that_are_hot_on_both_sides_or_null_join_as_usual(spark, monkeypatch):
+@pytest.mark.parametrize("tasks", [4, 8])
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_exact_copies_in_one_input_partition_are_spread_evenly(spark, configure, hot_side, tasks):
+    configure({"spark.sql.shuffle.partitions": str(tasks)})
+    tables = [spark.range(0, 1, 1, tasks).selectExpr("id AS key", "'once' AS other")]
+    tables.insert(hot_side, spark.range(0, 22_500, 1, 1).selectExpr("0L AS key", "'again' AS payload"))
+    joined = joins.join_chain([joins.Side(table, "left") for table in tables], ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(sizes), len(sizes)) == (22_500, tasks) and max(sizes) - min(sizes) <= 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("payload", ["id", "least(id, 7)"])
+def test_keys_that_are_hot_on_both_sides_or_null_join_as_usual(spark, monkeypatch, payload, how):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
-    left, right = (spark.range(n).selectExpr("nullif(id % 2, 1) AS key", f"id AS of_{n}") for n in (200, 180))
-    joined = joins.join_chain([joins.Side(left), joins.Side(right, "left")], ["key"])
+    monkeypatch.setattr(grids, "_COPIES_AT_ONCE", 50)
+    left, right = (spark.range(n).selectExpr("nullif(id % 2, 1) AS key", f"{payload} AS of_{n}") for n in (200, 180))
+    joined = joins.join_chain([joins.Side(left), joins.Side(right, how)], ["key"])
     assert "Generate" in final_plan(joined)
-    assert_same_rows(joined, left.join(right, "key", "left"))
+    assert_same_rows(joined, left.join(right, "key", how))
 
 
 def test_a_key_with_a_thousandth_of_the_rows_is_hot_on_a_wide_cluster(spark, configure):
     configure({"spark.sql.shuffle.partitions": "20000"})
     rows = spark.range(40_000_000).selectExpr("if(id % 1000 = 0, 0, id) AS key")
-    (pieces,) = joins._hot_keys([joins.Side(rows)], ["key"])
-    assert len(pieces) == 1 and min(pieces.values()) >= 4
+    (summary,) = summarize_keys([rows], ["key"])
+    assert summary.rows == 40_000_000 and list(summary.counts.values()) == [pytest.approx(40_000, rel=0.01)]
+
+
+def test_a_table_is_summarised_once_for_all_its_joins(spark, hot, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    hot.write.parquet(f"{tmp_path}/hot")
+    first, again = (spark.read.parquet(f"{tmp_path}/hot") for _ in range(2))
+    other = joins.Side(spark.range(100).selectExpr("id AS key"), summary=UNIQUE)
+    summarize_keys([first], ["key"])
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    joined = joins.join_chain([other, joins.Side(again.selectExpr("-id AS minus", "key"), "left")], ["key"])
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 3500
+
+    hot.write.parquet(f"{tmp_path}/hot", mode="append")
+    (before,), (after,) = (summarize_keys([table], ["key"]) for table in (first, spark.read.parquet(f"{tmp_path}/hot")))
+    assert after.rows == 60_000 and after.counts == pytest.approx((before + before).counts, rel=0.01)
+
+
+def test_a_summary_that_does_not_fit_its_table_changes_no_row(spark, hot):
+    (summary,) = summarize_keys([hot], ["key"])
+    left, right = spark.range(10).selectExpr("id AS key"), hot.where("key > 0")
+    joined = joins.join_chain([joins.Side(left, summary=summary), joins.Side(right, "left", summary)], ["key"])
+    assert_same_rows(joined, left.join(right, "key", "left"))
 
 
 def test_a_summary_is_broadcast_only_if_it_was_measured_small(hot, monkeypatch):
@@ -90,14 +129,7 @@ def test_after_the_ledger_a_listing_takes_one_more_scan_which_filters_before_it_
     assert plan.count("FileScan") == 1
     above_the_scan = plan[: plan.index("FileScan")]
     assert "Exchange" not in above_the_scan
-    assert re.search(r"from_json.*BroadcastHashJoin \[pmod\(.*LeftSemi", above_the_scan, re.DOTALL)
-
-
-def test_the_bitmap_filter_never_loses_a_wanted_number(spark):
-    numbers = [-(2**63), -65, -1, 0, 63, 64, 2**40 + 5, 2**63 - 1]
-    wanted = spark.createDataFrame([(number,) for number in numbers], "id long")
-    found = joins.probably_among(wanted.union(spark.range(100, 5000)), wanted, "id")
-    assert sorted(row.id for row in found.collect()) == numbers
+    assert re.search(r"from_json.*BroadcastHashJoin \[.*row_index.*LeftSemi", above_the_scan, re.DOTALL)
 
 
 def test_the_newest_pull_requests_are_trimmed_before_the_shuffle(spark, small_folder):
