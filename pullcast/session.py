@@ -40,6 +40,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with other ``settings``, which the work of other threads does not see."""
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle that the session was configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

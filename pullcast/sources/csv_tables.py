@@ -3,14 +3,14 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pullcast.functions.payloads import Fields
 from pullcast.functions.text import MISSING_SPELLINGS, literal, null_if_missing, quoted
 from pullcast.functions.times import iso_text, parse_utc
-from pullcast.sources import files
-from pullcast.sources.layout import Replace, project_writer
+from pullcast.sources import csv_ranges, files
+from pullcast.sources.layout import Replace, write_projects
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import ddl
 
@@ -31,18 +31,15 @@ def column_name(heading: str) -> str:
 
 
 def write_csv(rows: DataFrame, path: str, replace: Replace = "projects", project: str | None = None) -> None:
-    """Store ``rows`` in one folder per project, replacing what ``project_writer`` says.
-
-    Files with multi-line fields cannot be split for reading, so a large project is written as several.
-    """
+    """Store ``rows`` in one folder per project, replacing what ``write_projects`` says."""
     times = {name: iso_text(rows[name]) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    _per_project(rows.withColumns(times), path, replace, project).save(header=True)
+    _write(rows.withColumns(times), path, replace, project, header=True)
 
 
 def write_empty_csv(projects: DataFrame, columns: Sequence[str], path: str, are_new: bool) -> None:
     """Give each of ``projects`` a table that has its header and no rows. New ones have nothing to replace."""
     headings = [F.lit(name).alias(name) for name in columns if name != "project"]
-    _per_project(projects.select("project", *headings), path).save(mode="append" if are_new else None, header=False)
+    _write(projects.select("project", *headings), path, "nothing" if are_new else "projects", None, header=False)
 
 
 def read_csv(
@@ -79,7 +76,7 @@ def _read_as_text(spark: SparkSession, path: str, sample: str, columns: Fields,
     # Spark names a column without a heading by its place. In first place, it is the row label of an export.
     names = ["unnamed_0" if heading == "_c0" else column_name(heading) for heading in headings]
     in_path = ["project"] if "project" not in names and sample.count("/project=") > path.count("/project=") else []
-    rows = spark.read.options(**DIALECT).csv(path, ddl(dict.fromkeys(names + in_path, "string")), multiLine=True)
+    rows = _fields(spark, path, names, in_path)
     rows = rows.withColumn(names[-1], _without_row_end(F.col(quoted(names[-1]))))
 
     # Spark's own header check would tell LF from CRLF, so header rows are read too. A row whose number column holds
@@ -100,6 +97,19 @@ def _read_as_text(spark: SparkSession, path: str, sample: str, columns: Fields,
     return rows.where(F.when(~(is_text | has_moved), True).when(is_header, False).otherwise(F.raise_error(complaint)))
 
 
+def _fields(spark: SparkSession, path: str, names: list[str], in_path: list[str]) -> DataFrame:
+    """The fields of all rows, headers included. A small file is read by one task, and a large one by several."""
+    rows = spark.read.options(**DIALECT).csv(path, ddl(dict.fromkeys(names + in_path, "string")), multiLine=True)
+    size = csv_ranges.range_size(rows, path)
+    records = size and csv_ranges.records_of_large_files(spark, path, size, by_project=bool(in_path))
+    if records is None:
+        return rows
+    fields = F.from_csv("record", ddl(dict.fromkeys(names, "string")), {**DIALECT, "multiLine": "true"})
+    # As a generator, the parser runs once for a record, however many of its fields are used or filtered on.
+    parsed = records.select(F.inline(F.array(fields)), *in_path)
+    return rows.where(F.col("_metadata.file_size") <= size).union(parsed)
+
+
 def _narrowest_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """Double for columns of numbers, boolean for those of true and false, and string for the rest."""
 
@@ -110,12 +120,9 @@ def _narrowest_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return dict(zip(names, texts.selectExpr(*(narrowest(quoted(name)) for name in names)).first())) if names else {}
 
 
-def _per_project(
-    rows: DataFrame, path: str, replace: Replace = "projects", project: str | None = None
-) -> DataFrameWriter:
-    first_column = next(name for name in rows.columns if name != "project")
-    writer = project_writer(rows, path, quoted(first_column), replace, project)
-    return writer.format("csv").options(**DIALECT, **_VERBATIM)
+def _write(rows: DataFrame, path: str, replace: Replace, project: str | None, header: bool) -> None:
+    order = quoted(next(name for name in rows.columns if name != "project"))
+    write_projects(rows, path, order, replace, project, format="csv", header=header, **DIALECT, **_VERBATIM)
 
 
 def _without_row_end(last_field: Column) -> Column:

@@ -3,16 +3,17 @@
 import re
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.session import shuffle_partitions
 from pullcast.sources import files
+from pullcast.sources.publishing import staged
 
-# What a write replaces: the projects that it has rows of, or the whole table.
-Replace = Literal["projects", "table"]
+# What a write replaces: the projects that it has rows of, the whole table, or nothing.
+Replace = Literal["projects", "table", "nothing"]
 
-# A file with multi-line CSV fields cannot be split for reading.
+# Most programs cannot split a file with multi-line CSV fields for reading.
 MAX_ROWS_PER_FILE = 1_000_000
 
 # The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty value.
@@ -26,12 +27,13 @@ def project_folder(table_path: str, project: str) -> str:
     return f"{table_path}/project={name or _EMPTY_FOLDER_NAME}"
 
 
-def project_writer(
-    rows: DataFrame, path: str, order: str, replace: Replace = "projects", project: str | None = None
-) -> DataFrameWriter:
-    """A writer of ``rows`` into the table at ``path``, each project sorted by ``order``.
+def write_projects(
+    rows: DataFrame, path: str, order: str, replace: Replace = "projects", project: str | None = None, **options: object
+) -> None:
+    """Write ``rows`` into the table at ``path``, each project sorted by ``order``, with Spark's writer ``options``.
 
-    Given a ``project``, all rows must be its own, and just that project is replaced, even by no rows.
+    Given a ``project``, all rows must be its own, and just that project is replaced, even by no rows. Nothing is
+    replaced before all new files are complete, so a write that fails leaves the older rows readable.
 
     A small project becomes one file, and a large one is cut into consecutive ranges for several tasks. The
     number of tasks is fixed, because many small files are slow to write however few bytes they hold. The ranges
@@ -42,10 +44,12 @@ def project_writer(
     ranges = rows.withColumn("_origin", F.spark_partition_id())
     ranges = ranges.repartitionByRange(shuffle_partitions(spark), "project", order, "_origin").drop("_origin")
     ordered = ranges.sortWithinPartitions("project", order)
-    if project is not None:
-        writer = ordered.drop("project").write.option("path", project_folder(path, project))
+    writer = ordered.write.partitionBy("project") if project is None else ordered.drop("project").write
+    writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    if project is not None or replace == "table" or not files.exists(spark, path):
+        with staged(spark, path, None if project is None else project_folder(path, project)) as draft:
+            writer.save(draft, **options)
     else:
-        # Replacing projects one by one is slow, and a new table has none to keep.
-        mode = "dynamic" if replace == "projects" and files.exists(spark, path) else "static"
-        writer = ordered.write.partitionBy("project").options(path=path, partitionOverwriteMode=mode)
-    return writer.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        # Spark itself stages a write that keeps the other projects.
+        mode = "overwrite" if replace == "projects" else "append"
+        writer.save(path, mode=mode, partitionOverwriteMode="dynamic", **options)

@@ -16,7 +16,7 @@ from pullcast.functions.times import parse_utc
 from pullcast.session import run_together
 from pullcast.sources import files
 from pullcast.sources.csv_tables import column_name, read_csv
-from pullcast.sources.layout import project_folder, project_writer
+from pullcast.sources.layout import project_folder, write_projects
 from pullcast.sources.literals import small_table
 from pullcast.sources.schemas import TABLES, ddl
 from pullcast.workspace import materialize
@@ -77,18 +77,18 @@ def read_tables(
 def write_by_project(rows: DataFrame, folder: str, name: str) -> None:
     """Store a table as Parquet per project, in number order, replacing only the projects that ``rows`` has."""
     _require_same_columns(rows, f"{folder}/{name}.parquet")
-    project_writer(rows, f"{folder}/{name}.parquet", "number").save(format="parquet")
+    write_projects(rows, f"{folder}/{name}.parquet", "number", format="parquet")
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, project: str | None = None) -> DataFrame:
     """Replace a per-project Parquet table, or just one ``project`` of it, and return the new rows as read back.
 
-    The rows are computed first, so a failure to build them leaves the older ones in place.
+    A failure to build or to write the rows leaves the older ones in place.
     """
     path = f"{folder}/{name}.parquet"
     if project is not None:
         _require_same_columns(rows, path)
-    project_writer(materialize(rows), path, "number", "table", project).save(format="parquet")
+    write_projects(materialize(rows), path, "number", "table", project, format="parquet")
     if project is None:
         return read_back(rows, folder, name)
     own = rows.sparkSession.read.schema(rows.drop("project").schema).parquet(project_folder(path, project))
