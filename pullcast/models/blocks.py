@@ -64,6 +64,18 @@ def unpack(column: pa.Array | pa.ChunkedArray) -> list[Any]:
     return [pickle.loads(value.as_buffer()) for value in column]
 
 
+def as_runs(values: np.ndarray, offsets: Sequence[int]) -> pa.Array:
+    """A binary column with the raw bytes of ``values`` from each of ``offsets`` to the next."""
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(np.array(offsets, np.int64) * row_bytes), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def from_runs(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """All values of an ``as_runs`` column in one flat array."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
+
+
 def schema_of(rows: DataFrame, columns: Sequence[str], *more: str) -> str:
     """The schema of ``columns`` followed by further declarations, for the result of a task's function."""
     kinds = dict(rows.dtypes)

@@ -2,31 +2,54 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import TypedDict, Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pullcast.errors import JobError, ModelError
 from pullcast.models import forests
 from pullcast.models.forests import MERGE_FOREST, TTC_FOREST, Forest, ForestSettings
-from pullcast.operators import distributions, metrics
+from pullcast.models.saved_forest import SavedForest, load_forest
+from pullcast.operators import curves, distributions, metrics
+from pullcast.operators.features import open_pr_features
 from pullcast.operators.joins import attach_summary
 from pullcast.operators.labelling import TTC_LABELS, Recipe
 from pullcast.operators.preparation import Dataset
 from pullcast.operators.splitting import held_out_part, split_aggregates, train_part
 from pullcast.plans import model_reports
-from pullcast.plans.inputs import MERGE, PER_PROJECT, TTC, FeatureSource, feature_dataset
+from pullcast.plans.inputs import BOTH, MERGE, PER_PROJECT, TTC, FeatureSource, feature_dataset
+from pullcast.session import run_together
+from pullcast.sources.literals import small_table
 from pullcast.sources.reports import Reports, write_reports
+from pullcast.sources.schemas import PR_KEY, ddl
+from pullcast.sources.tables import read_tables, replace_table
 from pullcast.workspace import materialize, output_folder
 
 REPORT_FEATURES = 15
+MERGE_REPORT_FEATURES = 20
 LABEL_BINS = 50
+# Where an output folder keeps the forest of each label.
+SAVED_AS = {"log_ttc_hours": "ttc_forest", "merged": "merge_forest"}
+
+_MERGE_FIGURES = ("accuracy", "precision_score", "recall_score", "f1_score", "roc_area", "pr_area", "majority_baseline")
+_MERGE_REPORT = {
+    **dict.fromkeys(["train_rows", "test_rows"], "bigint"),
+    **{"max_depth": "int", "mean_leaves": "double", "train_accuracy": "double"},
+    **dict.fromkeys(metrics.CELLS, "bigint"),
+    **dict.fromkeys(_MERGE_FIGURES, "double"),
+}
+_FORECAST = {
+    **{"project": "string", "number": "bigint", "kind": "string", "merged": "int"},
+    **dict.fromkeys(["ttc_hours", "probability", "predicted_log_ttc", "predicted_hours"], "double"),
+}
 
 
 class Options(TypedDict, total=False):
     """What every forest job takes: the feature rows to learn from, features to ``exclude``, and the forest's size.
 
-    Time-to-close trees are fully grown unless given a ``depth``. ``block_rows`` bounds the memory of a task.
+    A ``depth`` of 0 grows trees fully, as is the default for time to close. ``block_rows`` bounds a task's memory.
     """
 
     project: str | None
@@ -40,9 +63,9 @@ class Options(TypedDict, total=False):
 
 
 def forest_ttc(spark: SparkSession, folder: str, *, output: str | None = None, **options: Unpack[Options]) -> DataFrame:
-    """Train a random forest on the feature table and predict the hours to close of the newest pull requests."""
-    dataset, settings = _prepared(spark, folder, TTC, **options)
-    forest = forests.fit_ttc_forest(dataset, settings)
+    """Train and save a random forest of the feature table, and predict the hours to close of the newest rows."""
+    (dataset, settings), output = _prepared(spark, folder, TTC, **options), output_folder(spark, output, "forest")
+    forest = forests.fit_ttc_forest(dataset, settings, _saved_in(output, "log_ttc_hours"))
     scores = _predictions(dataset, forest)
     reports = {
         **model_reports.ttc_reports(scores),
@@ -50,19 +73,29 @@ def forest_ttc(spark: SparkSession, folder: str, *, output: str | None = None, *
         **_forest_reports(dataset, forest, scores),
         "out_of_bag_score": lambda: _out_of_bag_score(forest),
     }
-    write_reports(spark, output_folder(spark, output, "forest"), reports)
+    write_reports(spark, output, reports)
     return scores
 
 
 def forest_ttc_importances(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
     """Rank the features by how much they reduce the squared error in the forest of ``forest_ttc``."""
     dataset, settings = _prepared(spark, folder, TTC, **options)
-    return forests.importances(dataset, forests.fit_ttc_forest(dataset, settings))
+    return forests.importances(dataset, forests.train_forest(dataset, "log_ttc_hours", settings))
+
 
+def forest_oob_score(
+    spark: SparkSession, folder: str, *, model: str | None = None, **options: Unpack[Options]
+) -> DataFrame:
+    """Measure the forest of ``forest_ttc`` without test rows: each train row is scored by trees that never saw it.
 
-def forest_oob_score(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
-    """Measure the forest of ``forest_ttc`` without test rows: each train row is scored by trees that never saw it."""
-    forest = forests.fit_ttc_forest(*_prepared(spark, folder, TTC, **options))
+    Given the output folder of that job as ``model``, the forest saved there is used and nothing is trained.
+    """
+    dataset, settings = _prepared(spark, folder, TTC, **options)
+    if model is None:
+        forest = forests.fit_ttc_forest(dataset, settings)
+    else:
+        saved = _load(dataset, model, "log_ttc_hours")
+        forest = Forest(saved.predict_out_of_bag(dataset), saved.shares)
     return attach_summary(_out_of_bag_predictions(forest), _out_of_bag_score(forest).select("oob_r2"), ())
 
 
@@ -79,7 +112,8 @@ def forest_ttc_report(
     if not dataset.size.train_rows:
         figures = {"oob_rows": "bigint"} | dict.fromkeys(["oob_r2", *_test_figures()], "double")
         return split.withColumns({name: F.lit(None).cast(kind) for name, kind in figures.items()}).limit(0)
-    forest = forests.fit_ttc_forest(dataset, settings)
+    output = output_folder(spark, output, "forest")
+    forest = forests.fit_ttc_forest(dataset, settings, _saved_in(output, "log_ttc_hours"))
     scores = _predictions(dataset, forest)
     labels = dataset.rows.unpivot([], list(TTC_LABELS), "measure", "value")
     reports = {
@@ -91,7 +125,7 @@ def forest_ttc_report(
         **model_reports.residual_reports(scores),
         **_forest_reports(dataset, forest, scores, REPORT_FEATURES),
     }
-    write_reports(spark, output_folder(spark, output, "forest"), reports)
+    write_reports(spark, output, reports)
     with_score = attach_summary(split, _out_of_bag_score(forest), ())
     return attach_summary(with_score, scores.agg(*metrics.named(_test_figures())), ())
 
@@ -103,16 +137,73 @@ def forest_merge(
     dataset, settings = _prepared(spark, folder, MERGE, **options)
     forest = forests.fit_merge_forest(dataset, settings)
     scores = _predictions(dataset, forest)
-    measures = distributions.score_measures(scores)
-    reports = {
-        **model_reports.merge_reports(scores),
-        **_forest_reports(dataset, forest, scores),
-        "score_density": lambda: distributions.kernel_density(measures, "value", ["measure"]),
-    }
-    write_reports(spark, output_folder(spark, output, "forest"), reports)
+    write_reports(spark, output_folder(spark, output, "forest"), _merge_reports(dataset, forest, scores))
     return scores
 
 
+def forest_merge_report(
+    spark: SparkSession, folder: str, *, output: str | None = None, **options: Unpack[Options]
+) -> DataFrame:
+    """One row on a class-balanced merge forest of fully grown trees: its size, its fit and its test quality.
+
+    The reports hold its test predictions, their distribution, the figures per class and the importances. Without train
+    rows there is no row and no report.
+    """
+    dataset, settings = _prepared(spark, folder, MERGE, **{"depth": 0, "bins": TTC_FOREST.bins, **options})
+    if not dataset.size.train_rows:
+        return small_table(spark, [], ddl(_MERGE_REPORT))
+    output = output_folder(spark, output, "forest")
+    saved = forests.train_forest(dataset, "merged", settings, _saved_in(output, "merged"))
+    forest = Forest(saved.predict(dataset.rows), saved.shares)
+    scores = _predictions(dataset, forest)
+    reports = {"test_predictions": lambda: scores, **_merge_reports(dataset, forest, scores, MERGE_REPORT_FEATURES)}
+    write_reports(spark, output, reports)
+
+    fit = F.count("*").alias("train_rows"), F.avg(metrics.is_correct().cast("int")).alias("train_accuracy")
+    report = metrics.binary_metrics(scores).withColumnRenamed("row_count", "test_rows")
+    areas = curves.curve_areas(curves.threshold_sweep(scores)).select("roc_area", "pr_area")
+    for figures in (train_part(forest.answers).agg(*fit), saved.shape(), metrics.confusion_counts(scores), areas):
+        report = attach_summary(report, figures, ())
+    return report.select(*_MERGE_REPORT)
+
+
+def saved_forest_forecast(
+    spark: SparkSession,
+    folder: str,
+    *,
+    project: str | None = None,
+    output: str | None = None,
+    train: bool = True,
+    predict: bool = True,
+    trees: int = ForestSettings.trees,
+    block_rows: int = ForestSettings.block_rows,
+) -> DataFrame:
+    """Train both forests once, and predict merging and hours to close for the newest and the open pull requests.
+
+    ``train`` saves the forests in ``output``, and ``predict`` asks the forests saved there about the curated tables and
+    stores the answers as ``forest_forecast``. Test rows have their true outcomes. Without ``predict``, or without train
+    rows to learn from, there is no row.
+    """
+    if not train and not predict:
+        raise JobError("There is nothing to do: switch on training, prediction or both.")
+    if not train and output is None:
+        raise ModelError("To predict without training, name the output folder that holds the saved forests.")
+    dataset, output = feature_dataset(spark, folder, BOTH, project), output_folder(spark, output, "forest")
+    forecast = small_table(spark, [], ddl(_FORECAST))
+    has_forests = not train or dataset.size.train_rows > 0
+    if train and has_forests:
+        usual = {"log_ttc_hours": TTC_FOREST, "merged": MERGE_FOREST}
+        sized = {label: replace(own, trees=trees, block_rows=block_rows) for label, own in usual.items()}
+        grow = partial(forests.train_forest, dataset)
+        run_together(spark, [partial(grow, label, sized[label], _saved_in(output, label)) for label in sized])
+    if not predict:
+        return forecast
+    if has_forests:
+        saved = [_load(dataset, output, label) for label in SAVED_AS]
+        forecast = _forecast(_asked_rows(dataset, folder, project), saved)
+    return replace_table(forecast, output, "forest_forecast", project)
+
+
 def forest_merge_importances(spark: SparkSession, folder: str, **options: Unpack[Options]) -> DataFrame:
     """Rank the features by how much they reduce the Gini impurity in the forest of ``forest_merge``."""
     dataset, settings = _prepared(spark, folder, MERGE, **options)
@@ -139,10 +230,35 @@ def _prepared(
     exclude: Sequence[str] = (),
     **size: int,
 ) -> tuple[Dataset, ForestSettings]:
-    settings = replace(TTC_FOREST if recipe.predicts_ttc else MERGE_FOREST, **size)
+    unlimited = {"depth": None} if size.get("depth") == 0 else {}
+    settings = replace(TTC_FOREST if recipe.predicts_ttc else MERGE_FOREST, **size | unlimited)
     return feature_dataset(spark, folder, replace(recipe, exclude=exclude), project, source, by), settings
 
 
+def _saved_in(output: str, label: str) -> str:
+    return f"{output}/{SAVED_AS[label]}"
+
+
+def _load(dataset: Dataset, output: str, label: str) -> SavedForest:
+    return load_forest(dataset.rows.sparkSession, _saved_in(output, label), label, dataset.features)
+
+
+def _asked_rows(dataset: Dataset, folder: str, project: str | None) -> DataFrame:
+    """Each pull request of the test rows and each open one once, numbered as ``row``."""
+    names = ("pr_info_add_conversation", "pr_features", "author_features")
+    still_open = open_pr_features(**read_tables(dataset.rows.sparkSession, folder, names, project))
+    test = held_out_part(dataset.rows).select(*PR_KEY, "merged", "ttc_hours", *dataset.features)
+    test, still_open = test.dropDuplicates(list(PR_KEY)), still_open.withColumn("kind", F.lit("open"))
+    both = test.withColumn("kind", F.lit("test")).unionByName(still_open, allowMissingColumns=True)
+    return materialize(both.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _forecast(rows: DataFrame, saved: Sequence[SavedForest]) -> DataFrame:
+    hours, merging = run_together(rows.sparkSession, [partial(forest.predict, rows, "row") for forest in saved])
+    both = hours.join(merging.select("row", "probability"), "row")
+    return both.withColumn("predicted_hours", metrics.predicted_hours()).select(*_FORECAST)
+
+
 def _predictions(dataset: Dataset, forest: Forest) -> DataFrame:
     return materialize(model_reports.predictions(held_out_part(forest.answers), dataset))
 
@@ -172,3 +288,14 @@ def _forest_reports(
         **model_reports.histogram_reports(scores),
         "top_importances": lambda: forests.importances(dataset, forest).where(F.col("feature_rank") <= features),
     }
+
+
+def _merge_reports(
+    dataset: Dataset, forest: Forest, scores: DataFrame, features: int = model_reports.TOP_FEATURES
+) -> Reports:
+    measures = distributions.score_measures(scores)
+    return {
+        **model_reports.merge_reports(scores),
+        **_forest_reports(dataset, forest, scores, features),
+        "score_density": lambda: distributions.kernel_density(measures, "value", ["measure"]),
+    }

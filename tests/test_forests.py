@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 
 from pullcast.models import forests as forest_models
-from pullcast.models import tree_tops
+from pullcast.models import node_tables, tree_tops
+from pullcast.models.binning import binned_blocks, edges_in_one_task
+from pullcast.models.branches import VALUE_SCALE, Branches
 from pullcast.models.forests import ForestSettings
-from pullcast.models.trees import Bagging, Rows, bin_edges, binned
+from pullcast.models.trees import Bagging, Growth, Rows, bin_edges, binned
 from pullcast.operators.labelling import Recipe
 from pullcast.operators.preparation import prepare
 from pullcast.plans import datasets_sql, features_sql, forests, studies_sql
@@ -50,11 +52,23 @@ def test_trees_equal_exhaustive_search_on_their_bootstrap_samples(depth, feature
     rows, trees = Rows(np.arange(1, 2001), labels, chance.uniform(0.5, 2, 2000), bins), np.arange(4)
     bagging = Bagging(len(trees), depth, features, features_per_split=features, seed=42)
 
-    answers, _ = bagging.grow(rows, trees, bagging.roots(np.array([0]), trees), level=0)
-    for draws, found in zip(bagging.draws(trees, rows.ranks), answers):
+    grown = bagging.grow(rows, trees, bagging.roots(np.array([0]), trees), level=0)
+    descend = Branches.from_table(grown.to_table()).descent()
+    for draws, root in zip(bagging.draws(trees, rows.ranks), grown.ids, strict=True):
         drawn = draws > 0
         expected = exhaustive_tree(values[drawn], labels[drawn], (draws * rows.weights)[drawn], values, depth or 99)
-        np.testing.assert_allclose(found, np.where(drawn, np.nan, expected), atol=1e-6)
+        np.testing.assert_allclose(descend(root, bins).payloads / VALUE_SCALE, expected, atol=1e-6)
+
+
+def test_trees_grown_until_pure_split_where_nothing_is_gained_and_look_past_constant_features():
+    bins = np.array([[left, right, 0, 0, 0, 0] for left in (0, 1) for right in (0, 1)], np.uint8)
+    rows, trees = Rows(np.arange(4), np.array([0.0, 1, 1, 0]), np.ones(4), bins), np.arange(400)
+    bagging = Bagging(len(trees), None, features=6, features_per_split=1, seed=1, until_pure=True)
+    grown = bagging.grow(rows, trees, bagging.roots(np.array([0]), trees), level=0)
+    draws, descend = bagging.draws(grown.trees, rows.ranks), grown.descent()
+    assert (draws == 1).all(axis=1).any()
+    for own, root in zip(draws, grown.ids):
+        assert (descend(root, bins).payloads / VALUE_SCALE == rows.labels)[own > 0].all()
 
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
@@ -64,15 +78,17 @@ def test_bootstrap_draws_are_poisson_and_independent_between_trees():
     assert np.abs(np.corrcoef(draws) - np.eye(100)).max() < 0.07
 
 
-def test_a_forest_is_the_same_however_few_rows_fit_in_a_task(spark, monkeypatch):
+@pytest.mark.parametrize("shared_nodes, top_nodes", [(10**6, 10**6), (0, 10**6), (0, 6)])
+def test_a_forest_is_the_same_however_few_rows_fit_in_a_task(spark, monkeypatch, shared_nodes, top_nodes):
     """A third of the rows have equal features, so they end in one leaf that is too large for a task."""
-    monkeypatch.setattr(tree_tops, "NODES_PER_PASS", 8)
     points = np.random.default_rng(1).normal(size=(600, 2)).tolist()
     rows = [("a/b", abs(9 * x + y), *((x, y) if n % 3 else (0.5, 0.5))) for n, (x, y) in enumerate(points)]
     dataset = made_up_dataset(spark, rows, Recipe(predicts_ttc=True))
-    whole, in_parts = (
-        forest_models.fit_ttc_forest(dataset, ForestSettings(trees=5, bins=8, block_rows=size)) for size in (600, 150)
-    )
+    whole = forest_models.fit_ttc_forest(dataset, ForestSettings(trees=5, bins=8, block_rows=600))
+    monkeypatch.setattr(tree_tops, "NODES_PER_PASS", 8)
+    monkeypatch.setattr(tree_tops, "MAX_TOP_NODES", top_nodes)
+    monkeypatch.setattr(node_tables, "MAX_SHARED_NODES", shared_nodes)
+    in_parts = forest_models.fit_ttc_forest(dataset, ForestSettings(trees=5, bins=8, block_rows=90))
     assert_same_rows(in_parts.answers, whole.answers, tolerance=0)
     assert in_parts.shares() == pytest.approx(whole.shares())
 
@@ -86,10 +102,13 @@ def test_a_feature_that_alternates_from_row_to_row_is_learnt_by_a_group_of_sever
 
 def test_a_task_shuffles_one_histogram_however_many_rows_it_has(spark):
     bagging = Bagging(trees=3, depth=None, features=1, features_per_split=1, seed=1)
-    tops, roots = tree_tops.Tops.empty(bagging), np.sort(bagging.roots(np.array([0]), np.arange(3)))
-    columns = ["0L AS group", "id AS time_rank", "1D AS label", "1D AS weight", "unhex(hex(id % 10)) AS bins"]
+    roots = bagging.roots(np.array([0]), np.arange(3))
+    tops = Growth(np.arange(3), roots, level=0, features=1).branches()
+    columns = ["0L AS group", "id AS time_rank", "1D AS label", "1D AS weight", "array(double(id % 10)) AS values"]
     for size in (1000, 100_000):
-        assert tree_tops.histograms(spark.range(0, size, 1, 2).selectExpr(*columns), tops, roots).count() == 2 * 3 * 10
+        rows = spark.range(0, size, 1, 2).selectExpr(*columns)
+        blocks = binned_blocks(rows, edges_in_one_task(rows, 32), ForestSettings.block_rows)
+        assert tree_tops.histograms(blocks, bagging, tops, np.sort(roots)).count() == 2 * 3 * 10
 
 
 def test_ten_train_rows_are_bootstrapped_into_differing_trees(spark):
