@@ -1,23 +1,28 @@
-"""Features without hindsight: what was known about a project and an author when a pull request was opened.
+"""Features without hindsight: what was known about a project, an author or a reviewer at a given moment.
 
 Openings and closings become events on a time line, and a running total gives the state just before each opening.
 No pull request is ever paired with its history, so a busy project or bot costs no more than its rows.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullcast.functions.times import SECONDS_PER_HOUR
-from pullcast.operators.features import AUTHOR_KEY
+from pullcast.functions.times import SECONDS_PER_HOUR, hours_between, hours_to_close
+from pullcast.operators.collection import newest_versions
+from pullcast.operators.features import AUTHOR_KEY, SIZE_FEATURES, was_merged, with_text_lengths
 from pullcast.operators.joins import attach
 from pullcast.operators.ordering import with_running_totals
 from pullcast.session import run_together
+from pullcast.sources.schemas import PR_KEY
+from pullcast.workspace import materialize
 
 HISTORY_FEATURES = ("open_backlog", "author_opened", "author_closed", "author_merge_share", "author_mean_hours")
+OPENING_FEATURES = (*HISTORY_FEATURES, "title_length", "body_length", *SIZE_FEATURES)
 
-_TALLIES = ("opened", "settled", "settled_merges", "settled_seconds")
+_REVIEWER = ("project", "reviewer")
 
 
 def is_finished() -> Column:
@@ -48,8 +53,72 @@ def with_history(prs: DataFrame) -> DataFrame:
     return attach(with_backlog, records, [*AUTHOR_KEY, "created_at"], "left")
 
 
+def features_at_opening(pr_list: DataFrame, pr_details: DataFrame, **further: Column) -> DataFrame:
+    """The ``OPENING_FEATURES`` of each listed pull request, and ``further`` columns made from its newest row.
+
+    Its labels are null unless it is finished.
+    """
+    listed = newest_versions(pr_list.where("created_at IS NOT NULL")).withColumns(further)
+    prs = with_history(materialize(with_text_lengths(listed)))
+    sizes = pr_details.groupBy(*PR_KEY).agg(*(F.max(name).alias(name) for name in SIZE_FEATURES))
+    labels = {"merged": was_merged().cast("int"), "log_ttc_hours": F.log1p(hours_to_close())}
+    outcomes = [F.when(is_finished(), label).alias(name) for name, label in labels.items()]
+    sized = prs.join(sizes, list(PR_KEY), "left")
+    return sized.select(*PR_KEY, "state", "created_at", *outcomes, *OPENING_FEATURES, *further)
+
+
+def reviewer_history(prs: DataFrame, pr_reviews: DataFrame) -> DataFrame:
+    """One row for each pull request of ``prs``, which has each once, and each person but its author who reviewed it.
+
+    Reviews without a reviewer or a time do not count. A row's history is the reviewer's rows in the project with a
+    strictly earlier ``first_review_at``. ``open_load`` counts those whose pull request is open, or finished no sooner
+    than this first review. ``earlier_with_author`` is null if there is no author.
+    """
+    dated = pr_reviews.where("user_login IS NOT NULL AND submitted_at IS NOT NULL")
+    threads = dated.groupBy("project", F.col("pr_number").alias("number"), F.col("user_login").alias("reviewer")).agg(
+        F.count_distinct("id").alias("review_count"), F.min("submitted_at").alias("first_review_at")
+    )
+    answers = materialize(attach(threads, prs, PR_KEY).where("NOT reviewer <=> user_login"))
+    taken_on = answers.select(
+        *_REVIEWER,
+        "first_review_at",
+        F.lit(1).alias("earlier_prs"),
+        F.expr("cast(first_review_at - created_at AS decimal(18, 6)) AS earlier_seconds"),
+        (is_finished() | (F.col("state") == "open")).cast("int").alias("open_load"),
+    )
+    # A pull request that was reviewed after its close leaves the load at the very moment at which it enters.
+    let_go = answers.where(is_finished()).selectExpr(
+        *_REVIEWER, "greatest(first_review_at, closed_at) AS first_review_at", "-1 AS open_load"
+    )
+    pair = [*_REVIEWER, "user_login"]
+    met = answers.where("user_login IS NOT NULL").selectExpr(*pair, "first_review_at", "1 AS earlier_with_author")
+    timelines = (taken_on.unionByName(let_go, allowMissingColumns=True), _REVIEWER), (met, pair)
+    tallies = [partial(tallies_before, events, by, "first_review_at") for events, by in timelines]
+    of_reviewer, of_pair = run_together(prs.sparkSession, tallies)
+    with_record = attach(answers, of_reviewer, [*_REVIEWER, "first_review_at"])
+    return attach(with_record, of_pair, [*pair, "first_review_at"], "left").select(
+        *PR_KEY,
+        "reviewer",
+        "review_count",
+        "first_review_at",
+        hours_between("created_at", "first_review_at").alias("response_hours"),
+        "earlier_prs",
+        F.expr(f"try_divide(double(earlier_seconds), earlier_prs) / {SECONDS_PER_HOUR} AS earlier_mean_hours"),
+        "earlier_with_author",
+        "open_load",
+    )
+
+
+def tallies_before(events: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+    """For each group and each ``time`` of its ``events``, the sums of all their other columns strictly before then."""
+    tallies = [name for name in events.columns if name not in (*by, time)]
+    moments = events.groupBy(*by, time).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tallies))
+    totals = with_running_totals(moments, by, [time], tallies)
+    return totals.selectExpr(*by, time, *(f"running_{name} - {name} AS {name}" for name in tallies))
+
+
 def _before(prs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each group and each time at which something happened, the tallies of all that happened strictly before."""
+    """What each group had opened and settled before each of its openings and closings."""
     openings = prs.select(*by, "created_at", (is_finished() | (F.col("state") == "open")).cast("int").alias("opened"))
     closings = prs.where(is_finished()).selectExpr(
         *by,
@@ -58,7 +127,4 @@ def _before(prs: DataFrame, by: Sequence[str]) -> DataFrame:
         "int(merged_at IS NOT NULL) AS settled_merges",
         "cast(closed_at - created_at AS decimal(18, 6)) AS settled_seconds",
     )
-    events = openings.unionByName(closings, allowMissingColumns=True).groupBy(*by, "created_at")
-    moments = events.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _TALLIES))
-    totals = with_running_totals(moments, by, ["created_at"], _TALLIES)
-    return totals.selectExpr(*by, "created_at", *(f"running_{name} - {name} AS {name}" for name in _TALLIES))
+    return tallies_before(openings.unionByName(closings, allowMissingColumns=True), by, "created_at")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pullcast.functions.times import parse_utc
 from pullcast.operators import collection, features, validation
-from pullcast.operators.history import HISTORY_FEATURES, with_history
+from pullcast.operators.changed_files import with_file_features
+from pullcast.operators.history import HISTORY_FEATURES, reviewer_history, with_history
 from pullcast.operators.paging import Listings
 from pullcast.plans.inputs import CURATED_TABLES, crawled_tables, feature_table, wide_table
 from pullcast.plans.stored_crawl import StoredCrawl
@@ -86,6 +87,36 @@ def pr_history_features(
     return replace_table(rows, output_folder(spark, output, "history"), "pr_history_features", project)
 
 
+def reviewer_history_features(
+    spark: SparkSession, folder: str, *, project: str | None = None, output: str | None = None
+) -> DataFrame:
+    """How fast each reviewer answered each crawled pull request, with their record and open workload at that moment."""
+    tables = read_tables(spark, folder, ("pr_list", "pr_reviews"), project)
+    prs = collection.newest_versions(tables["pr_list"]).drop("title", "body")
+    rows = reviewer_history(prs, tables["pr_reviews"])
+    return replace_table(rows, output_folder(spark, output, "history"), "reviewer_history_features", project)
+
+
+def pr_file_features(
+    spark: SparkSession, folder: str, *, project: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The file types and folders of every archived pull request, and how often its files were changed before.
+
+    The report ``incomplete_file_listings`` names those whose files were never fetched or were cut short.
+    """
+    output = output_folder(spark, output, "files")
+    listings = Listings(read_table(spark, folder, "api_responses", project), ("pulls", "files"))
+    listed = collection.pr_list(listings).select(*PR_KEY, "created_at").dropna()
+    prs = materialize(features.first_created(listed))
+
+    def store() -> DataFrame:
+        rows = with_file_features(prs, collection.pr_files(listings, prs))
+        return replace_table(rows, output, "pr_file_features", project)
+
+    reports = {"incomplete_file_listings": lambda: collection.incomplete_listings(listings, prs, "files")}
+    return run_together(spark, [store, lambda: write_reports(spark, output, reports)])[0]
+
+
 def replace_project_features(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Refresh the feature table in ``output`` with the archived crawl, replacing only the projects it covers.
 

@@ -92,15 +92,17 @@ FROM pr_list pr LEFT JOIN pr_reviews review ON review.project = pr.project AND p
 WHERE state = 'closed'
 """
 
-PR_HISTORY_FEATURES = f"""
-WITH prs AS (
+_NEWEST_LISTED = """
     SELECT *, coalesce(state = 'closed' AND closed_at >= created_at, false) AS finished FROM pr_list
     QUALIFY row_number() OVER (
         PARTITION BY project, number
         ORDER BY updated_at DESC NULLS LAST, state DESC NULLS LAST, title DESC NULLS LAST, user_login DESC NULLS LAST,
                  body DESC NULLS LAST, created_at DESC NULLS LAST, closed_at DESC NULLS LAST, merged_at DESC NULLS LAST
     ) = 1
-),
+"""
+
+PR_HISTORY_FEATURES = f"""
+WITH prs AS ({_NEWEST_LISTED}),
 pairs AS (
     SELECT pr.project, pr.number, pr.user_login, pr.created_at, older.user_login = pr.user_login AS own,
            older.finished AND older.closed_at < pr.created_at AS settled, older.merged_at IS NOT NULL AS merged,
@@ -115,3 +117,48 @@ SELECT project, number, user_login, created_at, count(*) FILTER (WHERE NOT settl
        avg(hours_open) FILTER (WHERE own AND settled) AS author_mean_hours
 FROM pairs GROUP BY project, number, user_login, created_at
 """
+
+REVIEWER_HISTORY_FEATURES = f"""
+WITH answers AS (
+    SELECT pr.project, pr.number, review.user_login AS reviewer, pr.user_login AS author, state, finished, created_at,
+           closed_at, count(DISTINCT id) AS review_count, min(submitted_at) AS first_review_at
+    FROM ({_NEWEST_LISTED}) pr JOIN pr_reviews review ON review.project = pr.project AND review.pr_number = pr.number
+    WHERE review.user_login IS NOT NULL AND submitted_at IS NOT NULL
+        AND review.user_login IS DISTINCT FROM pr.user_login
+    GROUP BY ALL
+)
+SELECT own.project, own.number, own.reviewer, own.review_count, own.first_review_at,
+       {hours("own.created_at", "own.first_review_at")} AS response_hours, count(older.number) AS earlier_prs,
+       avg({hours("older.created_at", "older.first_review_at")}) AS earlier_mean_hours,
+       if(own.author IS NULL, NULL, count(*) FILTER (WHERE older.author = own.author)) AS earlier_with_author,
+       count(*) FILTER (WHERE older.state = 'open' OR older.finished AND older.closed_at >= own.first_review_at)
+           AS open_load
+FROM answers own LEFT JOIN answers older
+    ON older.project = own.project AND older.reviewer = own.reviewer AND older.first_review_at < own.first_review_at
+GROUP BY own.project, own.number, own.reviewer, own.review_count, own.first_review_at, own.created_at, own.author
+"""
+
+PR_FILE_FEATURES = f"""
+WITH prs AS (
+    SELECT project, number, min(created_at) AS created_at FROM ({collect_sql.INGEST_PR_LIST})
+    WHERE number IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
+),
+files AS (
+    SELECT prs.project, number, created_at, filename, coalesce(max(changes), 0) AS lines,
+           regexp_extract(filename, '(?s)^(.*)/', 1) AS folder,
+           translate(regexp_extract(filename, '[.]([^./]*)$', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS type
+    FROM prs JOIN ({collect_sql.INGEST_PR_FILES}) item ON item.project = prs.project AND pr_number = number
+    WHERE filename IS NOT NULL GROUP BY prs.project, number, created_at, filename
+),
+known AS (
+    SELECT *, rank() OVER (PARTITION BY project, filename ORDER BY created_at) - 1 AS earlier,
+           sum(lines) OVER (PARTITION BY project, number, type) AS type_lines
+    FROM files
+)
+SELECT project, number, created_at, count(filename) AS file_count, coalesce(sum(lines), 0)::BIGINT AS changed_lines,
+       count(DISTINCT folder) AS folder_count, count(DISTINCT type) AS type_count,
+       first(type ORDER BY type_lines DESC, type) AS main_type, coalesce(sum(earlier), 0)::BIGINT AS earlier_changes,
+       count(*) FILTER (WHERE earlier = 0) AS first_seen_files
+FROM prs LEFT JOIN known USING (project, number, created_at) GROUP BY project, number, created_at
+"""

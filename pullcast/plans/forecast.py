@@ -10,8 +10,7 @@ from pullcast.functions.times import hours_to_close
 from pullcast.models import linear
 from pullcast.models.saved_network import load_statistics, save_statistics
 from pullcast.operators import collection, features, metrics
-from pullcast.operators.features import SIZE_FEATURES
-from pullcast.operators.history import HISTORY_FEATURES, is_finished, with_history
+from pullcast.operators.history import OPENING_FEATURES, features_at_opening, is_finished
 from pullcast.operators.paging import Listings
 from pullcast.operators.preparation import Dataset, apply_statistics, require_both_classes, without_non_finite
 from pullcast.operators.splitting import split_by_rule
@@ -23,9 +22,7 @@ from pullcast.sources import files
 from pullcast.sources.reports import write_reports
 from pullcast.sources.schemas import PR_KEY
 from pullcast.sources.tables import read_table, read_tables, replace_table
-from pullcast.workspace import materialize, output_folder
-
-FEATURES = (*HISTORY_FEATURES, "title_length", "body_length", *SIZE_FEATURES)
+from pullcast.workspace import output_folder
 
 _SAVED_MODELS = ("ttc_model", "merge_model")
 
@@ -46,7 +43,7 @@ def archive_to_forecast(
     crawl.store()
     # Rows come from the archive and not from the stored tables, as CSV has no empty text.
     details = collection.flatten_details(collection.counted_details(crawl.responses, crawl.listings.pr_numbers()))
-    prs = _stored_dataset(_features(collection.pr_list(crawl.listings), details), output, project)
+    prs = _stored_dataset(features_at_opening(collection.pr_list(crawl.listings), details), output, project)
     if model is None:
         _train_and_save(prs, output)
     return replace_table(_forecast(prs, model or output), output, "forecast", project)
@@ -61,7 +58,8 @@ def forecast_outcomes(
     request, and ``merged`` and ``ttc_hours`` are null unless it has finished. The reports judge the finished ones.
     """
     output = output_folder(spark, output, "forecast_outcomes")
-    prs = _stored_dataset(_features(**read_tables(spark, folder, ("pr_list", "pr_details"), project)), output, project)
+    tables = read_tables(spark, folder, ("pr_list", "pr_details"), project)
+    prs = _stored_dataset(features_at_opening(**tables), output, project)
     _train_and_save(prs, output)
     later = collection.pr_list(Listings(read_table(spark, folder, "api_responses", project))).drop("title", "body")
     outcomes = collection.newest_versions(later).select(
@@ -78,17 +76,7 @@ def forecast_outcomes(
 
 def _stored_dataset(rows: DataFrame, output: str, project: str | None) -> Dataset:
     table = replace_table(rows, output, "forecast_features", project)
-    return Dataset(without_non_finite(table, FEATURES), FEATURES, ("merged", "log_ttc_hours"))
-
-
-def _features(pr_list: DataFrame, pr_details: DataFrame) -> DataFrame:
-    """One row for each listed pull request. Its labels are null unless it is finished."""
-    listed = collection.newest_versions(pr_list.where("created_at IS NOT NULL"))
-    prs = with_history(materialize(features.with_text_lengths(listed)))
-    sizes = pr_details.groupBy(*PR_KEY).agg(*(F.max(name).alias(name) for name in SIZE_FEATURES))
-    labels = {"merged": features.was_merged().cast("int"), "log_ttc_hours": F.log1p(hours_to_close())}
-    outcomes = [F.when(is_finished(), label).alias(name) for name, label in labels.items()]
-    return prs.join(sizes, list(PR_KEY), "left").select(*PR_KEY, "state", *outcomes, *FEATURES)
+    return Dataset(without_non_finite(table, OPENING_FEATURES), OPENING_FEATURES, ("merged", "log_ttc_hours"))
 
 
 def _train_and_save(prs: Dataset, output: str) -> None:
@@ -104,7 +92,7 @@ def _train_and_save(prs: Dataset, output: str) -> None:
 def _forecast(prs: Dataset, model: str) -> DataFrame:
     spark = prs.rows.sparkSession
     ridge, logistic = (spark.read.parquet(f"{model}/{name}.parquet") for name in _SAVED_MODELS)
-    rows = apply_statistics(prs.rows.where("state = 'open'"), *load_statistics(spark, model, FEATURES))
+    rows = apply_statistics(prs.rows.where("state = 'open'"), *load_statistics(spark, model, OPENING_FEATURES))
     rows = linear.with_linear_value(rows, ridge, prs, "predicted_log_ttc").drop("intercept")
     return linear.with_merge_probability(rows, logistic, prs).select(
         *PR_KEY, "probability", "predicted_log_ttc", metrics.predicted_hours().alias("predicted_hours")
