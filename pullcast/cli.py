@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 
 from pullcast.errors import JobError
 from pullcast.plans import (
+    boosting,
     collect,
     datasets,
     evaluation,
     features,
     forecast,
     forests,
+    keywords,
     linear,
     monitoring,
     networks,
@@ -48,7 +50,7 @@ def jobs_of(*modules: types.ModuleType) -> dict[str, Job]:
 
 JOBS = {
     **jobs_of(collect, storage, features, datasets),
-    **jobs_of(linear, forests, networks, forecast, tuning, studies, monitoring),
+    **jobs_of(linear, keywords, forests, boosting, networks, forecast, tuning, studies, monitoring),
     **jobs_of(evaluation, profiles, steps, streams),
 }
 

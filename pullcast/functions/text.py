@@ -26,3 +26,9 @@ def quoted(name: str) -> str:
 def literal(text: str) -> str:
     """A constant text as it has to be written inside a SQL expression."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def distinct_words(*names: str) -> Column:
+    """The different runs of letters, marks and digits in some text columns, each in lower case. Null has none."""
+    runs = F.regexp_extract_all(F.concat_ws(" ", *map(quoted, names)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    return F.array_distinct(F.transform(runs, F.lower))
