@@ -4,86 +4,98 @@ Both models are bigram models over one vocabulary, with the same Dirichlet smoot
 
     p(word | previous) = (count(previous, word) + strength * p(word)) / (count(previous) + strength)
 
-No bigram is pruned. The most frequent ones travel to the tasks, which also takes all hot keys out of the join
-that looks up the others in a table of any size. The vocabulary and its counts grow with the target, so they are
-looked up in files.
+No bigram is pruned, and no task holds the models. Each block of texts sends its own counts to the tasks that own
+their ranges of hashes, and gets back the corpus counts of just those words and bigrams.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullcast.llm.array_files import ArrayFiles, write_array_files
-from pullcast.llm.arrays import (
-    blockwise,
-    distinct_per_sequence,
-    factorize,
-    list_array,
-    look_up,
-    mix,
-    offsets_of,
-    struct_array,
-    sums,
-    text_blocks,
-)
+from pullcast.llm.arrays import distinct_per_sequence, list_array, offsets_of, sums, text_blocks
+from pullcast.llm.count_runs import added_up, as_runs, dealing_order, pack, unpack
 from pullcast.llm.tables import stored
 from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary, fit_vocabulary
 from pullcast.llm.words import Words
-from pullcast.operators.joins import broadcast_if_small
 
 MODELS = ("target", "background")
+# There is a range of hashes for every so many tokens, which bounds what the task of one has to hold.
+RANGE_TOKENS = 1_500_000
 
-_PARTIAL_LOSSES = "n_tokens bigint, target double, background double, rare array<struct<bigram: bigint, own: int>>"
+_LOSSES = "n_tokens bigint, target_loss double, background_loss double"
+
+
+class _Block:
+    """The tokens of a stored block of texts, as the keys that the models count.
+
+    A word's key is its id. A bigram's key has one more than the id of the previous word above that.
+    """
+
+    def __init__(self, row: pa.Table | pa.RecordBatch, bits: int):
+        self.words = unpack(row["ids"][0].as_py(), 1)[:, 0]
+        # Every text ends in the border, which is also what the next one starts after.
+        self.bigrams = (np.roll(self.words, 1) + 1) << bits | self.words
+        self.is_target = row["is_target"][0].values.to_numpy(zero_copy_only=False)
+        self.offsets = offsets_of(row["n_tokens"][0].values.to_numpy())
+
+    def counts(self, of_texts: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending keys of some texts, and how often those texts have each."""
+        chosen = np.broadcast_to(of_texts, len(self.is_target)).repeat(np.diff(self.offsets))
+        return np.unique(np.concatenate([self.words[chosen], self.bigrams[chosen]]), return_counts=True)
 
 
 @dataclass(frozen=True)
-class FrequentCounts:
-    """Both models but for their rare bigrams. Counts have a column for each of ``MODELS``."""
+class _Exchange:
+    """The steps by which blocks learn their corpus counts. ``token_counts`` has a number for each of ``MODELS``."""
 
     vocabulary: Vocabulary
     strength: float
     token_counts: np.ndarray
-    word_counts: ArrayFiles
-    bigrams: np.ndarray
-    bigram_counts: np.ndarray
-
-    @property
-    def prior_scales(self) -> np.ndarray:
-        """What turns one more than a word's count into ``strength * p(word)``."""
-        return self.strength / (self.token_counts + self.vocabulary.size)
-
-    def partial_losses(self, texts: pa.Array, is_target: pa.Array) -> pa.StructArray:
-        """Each text's losses if no other text had its rare bigrams, and those bigrams with its own counts."""
-        found, token_offsets = _bigrams(self.vocabulary, texts)
-        counted_in = np.column_stack([is_target.to_numpy(zero_copy_only=False), np.ones(len(texts), bool)])
-
-        def log_sums(counts: np.ndarray, added: np.ndarray | float, own: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-            elsewhere = np.maximum(counts - own[:, None] * np.repeat(counted_in, np.diff(offsets), axis=0), 0)
+    ranges: int
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            block = _Block(row, self.vocabulary.bits)
+            (keys, background), (target_keys, target) = block.counts(), block.counts(block.is_target)
+            counts = np.column_stack([np.zeros_like(background), background])
+            counts[np.searchsorted(keys, target_keys), 0] = target
+            runs = as_runs(keys, counts, self.ranges)
+            yield from runs.append_column("block", pa.repeat(row["block"][0], len(runs))).to_batches()
+
+    def reply(self, runs: pa.Table) -> pa.Table:
+        _, totals, offsets = added_up(runs["run"].to_pylist(), len(MODELS))
+        replies = [pack(totals[first:stop]) for first, stop in pairwise(offsets)]
+        return pa.table({"block": runs["block"], "range": runs["range"], "totals": replies})
+
+    def score(self, row: pa.Table, replies: pa.Table) -> pa.Table:
+        block, bits = _Block(row, self.vocabulary.bits), self.vocabulary.bits
+        keys, _ = block.counts()
+        totals = np.empty((len(keys), len(MODELS)))
+        parts = [unpack(reply, len(MODELS)) for reply in replies.sort_by("range")["totals"].to_pylist()]
+        totals[dealing_order(keys, self.ranges)[0]] = np.concatenate(parts)
+        counted_in = np.column_stack([block.is_target, np.ones_like(block.is_target)])
+
+        def log_sums(own_keys: np.ndarray, offsets: np.ndarray, own: np.ndarray, added: np.ndarray) -> np.ndarray:
+            elsewhere = totals[np.searchsorted(keys, own_keys)] - own[:, None] * counted_in.repeat(np.diff(offsets), 0)
             return np.array([sums(own * logs, offsets, np.float64) for logs in np.log(elsewhere + added).T])
 
-        contexts, offsets, own = distinct_per_sequence(found >> self.vocabulary.bits, token_offsets)
-        losses = log_sums(self.word_counts.look_up(mix(contexts), 0), self.strength, own, offsets)
-        bigrams, offsets, own = distinct_per_sequence(found, token_offsets)
-        counts = look_up(self.bigrams, self.bigram_counts, bigrams, 0)
-        priors = self.prior_scales * (self.word_counts.look_up(mix(bigrams % 2**self.vocabulary.bits), 0) + 1)
-        losses -= log_sums(counts, priors, own, offsets)
-        is_rare = counts[:, 1] == 0
-        rare = list_array(struct_array(bigram=bigrams[is_rare], own=own[is_rare]), offsets_of(sums(is_rare, offsets)))
-        return struct_array(n_tokens=np.diff(token_offsets), target=losses[0], background=losses[1], rare=rare)
+        contexts = distinct_per_sequence((block.bigrams >> bits) - 1, block.offsets)
+        bigrams = distinct_per_sequence(block.bigrams, block.offsets)
+        word_counts = totals[np.searchsorted(keys[keys < 2**bits], bigrams[0] % 2**bits)]
+        priors = self.strength * (word_counts + 1) / (self.token_counts + self.vocabulary.size)
+        losses = (log_sums(*contexts, self.strength) - log_sums(*bigrams, priors)) / np.diff(block.offsets)
+        columns = [row["doc_id"][0].values, np.diff(block.offsets), *losses]
+        return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss"])
 
 
 def cross_entropy_difference(
-    docs: DataFrame,
-    is_target: Column,
-    vocabulary_size: int | None = None,
-    min_count: int = 5,
-    strength: float = 1000.0,
-    frequent_bigrams: int = 1_000_000,
+    docs: DataFrame, is_target: Column, vocabulary_size: int | None = None, min_count: int = 5, strength: float = 1000.0
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
@@ -91,70 +103,32 @@ def cross_entropy_difference(
     aim at an outside sample, add it to ``docs``. The vocabulary is every word that the target has ``min_count``
     times, unless ``vocabulary_size`` asks for only the most frequent. Losses are nats per token, and a lower score is
     closer to the target. A row's own bigrams are taken out of the counts it is scored with, so being in the target
-    earns it nothing. Tasks hold the bigrams that make up at least one in ``frequent_bigrams`` tokens, of which there
-    cannot be more than that. It does not change the result.
+    earns it nothing.
 
     The end of a text is a token, so null and empty texts have one. Repeated rows all count and get the same score.
-    Null in ``is_target`` is false, and an empty target gives a uniform target model.
+    Null in ``is_target`` is false, and an empty target gives a uniform target model. Texts of any length count whole,
+    other columns are ignored, and no rows give no rows.
     """
     rows = docs.select("doc_id", "text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
     vocabulary = fit_vocabulary(rows.where("is_target").withColumn("language", F.lit(0)), vocabulary_size, min_count)
-    counted = rows.drop("doc_id").mapInArrow(
-        partial(_count_bigrams, vocabulary), "bigram bigint, target bigint, background bigint"
-    )
-    counts = stored(counted.groupBy("bigram").agg(*(F.sum(name).alias(name) for name in MODELS)))
-    words = stored(counts.groupBy(_last_word(vocabulary)).agg(*(F.sum(name).alias(name) for name in MODELS)))
-    tokens = [total or 0 for total in words.agg(*map(F.sum, MODELS)).first()]
-    is_frequent = F.col("background") / max(tokens[1], 1) * frequent_bigrams >= 1
-    bigrams, *bigram_counts = (part.to_numpy() for part in counts.where(is_frequent).toArrow().sort_by("bigram"))
-    word_counts = write_array_files(words.select(F.arrow_udf(_mixed, "bigint")("word").alias("key"), *MODELS))
-    frequent = FrequentCounts(
-        vocabulary, strength, np.array(tokens), word_counts, bigrams, np.column_stack(bigram_counts)
-    )
-
-    losses = blockwise(frequent.partial_losses, _PARTIAL_LOSSES)("text", "is_target")
-    partly = rows.select("doc_id", "is_target", losses.alias("losses")).select("doc_id", "is_target", "losses.*")
-    partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-    # A bigram that occurs once occurs in no other text, and so changes no loss.
-    gains = _gains(partly, counts.where(~is_frequent & (F.col("background") > 1)), words, frequent)
-    target, background = ((F.col(name) - F.coalesce(f"{name}_gain", F.lit(0.0))) / F.col("n_tokens") for name in MODELS)
-    return partly.join(gains, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        target.alias("target_loss"),
-        background.alias("background_loss"),
-        (target - background).alias("score"),
-    )
-
-
-def _bigrams(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return vocabulary.ngrams(Words(texts), np.zeros(len(texts), np.int64), order=2)
-
-
-def _count_bigrams(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id array<{id_type}>, is_target array<boolean>, n_tokens array<bigint>, ids binary"
+    blocks = rows.mapInArrow(partial(_tokenized, vocabulary), schema)
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+    texts = blocks.select(F.inline(F.arrays_zip("is_target", "n_tokens")))
+    tokens = texts.selectExpr("sum(n_tokens * int(is_target))", "sum(n_tokens)").fillna(0).first()
+    exchange = _Exchange(vocabulary, strength, np.array(tokens), tokens[1] // RANGE_TOKENS + 1)
+    runs = blocks.drop("doc_id").mapInArrow(exchange.send, "range bigint, run binary, block bigint").groupBy("range")
+    replies = runs.applyInArrow(lambda own: exchange.reply(own), "block bigint, range bigint, totals binary")
+    answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    losses = answered.applyInArrow(lambda block, own: exchange.score(block, own), f"doc_id {id_type}, {_LOSSES}")
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+
+
+def _tokenized(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, COUNTING_BLOCK_SIZE):
-        found, offsets = _bigrams(vocabulary, block["text"])
-        bigrams, places = factorize(found)
-        in_target = np.repeat(block["is_target"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        counts = [np.bincount(places[in_target], minlength=len(bigrams)), np.bincount(places)]
-        yield pa.record_batch([bigrams, *counts], ["bigram", *MODELS])
-
-
-def _last_word(vocabulary: Vocabulary) -> Column:
-    return (F.col("bigram") % 2**vocabulary.bits).alias("word")
-
-
-def _mixed(ids: pa.Array) -> pa.Array:
-    return pa.array(mix(ids.to_numpy()))
-
-
-def _gains(partly: DataFrame, rare_counts: DataFrame, words: DataFrame, frequent: FrequentCounts) -> DataFrame:
-    """How much each row's losses fall because other rows have its rare bigrams too."""
-    scales = dict(zip(MODELS, frequent.prior_scales.tolist()))
-    priors = [((F.col(name) + 1) * scale).alias(f"{name}_prior") for name, scale in scales.items()]
-    rare_counts = rare_counts.select("*", _last_word(frequent.vocabulary))
-    rare_counts = rare_counts.join(broadcast_if_small(words.select("word", *priors)), "word")
-    uses = partly.select("row", "is_target", F.inline("rare")).join(rare_counts, "bigram")
-    own = {"target": F.col("own") * F.col("is_target").cast("int"), "background": F.col("own")}
-    gains = {name: F.col("own") * F.log1p((F.col(name) - own[name]) / F.col(f"{name}_prior")) for name in MODELS}
-    return uses.groupBy("row").agg(*(F.sum(gain).alias(f"{name}_gain") for name, gain in gains.items()))
+        (ids,), offsets = vocabulary.windows(Words(block["text"]), np.zeros(len(block), np.int64), order=1)
+        lists = {"doc_id": block["doc_id"], "is_target": block["is_target"], "n_tokens": np.diff(offsets)}
+        lists = {name: list_array(values, [0, len(block)]) for name, values in lists.items()}
+        yield pa.record_batch({**lists, "ids": [pack(ids[:, None])]})

@@ -1,15 +1,13 @@
 import math
 from collections import Counter
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pullcast.llm import cross_entropy
 from pullcast.llm.cross_entropy import cross_entropy_difference
-from pullcast.llm.vocabulary import fit_vocabulary
-from pullcast.llm.words import Words
-from tests.llm.texts import documents, in_any_order, odd_rows, prose
+from tests.llm.texts import FIXED_IDS, as_known, documents, in_any_order, odd_rows, prose
 
 IS_TARGET = "lang = 'target'"
 
@@ -17,7 +15,8 @@ IS_TARGET = "lang = 'target'"
 def leave_one_out_losses(texts: list[list[tuple]], counted: list[bool], size: int, strength: float) -> list[float]:
     everything = Counter(bigram for text, counts in zip(texts, counted) if counts for bigram in text)
     words = Counter(word for _, word in everything.elements())
-    prior = [strength * (words[word] + 1) / (words.total() + size) for word in range(size)]
+    total = words.total() + size
+    prior = {word: strength * (words[word] + 1) / total for text in texts for _, word in text}
     losses = []
     for text, counts in zip(texts, counted):
         bigrams = everything - Counter(text if counts else ())
@@ -27,18 +26,20 @@ def leave_one_out_losses(texts: list[list[tuple]], counted: list[bool], size: in
     return losses
 
 
-@pytest.mark.parametrize("frequent_bigrams", [0, 40, 10**6])
-def test_losses_equal_brute_force_however_many_bigrams_are_joined(spark, frequent_bigrams):
+@pytest.mark.parametrize("range_tokens, block_size", [(10**6, 2**22), (40, 2**22), (900, 2000)])
+def test_losses_equal_brute_force_however_the_counts_are_dealt(spark, monkeypatch, range_tokens, block_size):
+    monkeypatch.setattr(cross_entropy, "RANGE_TOKENS", range_tokens)
+    monkeypatch.setattr(cross_entropy, "COUNTING_BLOCK_SIZE", block_size)
     rows = [(doc_id, text and text[:3000], None) for doc_id, text in odd_rows()]
     rows += [(seed, prose(seed % 25), "target" if seed % 3 else "other") for seed in range(100, 140)]
     docs = documents(spark, rows)
-    vocabulary = fit_vocabulary(docs.where(IS_TARGET).withColumn("language", F.lit(0)), 200, 2)
-    packed, offsets = vocabulary.ngrams(Words(pa.array([row[1] for row in rows])), np.zeros(len(rows), int), 2)
-    texts = [[divmod(key, 2**vocabulary.bits) for key in own.tolist()] for own in np.split(packed, offsets[1:-1])]
-    target = leave_one_out_losses(texts, [row[2] == "target" for row in rows], vocabulary.size, 20)
-    background = leave_one_out_losses(texts, [True] * len(rows), vocabulary.size, 20)
+    seen = Counter(word for _, text, lang in rows if lang == "target" for word in text.split())
+    known = {word for word, count in seen.items() if count >= 2}
+    texts = [list(pairwise([None, *as_known(text, known), None])) for _, text, _ in rows]
+    target = leave_one_out_losses(texts, [row[2] == "target" for row in rows], FIXED_IDS + len(known), 20)
+    background = leave_one_out_losses(texts, [True] * len(rows), FIXED_IDS + len(known), 20)
 
-    found = cross_entropy_difference(docs, F.expr(IS_TARGET), 200, 2, 20.0, frequent_bigrams)
+    found = cross_entropy_difference(docs, F.expr(IS_TARGET), min_count=2, strength=20.0)
     expected = [(row[0], len(text), t, b, t - b) for row, text, t, b in zip(rows, texts, target, background)]
     assert in_any_order(found) == [pytest.approx(row, abs=1e-9) for row in in_any_order(expected)]
 

@@ -1,7 +1,9 @@
 """Texts that are made up for the tests: prose of invented words, and rows that are odd on purpose."""
 
 import random
-from collections.abc import Iterable, Sequence
+import re
+import string
+from collections.abc import Collection, Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ _WORDS = ["".join(parts) for size in (2, 3, 4) for parts in product(_SYLLABLES,
 _PHRASES = ["of the", "in a", "and", "to the", "it is", "that was", "with", "on the", "the", "a", "", "", ""]
 # Names that the operators use for columns of their own.
 CLASHING = "digest score kept group n_tokens key row node words template label language first host shard".split()
+# Besides its words, a vocabulary has the border of a text and 96 shapes.
+FIXED_IDS = 97
 
 ODD_TEXTS = [
     None,
@@ -46,6 +50,19 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def as_known(text: str | None, known: Collection[str]) -> list[str]:
+    """The words of a text as an n-gram model sees them. An unknown one is its kinds of characters and its length."""
+    marks = set(".,;:!?'\"()-")
+    kinds = [set(string.ascii_uppercase), set(string.digits), marks, set(string.punctuation) - marks]
+
+    def shape(word: str) -> str:
+        has_lower_case = not word.isascii() or word != word.upper()
+        flags = [has_lower_case, *(kind & set(word) for kind in kinds), *(len(word.encode()) > n for n in (4, 20))]
+        return "shape:" + "".join(str(int(bool(flag))) for flag in flags)
+
+    return [word if word in known else shape(word) for word in re.findall(r"[^\x20\x09-\x0d]+", text or "")]
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Odd and very long texts, then null ids, a repeated row, and one id with two texts."""
     rows = list(enumerate([*ODD_TEXTS, prose(1, 60_000)]))
