@@ -23,7 +23,7 @@ def with_position(rows: DataFrame, identifier: str) -> DataFrame:
 
     Rows with the same ``identifier`` must be copies.
     """
-    if not _has_row_index(rows):
+    if not has_row_index(rows):
         return rows.withColumn(POSITION, F.struct(F.col(identifier).alias("identifier")))
     hidden = rows.metadataColumn("_metadata")
     place = F.xxhash64(hidden["file_path"]).alias("file"), hidden["row_index"].alias("row_index")
@@ -55,7 +55,7 @@ def rows_at(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _has_row_index(rows: DataFrame) -> bool:
+def has_row_index(rows: DataFrame) -> bool:
     """Whether the rows are those of one scan of files that number them. After a join, a position could repeat."""
     plan = rows._jdf.queryExecution().analyzed()
     hidden = plan.metadataOutput()
