@@ -35,18 +35,17 @@ _FIRST_WORD = 1 + 2 ** len(_KINDS) * (len(_LENGTH_STEPS) + 1)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Ids for the words of one or more numbered languages, found by the hash of word and language."""
+    """Ids for the words of any number of languages, found by the hash of the word plus the language's number.
 
-    ids: ArrayFiles
-    word_counts: dict[int, int]
+    The ``size`` is the number of ids in the language that has most.
+    """
 
-    def size_of(self, language: int) -> int:
-        """The number of a language's ids: the border, the shapes and its words."""
-        return _FIRST_WORD + self.word_counts.get(language, 0)
+    ids: ArrayFiles
+    size: int
 
-    @property
-    def size(self) -> int:
-        return _FIRST_WORD + max(self.word_counts.values(), default=0)
+    def sizes_of(self, languages: np.ndarray) -> np.ndarray:
+        """The number of each language's ids: the border, the shapes and its words."""
+        return self.ids.look_up(languages.astype(np.int64), _FIRST_WORD)[:, 0].astype(np.int64)
 
     @property
     def bits(self) -> int:
@@ -64,22 +63,17 @@ class Vocabulary:
         starts = ranges(spaced[:-1], words.counts + 1)
         return [ids[starts + step] for step in range(order)], offsets_of(words.counts + 1)
 
-    def ngrams(self, words: Words, languages: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``windows``, each packed into one integer with ``bits`` for each id and the newest in the lowest."""
-        if order * self.bits > 63:
-            raise OverflowError(f"{order} ids of {self.bits} bits do not fit into one integer.")
-        ids, offsets = self.windows(words, languages, order)
-        return sum(column << self.bits * age for age, column in enumerate(reversed(ids))), offsets
-
 
 def fit_vocabulary(texts: DataFrame, size: int | None, min_count: int) -> Vocabulary:
     """The words that occur ``min_count`` times in their ``language`` number: all, or the ``size`` most frequent."""
-    counted = texts.select("text", "language").mapInArrow(_count_words, "language int, key bigint, n bigint")
+    counted = texts.select("text", "language").mapInArrow(_count_words, "language bigint, key bigint, n bigint")
     counts = counted.groupBy("language", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     ranked = with_rank(counts, ["language"], [F.desc("n"), "key"], "rank")
     ranked = stored(ranked if size is None else ranked.where(F.col("rank") <= size))
-    ids = write_array_files(ranked.select("key", (F.col("rank") + _FIRST_WORD - 1).alias("id")))
-    return Vocabulary(ids, dict(ranked.groupBy("language").count().collect()))
+    ids = ranked.select("key", (F.col("rank") + _FIRST_WORD - 1).alias("id"))
+    # A language's own number is the key of its size.
+    sizes = ranked.groupBy("language").agg(F.max("rank") + _FIRST_WORD)
+    return Vocabulary(write_array_files(ids.union(sizes)), (ranked.agg(F.max("rank")).first()[0] or 0) + _FIRST_WORD)
 
 
 def _keys(words: Words, languages: np.ndarray) -> np.ndarray:
@@ -96,6 +90,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, COUNTING_BLOCK_SIZE):
         words, languages = Words(block["text"]), block["language"].to_numpy()
         keys, places = factorize(_keys(words, languages))
-        language_of_key = np.zeros(len(keys), np.int32)
+        language_of_key = np.zeros(len(keys), np.int64)
         language_of_key[places] = np.repeat(languages, words.counts)
         yield pa.record_batch([language_of_key, keys, np.bincount(places)], ["language", "key", "n"])

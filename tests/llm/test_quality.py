@@ -11,7 +11,7 @@ from pullcast.llm.quality import COUNTS, judge_quality, without_low_quality
 from pullcast.llm.vocabulary import fit_vocabulary
 from pullcast.llm.words import Words
 from pullcast.sources.literals import small_table
-from tests.llm.texts import documents, in_any_order, odd_rows, prose
+from tests.llm.texts import FIXED_IDS, as_known, documents, in_any_order, odd_rows, prose
 
 
 def zipf_text(seed: int) -> str:
@@ -19,7 +19,11 @@ def zipf_text(seed: int) -> str:
     return " ".join(f"w{int(chance.paretovariate(0.6))}" for _ in range(chance.randrange(60)))
 
 
-def textbook_losses(texts: list[str], vocabulary_size: int) -> list[float]:
+def salad(seed: int) -> str:
+    return " ".join(random.Random(seed).choices("of the in a and to it is that was with on".split(), k=150))
+
+
+def textbook_losses(texts: list[str], vocabulary_size: int, min_count: int = 1) -> list[float]:
     """Interpolated modified Kneser-Ney trigrams with dictionaries and recursion."""
     padded = [[None, None, *text.split(), None] for text in texts]
     trigrams = [list(zip(words, words[1:], words[2:])) for words in padded]
@@ -29,7 +33,7 @@ def textbook_losses(texts: list[str], vocabulary_size: int) -> list[float]:
     discounts, followers = {}, defaultdict(list)
     for length, level in counts.items():
         n = Counter(level.values())
-        estimates = [c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] for c in (1, 2, 3)]
+        estimates = [c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] if n[1] * n[c] else 0 for c in (1, 2, 3)]
         is_sound = all(0 < estimate < c for c, estimate in enumerate(estimates, 1))
         discounts[length] = [0, *(estimates if is_sound else FALLBACK_DISCOUNTS)]
         for ngram, count in level.items():
@@ -39,7 +43,8 @@ def textbook_losses(texts: list[str], vocabulary_size: int) -> list[float]:
         if not ngram:
             return 1 / vocabulary_size
         taken, seen, count = discounts[len(ngram)], followers[ngram[:-1]], counts[len(ngram)][ngram]
-        return (count - taken[min(count, 3)] + sum(taken[min(n, 3)] for n in seen) * probability(ngram[1:])) / sum(seen)
+        own, *others = (n - taken[min(n, 3)] if n >= min_count else 0 for n in [count, *seen])
+        return (own + (sum(seen) - sum(others)) * probability(ngram[1:])) / sum(seen)
 
     return [-np.mean(np.log([probability(ngram) for ngram in own])) for own in trigrams]
 
@@ -56,7 +61,7 @@ def test_each_language_gets_the_textbook_model(corpus):
     model = fit_kneser_ney(table, vocabulary, order=3, min_count=1)
     for language, own in texts.items():
         found = model.log_perplexities(Words(pa.array(own)), np.full(len(own), language))
-        np.testing.assert_allclose(found, textbook_losses(own, vocabulary.size_of(language)), rtol=1e-5)
+        np.testing.assert_allclose(found, textbook_losses(own, FIXED_IDS + len(set(" ".join(own).split()))), rtol=1e-5)
 
 
 def test_a_model_in_many_files_has_every_frequent_ngram_and_its_probabilities_sum_to_one(corpus, monkeypatch):
@@ -68,7 +73,7 @@ def test_a_model_in_many_files_has_every_frequent_ngram_and_its_probabilities_su
     trigrams = model.levels[-1].ngrams
     assert trigrams.size == sum(count >= 2 for count in counts.values()) > 100
     assert trigrams.size <= 100 * len(trigrams.names)
-    size = vocabulary.size_of(0)
+    (size,) = vocabulary.sizes_of(np.zeros(1))
     for *context, _ in zip(*vocabulary.windows(Words(pa.array(["w1 w1 w2 Unseen! w3"])), np.zeros(1, int), 3)[0]):
         every_word = [*(np.full(size, word) for word in context), np.arange(size)]
         assert model.probabilities(np.zeros(size, int), every_word).sum() == pytest.approx(1, abs=1e-5)
@@ -85,22 +90,40 @@ def test_a_million_frequent_trigrams_of_one_language_change_no_perplexity_of_ano
     assert perplexities(small + large) == pytest.approx(perplexities(small))
 
 
-def test_only_confirmed_copies_within_one_language_count_once(spark):
-    """A language needs twenty different texts for a band."""
+def test_only_copies_within_one_language_count_once(spark, tmp_path):
     halves = [(seed, f"{prose(999)} {prose(seed)}", lang) for seed in range(20) for lang in ("one", "other")]
     copies = [(seed, f"{prose(998)} edit{seed}", "copies") for seed in range(20)]
-    judged = judge_quality(documents(spark, halves + copies))
-    assert {row.lang for row in judged.where("min_perplexity IS NOT NULL").collect()} == {"one", "other"}
+    documents(spark, (halves + copies) * 2).write.parquet(f"{tmp_path}/docs")
+    judged = judge_quality(spark.read.parquet(f"{tmp_path}/docs"))
+    assert dict(judged.select("lang", "band_texts").collect()) == {"one": 20, "other": 20, "copies": 1}
+
+
+def test_verdicts_equal_a_plain_version_however_many_languages_there_are_and_however_small(spark):
+    """Three hundred larger languages look like the word salad."""
+    languages = {"last": [*map(prose, range(30)), salad(1)], "tiny": [*map(prose, range(50, 59)), salad(2)]}
+    rows = [(doc_id, text, lang) for lang, texts in languages.items() for doc_id, text in enumerate(texts)]
+    rows += [(0, salad(number), f"other{number}") for number in range(300)] * 32
+    judged = judge_quality(documents(spark, rows)).toPandas().sort_values("doc_id")
+    for lang, texts in languages.items():
+        known = {word for word, count in Counter(" ".join(texts).split()).items() if count >= 5}
+        losses = textbook_losses([" ".join(as_known(text, known)) for text in texts], FIXED_IDS + len(known), 3)
+        noise = np.sqrt([1 / (len(text.split()) + 1) + 1 / 400 for text in texts])
+        centre = np.median(np.round(losses, 3))
+        reach = np.maximum(5 * 1.4826 * np.median(np.round(abs(losses - centre) / noise, 2)) * noise, 0.1)
+        found = judged[judged.lang == lang]
+        np.testing.assert_allclose(found.perplexity, np.exp(losses))
+        assert found.kept.tolist() == (abs(losses - centre) <= reach).tolist() == [True] * (len(texts) - 1) + [False]
+        if len(texts) >= 20:
+            np.testing.assert_allclose(found.max_perplexity, np.exp(centre + reach))
 
 
 def test_both_bands_reject_in_their_own_language_and_a_mass_of_copies_stays(spark):
     def menu(seed: int) -> str:
         return " | ".join(word for word in prose(seed, 200).split() if len(word) > 5 and word.isalpha())
 
-    salad = " ".join(random.Random(1).choices("of the in a and to it is that was with on".split(), k=150))
     rows = [(seed, prose(seed), "en") for seed in range(200)] + [(seed, prose(0), "en") for seed in range(200, 400)]
     rows += [(seed, menu(seed), "menus") for seed in range(400, 440)]
-    rows += [(900, menu(1), "en"), (901, salad, "en"), (902, salad, "rare")]
+    rows += [(900, menu(1), "en"), (901, salad(1), "en"), (902, salad(1), "with one text")]
     rejected = {row.doc_id: row for row in judge_quality(documents(spark, rows)).where("NOT kept").collect()}
     assert rejected.keys() == {900, 901}
     assert rejected[900].perplexity < rejected[900].min_perplexity
@@ -120,7 +143,8 @@ def test_the_counts_of_hand_worked_and_odd_texts(spark):
     found = judge_quality(documents(spark, rows)).select("doc_id", *COUNTS, "base_failed", "kept").collect()
     assert in_any_order(row[:1] for row in found) == in_any_order(row[:1] for row in rows)
     assert {row.doc_id: row[1:-1] for row in found if row.doc_id in worked} == {n: worked[n][1] for n in worked}
-    assert all(row.kept != row.base_failed for row in found)
+    assert not any(row.kept for row in found if row.base_failed)
+    assert all(row.kept for row in found if row.doc_id in (12, 50, 51))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, prose(1)), (2, prose(2)), (2, prose(2)), (2, "short"), (None, None)]])
