@@ -32,9 +32,9 @@ def align_distinct_texts(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     and ``links`` packs the last two ids of each as a ``pair.link_type``. Texts of any length are read whole. A text
     has no tokens if it is null, empty or not valid UTF-8, or if a tokenizer does not spell it byte for byte.
     """
-    spark = docs.sparkSession
     distinct = docs.groupBy(_valid_text()).agg(F.count("*").alias("copies"))
-    align = partial(_aligned, spark.sparkContext.broadcast(pair))
+    # A broadcast names the classes of its values, and executors need not have this package.
+    align = partial(_aligned, docs.sparkSession.sparkContext.broadcast(vars(pair)))
     return distinct.select(digest(), "copies", "text").mapInArrow(align, _ALIGNED)
 
 
@@ -75,7 +75,7 @@ def _valid_text() -> Column:
 def _aligned(pair: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     aligner = None
     for block in text_blocks(batches, _BLOCK_SIZE):
-        aligner = aligner or Aligner(pair.value)
+        aligner = aligner or Aligner(TokenizerPair(**pair.value))
         yield pa.record_batch({"digest": block["digest"], "copies": block["copies"], **aligner.align(block["text"])})
 
 
