@@ -29,7 +29,7 @@ from pullcast.llm.arrays import (
     sums,
     text_blocks,
 )
-from pullcast.llm.near_duplicates import without_copies
+from pullcast.llm.copies import thin_out_copies
 from pullcast.llm.tables import lookup_table, stored
 from pullcast.llm.words import Words
 
@@ -83,18 +83,19 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, dictionary_codes: int = 8192) -> ToxicityModel:
     """Train and calibrate on every document that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
 
-    Confirmed copies of a text count once for each label, and for each ``lang`` if ``docs`` has that column.
+    Copies of a text count once for each label, and for each ``lang`` if ``docs`` has that column.
 
     Null labels are ignored, and an id with both labels counts as toxic. Each text is calibrated with dictionaries
     trained without its fold, so that the thresholds hold for unseen text. Without toxic examples, no text scores 0.5.
-    A dictionary has at most ``dictionary_codes`` entries of eight bytes.
+    Of thresholds that fit equally well, the lowest is taken. A dictionary has at most ``dictionary_codes`` entries of
+    eight bytes.
     """
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     language = ["lang"] if "lang" in docs.columns else []
-    examples = docs.select("doc_id", "text", *language).join(lookup_table(known), "doc_id")
-    examples = without_copies(examples, by=["label", *language])
-    examples = stored(examples.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")))
+    examples = stored(docs.select("doc_id", "text", *language).join(lookup_table(known), "doc_id"))
+    examples, _ = thin_out_copies(examples, ["label", *language])
+    examples = examples.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
     *by_fold, dictionaries = _train_dictionaries(examples, dictionary_codes)
     return ToxicityModel(dictionaries, *_calibrate(examples, by_fold))
 
@@ -102,7 +103,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, dictionary_codes: int = 819
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``score`` from 0 to 1, ``n_windows`` and ``n_toxic_windows``.
 
-    Only the text counts, and all of it. A null or wordless text scores 0. Repeated rows are scored alike.
+    Only the text counts, and all of it. A null or wordless text scores 0. Repeated rows are scored alike, and no rows
+    give no rows.
     """
     return docs.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
 

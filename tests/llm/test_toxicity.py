@@ -1,8 +1,14 @@
 import random
+from dataclasses import replace
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
-from pullcast.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
+from pullcast.llm import toxicity
+from pullcast.llm.toxicity import Dictionaries, fit_toxicity, score_toxicity, without_toxic
 from pullcast.sources.literals import small_table
 from tests.llm.texts import documents, in_any_order, odd_rows, prose
 
@@ -62,3 +68,50 @@ def test_toxic_near_copies_of_clean_texts_are_learned_from(spark):
 @pytest.mark.parametrize("examples", [[], [(prose(seed), 0) for seed in range(20)]], ids=["none", "one class"])
 def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     assert score_toxicity(documents(spark, [(1, insulting(1))]), fitted(spark, examples)).first().score < 0.5
+
+
+def plain_savings(dictionaries: Dictionaries, text: str) -> list[int]:
+    """Each window of a text of plain words, spelled by itself and compressed by two new compressors."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=14, hash_log=17, chain_log=17, search_log=4
+    )
+
+    def size(window: tuple[str, ...], content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content + b"\xff" * 16, zstandard.DICT_TYPE_RAWCONTENT)
+        spelled = toxicity._spelled(pa.array([" ".join(window)]))[0].tobytes() + bytes(32)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(spelled))
+
+    windows = batched(text.split(), toxicity.WINDOW_WORDS)
+    return [size(window, dictionaries.ordinary) - size(window, dictionaries.toxic) for window in windows]
+
+
+def test_savings_and_calibration_equal_a_plain_version(spark, model):
+    examples = [(insulting(seed) if seed % 4 == 0 else prose(seed, seed), int(seed % 4 == 0)) for seed in range(20, 70)]
+    examples += [(insulting(1), 0), (prose(2), 1)]
+    savings = [plain_savings(model.dictionaries, text) for text, _ in examples]
+    assert model.dictionaries.savings(pa.array([text for text, _ in examples]))[0].tolist() == sum(savings, [])
+
+    table = small_table(spark, [(*example, 0) for example in examples], "text string, label int, fold bigint")
+    threshold, weights = toxicity._calibrate(table, [model.dictionaries])
+    labels, fits = np.array([label for _, label in examples]), {}
+    for trial in toxicity.THRESHOLDS:
+        inputs = np.array([[1, *np.log1p([sum(size >= trial for size in own), len(own)]).round(1)] for own in savings])
+        fitted = np.array([-1.0, 0, 0])
+        for _ in range(20_000):
+            chances = 1 / (1 + np.exp(-inputs @ fitted))
+            fitted -= 0.01 * (inputs.T @ (chances - labels) + 0.05 * (fitted - [-1, 0, 0]))
+        fits[trial] = round(-np.log(np.where(labels, chances, 1 - chances)).sum(), 4), fitted
+    assert threshold == min(fits, key=lambda trial: fits[trial][0])
+    assert weights == pytest.approx(fits[threshold][1], abs=1e-3)
+
+
+def test_both_dictionaries_learn_their_own_class_and_both_change_the_scores(spark):
+    polite = ["kindly", "gracious"]
+    model = fitted(spark, [(insulting(seed, [polite, INSULTS][seed % 2]), seed % 2) for seed in range(120)])
+    texts = pa.array(["zorblat " + prose(1, 7), "kindly zorblat " + prose(1, 6), prose(1, 8)])
+
+    def toxic_windows(**emptied: bytes) -> list[int]:
+        changed = replace(model, dictionaries=replace(model.dictionaries, **emptied))
+        return changed.judge(texts).field("n_toxic_windows").to_pylist()
+
+    assert (toxic_windows(), toxic_windows(ordinary=b""), toxic_windows(toxic=b"")) == ([1, 0, 0], [1, 1, 0], [0, 0, 0])
