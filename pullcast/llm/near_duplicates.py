@@ -2,12 +2,13 @@
 
 A bucket is never expanded into all its pairs. Each member is compared with the bucket's most central one, which
 connects a mass of near copies with one comparison each. Where a bucket still spans several components after that,
-its members go through an exact prefix filter, so that no link between them is lost.
+its members go through an exact prefix filter, so that no link between them is lost. Where even that would leave
+most pairs, the texts are compared as ``crowds``.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pullcast.errors import OptionError
 from pullcast.llm.arrays import blockwise, distinct_per_sequence, list_array, struct_array
 from pullcast.llm.components import connected_components
+from pullcast.llm.crowds import find_crowds, links_in_crowds
 from pullcast.llm.sketches import band_keys, sketch
 from pullcast.llm.tables import digest, lookup_table, one_per_group, stored
 from pullcast.llm.words import SHINGLE_WORDS, Words
@@ -60,7 +62,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A to Z are lower-cased, and words end at ASCII white space. A text with fewer words than a shingle is one
     shingle. A null or wordless text has none and is linked with nothing. ``kept`` says that the row has the
     component's id, so it is true for all repeats of that row. A null id is a component's only if it has no other.
-    Other columns of ``docs`` are ignored.
+    Other columns of ``docs`` are ignored, and no rows give no rows.
     """
     members = _members(docs, similarity)
     groups = members.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
@@ -75,23 +77,12 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     return one_per_group(docs, _members(docs, similarity))
 
 
-def without_copies(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One of each group of copies for each value of ``by``, so that copies cannot dominate what a model learns."""
-    return one_per_group(docs, group_copies(docs, by), by)
-
-
-def group_copies(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """``doc_id``, ``digest``, the ``carried`` columns and a ``group`` that equal texts and linked ones share."""
-    group = F.when(F.col("n_shingles") > 0, F.col("group").cast("string")).otherwise(F.hex("digest"))
-    return _members(docs, Similarity(), carried).withColumn("group", group).drop("n_shingles")
-
-
-def _members(docs: DataFrame, similarity: Similarity, carried: Sequence[str] = ()) -> DataFrame:
+def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``digest``, ``n_shingles`` and ``group`` of each row. Exact copies are one node of the graph."""
     if not 0 < similarity.percent <= 100:
         raise OptionError(f"A similarity is 1 to 100 percent, not {similarity.percent}.")
     buckets = blockwise(similarity.buckets, "n_shingles bigint, buckets array<bigint>")("text")
-    rows = docs.select("doc_id", digest(), *carried, buckets.alias("sketch")).select("*", "sketch.*").drop("sketch")
+    rows = docs.select("doc_id", digest(), buckets.alias("sketch")).select("*", "sketch.*").drop("sketch")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     copies = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     rows = rows.join(lookup_table(copies.where("n > 1")), "digest", "left").withColumn("node", F.nvl("first", "row"))
@@ -100,10 +91,9 @@ def _members(docs: DataFrame, similarity: Similarity, carried: Sequence[str] = (
     proposed = _proposed_pairs(texts)
     sets = _shingle_sets(docs, texts, proposed, similarity)
     roots = connected_components(_confirmed(proposed, sets, similarity.percent))
-    remaining = _remaining_pairs(_unsettled(proposed, roots), sets, similarity.percent)
-    if not remaining.isEmpty():
-        roots = connected_components(roots.union(_confirmed(remaining, sets, similarity.percent)))
-    return stored(_with_group(rows, roots).select("doc_id", "digest", "n_shingles", "group", *carried))
+    if remaining := _remaining_links(_unsettled(proposed, roots), sets, similarity.percent):
+        roots = connected_components(reduce(DataFrame.union, remaining, roots))
+    return stored(_with_group(rows, roots).select("doc_id", "digest", "n_shingles", "group"))
 
 
 def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -142,8 +132,19 @@ def _unsettled(proposed: DataFrame, roots: DataFrame) -> DataFrame:
     return attach(members, buckets, ["bucket"], "left_semi").select("node", "group").distinct()
 
 
-def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair of ``nodes`` from different components that a positional prefix filter cannot rule out.
+def _remaining_links(nodes: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
+    """Tables of links that join every two components in which any two of ``nodes`` are linked."""
+    prefixes, found = _prefixes(nodes, sets, percent), []
+    if (crowds := find_crowds(prefixes)) is not None:
+        members = prefixes.join(crowds, "shingle").select("node", "group", "crowd").distinct()
+        found.append(links_in_crowds(sets.join(lookup_table(members), "node"), percent))
+        prefixes = prefixes.join(crowds, "shingle", "left_anti")
+    pairs = _remaining_pairs(prefixes)
+    return found if pairs.isEmpty() else [*found, _confirmed(pairs, sets, percent)]
+
+
+def _prefixes(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles in which each node could first meet a partner, with the ``reach``: that partner's greatest size.
 
     Only shingles that occur in two components matter, and each node lists its own from the rarest on. If a pair
     first meets in a shingle, it shares at most the shingles from there to the end of either list, which limits how
@@ -155,8 +156,11 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     uses = uses.join(lookup_table(spread.where("is_mixed").drop("is_mixed")), "shingle")
     to_the_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle")).cast("bigint")
     uses = uses.withColumn("reach", F.floor(to_the_end * (100 + percent) / percent) - F.col("size")).drop("n")
-    prefixes = stored(uses.where(100 * F.col("reach") >= percent * F.col("size").cast("bigint")))
+    return stored(uses.where(100 * F.col("reach") >= percent * F.col("size").cast("bigint")))
+
 
+def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
+    """Once each, the pairs of nodes from different components that their ``prefixes`` cannot rule out."""
     # The smaller node of a pair reaches at least its own size. Its component is tested as a whole first.
     renamed = {"node": "other", "group": "other_group", "size": "other_size", "reach": "other_reach"}
     smaller = prefixes.where("reach >= size").withColumnsRenamed(renamed)
@@ -166,4 +170,4 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     may_link = "group != other_group AND other_size <= least(size, reach) AND size <= other_reach"
     promising = attach(prefixes, components, ["shingle"]).where(may_link).drop("other_size", "other_reach")
     pairs = promising.join(smaller, ["shingle", "other_group"]).where(may_link)
-    return stored(pairs.select("node", "other").distinct())
+    return stored(pairs.where("other_size < size OR other < node").select("node", "other").distinct())

@@ -3,12 +3,11 @@
 Ids may be null or repeated, so a decision names its document by ``doc_id`` and by the ``digest`` of its text.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullcast.operators.joins import broadcast_if_small
+from pullcast.operators.joins import attach, broadcast_if_small
+from pullcast.operators.positions import POSITION, has_row_index, rows_at, with_position
 from pullcast.session import shuffle_partitions
 from pullcast.sources.literals import small_table
 from pullcast.workspace import output_folder
@@ -40,12 +39,12 @@ def digest(text: Column | str = "text") -> Column:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents that no row of ``rejected`` names. It has ``digest`` and any columns of ``docs``."""
-    return _filtered(docs, lookup_table(rejected.distinct()), "left_anti")
+    return _filtered(docs, stored(rejected.distinct()), "left_anti")
 
 
 def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents that a row of ``wanted`` names. It has ``digest`` and any columns of ``docs``."""
-    return _filtered(docs, lookup_table(wanted.distinct()), "left_semi")
+    return _filtered(docs, stored(wanted.distinct()), "left_semi")
 
 
 def join_counted(rows: DataFrame, summary: DataFrame, key: str, count: str) -> DataFrame:
@@ -63,28 +62,30 @@ def join_counted(rows: DataFrame, summary: DataFrame, key: str, count: str) -> D
     return dealt.join(copied.hint("merge"), [key, "_pieces"]).drop("_pieces")
 
 
-def one_per_group(docs: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns. Null ids come last.
 
-    ``members`` is a stored table with ``doc_id``, ``digest``, ``group`` and the columns ``by`` for each row of
-    ``docs``. Rows that differ in ``by`` are in different groups.
+    ``members`` is a stored table with ``doc_id``, ``digest`` and ``group`` for each row of ``docs``.
     """
-    if by:
-        members = members.withColumn("group", F.struct("group", *by))
-    key = (*DOCUMENT_KEY, *by)
     place = F.struct(F.isnull("doc_id").alias("last"), *DOCUMENT_KEY)
     groups = members.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("size"))
     crowded = members.join(lookup_table(groups.where("size > 1")), "group")
-    rows = crowded.groupBy(*key, (place == F.col("first")).alias("is_first")).count()
-    removed = lookup_table(rows.where("NOT is_first OR count > 1"))
-    kept = _filtered(docs, removed.select(*key), "left_anti")
+    rows = crowded.groupBy(*DOCUMENT_KEY, (place == F.col("first")).alias("is_first")).count()
+    removed = stored(rows.where("NOT is_first OR count > 1"))
+    kept = _filtered(docs, removed.select(*DOCUMENT_KEY), "left_anti")
     # No key tells repeated rows apart, so all of them were removed and one has to be put back.
-    repeated = removed.where("is_first").select(*key)
+    repeated = removed.where("is_first").select(*DOCUMENT_KEY)
     if repeated.isEmpty():
         return kept
-    return kept.union(_filtered(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text", *by]))
+    return kept.union(_filtered(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _filtered(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = [docs[name].eqNullSafe(keys[name]) for name in keys.columns if name != "digest"]
-    return docs.join(keys, [digest(docs["text"]) == keys["digest"], *same], how)
+    """Stored ``keys`` are broadcast if they are few. Otherwise they meet only the positions of stored documents."""
+    measured, others = broadcast_if_small(keys), [name for name in keys.columns if name != "digest"]
+    if measured is keys and has_row_index(docs) and POSITION not in docs.columns:
+        placed = with_position(docs, "doc_id")
+        chosen = attach(placed.select(POSITION, digest(), *others), keys, keys.columns, how)
+        return rows_at(placed, chosen).drop(POSITION)
+    same = [docs[name].eqNullSafe(measured[name]) for name in others]
+    return docs.join(measured, [digest(docs["text"]) == measured["digest"], *same], how)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pullcast.llm import near_duplicates
+from pullcast.llm import crowds, near_duplicates
 from pullcast.llm.arrays import mix, offsets_of
 from pullcast.llm.components import connected_components
 from pullcast.llm.near_duplicates import Similarity, find_near_duplicates, without_near_duplicates
@@ -68,9 +68,10 @@ def test_the_prefix_filter_keeps_every_link_between_components(spark):
     sets = [set(chance.sample(range(14), chance.randint(1, 12))) for _ in range(120)]
     nodes = small_table(spark, [(node, node % 40) for node in range(120)], "node bigint, group bigint")
     table = small_table(spark, enumerate(map(sorted, sets)), "node bigint, shingles array<bigint>")
-    found = near_duplicates._confirmed(near_duplicates._remaining_pairs(nodes, table, 75), table, 75).collect()
+    pairs = near_duplicates._remaining_pairs(near_duplicates._prefixes(nodes, table, 75))
+    found = near_duplicates._confirmed(pairs, table, 75).collect()
     expected = {(a, b) for a, b in combinations(range(120), 2) if (a - b) % 40 and are_linked(sets[a], sets[b])}
-    assert expected and {tuple(sorted(pair)) for pair in found} == expected
+    assert expected and sorted(tuple(sorted(pair)) for pair in found) == sorted(expected)
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark, without_broadcasts):
@@ -84,14 +85,33 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, without_broadcasts):
     assert in_any_order(find_near_duplicates(documents(spark, rows))) == in_any_order(all_pairs_result(rows))
 
 
-def test_masses_of_near_copies_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of full sets each step of a search joins."""
+    sizes, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, sets, percent):
-        compared.append(pairs.select("node", "other").distinct().count())
+        sizes.append(pairs.select("node", "other").distinct().count())
         return confirm(pairs, sets, percent)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return sizes
+
+
+@pytest.mark.parametrize("size", [400, 800])
+def test_fillings_of_one_form_lose_no_link_and_join_few_pairs(spark, monkeypatch, compared, size):
+    monkeypatch.setattr(crowds, "TILE_TEXTS", 150)
+    monkeypatch.setattr(crowds, "_SHINGLES_AT_ONCE", 256)
+    chance, form = random.Random(size), prose(5, 300).split()
+    fillings = ((f"{word}{chance.randrange(4) * (n % 15 == 7)}" for n, word in enumerate(form)) for _ in range(size))
+    rows = list(enumerate(map(" ".join, fillings)))
+    expected = all_pairs_result(rows)
+    assert in_any_order(find_near_duplicates(documents(spark, rows))) == in_any_order(expected)
+    assert 0.3 * size < sum(kept for *_, kept in expected) < 0.95 * size
+    assert sum(compared) < 40 * size
+
+
+def test_masses_of_near_copies_and_a_common_passage_cost_few_comparisons(spark, compared):
     texts = [edited(prose(1, 200), seed, 2) for seed in range(1500)]
     texts += [f"{prose(2, 60)} {prose(seed, 30)}" for seed in range(10, 1510)]
     assert find_near_duplicates(documents(spark, enumerate(texts))).agg(F.count_if("kept")).first()[0] == 1501
