@@ -46,17 +46,19 @@ _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[%°
 class MatchRules:
     """When a document holds an item.
 
-    Runs are built from windows of ``window`` tokens. A shorter item is one window, and one below ``min_item_tokens``
-    says too little to match anything. A window with fewer than ``min_plain_words`` words outside slots would fit
-    any table of figures, so it matches only word for word. Runs need a slot consistency of ``min_consistency``,
-    and together must cover ``min_coverage`` of the item or ``enough_tokens`` of its tokens.
+    Runs are built from windows of ``window`` tokens, and a shorter item is one window. A window of fewer than
+    ``min_template_tokens`` tokens, or with fewer than ``min_plain_words`` words outside slots, would fit too much as a
+    template, so it matches only word for word. Runs need a slot consistency of ``min_consistency``, and together must
+    cover ``min_coverage`` of the item or ``enough_tokens`` of its tokens. An item below ``min_item_tokens`` occurs
+    everywhere by chance. It is not searched for, and ``unsearchable_items`` lists it.
 
     A window is common if more than ``rare_templates`` templates have it, two being made of each item. That number
     has no effect on which documents are contaminated, or on their best coverage.
     """
 
     window: int = 8
-    min_item_tokens: int = 5
+    min_item_tokens: int = 3
+    min_template_tokens: int = 5
     min_plain_words: int = 3
     min_consistency: float = 0.8
     min_coverage: float = 0.6
@@ -78,7 +80,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and the best match or nulls.
 
-    The best match has the highest coverage, then the highest item id. Other columns of ``docs`` are ignored.
+    The best match has the highest coverage, then the highest item id. Other columns of ``docs`` are ignored. No
+    documents give no rows, and with an empty benchmark all are clean.
     """
     best = F.max(F.struct("coverage", "item_id", "slot_consistency", "reparameterised")).alias("best")
     found = find_benchmark_items(docs, benchmark, rules).groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("n"), best)
@@ -92,6 +95,12 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
     return without(docs, _matches(docs, benchmark, rules, every_item=False).select(*DOCUMENT_KEY))
 
 
+def unsearchable_items(benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """``item_id``, ``text`` and ``item_tokens`` of the different items that are too short to be searched for."""
+    tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_TOKEN)).alias("item_tokens")
+    return benchmark.select("item_id", "text", tokens).where(F.col("item_tokens") < rules.min_item_tokens).distinct()
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, every_item: bool) -> DataFrame:
     """Without ``every_item``, a stand-in is listed instead of all its items, which is enough to drop a document."""
     item_windows = stored(_item_windows(benchmark, rules))
@@ -137,7 +146,7 @@ def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
     words, template = (F.slice(name, start + 1, width) for name in ("words", "template"))
     is_plain = [(width > step) & ~F.get("template", start + step).between(NUMBER, NAME) for step in range(rules.window)]
     is_telling = sum(flag.cast("int") for flag in is_plain) >= rules.min_plain_words
-    key = F.when(is_telling, F.xxhash64(template)).otherwise(F.xxhash64(words))
+    key = F.when(is_telling & (width >= rules.min_template_tokens), F.xxhash64(template)).otherwise(F.xxhash64(words))
     return windows.withColumns({"key": key, "words": words, "template": template})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pullcast.llm.alignment import align_distinct_texts, measure_documents
 from pullcast.llm.bpe import encode_documents, load_byte_pairs
 from pullcast.llm.cross_entropy import cross_entropy_difference
-from pullcast.llm.decontamination import flag_contaminated
+from pullcast.llm.decontamination import flag_contaminated, unsearchable_items
 from pullcast.llm.extraction import extract_main_text
 from pullcast.llm.inputs import is_held_out, read_corpus, training_labels
 from pullcast.llm.line_dedup import LineRule, remove_common_lines
@@ -25,6 +25,7 @@ from pullcast.llm.token_pairs import load_tokenizer_pair
 from pullcast.llm.toxicity import fit_toxicity, score_toxicity
 from pullcast.llm.warc import read_archive, write_archive
 from pullcast.llm.word_pieces import build_automaton, count_word_pieces, read_pieces
+from pullcast.sources.reports import write_reports
 from pullcast.workspace import output_folder
 
 
@@ -42,9 +43,14 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Say of every document whether it holds a benchmark item, even with other numbers, names or units."""
-    return flag_contaminated(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+def benchmark_leaks(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, even with other numbers, names or units.
+
+    The report ``unsearchable_items`` lists the items that are too short to be told from chance.
+    """
+    benchmark, output = read_corpus(spark, folder, "benchmark"), output_folder(spark, output, "benchmark_leaks")
+    write_reports(spark, output, {"unsearchable_items": lambda: unsearchable_items(benchmark)})
+    return flag_contaminated(read_corpus(spark, folder, "documents"), benchmark)
 
 
 def token_counts(spark: SparkSession, folder: str, *, vocabulary: str | None = None) -> DataFrame:

@@ -1,11 +1,23 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
+from itertools import product
 
 import pytest
 
-from pullcast.llm.decontamination import MatchRules, find_benchmark_items, flag_contaminated, without_contaminated
+from pullcast.llm.decontamination import (
+    NUMBER_WORDS,
+    OTHER_UNITS,
+    UNIT_NAMES,
+    MatchRules,
+    find_benchmark_items,
+    flag_contaminated,
+    unsearchable_items,
+    without_contaminated,
+)
 from pullcast.sources.literals import small_table
 from tests.llm.texts import documents, in_any_order, odd_rows, prose, with_clashing_columns
 
@@ -22,6 +34,7 @@ ITEMS = [
     (5, prose(77, 60)),
     (6, "of the"),
     (7, None),
+    (8, "Who first climbed Torvane?"),
     (None, prose(78, 20)),
 ]
 # A passage, and the item and whether it is reparameterised, or None if the passage is clean.
@@ -38,6 +51,8 @@ CASES = {
     "the same figures": (FIGURES, (3, False)),
     "other figures": (" ".join(map(str, range(100, 130))), None),
     "a short item": ("what colour is the quiet moon?", (4, False)),
+    "a four-word item": ("who first climbed torvane", (8, False)),
+    "a four-word item with another name": ("Who first climbed Belmark?", None),
     "a long excerpt": (" ".join(prose(77, 60).split()[10:35]), (5, False)),
     "a shared phrase": (" ".join(prose(77, 60).split()[10:20]), None),
     "an item without an id": (prose(78, 20), (None, False)),
@@ -61,6 +76,57 @@ def test_copies_are_found_with_consistent_values_only(spark, items, request, pla
     assert dict(zip(CASES, outcomes)) == {name: outcome for name, (_, outcome) in CASES.items()}
 
 
+def plain_coverage(text: str, item: str, has_names: bool) -> float:
+    """The share of an item of at least eight tokens that lies in consistent runs, by comparing all windows."""
+    units = {*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *OTHER_UNITS}
+
+    def slot(token: str, names: bool) -> str | None:
+        if token.isdigit() or token.lower() in NUMBER_WORDS:
+            return "<number>"
+        return "<unit>" if token.lower() in units else "<name>" if names and token.istitle() else None
+
+    def windows(words: list[str], names: bool) -> list[list[str]]:
+        runs = [words[start : start + 8] for start in range(len(words) - 7)]
+        telling = [sum(not slot(word, names) for word in run) >= 3 for run in runs]
+        return [[is_own and slot(word, names) or word.lower() for word in run] for run, is_own in zip(runs, telling)]
+
+    words, asked, places = re.findall(r"\w+", text), re.findall(r"\w+", item), defaultdict(set)
+    pairs = product(enumerate(windows(words, True)), enumerate(windows(asked, has_names)))
+    for (start, seen), (item_start, wanted) in pairs:
+        if seen == wanted:
+            places[start - item_start].update(range(item_start, item_start + 8))
+    covered = set()
+    for shift, own in places.items():
+        fills = {(asked[place].lower(), words[place + shift].lower()) for place in own if slot(asked[place], has_names)}
+        if all(len(set(side)) >= 0.8 * len(fills) for side in zip(*fills)):
+            covered |= own
+    return len(covered) / len(asked) if len(covered) >= min(0.6 * len(asked), 20) else 0
+
+
+def test_random_rewordings_match_as_in_a_plain_version_and_ties_go_to_the_highest_item(spark):
+    chance = random.Random(4)
+
+    def question() -> str:
+        name, number, unit = (partial(chance.choice, values) for values in (["Al", "Bo"], [2, "ten"], ["km", "feet"]))
+        return QUESTION.format(name(), number(), unit(), name(), number(), unit(), name(), name())
+
+    items = [question() for _ in range(6)] * 2
+    texts = [" ".join(word for word in question().split() if chance.random() > 0.04) for _ in range(120)]
+    docs = documents(spark, enumerate(texts))
+    found = flag_contaminated(docs, small_table(spark, enumerate(items), "item_id bigint, text string"))
+    expected = []
+    for doc_id, text in enumerate(texts):
+        shares = [max(plain_coverage(text, item, has_names) for has_names in (True, False)) for item in items]
+        matches = [(share, item_id) for item_id, share in enumerate(shares) if share]
+        expected.append((doc_id, len(matches), *max(matches, default=(None, None))))
+    assert sorted(found.select("doc_id", "n_items", "coverage", "item_id").collect()) == expected
+    assert 10 < sum(row[1] > 0 for row in expected) < 110
+
+
+def test_items_that_are_too_short_to_search_for_are_listed(items):
+    assert sorted(unsearchable_items(items).collect()) == [(6, "of the", 2), (7, None, 0)]
+
+
 def test_what_many_items_share_loses_no_link_and_changes_no_verdict(spark):
     long_lead, short_lead = prose(80, 24), prose(81, 12)
     sums = "a crate holds {} pears and a basket holds {} plums so how many pears are left if {} of them are eaten"
