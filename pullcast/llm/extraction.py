@@ -8,33 +8,36 @@ A large host is dealt into shards of bounded size. A substring on a tenth of a h
 pages of at least one shard (Savasere et al. 1995). So the shards only propose substrings, which are then counted
 over the whole host, and the result does not depend on the size of a shard.
 
-The template of a small section may be on a single page of every shard. So long substrings are also counted
-directly: the suffixes of all pages are dealt out by the hash of their first tokens, which brings equal ones together.
+The template of a small section may be on a single page of every shard. So each shard's suffix array also counts the
+pages of all its long substrings. Those counts travel in packed runs, and are added up by ranges of their hashes.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, compress, groupby, pairwise, starmap
+from itertools import chain, compress, groupby, pairwise, starmap, zip_longest
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from pullcast.llm.arrays import look_up, mix, owners_of, ranges, sums, text_blocks
-from pullcast.llm.markup import Block, page_blocks
-from pullcast.llm.suffix_arrays import shared_substrings
+from pullcast.llm.arrays import look_up, mix, offsets_of, owners_of, ranges, sizes_of, sums, text_blocks
+from pullcast.llm.count_runs import added_up, as_runs
+from pullcast.llm.markup import HEADING_TAGS, Block, page_blocks, weight
+from pullcast.llm.suffix_arrays import shared_substrings, substring_counts
 from pullcast.llm.tables import lookup_table
 from pullcast.llm.words import Words, window_hashes
-from pullcast.operators.joins import attach
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PARSED = (
-    "page_id bigint, url string, host string, spread bigint, stream string, places array<int>, is_declared boolean"
+    "page_id bigint, url string, host string, spread bigint, stream string, places array<int>, articles array<int>,"
+    " outskirts array<int>, is_declared boolean"
 )
+# A range of hashes gets about as many substrings as so many shards have.
+_SHARDS_PER_RANGE = 16
 # With fewer pages in a shard, the required share would be a single page and everything would be proposed.
 _PAGES_PER_PROPOSAL = 4
 
@@ -50,7 +53,8 @@ class Repetition:
     html make a shard.
 
     Outside the article's body, a substring of ``long_tokens`` needs no share of the host. It is enough that
-    ``long_min_pages`` different pages have it. A page that declares its article has no say: only that is read.
+    ``long_min_pages`` different pages have it. In a declared article, the headings and the blocks that are placed like
+    most of its text are the body, and have no say in that.
     """
 
     min_tokens: int = 5
@@ -70,7 +74,7 @@ def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> Dat
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
     order by an empty line. Null html, and a page without main text, give an empty text. A declared article that
     would lose every block is taken for a near copy of others and stays whole. Pages without a host are compared
-    with none. Repeated rows stay repeated, and other columns are ignored.
+    with none. Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
     host = F.regexp_extract(F.lower(F.nvl("url", F.lit(""))), _HOST, 1)
     rows = pages.select(F.col("page_id").cast("bigint"), "url", host.alias("host"), F.col("html").alias("text"))
@@ -82,14 +86,10 @@ def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> Dat
     def for_all_shards(per_host: DataFrame) -> DataFrame:
         return per_host.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
 
-    def beside_shards(found: DataFrame):
-        # Both sides derive from the same rows, and renaming gives this one columns of its own.
-        return sharded.groupBy("host", "shard").cogroup(found.toDF(*found.columns).groupBy("host", "shard"))
-
     proposed = sharded.groupBy("host", "shard").applyInArrow(
         lambda shard: _propose(rules, shard), "host string, shards bigint, substring bigint"
     )
-    counted = beside_shards(for_all_shards(proposed.distinct())).applyInArrow(
+    counted = _beside(sharded, for_all_shards(proposed.distinct())).applyInArrow(
         lambda shard, substrings: _count_pages(rules, shard, substrings),
         "host string, substring bigint, pages bigint, lowest bigint, highest bigint",
     )
@@ -99,7 +99,7 @@ def extract_main_text(pages: DataFrame, rules: Repetition = Repetition()) -> Dat
     is_frequent = (F.col("pages") >= rules.min_pages) & (100 * F.col("pages") >= rules.percent * F.col("host_pages"))
     frequent = for_all_shards(totals.join(hosts, "host").where(F.col("pages_differ") & is_frequent))
     boilerplate = frequent.unionByName(_long_repeats(sharded, rules), allowMissingColumns=True)
-    return beside_shards(boilerplate).applyInArrow(
+    return _beside(sharded, boilerplate).applyInArrow(
         lambda shard, substrings: _keep_unique(rules, shard, substrings), "page_id bigint, url string, text string"
     )
 
@@ -115,38 +115,58 @@ def _compared_hosts(rows: DataFrame, rules: Repetition) -> DataFrame:
 
 def _long_repeats(sharded: DataFrame, rules: Repetition) -> DataFrame:
     """Each ``long_substring`` that enough different pages of a ``host`` have, for every ``shard`` that it is in."""
-    uses = sharded.groupBy("host", "shard").applyInArrow(
-        lambda shard: _list_long(rules, shard), "host string, shard bigint, long_substring bigint, print bigint"
+    prints = sharded.groupBy("host", "shard").applyInArrow(_fingerprints, "host string, shard bigint, print bigint")
+    # Copies of a page lie in many shards, and count in just one of them.
+    counting = prints.groupBy("host", "print").agg(F.min("shard").alias("shard"))
+    runs = _beside(sharded, counting).applyInArrow(
+        lambda shard, own: _count_long(rules, shard, own), "range bigint, run binary, host string, shard bigint"
+    )
+    return runs.groupBy("host", "range").applyInArrow(
+        lambda own: _frequent_long(rules, own), "host string, shard bigint, long_substring bigint"
     )
-    key = ["host", "long_substring"]
-    counts = uses.groupBy(*key).agg(F.count_distinct("print").alias("pages"))
-    repeats = counts.where(F.col("pages") >= rules.long_min_pages).select(*key)
-    return attach(uses.drop("print"), repeats, key, "left_semi").distinct()
+
+
+def _beside(sharded: DataFrame, found: DataFrame) -> PandasCogroupedOps:
+    # Both sides derive from the same rows, and renaming gives this one columns of its own.
+    return sharded.groupBy("host", "shard").cogroup(found.toDF(*found.columns).groupBy("host", "shard"))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A page's stream has a line for each block: an opening token, the words, and a closing token."""
     repeats: Counter[int] = Counter()
     for block in text_blocks(batches):
-        spreads, streams, places, declared = [], [], [], []
+        spreads, streams, declared = [], [], []
+        lists: dict[str, list[list[int]]] = {"places": [], "articles": [], "outskirts": []}
         for spread, page in zip(block["spread"].to_pylist(), block["text"].to_pylist()):
             found, is_declared = page_blocks(page or "")
             # Repeats of a row are numbered, which spreads them over shards in the same way in every attempt.
             repeats[spread] += 1
             spreads.append(spread ^ repeats[spread])
-            streams.append("".join(f"<{tag} {text} >\n" for tag, text, _ in found))
+            streams.append("".join(f"<{own.tag} {own.text} >\n" for own in found))
             numbers: dict[int, int] = {}
-            places.append([numbers.setdefault(place, len(numbers)) for _, _, place in found])
+            lists["places"].append([numbers.setdefault(own.place, len(numbers)) for own in found])
+            lists["articles"].append([] if is_declared else [own.article for own in found])
+            lists["outskirts"].append(_outskirts(found) if is_declared else list(range(len(found))))
             declared.append(is_declared)
-        own = {name: block[name] for name in ("page_id", "url", "host")} | {"spread": spreads, "stream": streams}
-        yield pa.record_batch({**own, "places": pa.array(places, pa.list_(pa.int32())), "is_declared": declared})
+        columns = {name: block[name] for name in ("page_id", "url", "host")} | {"spread": spreads, "stream": streams}
+        columns |= {name: pa.array(own, pa.list_(pa.int32())) for name, own in lists.items()}
+        yield pa.record_batch({**columns, "is_declared": declared})
+
+
+def _outskirts(article: list[Block]) -> list[int]:
+    """The numbers of the blocks of a declared article that lie outside its body."""
+    sizes: Counter[int] = Counter()
+    for block in article:
+        sizes[block.place] += len(block.text) * (block.tag not in HEADING_TAGS)
+    body = max(sizes, key=sizes.get)
+    return [number for number, block in enumerate(article) if block.place != body and block.tag not in HEADING_TAGS]
 
 
 class _Shard:
     """The tokens of a shard's pages, and the hash of every substring that lies within one page."""
 
     def __init__(self, pages: pa.Table, length: int):
-        self.words = Words(pages["stream"].combine_chunks())
+        self.words, self._outskirts = Words(pages["stream"].combine_chunks()), pages["outskirts"].combine_chunks()
         self.tokens, self.length = self.words.hashes(), length
         self.starts = ranges(self.words.offsets[:-1], np.maximum(self.words.counts - length + 1, 0))
         self.substrings = window_hashes(self.tokens, length)
@@ -161,20 +181,61 @@ class _Shard:
         covered[self.occurrences(substrings)[:, None] + np.arange(self.length)] = True
         return covered
 
+    def block_offsets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block's tokens start, and where each page's blocks do."""
+        blocks = np.append(0, np.flatnonzero(self.words.data[self.words.ends] == ord("\n")) + 1)
+        return blocks, np.searchsorted(blocks, self.words.offsets)
+
+    def in_outskirts(self) -> np.ndarray:
+        """Whether each token lies outside the body of a declared article."""
+        blocks, pages = self.block_offsets()
+        is_outside = np.zeros(len(blocks) - 1, bool)
+        is_outside[pages[:-1].repeat(sizes_of(self._outskirts)) + self._outskirts.flatten().to_numpy()] = True
+        return is_outside.repeat(np.diff(blocks))
+
     def fingerprints(self) -> np.ndarray:
         """A hash of each page, which copies share."""
         places = ranges(np.zeros_like(self.words.counts), self.words.counts)
         return sums(mix(self.tokens + places), self.words.offsets)
 
 
-def _list_long(rules: Repetition, pages: pa.Table) -> pa.Table:
-    """Every long substring of the compared pages that declare no article, beside its page's fingerprint."""
-    pages = pages.filter(pc.and_not(pc.is_valid(pages["shards"]), pages["is_declared"]))
+def _with_outskirts(pages: pa.Table) -> pa.Table:
+    return pages.filter(pc.and_(pc.is_valid(pages["shards"]), pc.greater(pc.list_value_length(pages["outskirts"]), 0)))
+
+
+def _fingerprints(pages: pa.Table) -> pa.Table:
+    pages = _with_outskirts(pages)
+    return pages.select(["host", "shard"]).append_column("print", [_Shard(pages, 1).fingerprints()])
+
+
+def _count_long(rules: Repetition, pages: pa.Table, counting: pa.Table) -> pa.Table:
+    """Runs of all long substrings outside bodies, each with the number of ``counting`` pages that have it."""
+    if not (pages := _with_outskirts(pages)):
+        return pa.table({})
     shard = _Shard(pages, rules.long_tokens)
-    owners = owners_of(shard.words.offsets)[shard.starts]
-    uses = pages.select(["host", "shard"]).take(owners)
-    uses = uses.append_column("long_substring", [shard.substrings[shard.starts]])
-    return uses.append_column("print", [shard.fingerprints()[owners]])
+    prints, firsts = np.unique(shard.fingerprints(), return_index=True)
+    counts_here = np.isin(np.arange(len(pages)), firsts[np.isin(prints, counting["print"].to_numpy())])
+
+    def substrings(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_read = shard.in_outskirts() & chosen.repeat(shard.words.counts)
+        tokens, offsets = shard.tokens[is_read], offsets_of(sums(is_read, shard.words.offsets))
+        starts, holders = substring_counts(tokens, offsets, rules.long_tokens)
+        return window_hashes(tokens, rules.long_tokens)[starts], holders
+
+    (counted, holders), (of_copies, _) = substrings(counts_here), substrings(~counts_here)
+    keys = np.union1d(counted, of_copies)
+    counts = np.zeros((len(keys), 1), np.int64)
+    counts[np.searchsorted(keys, counted), 0] = holders
+    runs = as_runs(keys, counts, -(-pages["shards"][0].as_py() // _SHARDS_PER_RANGE))
+    sender = pages.select(["host", "shard"]).take(np.zeros(len(runs), np.int64))
+    return runs.append_column("host", sender["host"]).append_column("shard", sender["shard"])
+
+
+def _frequent_long(rules: Repetition, runs: pa.Table) -> pa.Table:
+    keys, pages, offsets = added_up(runs["run"].to_pylist(), 1)
+    is_frequent = pages[:, 0] >= rules.long_min_pages
+    senders = runs.select(["host", "shard"]).take(owners_of(offsets)[is_frequent])
+    return senders.append_column("long_substring", [keys[is_frequent]])
 
 
 def _propose(rules: Repetition, pages: pa.Table) -> pa.Table:
@@ -202,8 +263,7 @@ def _count_pages(rules: Repetition, pages: pa.Table, proposed: pa.Table) -> pa.T
 
 def _keep_unique(rules: Repetition, pages: pa.Table, boilerplate: pa.Table) -> pa.Table:
     shard = _Shard(pages, rules.min_tokens)
-    block_offsets = np.append(0, np.flatnonzero(shard.words.data[shard.words.ends] == ord("\n")) + 1)
-    page_offsets = np.searchsorted(block_offsets, shard.words.offsets)
+    block_offsets, page_offsets = shard.block_offsets()
 
     long_repeats = boilerplate["long_substring"].drop_null()
     boilerplate = boilerplate.filter(pc.is_valid(boilerplate["substring"]))
@@ -219,12 +279,16 @@ def _keep_unique(rules: Repetition, pages: pa.Table, boilerplate: pa.Table) -> p
     unique = unique_blocks(counts > 0, in_long_repeat)
     rare, uncommon = unique_blocks(counts > 0), unique_blocks(is_pervasive)
     in_article = unique_blocks(is_pervasive & (counts >= rules.article_min_pages))
+    seldom_repeated = unique_blocks(counts < 0, in_long_repeat)
     texts = []
     for page, own in zip(pages.to_pylist(), starmap(slice, pairwise(page_offsets))):
-        blocks = [line[1:].removesuffix(" >").split(" ", 1) for line in page["stream"].split("\n")[:-1]]
-        blocks = [Block(tag, text, place) for (tag, text), place in zip(blocks, page["places"])]
+        lines = [line[1:].removesuffix(" >").split(" ", 1) for line in page["stream"].split("\n")[:-1]]
+        blocks = [Block(*line, *where) for line, *where in zip_longest(lines, page["places"], page["articles"])]
         if page["is_declared"]:
-            kept = list(compress(blocks, in_article[own])) or blocks
+            stays = in_article[own]
+            for number in page["outskirts"]:
+                stays[number] &= seldom_repeated[own.start + number]
+            kept = list(compress(blocks, stays)) or blocks
         else:
             kept = _unique_runs(blocks, unique[own], rare[own], uncommon[own])
         texts.append("\n\n".join(block.text for block in kept))
@@ -237,18 +301,25 @@ def _unique_runs(blocks: list[Block], unique: list[bool], rare: list[bool], unco
     The body is all blocks placed like the longest stretch of unique text, and it loses only pervasive blocks. A run
     that boilerplate cuts off from it, such as the comments under their heading, is not part of the article. A page
     without a unique block is taken for a near copy of others, and its ``rare`` blocks count as unique.
+
+    If the body lies in article elements, only those and the headline count. If not, they are teasers or comments.
     """
     if not any(uncommon):
         return []
     unique = unique if any(unique) else rare
-    stretches = [list(numbers) for _, numbers in groupby(range(len(blocks)), lambda number: blocks[number].place)]
-
-    def weight(stretch: list[int]) -> list[int]:
-        return [sum(len(blocks[number].text) for number in stretch if flags[number]) for flags in (unique, uncommon)]
-
-    body = blocks[max(stretches, key=weight)[0]].place
-    stays = [(uncommon if block.place == body else unique)[number] for number, block in enumerate(blocks)]
-    runs = [[block for block, _ in run] for is_kept, run in groupby(zip(blocks, stays), itemgetter(1)) if is_kept]
+    places = groupby(range(len(blocks)), lambda number: (blocks[number].place, blocks[number].article))
+
+    def unique_text(stretch: list[int]) -> list[int]:
+        return [weight(blocks[number] for number in stretch if flags[number]) for flags in (unique, uncommon)]
+
+    first = blocks[max((list(numbers) for _, numbers in places), key=unique_text)[0]]
+    body = first.place
+    judged = [
+        (block, (uncommon if block.place == body else unique)[number])
+        for number, block in enumerate(blocks)
+        if bool(block.article) == bool(first.article) or (block.tag, block.article) == ("h1", 0)
+    ]
+    runs = [[block for block, _ in run] for is_kept, run in groupby(judged, itemgetter(1)) if is_kept]
     of_body = [number for number, run in enumerate(runs) if any(block.place == body for block in run)]
     headline = next((number for number, run in enumerate(runs) if any(block.tag == "h1" for block in run)), 0)
     return list(chain(*runs[min(headline, of_body[0]) : of_body[-1] + 1]))

@@ -2,13 +2,14 @@
 
 A linear pass over the tags, which forgives unclosed and stray ones. Some sites put the whole page in a form, or in
 an element with a class such as "content-sidebar-wrap". Such a page is read once more without believing that label.
+Inside the main part, a name counts as a label only if it says nothing else: "share-buttons" does, "related-work" not.
 """
 
 import html
 import re
 import zlib
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 # Elements by their part in HTML: those that start a block, that have no content, and whose content is not text.
@@ -28,9 +29,18 @@ FURNITURE_WORDS = set(
 )
 # Words in the classes and ids of elements that hold the article, perhaps beside furniture.
 LAYOUT_WORDS = set("article container content entry layout main page post site story wrap wrapper".split())
-# Outside a declared article, a block with more than this share of its characters in links is navigation.
+# Words that say where or in what form furniture stands, and not what a text is about.
+QUALIFIER_WORDS = LAYOUT_WORDS | set(
+    """area articles bar block bottom box button buttons form icons inline item items left link links list posts right
+    section signup slot stories thread tools top unit widget""".split()
+)
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+CODE_TAGS = {"code", "pre"}
+# A block with more than this share of its characters in links is navigation, unless it is a paragraph of a text.
 MAX_LINK_SHARE = 0.7
 
+# Article elements without the headline must have so many times the text of the rest to be the article for certain.
+_ARTICLE_LEAD = 10
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|({'|'.join(RAW_TAGS)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -45,11 +55,15 @@ _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
 
 class Block(NamedTuple):
-    """Blocks have the same ``place`` if the same tags and classes lead to them, like the paragraphs of one text."""
+    """Blocks have the same ``place`` if the same tags and classes lead to them, like the paragraphs of one text.
+
+    ``article`` tells apart the outermost article elements of a page, and is 0 outside them.
+    """
 
     tag: str
     text: str
     place: int
+    article: int = 0
 
 
 class _Element(NamedTuple):
@@ -57,41 +71,47 @@ class _Element(NamedTuple):
     block_tag: str = "body"
     is_furniture: bool = False
     is_link: bool = False
-    # 1 inside the main part of the page and 2 inside an article.
-    standing: int = 0
+    is_code: bool = False
+    is_main: bool = False
+    article: int = 0
     place: int = 0
     # The number of the innermost tag around it that is labelled as furniture but might wrap the article, or -1.
     suspect: int = -1
 
 
 def page_blocks(page: str) -> tuple[list[Block], bool]:
-    """The blocks that may be main text, and whether the page declares them to be its article or main part.
+    """The blocks that may be main text, and whether they are the article that the page declares.
 
-    If no article is declared outside furniture, a label is not believed where it would hide the headline together
-    with a declared article or with most of the text.
+    If neither an article nor a main part stands outside furniture, a label is not believed where it would hide the
+    headline together with a declared article or with most of the text.
     """
-    blocks, is_declared, wrappers = _read(page, ())
-    if wrappers and not is_declared:
-        unwrapped, has_article, _ = _read(page, wrappers)
-        if has_article or sum(len(block.text) for block in unwrapped) > 2 * sum(len(block.text) for block in blocks):
+    found, wrappers = _read(page, ())
+    blocks, is_declared = _candidates(found)
+    if wrappers and not is_declared and not any(element.is_main for element, _ in found):
+        unwrapped, has_article = _candidates(_read(page, wrappers)[0])
+        if has_article or weight(unwrapped) > 2 * weight(blocks):
             return unwrapped, has_article
     return blocks, is_declared
 
 
-def _read(page: str, wrappers: Collection[int]) -> tuple[list[Block], bool, set[int]]:
-    """``page_blocks`` without the labels of the tags numbered ``wrappers``, and the suspects around the headline."""
+def weight(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _read(page: str, wrappers: Collection[int]) -> tuple[list[tuple[_Element, Block]], set[int]]:
+    """The blocks if the labels of the tags numbered ``wrappers`` are ignored, and the suspects around the headline."""
     open_elements, open_tags = [_Element()], Counter()
     outer_suspects: dict[int, int] = {}
     headline_suspect = -1
-    found: list[tuple[int, Block]] = []
+    found: list[tuple[_Element, Block, bool]] = []
     pieces: list[tuple[str, _Element]] = []
 
     def end_block() -> None:
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             element = pieces[0][1]
             linked = sum(len(piece.strip()) for piece, inside in pieces if inside.is_link)
-            if element.standing == 2 or element.block_tag == "h1" or linked <= MAX_LINK_SHARE * len(text):
-                found.append((element.standing, Block(element.block_tag, text, element.place)))
+            is_text = bool(element.article) or element.block_tag == "h1" or linked <= MAX_LINK_SHARE * len(text)
+            found.append((element, Block(element.block_tag, text, element.place, element.article), is_text))
         pieces.clear()
 
     def close(tag: str) -> None:
@@ -127,39 +147,66 @@ def _read(page: str, wrappers: Collection[int]) -> tuple[list[Block], bool, set[
     while headline_suspect >= 0:
         suspects.add(headline_suspect)
         headline_suspect = outer_suspects[headline_suspect]
-    return *_best_declared(found), suspects
+    prose = {block.place for element, block, is_text in found if block.tag == "p" and (is_text or element.is_main)}
+    return [(element, block) for element, block, is_text in found if is_text or block.place in prose], suspects
 
 
-def _best_declared(found: list[tuple[int, Block]]) -> tuple[list[Block], bool]:
-    """The article's blocks, else the main part's, else all. A headline that stands before them is theirs too."""
-    best = max((standing for standing, _ in found), default=0)
-    blocks = [block for standing, block in found if standing == best]
-    if best and all(block.tag != "h1" for block in blocks):
-        first = next(place for place, (standing, _) in enumerate(found) if standing == best)
-        blocks = [block for _, block in found[:first] if block.tag == "h1"][-1:] + blocks
-    return blocks, best > 0
+def _candidates(found: list[tuple[_Element, Block]]) -> tuple[list[Block], bool]:
+    """The declared article, else the main part, else all blocks. A headline that stands before them is theirs too.
+
+    Teasers and comments are article elements as well. So these are believed only if one has the only headline, or if
+    they hold nearly all the text.
+    """
+    everything = [block for _, block in found]
+    blocks = [block for element, block in found if element.is_main] or everything
+    headlined = {block.article for block in blocks if block.tag == "h1"}
+    articles = [block for block in blocks if block.article]
+    if len(headlined) == 1 and 0 not in headlined:
+        declared = [block for block in articles if block.article in headlined]
+    else:
+        others = (block for block in blocks if not block.article and block.tag != "h1")
+        declared = articles if weight(articles) > _ARTICLE_LEAD * weight(others) else []
+    blocks = declared or blocks
+    if blocks and all(block.tag != "h1" for block in blocks):
+        blocks = [block for block in everything[: everything.index(blocks[0])] if block.tag == "h1"][-1:] + blocks
+    return blocks, bool(declared)
 
 
 def _opened(parent: _Element, tag: str, attributes: str, number: int, is_wrapper: bool) -> _Element:
-    words, is_hidden, role = set(), False, None
+    values: dict[str, str] = {}
     if attributes and tag not in ("html", "body") and (tag in BLOCK_TAGS or not parent.is_furniture):
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        role = values.get("role")
-        names = _DESCRIBING_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-        words = set(re.findall("[a-z]+", names))
-        is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    if tag == "main" or role == "main":
-        return _Element(tag, tag, is_hidden, False, max(parent.standing, 1))
-    standing = 2 if tag == "article" else parent.standing
-    # Inside an article, a header holds the headline.
-    is_page_header = (tag == "header" or "header" in words) and standing < 2
-    is_labelled = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    is_hidden = bool(values) and ("hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))))
+    if tag == "main" or values.get("role") == "main":
+        return _Element(tag, tag, is_hidden, is_main=True, article=parent.article)
+    article = parent.article or number * (tag == "article")
+    words, labels = _names(parent, tag, values) if values else (set(), set())
+    # Inside an article or the main part, a header holds the headline.
+    is_page_header = (tag == "header" or "header" in labels) and not (article or parent.is_main)
+    is_labelled = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(labels)
     is_furniture = parent.is_furniture or is_hidden or is_page_header or is_labelled and not is_wrapper
     suspect = number if is_labelled and _might_wrap(tag, words) else parent.suspect
     block_tag, place = parent.block_tag, parent.place
     if tag in BLOCK_TAGS:
         block_tag, place = tag, zlib.crc32(" ".join([tag, *sorted(words)]).encode(), place)
-    return _Element(tag, block_tag, is_furniture, parent.is_link or tag == "a", standing, place, suspect)
+    is_link, is_code = parent.is_link or tag == "a", parent.is_code or tag in CODE_TAGS
+    return _Element(tag, block_tag, is_furniture, is_link, is_code, parent.is_main, article, place, suspect)
+
+
+def _names(parent: _Element, tag: str, values: dict[str, str]) -> tuple[set[str], set[str]]:
+    """The words of an element's classes, role and id, and those of them that may label it.
+
+    The ids of headings and sections repeat their titles, and the classes inside code name its syntax.
+    """
+    words, labels = set(), set()
+    for attribute in ("class", "role", "id"):
+        is_doubtful = parent.is_main or parent.article or (attribute, tag) == ("id", "section")
+        for name in _DESCRIBING_CLASS.sub("", values.get(attribute, "")).split():
+            words.update(own := set(re.findall("[a-z]+", name)))
+            is_title = attribute == "id" and tag in HEADING_TAGS
+            if not (parent.is_code or is_title or is_doubtful and own - FURNITURE_WORDS - QUALIFIER_WORDS):
+                labels |= own
+    return words, labels
 
 
 def _might_wrap(tag: str, words: set[str]) -> bool:

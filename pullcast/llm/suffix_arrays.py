@@ -22,7 +22,13 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 
 def shared_substrings(tokens: np.ndarray, offsets: np.ndarray, length: int, min_sequences: int) -> np.ndarray:
-    """One start in ``tokens`` for each substring of ``length`` tokens that ``min_sequences`` sequences have.
+    """One start in ``tokens`` for each substring of ``length`` tokens that ``min_sequences`` sequences have."""
+    starts, sequences = substring_counts(tokens, offsets, length)
+    return starts[sequences >= min_sequences]
+
+
+def substring_counts(tokens: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start in ``tokens`` for each different substring of ``length`` tokens, and how many sequences have it.
 
     Suffixes with a common prefix are neighbours in the array, so each such substring is one interval of it. A
     longer repeat is found as the overlapping substrings that it consists of.
@@ -35,4 +41,4 @@ def shared_substrings(tokens: np.ndarray, offsets: np.ndarray, length: int, min_
         starts_interval |= np.diff(symbols[suffixes + step], prepend=-1) != 0
     visits = np.sort((np.cumsum(starts_interval) - 1) * len(offsets) + owners[suffixes])
     sequences = np.bincount(visits[np.diff(visits, prepend=-1) != 0] // len(offsets))
-    return suffixes[starts_interval][sequences >= min_sequences]
+    return suffixes[starts_interval], sequences

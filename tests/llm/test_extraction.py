@@ -1,5 +1,6 @@
 """All pages here are made up for the tests, and some are broken on purpose."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pullcast.llm import jobs
 from pullcast.llm.arrays import offsets_of
 from pullcast.llm.extraction import Repetition, extract_main_text
 from pullcast.llm.markup import page_blocks
@@ -63,6 +65,87 @@ def test_a_label_around_the_whole_article_is_not_believed(page, expected):
     assert [block.text for block in page_blocks(page)[0]] == expected
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ('<article><h1>T</h1><section id="related-work"><p>x</section><div class="related-posts">r</div>', ["T", "x"]),
+        ('<article><h2 id="social-impact">S</h2><h2 id="cookies">C</h2><ul class="share-buttons"><li>s', ["S", "C"]),
+        ('<pre><code>a <span class="hljs-comment">b</span> <span class="token comment">c</span>', ["a b c"]),
+        ('<main><header><h1>T</h1></header><p><a href="/">a long link</a>.<ul><li><a>menu', ["T", "a long link."]),
+        ("<div><p>x<p><a>a long link</a></div><p><a>home</a>", ["x", "a long link"]),
+        ("<article><h1>T</h1><p>x</article><article><h2>Next</h2><p>a longer teaser</article>", ["T", "x"]),
+    ],
+    ids=range(6),
+)
+def test_text_that_only_looks_like_furniture_stays(page, expected):
+    assert [block.text for block in page_blocks(page)[0]] == expected
+
+
+def test_the_body_is_chosen_by_its_unique_text_where_article_elements_are_in_doubt(spark):
+    imprint = prose(900, 200)
+    layouts = {
+        "teaser": "<main><h1>{}</h1><p>{}</p><article><h2>Read next</h2><p>{}</p></article></main>",
+        "comment": "<div><h1>{}</h1><p>{}</p></div><article><p>{}</p></article>",
+        "brief": f"<h1>{{}}</h1><article><p>{{}}</p></article><div>{{}}</div><center>{imprint}</center>",
+    }
+    parts = [(prose(number, 4), prose(100 + number, 40), prose(200 + number, 9)) for number in range(5)]
+    rows = [(n, f"http://{host}/", html.format(*own)) for host, html in layouts.items() for n, own in enumerate(parts)]
+    expected = [(number, url, "\n\n".join(parts[number][:2])) for number, url, _ in rows]
+    assert in_any_order(extract_main_text(pages(spark, rows))) == in_any_order(expected)
+
+
+def brute_force(blocks_by_page: list[list[tuple[str, str]]], is_declared: bool) -> list[str]:
+    """For the pages of one host, each a headline, paragraphs and then other blocks, by counting every substring."""
+    streams = [tuple(" ".join(f"<{tag} {text} >" for tag, text in blocks).split()) for blocks in blocks_by_page]
+
+    def runs(stream: tuple, length: int) -> list[tuple]:
+        return list(zip(*(stream[step:] for step in range(length))))
+
+    def covered(stream: tuple, counts: Counter, length: int, least: float) -> set[int]:
+        starts = (start for start, run in enumerate(runs(stream, length)) if counts[run] >= least)
+        return {start + step for start in starts for step in range(length)}
+
+    short = Counter(run for stream in streams for run in set(runs(stream, 5)))
+    outskirts = (stream[(*stream, "<div").index("<div") :] if is_declared else stream for stream in set(streams))
+    long, texts = Counter(run for stream in outskirts for run in set(runs(stream, 10))), []
+    for stream, blocks in zip(streams, blocks_by_page):
+        pervasive, repeated = covered(stream, short, 5, 0.75 * len(streams)), covered(stream, long, 10, 10)
+        repeated |= pervasive if is_declared else covered(stream, short, 5, 0.1 * len(streams))
+        kept, start = [], 1
+        for tag, text in blocks:
+            words = set(range(start, start + len(text.split())))
+            start += len(words) + 2
+            if len(words & (repeated if tag == "div" else pervasive)) < 0.6 * len(words):
+                kept.append(text)
+            elif tag == "div" and not is_declared:
+                break
+        texts.append("\n\n".join(kept))
+    return texts
+
+
+def test_the_job_equals_counting_every_substring_whatever_wraps_the_text(spark, tmp_path):
+    """One notice is on seven pages in ten, and others are on about as few as it takes to count as boilerplate."""
+    chance, notice, blocks_by_page = random.Random(5), prose(999, 30), []
+    for number in range(300):
+        shared = [prose(2000 + chance.randrange(60), chance.choice([4, 12, 25])) for _ in range(3)]
+        paragraphs = [prose(number, 90), shared[0]]
+        others = [*shared[1:], *[notice] * (number % 10 < 7)]
+        blocks = [("h1", prose(500 + number, 3)), *(("p", text) for text in paragraphs)]
+        blocks_by_page.append(blocks + [("div", text) for text in others])
+    blocks_by_page += blocks_by_page[:20]
+    rows, expected = [], []
+    for wrapper in ("div", "main", "article"):
+        for blocks, text in zip(blocks_by_page, brute_force(blocks_by_page, wrapper == "article")):
+            html = "".join(f"<{tag}>{own}</{tag}>" for tag, own in blocks)
+            expected.append((len(rows), text))
+            rows.append((len(rows), f"http://{wrapper}.example/", f"<{wrapper}>{html}</{wrapper}>"))
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    in_shards = extract_main_text(pages(spark, rows), Repetition(shard_bytes=1))
+    for found in (jobs.main_texts(spark, str(tmp_path)), in_shards):
+        assert sorted(found.select("page_id", "text").collect()) == expected
+    assert not any(notice in text for _, text in expected)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=15), max_size=6), st.integers(1, 6), st.integers(1, 3))
 def test_the_suffix_array_finds_what_counting_every_substring_finds(sequences, length, least):
