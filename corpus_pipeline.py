@@ -19,6 +19,9 @@ from pullcast.llm.near_duplicates import without_near_duplicates
 from pullcast.llm.quality import without_low_quality
 from pullcast.llm.toxicity import fit_toxicity, without_toxic
 from pullcast.session import build_session
+from pullcast.sources import files
+from pullcast.sources.publishing import staged
+from pullcast.sources.tables import fingerprint
 from pullcast.workspace import output_folder
 
 
@@ -58,18 +61,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written to ``output`` and read from there by the next."""
+    """Apply all stages to ``documents``. Each one's result is written to ``output`` and read from there by the next.
+
+    A run that stopped goes on where it was: a stage is skipped if it finished on the very same input files.
+    """
     output = output_folder(spark, output, "corpus_pipeline")
     docs = read_corpus(spark, sf_dir, "documents")
+    origin = " ".join(fingerprint(spark, sf_dir, table) for table in ("documents", "labels", "benchmark"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
-        docs = spark.read.parquet(f"{output}/{name}.parquet")
+        path = f"{output}/{name}.parquet"
+        if files.read_note(spark, f"{path}/_origin") != origin:
+            with staged(spark, path) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+                files.write_note(spark, f"{draft}/_origin", origin)
+        docs, origin = spark.read.parquet(path), f"{origin} {name}"
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder that holds the input tables")
-    parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("output", help="the folder for the result of every stage")
     arguments = parser.parse_args()
     run(build_session(), arguments.input, arguments.output)
