@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from pullcast.llm import jobs, jobs_sql
@@ -109,6 +110,31 @@ def test_every_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spar
     assert decoded == dict(zip(kept[-1].doc_id, kept[-1].text))
 
 
+def test_a_stopped_pipeline_goes_on_where_it_was_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    def stage(name: str):
+        def drop_one(spark, docs, folder):
+            started.append(name)
+            return docs.where(f"doc_id != {name} AND assert_true({len(started)} != 2, 'made-up failure') IS NULL")
+
+        return name, drop_one
+
+    def write_input(size: int) -> None:
+        for name in ("documents", "labels", "benchmark"):
+            pd.DataFrame({"doc_id": range(size)}).to_parquet(tmp_path / f"{name}.parquet")
+
+    def run() -> list[int]:
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    started: list[str] = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "012")))
+    write_input(4)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        run()
+    assert (run(), run(), "".join(started)) == ([3], [3], "0112")
+    write_input(5)
+    assert (run(), "".join(started)) == ([3, 4], "0112012")
+
+
 @pytest.mark.parametrize("rows, kept", [(odd_rows(), [12, 50, 51, 51, None]), ([], [])], ids=["odd", "empty"])
 def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows, kept):
     docs = documents(spark, rows)
