@@ -174,7 +174,8 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairs, packed: bool = Fals
     spell as ``decoded``, without a second Python worker.
 
     Texts of any length are encoded whole. Null and empty texts have no ids. No special token is added, but the
-    spelling of one becomes its id. Repeated rows stay repeated, and other columns are ignored. Nothing is shuffled.
+    spelling of one becomes its id. Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
+    Nothing is shuffled.
     """
     schema = StructType([docs.schema["doc_id"]]).add("n_tokens", LongType())
     schema = schema.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))

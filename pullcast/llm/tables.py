@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pullcast.operators.joins import attach, broadcast_if_small
 from pullcast.operators.positions import POSITION, has_row_index, rows_at, with_position
 from pullcast.session import shuffle_partitions
-from pullcast.sources.literals import small_table
 from pullcast.workspace import output_folder
 
 DOCUMENT_KEY = ("doc_id", "digest")
@@ -53,10 +52,10 @@ def join_counted(rows: DataFrame, summary: DataFrame, key: str, count: str) -> D
     The most frequent keys are salted, as many as there are shuffle partitions. That bounds what is broadcast, and
     leaves no key with more rows than an average task.
     """
-    spark, tasks = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    hottest = summary.where(F.col(count) > PIECE_ROWS).select(key, count).orderBy(F.desc(count)).limit(tasks)
+    tasks = shuffle_partitions(rows.sparkSession)
+    hottest = summary.where(F.col(count) > PIECE_ROWS).select(key, count).orderBy(F.desc(count), key).limit(tasks)
     sizes = hottest.select(key, F.least(F.ceil(F.col(count) / PIECE_ROWS), F.lit(8 * tasks)).alias("_pieces"))
-    sizes, pieces = F.broadcast(small_table(spark, sizes.collect(), sizes.schema)), F.coalesce("_pieces", F.lit(1))
+    sizes, pieces = F.broadcast(sizes), F.coalesce("_pieces", F.lit(1))
     dealt = rows.join(sizes, key, "left").withColumn("_pieces", F.pmod(F.xxhash64(*rows.columns), pieces))
     copied = summary.join(sizes, key, "left").withColumn("_pieces", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied.hint("merge"), [key, "_pieces"]).drop("_pieces")

@@ -123,7 +123,7 @@ def count_word_pieces(docs: DataFrame, automaton: Automaton) -> DataFrame:
 
     Words end at white space, and each punctuation mark is a word. One that the vocabulary cannot spell is a single
     unknown token. Words and texts may have any length, and null and empty texts count 0. Repeated rows stay
-    repeated, and other columns of ``docs`` are ignored. Nothing is shuffled.
+    repeated, other columns of ``docs`` are ignored, and no rows give no rows. Nothing is shuffled.
     """
     count = blockwise(automaton.count, "n_tokens bigint, n_words bigint, n_unknown bigint", TOKENIZING_BLOCK_SIZE)
     return docs.select("doc_id", count("text").alias("counts")).select("doc_id", "counts.*")
