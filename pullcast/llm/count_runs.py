@@ -2,9 +2,11 @@
 
 A block's keys are dealt into ranges by their hashes. Those of one range travel as one run, in ascending order and as
 differences, and meet the runs of all other blocks for that range. A key is in a block's runs once, however hot it is.
+
+A key's range follows from its quotient and remainder by the number of ranges, in such a way that the range gives the
+remainder back. So only quotients travel, and more ranges do not make the differences longer.
 """
 
-from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -13,11 +15,21 @@ import zstandard
 
 from pullcast.llm.arrays import factorize, mix, offsets_of
 
+RUN_SCHEMA = "range bigint, ranges bigint, run binary"
+
+_OWN_BLOCK_BYTES = 256
+
 
 def pack(columns: np.ndarray) -> bytes:
     """A matrix of 64-bit integers, compressed plane by plane of its bytes, most of which are zero."""
-    planes = np.ascontiguousarray(columns, "<i8").view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    planes = np.ascontiguousarray(columns, "<i8").view(np.uint8).T.copy()
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(planes.size), []
+    for plane in planes:
+        # Each block of a frame has its own code lengths, which a plane of some size is worth.
+        parts.append(compressor.compress(plane))
+        if len(plane) >= _OWN_BLOCK_BYTES:
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, compressor.flush()])
 
 
 def unpack(packed: bytes, width: int) -> np.ndarray:
@@ -26,25 +38,27 @@ def unpack(packed: bytes, width: int) -> np.ndarray:
 
 def dealing_order(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of ``keys`` in the order of their runs, and the range of each in that order."""
-    own = (mix(keys) % ranges).astype(np.min_scalar_type(ranges))
+    own = ((keys % ranges + mix(keys // ranges) % ranges) % ranges).astype(np.min_scalar_type(ranges))
     order = np.argsort(own, kind="stable")
     return order, own[order]
 
 
 def as_runs(keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
-    """``range`` and ``run`` for ascending distinct ``keys``, each with a row of ``counts``."""
+    """Each ``range`` of ``ranges`` with its ``run`` of the ascending distinct ``keys`` and their rows of ``counts``."""
     order, own = dealing_order(keys, ranges)
-    numbers, firsts = np.unique(own, return_index=True)
-    entries = np.column_stack([np.diff(keys[order], prepend=0), counts[order]])
-    entries[firsts, 0] = keys[order[firsts]]
-    runs = [pack(entries[first:stop]) for first, stop in pairwise([*firsts, len(keys)])]
-    return pa.table({"range": numbers.astype(np.int64), "run": pa.array(runs, pa.binary())})
+    (numbers, firsts), quotients = np.unique(own, return_index=True), keys[order] // ranges
+    entries = np.column_stack([np.diff(quotients, prepend=0), counts[order]])
+    entries[firsts, 0] = quotients[firsts]
+    runs = pa.array([pack(entries[first:stop]) for first, stop in pairwise([*firsts, len(keys)])], pa.binary())
+    return pa.table({"range": numbers.astype(np.int64), "ranges": np.full(len(runs), ranges), "run": runs})
 
 
-def added_up(runs: Iterable[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def added_up(runs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys of one range's runs, each key's ``width`` counts summed over all runs, and the offsets of the runs."""
-    entries = [unpack(run, 1 + width) for run in runs]
-    keys = np.concatenate([np.cumsum(own[:, 0]) for own in entries])
+    entries = [unpack(run, 1 + width) for run in runs["run"].to_pylist()]
+    number, ranges = runs["range"][0].as_py(), runs["ranges"][0].as_py()
+    quotients = np.concatenate([np.cumsum(own[:, 0]) for own in entries])
+    keys = quotients * ranges + (number - mix(quotients) % ranges) % ranges
     distinct, places = factorize(keys)
     totals = np.zeros((width, len(distinct)), np.int64)
     for column, total in enumerate(totals, 1):

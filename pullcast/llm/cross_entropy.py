@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.llm.arrays import distinct_per_sequence, list_array, offsets_of, sums, text_blocks
-from pullcast.llm.count_runs import added_up, as_runs, dealing_order, pack, unpack
+from pullcast.llm.count_runs import RUN_SCHEMA, added_up, as_runs, dealing_order, pack, unpack
 from pullcast.llm.tables import stored
 from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary, fit_vocabulary
 from pullcast.llm.words import Words
@@ -69,7 +69,7 @@ class _Exchange:
             yield from runs.append_column("block", pa.repeat(row["block"][0], len(runs))).to_batches()
 
     def reply(self, runs: pa.Table) -> pa.Table:
-        _, totals, offsets = added_up(runs["run"].to_pylist(), len(MODELS))
+        _, totals, offsets = added_up(runs, len(MODELS))
         replies = [pack(totals[first:stop]) for first, stop in pairwise(offsets)]
         return pa.table({"block": runs["block"], "range": runs["range"], "totals": replies})
 
@@ -119,7 +119,7 @@ def cross_entropy_difference(
     texts = blocks.select(F.inline(F.arrays_zip("is_target", "n_tokens")))
     tokens = texts.selectExpr("sum(n_tokens * int(is_target))", "sum(n_tokens)").fillna(0).first()
     exchange = _Exchange(vocabulary, strength, np.array(tokens), tokens[1] // RANGE_TOKENS + 1)
-    runs = blocks.drop("doc_id").mapInArrow(exchange.send, "range bigint, run binary, block bigint").groupBy("range")
+    runs = blocks.drop("doc_id").mapInArrow(exchange.send, f"{RUN_SCHEMA}, block bigint").groupBy("range")
     replies = runs.applyInArrow(lambda own: exchange.reply(own), "block bigint, range bigint, totals binary")
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     losses = answered.applyInArrow(lambda block, own: exchange.score(block, own), f"doc_id {id_type}, {_LOSSES}")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from pullcast.llm.arrays import look_up, mix, offsets_of, owners_of, ranges, sizes_of, sums, text_blocks
-from pullcast.llm.count_runs import added_up, as_runs
+from pullcast.llm.count_runs import RUN_SCHEMA, added_up, as_runs
 from pullcast.llm.markup import HEADING_TAGS, Block, page_blocks, weight
 from pullcast.llm.suffix_arrays import shared_substrings, substring_counts
 from pullcast.llm.tables import lookup_table
@@ -119,7 +119,7 @@ def _long_repeats(sharded: DataFrame, rules: Repetition) -> DataFrame:
     # Copies of a page lie in many shards, and count in just one of them.
     counting = prints.groupBy("host", "print").agg(F.min("shard").alias("shard"))
     runs = _beside(sharded, counting).applyInArrow(
-        lambda shard, own: _count_long(rules, shard, own), "range bigint, run binary, host string, shard bigint"
+        lambda shard, own: _count_long(rules, shard, own), f"{RUN_SCHEMA}, host string, shard bigint"
     )
     return runs.groupBy("host", "range").applyInArrow(
         lambda own: _frequent_long(rules, own), "host string, shard bigint, long_substring bigint"
@@ -232,7 +232,7 @@ def _count_long(rules: Repetition, pages: pa.Table, counting: pa.Table) -> pa.Ta
 
 
 def _frequent_long(rules: Repetition, runs: pa.Table) -> pa.Table:
-    keys, pages, offsets = added_up(runs["run"].to_pylist(), 1)
+    keys, pages, offsets = added_up(runs, 1)
     is_frequent = pages[:, 0] >= rules.long_min_pages
     senders = runs.select(["host", "shard"]).take(owners_of(offsets)[is_frequent])
     return senders.append_column("long_substring", [keys[is_frequent]])
