@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pullcast.llm.arrays import blocks, distinct_per_sequence, offsets_of
-from pullcast.llm.near_duplicates import without_copies
+from pullcast.llm.copies import thin_out_copies
 from pullcast.llm.words import Words
 from tests.llm.texts import documents, in_any_order, prose
 
@@ -37,6 +37,6 @@ def test_distinct_values_stay_within_their_sequence():
 def test_of_copies_and_repeated_rows_the_first_stays_once(spark):
     one, other = prose(1), prose(2)
     docs = documents(spark, [(None, one), (3, one), (3, one), (4, one), (4, other), (5, None), (6, "")])
-    kept = without_copies(docs)
+    kept, _ = thin_out_copies(docs)
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id", "text")) == [(3, one), (4, other), (5, None)]
