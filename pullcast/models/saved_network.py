@@ -5,7 +5,7 @@
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pullcast.operators.preparation import STATISTICS_SCHEMA, apply_statistics
 from pullcast.operators.splitting import held_out_part
 from pullcast.sources import files
 from pullcast.sources.literals import small_table
+from pullcast.sources.publishing import publish
 from pullcast.sources.schemas import TABLES, ddl
 from pullcast.sources.tables import read_table
 
@@ -34,12 +35,17 @@ def save_network(folder: str, network: Network, statistics: DataFrame) -> None:
         for unit, (weights, bias) in enumerate(zip(*layer))
     ]
     weights = small_table(statistics.sparkSession, units, ddl(TABLES["model_weights"]))
-    weights.coalesce(1).write.parquet(f"{folder}/model_weights.parquet", mode="overwrite")
-    save_statistics(folder, statistics)
+    save_model(folder, {"model_weights": weights.coalesce(1)}, statistics)
+
+
+def save_model(folder: str, tables: Mapping[str, DataFrame], statistics: DataFrame) -> None:
+    """Store the named ``tables`` of a model with its ``statistics``. A failed write leaves the older model whole."""
+    parts = {**tables, "model_statistics": statistics.coalesce(1)}
+    publish({f"{folder}/{name}.parquet": rows for name, rows in parts.items()})
 
 
 def save_statistics(folder: str, statistics: DataFrame) -> None:
-    statistics.coalesce(1).write.parquet(f"{folder}/model_statistics.parquet", mode="overwrite")
+    save_model(folder, {}, statistics)
 
 
 def load_network(spark: SparkSession, folder: str, inputs: int, heads: Sequence[str]) -> Network:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pullcast.errors import ModelError
 from pullcast.functions.times import hours_to_close
 from pullcast.models import linear
-from pullcast.models.saved_network import load_statistics, save_statistics
+from pullcast.models.saved_network import load_statistics, save_model
 from pullcast.operators import collection, features, metrics
 from pullcast.operators.history import OPENING_FEATURES, features_at_opening, is_finished
 from pullcast.operators.paging import Listings
@@ -84,9 +84,7 @@ def _train_and_save(prs: Dataset, output: str) -> None:
     require_both_classes(train)
     statistics = train.statistics
     fits = [lambda: linear.fit_ridge(train, RIDGE_PENALTY), lambda: linear.fit_logistic(train, LOGISTIC_ITERATIONS)]
-    for name, fitted in zip(_SAVED_MODELS, run_together(prs.rows.sparkSession, fits)):
-        fitted.write.parquet(f"{output}/{name}.parquet", mode="overwrite")
-    save_statistics(output, statistics)
+    save_model(output, dict(zip(_SAVED_MODELS, run_together(prs.rows.sparkSession, fits))), statistics)
 
 
 def _forecast(prs: Dataset, model: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Replacing a folder so that readers see the older contents until the newer ones are complete."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pullcast.sources import files
 
@@ -29,3 +29,10 @@ def staged(spark: SparkSession, table: str, part: str | None = None) -> Iterator
         if replaces:
             files.move(spark, older, target)
         raise
+
+
+def publish(tables: Mapping[str, DataFrame]) -> None:
+    """Store tables that belong together as Parquet at their paths. None is replaced until all are written."""
+    with ExitStack() as drafts:
+        for path, rows in tables.items():
+            rows.write.parquet(drafts.enter_context(staged(rows.sparkSession, path)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pullcast.session import run_together
 from pullcast.sources import files
+from pullcast.sources.publishing import publish
 
 # Reports by name. They are built on demand, because building some of them already runs Spark jobs.
 Reports = Mapping[str, Callable[[], DataFrame]]
@@ -16,10 +17,13 @@ log = logging.getLogger(__name__)
 
 
 def write_reports(spark: SparkSession, output: str, reports: Reports) -> None:
-    """Compute the reports side by side and store each as Parquet in ``<output>/reports/<name>``."""
+    """Compute the reports side by side and store each as Parquet in ``<output>/reports/<name>``.
+
+    A report that fails leaves its older version readable.
+    """
 
     def write(name: str) -> None:
-        reports[name]().write.parquet(f"{output}/reports/{name}", mode="overwrite")
+        publish({f"{output}/reports/{name}": reports[name]()})
 
     run_together(spark, [partial(write, name) for name in reports])
     log.info("Wrote %s to %s/reports", ", ".join(reports), output)
@@ -27,5 +31,5 @@ def write_reports(spark: SparkSession, output: str, reports: Reports) -> None:
 
 def read_reports(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The reports stored in an output folder, by name."""
-    paths = files.matching(spark, f"{output}/reports/*")
+    paths = files.matching(spark, f"{output}/reports/[^_]*")
     return {path.rsplit("/", 1)[1]: spark.read.parquet(path) for path in paths}

@@ -3,9 +3,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from pullcast.models.saved_network import save_model
 from pullcast.sources import files
 from pullcast.sources.csv_tables import write_csv
 from pullcast.sources.publishing import staged
+from pullcast.sources.reports import read_reports, write_reports
 from pullcast.sources.tables import replace_table, write_by_project
 
 WRITES = {
@@ -22,6 +24,10 @@ def version(spark, name: str) -> DataFrame:
     return spark.range(400).selectExpr("if(id % 2 = 0, 'a', 'b') AS project", "id AS number", f"'{name}' AS version")
 
 
+def failing_version(spark) -> DataFrame:
+    return version(spark, "failed").where("assert_true(number != 398, 'made-up disk failure') IS NULL")
+
+
 @pytest.mark.parametrize("kind", WRITES)
 def test_a_task_that_fails_while_writing_leaves_the_older_table_readable(spark, tmp_path, monkeypatch, kind):
     def stored() -> list[tuple]:
@@ -43,6 +49,33 @@ def test_a_task_that_fails_while_writing_leaves_the_older_table_readable(spark,
     assert stored().collect() == [("new", size)]
 
 
+def test_a_report_that_fails_leaves_its_older_version(spark, tmp_path):
+    def stored() -> dict[str, list]:
+        return {name: rows.groupBy("version").count().collect() for name, rows in read_reports(spark, output).items()}
+
+    output = str(tmp_path)
+    write_reports(spark, output, {"sizes": lambda: version(spark, "old")})
+    with pytest.raises(PySparkException, match="made-up disk failure"):
+        write_reports(spark, output, {"sizes": lambda: failing_version(spark)})
+    assert stored() == {"sizes": [("old", 400)]}
+    write_reports(spark, output, {"sizes": lambda: version(spark, "new")})
+    assert stored() == {"sizes": [("new", 400)]}
+
+
+def test_new_weights_are_not_published_if_their_statistics_cannot_be_written(spark, tmp_path):
+    def stored() -> list[str]:
+        paths = (f"{tmp_path}/model_{name}.parquet" for name in ("weights", "statistics"))
+        return [spark.read.parquet(path).first().version for path in paths]
+
+    old, new = version(spark, "old"), version(spark, "new")
+    save_model(str(tmp_path), {"model_weights": old}, old)
+    with pytest.raises(PySparkException, match="made-up disk failure"):
+        save_model(str(tmp_path), {"model_weights": new}, failing_version(spark))
+    assert stored() == ["old", "old"]
+    save_model(str(tmp_path), {"model_weights": new}, new)
+    assert stored() == ["new", "new"]
+
+
 def test_the_replaced_table_is_kept_and_a_table_can_be_rebuilt_from_itself(spark, tmp_path):
     path = f"{tmp_path}/table.csv"
     write_csv(version(spark, "old"), path, "table")
