@@ -81,13 +81,13 @@ def pr_reviews(listings: Listings, listed: DataFrame) -> DataFrame:
     return _items_of_listed_prs(listings, listed, "reviews", schemas.REVIEW_FIELDS)
 
 
-def contributors(listings: Listings, listed: DataFrame, limit: int | None = None) -> DataFrame:
-    """The first ``limit`` contributors, in listing order, of every project that has pull requests."""
+def contributors(listings: Listings, listed: DataFrame, limit: int | None = None, ranked: bool = True) -> DataFrame:
+    """The first ``limit`` contributors of every project that has pull requests. ``ranked`` adds their ``item_rank``."""
     fields = schemas.CONTRIBUTOR_FIELDS
-    items = listings.items(["contributors"], object_schema(fields), ranked=True)
+    items = listings.items(["contributors"], object_schema(fields), ranked=ranked or bool(limit))
     if limit:
         items = items.where(F.col("item_rank") <= limit)
-    people = items.select("project", "item_rank", *flatten(F.col("item"), fields))
+    people = items.select("project", *(["item_rank"] if ranked else []), *flatten(F.col("item"), fields))
     return attach(people, listed.select("project").distinct(), ["project"], "left_semi")
 
 

@@ -39,8 +39,10 @@ class StoredCrawl:
     def __init__(self, spark: SparkSession, folder: str, output: str, project: str | None = None):
         self.spark, self.output, self.project = spark, output, project
         self.responses = read_table(spark, folder, "api_responses", project)
-        self._archive = fingerprint(spark, folder, "api_responses")
-        self._projects = materialize(self.responses.select("project").distinct())
+        projects = partial(materialize, self.responses.select("project").distinct())
+        self._archive, self._projects = run_together(
+            spark, [partial(fingerprint, spark, folder, "api_responses"), projects]
+        )
 
     def store(
         self,
@@ -69,7 +71,7 @@ class StoredCrawl:
             "pr_details": lambda: details_with_report(self.responses, listed, self.output),
             "pr_files": lambda: collection.pr_files(listings, listed),
             "pr_reviews": lambda: collection.pr_reviews(listings, listed),
-            "contributors": lambda: collection.contributors(listings, listed, max_contributors),
+            "contributors": lambda: collection.contributors(listings, listed, max_contributors, ranked=False),
         }
         run_together(self.spark, [partial(self._write, name, origins[name], builders[name]) for name in pending])
 
@@ -115,9 +117,10 @@ class StoredCrawl:
         rows = materialize(build().select(*columns))
         is_new = not files.exists(self.spark, path)
         files.write_note(self.spark, self._note_path(name), "")
-        write_csv(rows, path)
-        without_rows = self._projects.join(rows.select("project").distinct(), "project", "left_anti")
-        write_empty_csv(without_rows, columns, path, is_new)
+        absent = self._projects.join(rows.select("project").distinct(), "project", "left_anti")
+        _, without_rows = run_together(self.spark, [partial(write_csv, rows, path), partial(materialize, absent)])
+        if not without_rows.isEmpty():
+            write_empty_csv(without_rows, columns, path, is_new)
         files.write_note(self.spark, self._note_path(name), origin)
         log.info("Stored %s", path)
 

@@ -10,6 +10,7 @@ from pullcast.errors import InputError
 from pullcast.operators import collection
 from pullcast.plans import collect, collect_sql, features, storage
 from pullcast.plans.stored_crawl import COLLECTED
+from pullcast.sources.csv_tables import write_csv
 from pullcast.sources.reports import read_reports
 from pullcast.sources.schemas import TABLES
 from tests.comparing import assert_same_rows, run_sql
@@ -98,6 +99,20 @@ def test_a_stopped_run_resumes_without_redoing_finished_tables(spark, crawl, tmp
     assert [table for table in COLLECTED if stored_files(output, table) != before[table]] == ["pr_reviews"]
 
 
+def test_no_other_table_is_written_unless_the_list_was(spark, crawl, tmp_path, monkeypatch):
+    def write_all_but_the_list(rows, path):
+        if path.endswith("pr_list.csv"):
+            raise InterruptedError
+        write_csv(rows, path)
+
+    output = tmp_path / "out"
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("pullcast.plans.stored_crawl.write_csv", write_all_but_the_list)
+        collect.ingest_crawl_archive(spark, crawl, output=str(output))
+    assert not list(output.glob("*.csv"))
+    assert all(row_counts(collect.ingest_crawl_archive(spark, crawl, output=str(output))).values())
+
+
 def test_skipped_tables_stay_and_the_others_follow_the_stored_list(spark, crawl, tmp_path):
     output = str(tmp_path / "out")
     with pytest.raises(InputError):
