@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.functions.text import quoted
+from pullcast.models.blocks import mllib_partitions
 from pullcast.operators.hot_keys import UNIQUE
 from pullcast.operators.joins import Side, join_chain
 from pullcast.operators.preparation import Dataset, require_both_classes, with_balanced_weights
@@ -42,7 +43,7 @@ def fit_with_words(dataset: Dataset, max_iterations: int) -> DataFrame:
     words = train.select(F.explode("words")).distinct().count()
     if words > MAX_SHARED_WORDS:
         return _fit_in_tables(train, dataset.features, max_iterations)
-    return _fit_in_mllib(train, dataset, words, max_iterations)
+    return _fit_in_mllib(train.coalesce(mllib_partitions(dataset.size.train_rows)), dataset, words, max_iterations)
 
 
 def with_word_probability(rows: DataFrame, model: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -80,7 +80,8 @@ def fit_least_squares(
 def fit_logistic(dataset: Dataset, max_iterations: int) -> DataFrame:
     """Minimise the class-balanced log loss of ``merged`` plus half the squared coefficients."""
     require_both_classes(dataset)
-    weighted = with_balanced_weights(train_part(dataset.scaled))
+    tasks = blocks.mllib_partitions(dataset.size.train_rows)
+    weighted = with_balanced_weights(train_part(dataset.scaled)).coalesce(tasks)
     train = _with_vector(weighted, dataset.features, F.col("merged").alias("label"), F.col("weight"))
     estimator = LogisticRegression(
         weightCol="weight",
