@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from typing import TypedDict, Unpack
+from typing import Literal, TypedDict, Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pullcast.errors import JobError, ModelError
 from pullcast.models import forests
 from pullcast.models.forests import MERGE_FOREST, TTC_FOREST, Forest, ForestSettings
+from pullcast.models.permutation import permutation_importances
 from pullcast.models.saved_forest import SavedForest, load_forest
 from pullcast.operators import curves, distributions, metrics
 from pullcast.operators.features import open_pr_features
+from pullcast.operators.intervals import IntervalRule, error_bounds, interval_coverage, with_intervals
 from pullcast.operators.joins import attach_summary
 from pullcast.operators.labelling import TTC_LABELS, Recipe
 from pullcast.operators.preparation import Dataset
@@ -91,14 +93,52 @@ def forest_oob_score(
     Given the output folder of that job as ``model``, the forest saved there is used and nothing is trained.
     """
     dataset, settings = _prepared(spark, folder, TTC, **options)
-    if model is None:
-        forest = forests.fit_ttc_forest(dataset, settings)
-    else:
-        saved = _load(dataset, model, "log_ttc_hours")
-        forest = Forest(saved.predict_out_of_bag(dataset), saved.shares)
+    saved = _loaded_or_trained(dataset, "log_ttc_hours", settings, model)
+    forest = Forest(saved.predict_out_of_bag(dataset), saved.shares)
     return attach_summary(_out_of_bag_predictions(forest), _out_of_bag_score(forest).select("oob_r2"), ())
 
 
+def forest_ttc_intervals(
+    spark: SparkSession,
+    folder: str,
+    *,
+    coverage: float = IntervalRule.coverage,
+    min_errors: int = IntervalRule.min_errors,
+    model: str | None = None,
+    output: str | None = None,
+    **options: Unpack[Options],
+) -> DataFrame:
+    """The predictions of ``forest_ttc`` with ranges of hours that should hold the share ``coverage`` of the outcomes.
+
+    The ranges come from the out-of-bag errors of the train rows: a project's own if it has ``min_errors``, else those
+    of all projects. The report ``coverage`` shows how often they held on the test rows. Given an output folder of
+    either job as ``model``, the forest saved there is used and nothing is trained.
+    """
+    rule, output = IntervalRule(coverage, min_errors), output_folder(spark, output, "forest")
+    dataset, settings = _prepared(spark, folder, TTC, **options)
+    answers = _loaded_or_trained(dataset, "log_ttc_hours", settings, model, output).predict_out_of_bag(dataset)
+    bounds = error_bounds(train_part(answers), rule)
+    ranged = materialize(with_intervals(model_reports.predictions(held_out_part(answers), dataset), bounds))
+    write_reports(spark, output, {"error_bounds": lambda: bounds, "coverage": partial(interval_coverage, ranged)})
+    return ranged
+
+
+def forest_permutation_importances(
+    spark: SparkSession,
+    folder: str,
+    *,
+    label: Literal["log_ttc_hours", "merged"] = "log_ttc_hours",
+    model: str | None = None,
+    **options: Unpack[Options],
+) -> DataFrame:
+    """Rank the features by how much the test error of a forest of ``label`` rises when each is shuffled.
+
+    Given the output folder of a job that saved such a forest as ``model``, nothing is trained.
+    """
+    dataset, settings = _prepared(spark, folder, MERGE if label == "merged" else TTC, **options)
+    return permutation_importances(dataset, _loaded_or_trained(dataset, label, settings, model), settings.seed)
+
+
 def forest_ttc_report(
     spark: SparkSession, folder: str, *, output: str | None = None, **options: Unpack[Options]
 ) -> DataFrame:
@@ -243,6 +283,14 @@ def _load(dataset: Dataset, output: str, label: str) -> SavedForest:
     return load_forest(dataset.rows.sparkSession, _saved_in(output, label), label, dataset.features)
 
 
+def _loaded_or_trained(
+    dataset: Dataset, label: str, settings: ForestSettings, model: str | None, output: str | None = None
+) -> SavedForest:
+    if model is not None:
+        return _load(dataset, model, label)
+    return forests.train_forest(dataset, label, settings, output and _saved_in(output, label))
+
+
 def _asked_rows(dataset: Dataset, folder: str, project: str | None) -> DataFrame:
     """Each pull request of the test rows and each open one once, numbered as ``row``."""
     names = ("pr_info_add_conversation", "pr_features", "author_features")
