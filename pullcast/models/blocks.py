@@ -23,8 +23,6 @@ from pullcast.workspace import materialize
 BLOCK_ROWS = 100_000
 # No task merges the summaries of more blocks than this.
 FAN_IN = 16
-# Pooled rows are spread over at least this many tasks, however few they are.
-_MIN_MLLIB_PARTITIONS = 4
 
 State = dict[str, Any]
 
@@ -90,11 +88,6 @@ def keyed_like(source: pa.Table, keys: Sequence[str], **columns: pa.Array) -> pa
     return pa.table({**{key: source[key].take(first) for key in keys}, **columns})
 
 
-def mllib_partitions(rows: int) -> int:
-    """The tasks for a pooled fit on so many rows. Every pass pays for each task and for merging its summary."""
-    return max(_MIN_MLLIB_PARTITIONS, math.ceil(rows / BLOCK_ROWS))
-
-
 def with_blocks(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Deal the ranked rows of each group into ``blocks`` like cards, so that every ``block`` spans all times."""
     counted = rows.withColumn("blocks", F.expr(f"ceil(train_rows / {block_rows})"))
