@@ -110,6 +110,18 @@ def test_a_summary_is_broadcast_only_if_it_was_measured_small(hot, monkeypatch):
     assert "Broadcast" not in final_plan(joins.attach_summary(hot, summary, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_chain_does_not_broadcast_many_rows_that_compress_into_small_files(spark, tmp_path, how):
+    spark.range(300_000).selectExpr("'a/b' AS project", "id AS number").write.parquet(f"{tmp_path}/many")
+    many, few = spark.read.parquet(f"{tmp_path}/many"), spark.range(5).selectExpr("'a/b' AS project", "id AS number")
+    with_many, with_few = (
+        joins.join_chain([joins.Side(many), joins.Side(other, how)], ["project", "number"]).groupBy().count()
+        for other in (many, few)
+    )
+    assert "Broadcast" not in final_plan(with_many) and with_many.first()[0] == 300_000
+    assert "BroadcastHashJoin" in final_plan(with_few)
+
+
 def test_crawled_features_filter_in_the_scan_and_read_text_once(spark, configure, small_folder):
     configure(AS_IF_LARGE)
     scans = re.findall(r"FileScan parquet .*", final_plan(feature_table(spark, small_folder, source="crawled")))
