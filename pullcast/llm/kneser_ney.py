@@ -1,7 +1,9 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman 1998), one per language.
 
-Spark counts every n-gram and derives continuation counts, counts of counts and context totals. What tasks need
-for scoring is kept in files of sorted n-gram hashes, which grow with the corpus and are never collected.
+Every n-gram is counted. Most occur once, so they travel in packed runs and not as rows, to the task that owns the
+hash of their last two words. That task has all it takes for their continuation counts, and hands Spark the frequent
+n-grams along with counts of counts and context totals that cover the rare ones too. What tasks need for scoring is
+kept in files of sorted n-gram hashes, which grow with the corpus and are never collected.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,12 +19,21 @@ from pyspark.sql import functions as F
 from pullcast.errors import OptionError
 from pullcast.llm.array_files import ArrayFiles, write_array_files
 from pullcast.llm.arrays import factorize, mix, sums, text_blocks
+from pullcast.llm.count_runs import pack, unpack
 from pullcast.llm.tables import lookup_table, stored
 from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary
 from pullcast.llm.words import Words
+from pullcast.session import run_together
 
 # The discounts of counts 1, 2 and 3 or more where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# There is a range of hashes for every so many bytes of text, which bounds what the task of one has to hold.
+RANGE_BYTES = 2**23
+
+# What a row of a range's summary counts: an n-gram, all n-grams after a context, or the n-grams with a certain count.
+_NGRAM, _CONTEXT, _SEEN = range(3)
+# Discounts do not tell counts from here on apart.
+_OFTEN = 5
 
 
 @dataclass(frozen=True)
@@ -67,15 +78,19 @@ def fit_kneser_ney(texts: DataFrame, vocabulary: Vocabulary, order: int, min_cou
     if order < 1:
         raise OptionError(f"The order must be at least 1, not {order}.")
     words = [f"word_{place}" for place in range(order)]
-    schema = ", ".join(f"{name} bigint" for name in ("language", *words, "n"))
-    counted = texts.select("text", "language").mapInArrow(partial(_count_ngrams, vocabulary, words), schema)
-    counts = stored(counted.groupBy(*words, "language").agg(F.sum("n").alias("n")))
-    levels = [_level(counts, words, min_count)]
-    while words := words[1:]:
-        # A shorter n-gram counts the different words that precede it.
-        counts = stored(counts.groupBy(*words, "language").agg(F.count("*").alias("n")))
-        levels.insert(0, _level(counts, words, min_count))
-    return KneserNey(vocabulary, tuple(levels))
+    columns = ["kind", "length", "language", *words, "n"]
+
+    def summarize(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, length, (languages, *ids, n) in _summaries(_added_up(runs, order), min_count):
+            heads, unused = [np.full_like(n, kind), np.full_like(n, length)], [np.zeros_like(n)] * (order - len(ids))
+            yield pa.record_batch([*heads, languages, *ids, *unused, n], columns)
+
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
+    count = partial(_count_ngrams, vocabulary, order, ranges)
+    by_range = texts.select("text", "language").mapInArrow(count, "range bigint, run binary").groupBy("range")
+    summary = stored(by_range.applyInArrow(summarize, ", ".join(f"{name} bigint" for name in columns)))
+    levels = [partial(_level, summary, words[:length], min_count) for length in range(1, order + 1)]
+    return KneserNey(vocabulary, tuple(run_together(texts.sparkSession, levels)))
 
 
 def _hashes(languages: np.ndarray, *ids: np.ndarray) -> np.ndarray:
@@ -100,30 +115,80 @@ def _key(words: Sequence[str]) -> Column:
     return F.arrow_udf(hashed, "bigint")("language", *words).alias("key")
 
 
+def _summed(keys: np.ndarray, n: np.ndarray | None = None) -> np.ndarray:
+    """The different columns of ``keys`` over a last line with the sum of their ``n``, by default their number."""
+    distinct, places = _distinct(*keys)
+    return np.array([*distinct, np.bincount(places, n).astype(np.int64)])
+
+
 def _count_ngrams(
-    vocabulary: Vocabulary, words: Sequence[str], batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, order: int, ranges: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, COUNTING_BLOCK_SIZE):
         languages = block["language"].to_numpy().astype(np.int64)
-        ids, offsets = vocabulary.windows(Words(block["text"]), languages, len(words))
-        columns, places = _distinct(np.repeat(languages, np.diff(offsets)), *ids)
-        yield pa.record_batch([*columns, np.bincount(places)], ["language", *words, "n"])
-
-
-def _level(counts: DataFrame, words: Sequence[str], min_count: int) -> Level:
-    n = F.col("n")
-    counts = counts.join(lookup_table(_discounts(counts)), "language")
-    discount = F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))
-    counts = counts.withColumn("mass", F.when(n >= min_count, n - discount))
-    contexts = counts.groupBy(*words[:-1], "language").agg(F.sum("mass").alias("mass"), F.sum(n).alias("n"))
+        ids, offsets = vocabulary.windows(Words(block["text"]), languages, order)
+        counts = _summed(np.array([np.repeat(languages, np.diff(offsets)), *ids]))
+        own = (_hashes(counts[0], *counts[1:-1][-2:]) % ranges).astype(np.min_scalar_type(ranges))
+        dealt = np.argsort(own, kind="stable")
+        numbers, firsts = np.unique(own[dealt], return_index=True)
+        runs = [pack(counts[:, places].T) for places in np.split(dealt, firsts[1:])]
+        yield pa.record_batch({"range": numbers.astype(np.int64), "run": runs})
+
+
+def _added_up(runs: Iterator[pa.RecordBatch], order: int) -> np.ndarray:
+    """A range's n-grams as lines of languages, of ids and of counts. Repeats are merged before they can pile up."""
+    held, waiting = [np.zeros((order + 2, 0), np.int64)], 0
+    for run in (run for batch in runs for run in batch["run"]):
+        held.append(unpack(run.as_py(), order + 2).T)
+        waiting += held[-1].nbytes
+        if waiting > max(held[0].nbytes, 8 * RANGE_BYTES):
+            held, waiting = [_merged(held)], 0
+    return _merged(held)
+
+
+def _merged(parts: Sequence[np.ndarray]) -> np.ndarray:
+    counts = np.hstack(parts)
+    return _summed(counts[:-1], counts[-1])
+
+
+def _summaries(counts: np.ndarray, min_count: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The kind, the n-gram length and the counts of each part of a summary. Those of all ranges add up."""
+    order = len(counts) - 2
+    for length in range(order, 1, -1):
+        n, suffixes = counts[-1], np.delete(counts[:-1], 1, axis=0)
+        yield _NGRAM, length, counts[:, n >= min_count]
+        yield _SEEN, length, _summed(np.array([counts[0], np.minimum(n, _OFTEN)]))
+        if length == order > 2:
+            # A context that ends in a word occurs as often as n-grams end in it, and all of those are in this range.
+            totals = _summed(suffixes, n)
+            yield _CONTEXT, length, totals[:, (totals[-2] > 0) & (totals[-1] >= min_count)]
+            counts = counts[:, counts[-3] == 0]
+        yield _CONTEXT, length, _summed(counts[:-2], counts[-1])
+        # A shorter n-gram counts the different words that precede it.
+        counts = _summed(suffixes)
+    yield _NGRAM, 1, counts
+
+
+def _level(summary: DataFrame, words: Sequence[str], min_count: int) -> Level:
+    n, context = F.col("n"), [*words[:-1], "language"]
+    own = summary.where(F.col("length") == len(words))
+    counts, totals, seen = (own.where(F.col("kind") == kind) for kind in (_NGRAM, _CONTEXT, _SEEN))
+    seen = seen.withColumnRenamed("word_0", "times")
+    if len(words) == 1:
+        # Only single words are counted in more than one range.
+        counts = totals = stored(counts.groupBy(*words, "language").agg(F.sum(n).alias("n")))
+        seen = counts.select("language", F.least(n, F.lit(_OFTEN)).alias("times"), F.lit(1).alias("n"))
+    counts = counts.where(n >= min_count).join(lookup_table(_discounts(seen)), "language")
+    counts = counts.withColumn("mass", n - F.element_at("discounts", F.least(n, F.lit(3)).cast("int")))
+    both = counts.select(*context, "mass").unionByName(totals.select(*context, "n"), allowMissingColumns=True)
+    contexts = both.groupBy(*context).agg(F.sum("mass").alias("mass"), F.sum(n).alias("n"))
     contexts = contexts.where("mass IS NOT NULL").select(_key(words[:-1]), (n - F.col("mass")).alias("spare"), "n")
-    ngrams = counts.where(n >= min_count).select(_key(words), "mass")
-    return Level(write_array_files(ngrams), write_array_files(contexts))
+    return Level(write_array_files(counts.select(_key(words), "mass")), write_array_files(contexts))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """For each language, what is taken off counts of 1, 2 and 3 or more, from how many n-grams count 1 to 4."""
-    seen = {count: F.count_if(F.col("n") == count) for count in (1, 2, 3, 4)}
+    """Per language, what is taken off counts of 1, 2 and 3 or more, from the ``n`` n-grams seen 1 to 4 ``times``."""
+    seen = {count: F.sum(F.when(F.col("times") == count, F.col("n")).otherwise(0)) for count in range(1, _OFTEN)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     estimates = {count: count - (count + 1) * scale * F.try_divide(seen[count + 1], seen[count]) for count in (1, 2, 3)}
     is_sound = reduce(and_, ((estimate > 0) & (estimate < count) for count, estimate in estimates.items()))

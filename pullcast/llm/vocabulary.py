@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,11 @@ class Vocabulary:
 
     def sizes_of(self, languages: np.ndarray) -> np.ndarray:
         """The number of each language's ids: the border, the shapes and its words."""
-        return self.ids.look_up(languages.astype(np.int64), _FIRST_WORD)[:, 0].astype(np.int64)
+        return np.minimum(self.ids.look_up(languages.astype(np.int64), _FIRST_WORD)[:, 0], self.size).astype(np.int64)
+
+    def most_frequent(self, words: int) -> "Vocabulary":
+        """A view that knows so many ``words`` of each language, and all others by their shape."""
+        return replace(self, size=min(self.size, _FIRST_WORD + words))
 
     @property
     def bits(self) -> int:
@@ -59,7 +63,8 @@ class Vocabulary:
         known = self.ids.look_up(_keys(words, languages), 0)[:, 0]
         spaced = offsets_of(words.counts + order)
         ids = np.zeros(spaced[-1] + order, np.int64)
-        ids[ranges(spaced[:-1] + order - 1, words.counts)] = np.where(known > 0, known, _shapes(words))
+        is_known = (known > 0) & (known < self.size)
+        ids[ranges(spaced[:-1] + order - 1, words.counts)] = np.where(is_known, known, _shapes(words))
         starts = ranges(spaced[:-1], words.counts + 1)
         return [ids[starts + step] for step in range(order)], offsets_of(words.counts + 1)
 

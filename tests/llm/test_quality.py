@@ -1,17 +1,18 @@
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pullcast.llm import array_files
+from pullcast.llm import array_files, kneser_ney
 from pullcast.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_kneser_ney
 from pullcast.llm.quality import COUNTS, judge_quality, without_low_quality
 from pullcast.llm.vocabulary import fit_vocabulary
 from pullcast.llm.words import Words
 from pullcast.sources.literals import small_table
-from tests.llm.texts import FIXED_IDS, as_known, documents, in_any_order, odd_rows, prose
+from tests.llm.texts import FIXED_IDS, as_known, documents, in_any_order, odd_rows, prose, set_phrases
 
 
 def zipf_text(seed: int) -> str:
@@ -39,6 +40,7 @@ def textbook_losses(texts: list[str], vocabulary_size: int, min_count: int = 1)
         for ngram, count in level.items():
             followers[ngram[:-1]].append(count)
 
+    @cache
     def probability(ngram: tuple) -> float:
         if not ngram:
             return 1 / vocabulary_size
@@ -64,6 +66,15 @@ def test_each_language_gets_the_textbook_model(corpus):
         np.testing.assert_allclose(found, textbook_losses(own, FIXED_IDS + len(set(" ".join(own).split()))), rtol=1e-5)
 
 
+def test_ngrams_that_are_counted_in_many_ranges_give_the_textbook_model(corpus, monkeypatch):
+    texts, table, vocabulary = corpus
+    monkeypatch.setattr(kneser_ney, "RANGE_BYTES", 500)
+    model = fit_kneser_ney(table.repartition(3), vocabulary, order=3, min_count=3)
+    for language, own in texts.items():
+        found = model.log_perplexities(Words(pa.array(own)), np.full(len(own), language))
+        np.testing.assert_allclose(found, textbook_losses(own, FIXED_IDS + len(set(" ".join(own).split())), 3))
+
+
 def test_a_model_in_many_files_has_every_frequent_ngram_and_its_probabilities_sum_to_one(corpus, monkeypatch):
     texts, table, vocabulary = corpus
     monkeypatch.setattr(array_files, "FILE_ROWS", 100)
@@ -130,6 +141,16 @@ def test_both_bands_reject_in_their_own_language_and_a_mass_of_copies_stays(spar
     assert rejected[901].perplexity > rejected[901].max_perplexity
 
 
+def test_words_of_any_rank_are_modelled_and_decide_a_verdict(spark):
+    texts = [*map(set_phrases, range(150)), set_phrases(150, jumbled=True)]
+    found = judge_quality(documents(spark, list(enumerate(texts)))).toPandas().sort_values("doc_id")
+    assert found.kept.tolist() == [True] * 150 + [False]
+    known = {word for word, count in Counter(" ".join(texts).split()).items() if count >= 5}
+    losses = textbook_losses([" ".join(as_known(text, known)) for text in texts], FIXED_IDS + len(known), 3)
+    assert len(known) > 1000
+    np.testing.assert_allclose(found.word_perplexity, np.exp(losses))
+
+
 def test_the_counts_of_hand_worked_and_odd_texts(spark):
     filler = " ".join(map(str, range(10, 50)))
     worked = {

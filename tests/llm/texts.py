@@ -84,3 +84,12 @@ def pages(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def in_any_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def set_phrases(seed: int, jumbled: bool = False) -> str:
+    """Prose with pairs of 800 rarer words of one shape. Each always has the same partner, unless ``jumbled``."""
+    chance, pairs = random.Random(seed), []
+    for _ in range(40):
+        first, other = chance.randrange(400), chance.randrange(400)
+        pairs += [f"c{chance.randrange(100, 400)} " * 2 + f"left{first:03} right{other if jumbled else first:03}"]
+    return " ".join([prose(seed, 40), *pairs])
