@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the plain rules and lie in the perplexity band of their language."""
+    """Keep the documents that pass the plain rules and lie in the word and structure bands of their language."""
     return without_low_quality(docs)
 
 

@@ -17,7 +17,7 @@ from pullcast.llm import jobs, jobs_sql
 from pullcast.llm.quality import COUNTS
 from tests.brute_force import roc_area
 from tests.comparing import assert_same_rows
-from tests.llm.texts import documents, in_any_order, odd_rows
+from tests.llm.texts import documents, in_any_order, odd_rows, set_phrases
 
 
 def table(folder: str, name: str) -> pd.DataFrame:
@@ -98,6 +98,12 @@ def test_good_documents_are_closer_to_the_target(spark, medium_folder):
     assert roc_area(found.quality, -found.score) > 0.9
 
 
+def test_the_quality_stage_drops_a_text_whose_rarer_words_are_jumbled(spark, tmp_path):
+    docs = documents(spark, [(seed, set_phrases(seed, jumbled=seed == 150)) for seed in range(151)])
+    kept = corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(150))
+
+
 def test_every_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark, library, medium_folder, tmp_path):
     result = corpus_pipeline.run(spark, medium_folder, str(tmp_path)).toPandas()
     docs = table(medium_folder, "documents")
