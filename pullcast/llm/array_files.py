@@ -4,6 +4,7 @@ Tasks write the files and map one at a time into memory, so no process ever hold
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullcast.llm import task_files
-from pullcast.llm.arrays import factorize, look_up
+from pullcast.llm.arrays import distinct_hashes, factorize, look_up
 from pullcast.llm.tables import stored
 from pullcast.workspace import output_folder
 
@@ -31,15 +32,19 @@ class ArrayFiles:
     def look_up(self, keys: np.ndarray, default: float) -> np.ndarray:
         """The row of numbers of each of ``keys``, all ``default`` if it has none."""
         distinct, places = factorize(keys)
-        order = np.argsort(distinct)
-        found = np.full((len(distinct), self.width), default, np.float64)
-        parts, starts = np.unique(distinct[order] >> self.shift, return_index=True)
-        for part, own in zip(parts.tolist(), np.split(order, starts[1:])):
-            if part in self.names:
-                data = np.frombuffer(task_files.mapped(self.folder, self.names[part]), np.int64)
+        ordered, _, own = distinct_hashes(distinct)
+        return self.look_up_sorted(ordered, default).take(own, axis=0).take(places, axis=0)
+
+    def look_up_sorted(self, keys: np.ndarray, default: float) -> np.ndarray:
+        """The same for ``keys`` in ascending order."""
+        found, parts = np.full((len(keys), self.width), default, np.float64), keys >> self.shift
+        for first, stop in pairwise([*np.flatnonzero(np.diff(parts, prepend=parts[:1] - 1)), len(keys)]):
+            if name := self.names.get(int(parts[first])):
+                data = np.frombuffer(task_files.mapped(self.folder, name), np.int64)
                 known, values = np.split(data, [len(data) // (1 + self.width)])
-                found[own] = look_up(known, values.view(np.float64).reshape(-1, self.width), distinct[own], default)
-        return found[places]
+                values = values.view(np.float64).reshape(-1, self.width)
+                found[first:stop] = look_up(known, values, keys[first:stop], default)
+        return found
 
 
 def write_array_files(rows: DataFrame) -> ArrayFiles:

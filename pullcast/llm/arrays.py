@@ -117,13 +117,29 @@ def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``hashes`` in ascending order, a place where each occurs, and the place of every hash among them."""
+    # Sorting numbers is several times faster than sorting places by them, so places stand in for the lowest bits.
+    low = 2 ** len(hashes).bit_length() - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = hashes.take(order)
+    is_first, places = np.ones(len(hashes), bool), np.empty_like(order)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    places[order] = np.cumsum(is_first) - 1
+    firsts = np.flatnonzero(is_first)
+    return ordered.take(firsts), order.take(firsts), places
+
+
 def look_up(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray, default: float) -> np.ndarray:
     """The entry of ``values`` for each of ``keys`` by binary search, or ``default`` if it has none."""
-    found = np.full((len(keys), *values.shape[1:]), default, values.dtype)
-    if len(sorted_keys):
-        places = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-        known = sorted_keys[places] == keys
-        found[known] = values[places[known]]
+    if not len(sorted_keys):
+        return np.full((len(keys), *values.shape[1:]), default, values.dtype)
+    places = np.searchsorted(sorted_keys, keys)
+    found = values.take(places, axis=0, mode="clip")
+    found[np.flatnonzero(sorted_keys.take(places, mode="clip") != keys)] = default
     return found
 
 

@@ -27,14 +27,15 @@ _WORDS_PER_BIT = _COORDINATES // 64
 
 
 def thin_out_copies(rows: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """One of ``rows`` for each group of copies and value of ``by``, and the ``text_hash`` and ``by`` of those rows.
+    """One of ``rows`` for each group of copies and value of ``by``, and their ``text_hash``, ``text_bytes`` and ``by``.
 
     Equal texts are always one group. The row with the smallest ``doc_id`` stands for it, and null ids come last.
     """
     hashed = rows.withColumn("text_hash", F.xxhash64("text"))
     placed = with_position(hashed.withColumn("_identity", F.struct("doc_id", "text_hash", *by)), "_identity")
     sketched = blockwise(_sketched, "buckets array<bigint>, signature array<bigint>")("text").alias("sketch")
-    texts = stored(placed.select(POSITION, "doc_id", "text_hash", *by, sketched))
+    size = F.octet_length("text").alias("text_bytes")
+    texts = stored(placed.select(POSITION, "doc_id", "text_hash", size, *by, sketched))
 
     members = texts.select("text_hash", "sketch.signature", F.explode("sketch.buckets").alias("bucket"))
     centre = F.min(F.struct(F.xxhash64("text_hash", "bucket"), "text_hash", "signature")).alias("centre")
@@ -42,8 +43,8 @@ def thin_out_copies(rows: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame,
     near = attach(members, centres.where("is_mixed"), ["bucket"]).where(_is_similar("signature", "centre.signature"))
     groups = near.groupBy("text_hash").agg(F.min("centre.text_hash").alias("group"))
     grouped = attach(texts.drop("sketch"), groups, ["text_hash"], "left").groupBy(F.nvl("group", "text_hash"), *by)
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", POSITION)).alias("first")
-    chosen = stored(grouped.agg(first).select("first.text_hash", f"first.{POSITION}", *by))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", POSITION, "text_bytes")).alias("first")
+    chosen = stored(grouped.agg(first).select("first.text_hash", "first.text_bytes", f"first.{POSITION}", *by))
     return rows_at(placed, chosen).select(*rows.columns), chosen.drop(POSITION)
 
 

@@ -1,7 +1,7 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman 1998), one per language.
 
 Every n-gram is counted. Most occur once, so they travel in packed runs and not as rows, to the task that owns the
-hash of their last two words. That task has all it takes for their continuation counts, and hands Spark the frequent
+range of their last two words. That task has all it takes for their continuation counts, and hands Spark the frequent
 n-grams along with counts of counts and context totals that cover the rare ones too. What tasks need for scoring is
 kept in files of sorted n-gram hashes, which grow with the corpus and are never collected.
 """
@@ -9,6 +9,7 @@ kept in files of sorted n-gram hashes, which grow with the corpus and are never
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 from operator import and_
 
 import numpy as np
@@ -18,22 +19,24 @@ from pyspark.sql import functions as F
 
 from pullcast.errors import OptionError
 from pullcast.llm.array_files import ArrayFiles, write_array_files
-from pullcast.llm.arrays import factorize, mix, sums, text_blocks
-from pullcast.llm.count_runs import pack, unpack
+from pullcast.llm.arrays import distinct_hashes, mix, sums, text_blocks
+from pullcast.llm.ngram_runs import added_up, as_runs, summed, summed_neighbours
 from pullcast.llm.tables import lookup_table, stored
-from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary
+from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary, bytes_of_texts, windows_of
 from pullcast.llm.words import Words
 from pullcast.session import run_together
 
 # The discounts of counts 1, 2 and 3 or more where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# There is a range of hashes for every so many bytes of text, which bounds what the task of one has to hold.
+# There is a range of n-grams for every so many bytes of text, which bounds what the task of one has to hold.
 RANGE_BYTES = 2**23
 
 # What a row of a range's summary counts: an n-gram, all n-grams after a context, or the n-grams with a certain count.
 _NGRAM, _CONTEXT, _SEEN = range(3)
 # Discounts do not tell counts from here on apart.
 _OFTEN = 5
+# Spark keeps the memory that a batch took outside its heap, so a summary is handed over in small ones.
+_SUMMARY_ROWS = 2**15
 
 
 @dataclass(frozen=True)
@@ -56,17 +59,32 @@ class KneserNey:
 
     def probabilities(self, languages: np.ndarray, ids: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of each n-gram's last word after the words before it. ``ids`` has an array per position."""
-        result = 1 / self.vocabulary.sizes_of(languages)
-        for length, level in enumerate(self.levels, 1):
-            spare, total = level.contexts.look_up(_hashes(languages, *ids[-length:-1]), 1).T
-            result = (level.ngrams.look_up(_hashes(languages, *ids[-length:]), 0)[:, 0] + spare * result) / total
-        return result
+        if not ids:
+            return 1 / self.vocabulary.sizes_of(languages)
+        ids = ids[-len(self.levels) :]
+        level, contexts = self.levels[len(ids) - 1], _hashes(languages, *ids[:-1])
+        ngrams, examples, places = distinct_hashes(mix(contexts ^ ids[-1]))
+        contexts, _, own = distinct_hashes(contexts.take(examples))
+        spare, total = level.contexts.look_up_sorted(contexts, 1).take(own, axis=0).T
+        # A context that spares all of its total has no n-grams to look for.
+        mass, sought = np.zeros(len(ngrams)), np.flatnonzero(spare < total)
+        mass[sought] = level.ngrams.look_up_sorted(ngrams.take(sought), 0)[:, 0]
+        shorter = self.probabilities(languages.take(examples), [column.take(examples) for column in ids[1:]])
+        return ((mass + spare * shorter) / total).take(places)
 
     def log_perplexities(self, words: Words, languages: np.ndarray) -> np.ndarray:
         """The mean loss in nats over each text's words and its end."""
-        ids, offsets = self.vocabulary.windows(words, languages, len(self.levels))
-        (languages, *ids), places = _distinct(np.repeat(languages, np.diff(offsets)), *ids)
-        return sums(-np.log(self.probabilities(languages, ids))[places], offsets, np.float64) / np.diff(offsets)
+        return log_perplexities_of([self], words, languages)[0]
+
+
+def log_perplexities_of(models: Sequence[KneserNey], words: Words, languages: np.ndarray) -> list[np.ndarray]:
+    """The ``log_perplexities`` under each of the models of one ``fit_views``, with the words looked up once."""
+    windows = windows_of([model.vocabulary for model in models], words, languages, len(models[0].levels))
+    of_ngrams = np.repeat(languages, words.counts + 1)
+    return [
+        sums(-np.log(model.probabilities(of_ngrams, ids)), offsets, np.float64) / np.diff(offsets)
+        for model, (ids, offsets) in zip(models, windows)
+    ]
 
 
 def fit_kneser_ney(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int) -> KneserNey:
@@ -75,22 +93,37 @@ def fit_kneser_ney(texts: DataFrame, vocabulary: Vocabulary, order: int, min_cou
     A model has every n-gram that reaches ``min_count``, however many there are. The mass of the others goes to their
     context's backoff, so probabilities still sum to one. No language's model depends on the texts of another.
     """
+    return fit_views(texts, [vocabulary], order, min_count)[0]
+
+
+def fit_views(
+    texts: DataFrame, views: Sequence[Vocabulary], order: int, min_count: int, text_bytes: int | None = None
+) -> list[KneserNey]:
+    """What ``fit_kneser_ney`` gives for each of several ``views`` of one vocabulary, counted in the same scan.
+
+    The ``text_bytes`` of all texts together only size the tasks. They are measured unless given.
+    """
     if order < 1:
         raise OptionError(f"The order must be at least 1, not {order}.")
     words = [f"word_{place}" for place in range(order)]
-    columns = ["kind", "length", "language", *words, "n"]
-
-    def summarize(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for kind, length, (languages, *ids, n) in _summaries(_added_up(runs, order), min_count):
-            heads, unused = [np.full_like(n, kind), np.full_like(n, length)], [np.zeros_like(n)] * (order - len(ids))
-            yield pa.record_batch([*heads, languages, *ids, *unused, n], columns)
-
-    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
-    count = partial(_count_ngrams, vocabulary, order, ranges)
-    by_range = texts.select("text", "language").mapInArrow(count, "range bigint, run binary").groupBy("range")
-    summary = stored(by_range.applyInArrow(summarize, ", ".join(f"{name} bigint" for name in columns)))
-    levels = [partial(_level, summary, words[:length], min_count) for length in range(1, order + 1)]
-    return KneserNey(vocabulary, tuple(run_together(texts.sparkSession, levels)))
+    columns = ["view", "kind", "length", "language", *words, "n"]
+    ranges, held_bytes = bytes_of_texts(texts, text_bytes) // RANGE_BYTES + 1, 8 * RANGE_BYTES
+
+    def summarize(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (view, number), runs = (part.as_py() for part in key), (run.as_py() for own in batches for run in own["run"])
+        for kind, length, counts in _summaries(added_up(runs, number, ranges, order, held_bytes), min_count):
+            for first in range(0, len(counts[0]), _SUMMARY_ROWS):
+                *keys, n = (column[first : first + _SUMMARY_ROWS] for column in counts)
+                heads, unused = (np.full_like(n, head) for head in (view, kind, length)), np.zeros_like(n)
+                yield pa.record_batch([*heads, *keys, *[unused] * (order + 1 - len(keys)), n], columns)
+
+    count = partial(_count_ngrams, views, order, ranges)
+    counted = texts.select("text", "language").mapInArrow(count, "view bigint, range bigint, run binary")
+    schema = ", ".join(f"{name} bigint" for name in columns)
+    summary = stored(counted.groupBy("view", "range").applyInArrow(summarize, schema))
+    of_views = [summary.where(F.col("view") == view) for view in range(len(views))]
+    fits = [partial(_level, own, words[:length], min_count) for own in of_views for length in range(1, order + 1)]
+    return list(map(KneserNey, views, batched(run_together(texts.sparkSession, fits), order)))
 
 
 def _hashes(languages: np.ndarray, *ids: np.ndarray) -> np.ndarray:
@@ -100,14 +133,6 @@ def _hashes(languages: np.ndarray, *ids: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The different rows of ``columns``, and the place of every row among them."""
-    distinct, places = factorize(_hashes(*columns))
-    examples = np.zeros(len(distinct), np.int64)
-    examples[places] = np.arange(len(places))
-    return [column[examples] for column in columns], places
-
-
 def _key(words: Sequence[str]) -> Column:
     def hashed(*columns: pa.Array) -> pa.Array:
         return pa.array(_hashes(*(column.to_numpy() for column in columns)))
@@ -115,60 +140,43 @@ def _key(words: Sequence[str]) -> Column:
     return F.arrow_udf(hashed, "bigint")("language", *words).alias("key")
 
 
-def _summed(keys: np.ndarray, n: np.ndarray | None = None) -> np.ndarray:
-    """The different columns of ``keys`` over a last line with the sum of their ``n``, by default their number."""
-    distinct, places = _distinct(*keys)
-    return np.array([*distinct, np.bincount(places, n).astype(np.int64)])
-
-
 def _count_ngrams(
-    vocabulary: Vocabulary, order: int, ranges: int, batches: Iterator[pa.RecordBatch]
+    views: Sequence[Vocabulary], order: int, ranges: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, COUNTING_BLOCK_SIZE):
         languages = block["language"].to_numpy().astype(np.int64)
-        ids, offsets = vocabulary.windows(Words(block["text"]), languages, order)
-        counts = _summed(np.array([np.repeat(languages, np.diff(offsets)), *ids]))
-        own = (_hashes(counts[0], *counts[1:-1][-2:]) % ranges).astype(np.min_scalar_type(ranges))
-        dealt = np.argsort(own, kind="stable")
-        numbers, firsts = np.unique(own[dealt], return_index=True)
-        runs = [pack(counts[:, places].T) for places in np.split(dealt, firsts[1:])]
-        yield pa.record_batch({"range": numbers.astype(np.int64), "run": runs})
-
-
-def _added_up(runs: Iterator[pa.RecordBatch], order: int) -> np.ndarray:
-    """A range's n-grams as lines of languages, of ids and of counts. Repeats are merged before they can pile up."""
-    held, waiting = [np.zeros((order + 2, 0), np.int64)], 0
-    for run in (run for batch in runs for run in batch["run"]):
-        held.append(unpack(run.as_py(), order + 2).T)
-        waiting += held[-1].nbytes
-        if waiting > max(held[0].nbytes, 8 * RANGE_BYTES):
-            held, waiting = [_merged(held)], 0
-    return _merged(held)
-
-
-def _merged(parts: Sequence[np.ndarray]) -> np.ndarray:
-    counts = np.hstack(parts)
-    return _summed(counts[:-1], counts[-1])
+        for view, (ids, offsets) in enumerate(windows_of(views, Words(block["text"]), languages, order)):
+            numbers, runs = as_runs(languages, np.diff(offsets), ids, ranges)
+            yield pa.record_batch({"view": np.full_like(numbers, view), "range": numbers, "run": runs})
 
 
-def _summaries(counts: np.ndarray, min_count: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def _summaries(counts: list[np.ndarray], min_count: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     """The kind, the n-gram length and the counts of each part of a summary. Those of all ranges add up."""
     order = len(counts) - 2
     for length in range(order, 1, -1):
-        n, suffixes = counts[-1], np.delete(counts[:-1], 1, axis=0)
-        yield _NGRAM, length, counts[:, n >= min_count]
-        yield _SEEN, length, _summed(np.array([counts[0], np.minimum(n, _OFTEN)]))
+        languages, _, *suffixes, n = counts
+        yield _NGRAM, length, _where(counts, n >= min_count)
+        yield _SEEN, length, summed([languages, np.minimum(n, _OFTEN)])
         if length == order > 2:
-            # A context that ends in a word occurs as often as n-grams end in it, and all of those are in this range.
-            totals = _summed(suffixes, n)
-            yield _CONTEXT, length, totals[:, (totals[-2] > 0) & (totals[-1] >= min_count)]
-            counts = counts[:, counts[-3] == 0]
-        yield _CONTEXT, length, _summed(counts[:-2], counts[-1])
+            counts = _where(counts, counts[-3] == 0)
+        yield _CONTEXT, length, summed(counts[:-2], counts[-1])
         # A shorter n-gram counts the different words that precede it.
-        counts = _summed(suffixes)
+        if length == 2:
+            counts = summed([languages, *suffixes])
+        else:
+            suffixes, preceding, totals = summed_neighbours([languages, *suffixes], n)
+            counts = [*suffixes, preceding]
+        if length == order > 2:
+            # A context that ends in a word occurs as often as n-grams end in it, and all of those are in this range.
+            yield _CONTEXT, length, _where([*suffixes, totals], (suffixes[-1] > 0) & (totals >= min_count))
     yield _NGRAM, 1, counts
 
 
+def _where(columns: Sequence[np.ndarray], is_kept: np.ndarray) -> list[np.ndarray]:
+    kept = np.flatnonzero(is_kept)
+    return [column.take(kept) for column in columns]
+
+
 def _level(summary: DataFrame, words: Sequence[str], min_count: int) -> Level:
     n, context = F.col("n"), [*words[:-1], "language"]
     own = summary.where(F.col("length") == len(words))

@@ -8,6 +8,7 @@ that language and not what it is about. Word salad and the wrong language lie ab
 decorated spam are too predictable and lie below it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullcast.llm.arrays import blockwise, look_up, mix, owners_of, ranges, struct_array, sums
+from pullcast.llm.arrays import blockwise, distinct_hashes, mix, owners_of, ranges, struct_array, sums
 from pullcast.llm.copies import thin_out_copies
-from pullcast.llm.kneser_ney import KneserNey, fit_kneser_ney
+from pullcast.llm.kneser_ney import KneserNey, fit_views, log_perplexities_of
 from pullcast.llm.tables import digest, lookup_table, stored, without
 from pullcast.llm.vocabulary import fit_vocabulary
 from pullcast.llm.words import SHINGLE_WORDS, Words, window_hashes
 from pullcast.operators.joins import attach
-from pullcast.session import run_together
+from pullcast.session import releasing_shuffles, run_together
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -79,14 +80,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     centre. There may be any number of languages, and null is one of its own. No rows give no rows.
     """
     rows = docs.select("doc_id", "text", "lang", F.xxhash64("lang").alias("language"))
-    training, distinct = thin_out_copies(rows, ["language"])
-    vocabulary = fit_vocabulary(training, rules.words_per_language, rules.min_word_count)
-    # In a corpus with nothing but function words, the two models are one.
-    views = {view.size: view for view in (vocabulary, vocabulary.most_frequent(rules.function_words))}
-    fits = [partial(fit_kneser_ney, training, view, rules.order, rules.min_ngram_count) for view in views.values()]
-    models = run_together(docs.sparkSession, fits)
-
-    measure = blockwise(partial(_measure, models[0], models[-1]), _MEASURES)
+    with releasing_shuffles(docs.sparkSession):
+        training, distinct = thin_out_copies(rows, ["language"])
+        text_bytes = distinct.agg(F.sum("text_bytes")).first()[0] or 0
+        vocabulary = fit_vocabulary(training, rules.words_per_language, rules.min_word_count, text_bytes)
+        # In a corpus with nothing but function words, the two models are one.
+        views = {view.size: view for view in (vocabulary, vocabulary.most_frequent(rules.function_words))}
+        models = fit_views(training, list(views.values()), rules.order, rules.min_ngram_count, text_bytes)
+
+    measure = blockwise(partial(_measure, models), _MEASURES)
     results = F.xxhash64("text").alias("text_hash"), measure("text", "language").alias("measures")
     measured = rows.select("*", digest(), *results)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -141,8 +143,9 @@ def _bands(measured: DataFrame, distinct: DataFrame, noise: Column, rules: Quali
     return lookup_table(centred.groupBy("language", "centre", "band_texts").agg(widened.alias("sigma")))
 
 
-def _measure(word_model: KneserNey, structure_model: KneserNey, texts: pa.Array, languages: pa.Array) -> pa.StructArray:
+def _measure(models: Sequence[KneserNey], texts: pa.Array, languages: pa.Array) -> pa.StructArray:
     words = Words(texts)
+    losses = log_perplexities_of(models, words, languages.to_numpy())
     starts_character = (words.data & 0xC0) != 0x80
     return struct_array(
         n_words=words.counts,
@@ -150,8 +153,8 @@ def _measure(word_model: KneserNey, structure_model: KneserNey, texts: pa.Array,
         n_symbols=sums(np.frombuffer(words.data.tobytes().translate(_IS_SYMBOL), np.uint8), words.byte_offsets),
         n_dup_lines=np.array([_repeated_lines(text or b"") for text in texts.cast(pa.binary()).to_pylist()]),
         n_repeat_words=_repeated_words(words),
-        word_loss=word_model.log_perplexities(words, languages.to_numpy()),
-        loss=structure_model.log_perplexities(words, languages.to_numpy()),
+        word_loss=losses[0],
+        loss=losses[-1],
     )
 
 
@@ -164,8 +167,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     starts = ranges(words.offsets[:-1], np.maximum(words.counts - SHINGLE_WORDS + 1, 0))
     # Mixing in the number of the text keeps equal runs of different texts apart.
     runs = window_hashes(words.hashes(), SHINGLE_WORDS)[starts] ^ mix(owners_of(words.offsets)[starts])
-    ordered = np.sort(runs)
-    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    places = distinct_hashes(runs)[-1]
     covered = np.zeros(len(words.starts), bool)
-    covered[starts[look_up(repeated, np.ones(len(repeated), bool), runs, False), None] + np.arange(SHINGLE_WORDS)] = 1
+    covered[starts[(np.bincount(places) > 1).take(places), None] + np.arange(SHINGLE_WORDS)] = 1
     return sums(covered, words.offsets)

@@ -1,8 +1,9 @@
 """Closed word vocabularies for n-gram models. A word outside the vocabulary is known by its shape."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from pullcast.llm.array_files import ArrayFiles, write_array_files
 from pullcast.llm.arrays import BLOCK_SIZE, factorize, offsets_of, ranges, text_blocks
+from pullcast.llm.count_runs import pack, unpack
 from pullcast.llm.tables import stored
 from pullcast.llm.words import Words
 from pullcast.operators.ordering import with_rank
 
 # Blocks are counted on their own before Spark adds them up, so larger ones hand fewer rows over.
 COUNTING_BLOCK_SIZE = 2 * BLOCK_SIZE
+# There is a range of words for every so many bytes of text, which bounds what the task of one has to hold.
+RANGE_BYTES = 2**24
 
 # A shape is the kinds of characters in a word, and whether the word is short, medium or long.
 _PUNCTUATION = ".,;:!?'\"()-"
@@ -60,19 +64,40 @@ class Vocabulary:
 
         There is an array of ids for each position in the n-grams, the newest last.
         """
-        known = self.ids.look_up(_keys(words, languages), 0)[:, 0]
-        spaced = offsets_of(words.counts + order)
-        ids = np.zeros(spaced[-1] + order, np.int64)
-        is_known = (known > 0) & (known < self.size)
-        ids[ranges(spaced[:-1] + order - 1, words.counts)] = np.where(is_known, known, _shapes(words))
-        starts = ranges(spaced[:-1], words.counts + 1)
-        return [ids[starts + step] for step in range(order)], offsets_of(words.counts + 1)
-
-
-def fit_vocabulary(texts: DataFrame, size: int | None, min_count: int) -> Vocabulary:
-    """The words that occur ``min_count`` times in their ``language`` number: all, or the ``size`` most frequent."""
-    counted = texts.select("text", "language").mapInArrow(_count_words, "language bigint, key bigint, n bigint")
-    counts = counted.groupBy("language", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        return next(windows_of([self], words, languages, order))
+
+
+def windows_of(
+    views: Sequence[Vocabulary], words: Words, languages: np.ndarray, order: int
+) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The ``windows`` of each of several ``views`` of one vocabulary, with the words looked up once."""
+    spaced, offsets = offsets_of(words.counts + order), offsets_of(words.counts + 1)
+    known, shapes = np.zeros((2, spaced[-1] + order), np.int32)
+    is_word, is_start = np.zeros((2, len(known)), bool)
+    is_word[ranges(spaced[:-1] + order - 1, words.counts)] = is_start[ranges(spaced[:-1], words.counts + 1)] = True
+    known[is_word], shapes[is_word] = views[0].ids.look_up(_keys(words, languages), 0)[:, 0], _shapes(words)
+
+    def windows(view: Vocabulary) -> tuple[list[np.ndarray], np.ndarray]:
+        ids = np.where((known > 0) & (known < view.size), known, shapes)
+        return [ids[step : step - order][is_start[:-order]].astype(np.int64) for step in range(order)], offsets
+
+    return map(windows, views)
+
+
+def bytes_of_texts(texts: DataFrame, known: int | None = None) -> int:
+    return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) if known is None else known
+
+
+def fit_vocabulary(texts: DataFrame, size: int | None, min_count: int, text_bytes: int | None = None) -> Vocabulary:
+    """The words that occur ``min_count`` times in their ``language`` number: all, or the ``size`` most frequent.
+
+    Most words are rare, so counts travel in packed runs and only those that reach ``min_count`` become rows. The
+    ``text_bytes`` of all texts together only size the tasks. They are measured unless given.
+    """
+    count = partial(_count_words, bytes_of_texts(texts, text_bytes) // RANGE_BYTES + 1)
+    by_range = texts.select("text", "language").mapInArrow(count, "range bigint, run binary").groupBy("range")
+    schema = "language bigint, key bigint, n bigint"
+    counts = stored(by_range.applyInArrow(lambda runs: _frequent_words(runs, min_count), schema))
     ranked = with_rank(counts, ["language"], [F.desc("n"), "key"], "rank")
     ranked = stored(ranked if size is None else ranked.where(F.col("rank") <= size))
     ids = ranked.select("key", (F.col("rank") + _FIRST_WORD - 1).alias("id"))
@@ -91,10 +116,23 @@ def _shapes(words: Words) -> np.ndarray:
     return 1 + kinds + 2 ** len(_KINDS) * sum(lengths > step for step in _LENGTH_STEPS)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(range_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, COUNTING_BLOCK_SIZE):
         words, languages = Words(block["text"]), block["language"].to_numpy()
         keys, places = factorize(_keys(words, languages))
         language_of_key = np.zeros(len(keys), np.int64)
         language_of_key[places] = np.repeat(languages, words.counts)
-        yield pa.record_batch([language_of_key, keys, np.bincount(places)], ["language", "key", "n"])
+        entries = np.column_stack([language_of_key, keys, np.bincount(places)])
+        own = (keys % range_count).astype(np.min_scalar_type(range_count))
+        dealt = np.argsort(own, kind="stable")
+        numbers, firsts = np.unique(own[dealt], return_index=True)
+        runs = pa.array([pack(entries[run]) for run in np.split(dealt, firsts)[1:]], pa.binary())
+        yield pa.record_batch({"range": numbers.astype(np.int64), "run": runs})
+
+
+def _frequent_words(runs: pa.Table, min_count: int) -> pa.Table:
+    languages, keys, n = np.concatenate([unpack(run, 3) for run in runs["run"].to_pylist()]).T
+    keys, places = factorize(keys)
+    language_of_key, totals = np.zeros(len(keys), np.int64), np.bincount(places, n).astype(np.int64)
+    language_of_key[places] = languages
+    return pa.table({"language": language_of_key, "key": keys, "n": totals}).filter(totals >= min_count)
