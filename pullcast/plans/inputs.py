@@ -40,13 +40,14 @@ WIDE_CAPPED_TTC = Recipe(predicts_ttc=True, lags="raw")
 def crawled_tables(spark: SparkSession, folder: str, project: str | None = None) -> dict[str, DataFrame]:
     """The arguments of ``crawled_features``.
 
-    The list and the details are read several times. CSV cannot skip their long texts as Parquet can, so it is
-    parsed only once.
+    The list, the details and the contributors are read several times. CSV cannot skip long texts as Parquet can, and
+    has a file for every project, so it is parsed only once.
     """
     tables = read_tables(spark, folder, CRAWLED_TABLES, project)
     narrow = {
         "pr_list": features.with_text_lengths(tables["pr_list"]),
         "pr_details": tables["pr_details"].select(*PR_KEY, *features.SIZE_FEATURES),
+        "contributors": tables["contributors"],
     }
     from_csv = [name for name in narrow if table_path(spark, folder, name).endswith(".csv")]
     parsed = run_together(spark, [partial(materialize, narrow[name]) for name in from_csv])

@@ -60,7 +60,8 @@ def read_csv(
     sample = files.any_data_file(spark, path)
     if sample is None:
         return small_table(spark, [], ddl(columns))
-    texts = _read_as_text(spark, path, sample, columns, missing)
+    with files.listing_in_few_tasks(spark):
+        texts = _read_as_text(spark, path, sample, columns, missing)
     project = F.expr("coalesce(project, '')")
     texts = texts.withColumns(
         {name: project if name == "project" else null_if_missing(name, missing) for name in texts.columns}
