@@ -6,11 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from pullcast.llm.memory import BATCH_BYTES, limit_batches, release_memory
+
 BLOCK_SIZE = 2 * 2**20
 
 
@@ -18,14 +20,17 @@ def blockwise(kernel: Callable[..., pa.Array], returns: str, block_size: int = B
     """A column function that runs ``kernel`` on blocks of whole rows.
 
     The first argument, texts or lists, has at most ``block_size`` bytes or elements in a block, unless a single
-    row is longer than that.
+    row is longer than that. Small blocks arrive in small batches, and the kernel's memory is released after a batch.
     """
+    if block_size <= BATCH_BYTES:
+        limit_batches(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
         parts = blocks(sizes_of(columns[0]), block_size)
         results = [kernel(*(column[part] for column in columns)).cast(arrow_kind) for part in parts]
+        release_memory()
         return pa.chunked_array(results, arrow_kind).combine_chunks()
 
     return F.arrow_udf(by_blocks, kind)
@@ -43,11 +48,24 @@ def blocks(sizes: np.ndarray, limit: int = BLOCK_SIZE) -> Iterator[slice]:
 
 def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_SIZE) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in blocks of about ``limit`` bytes of their column ``text``."""
-    for batch in batches:
+    for batch in _joined(batches, limit):
         for part in blocks(sizes_of(batch["text"]), limit):
             yield batch[part]
 
 
+def _joined(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive ``batches`` as one for as long as they fit in ``limit`` bytes."""
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > limit:
+            whole, waiting, size = pa.Table.from_batches(waiting).combine_chunks(), [], 0
+            yield from whole.to_batches()
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def sizes_of(values: pa.Array) -> np.ndarray:
     """The bytes in each text or the elements in each list, 0 for null."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -34,9 +34,12 @@ from pullcast.llm.arrays import (
     sums,
     text_blocks,
 )
-from pullcast.llm.chunks import TOKENIZING_BLOCK_SIZE, cut_into_chunks, tokenizer_file
+from pullcast.llm.chunks import cut_into_chunks, tokenizer_file
+from pullcast.llm.memory import map_texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# Encoding takes about twenty times the size of a block, and this while the ids that it returns fill the heap.
+ENCODING_BLOCK_SIZE = 4 * 2**20
 
 # How byte-level tokenizers split text into words.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -181,7 +184,7 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairs, packed: bool = Fals
     schema = schema.add("token_ids", BinaryType() if packed else ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, TOKENIZING_BLOCK_SIZE):
+        for block in text_blocks(batches, ENCODING_BLOCK_SIZE):
             ids = vocabulary.encode(block["text"])
             for part in blocks(sizes := sizes_of(ids).astype(np.int64)):
                 own = _packed(ids[part]) if packed else ids[part]
@@ -189,7 +192,7 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairs, packed: bool = Fals
                 yield batch.append_column("decoded", vocabulary.decode(ids[part])) if decode else batch
 
     # As a column function, the optimizer would repeat the encoding for every use of the ids.
-    return docs.select("doc_id", "text").mapInArrow(encode, schema.add("decoded", StringType()) if decode else schema)
+    return map_texts(docs.select("doc_id", "text"), encode, schema.add("decoded", StringType()) if decode else schema)
 
 
 def decoded(token_ids: Column | str, vocabulary: BytePairs) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pullcast.errors import OptionError
 from pullcast.llm.array_files import ArrayFiles, write_array_files
 from pullcast.llm.arrays import distinct_hashes, mix, sums, text_blocks
+from pullcast.llm.memory import map_texts, release_memory
 from pullcast.llm.ngram_runs import added_up, as_runs, summed, summed_neighbours
 from pullcast.llm.tables import lookup_table, stored
 from pullcast.llm.vocabulary import COUNTING_BLOCK_SIZE, Vocabulary, bytes_of_texts, windows_of
@@ -116,9 +117,10 @@ def fit_views(
                 *keys, n = (column[first : first + _SUMMARY_ROWS] for column in counts)
                 heads, unused = (np.full_like(n, head) for head in (view, kind, length)), np.zeros_like(n)
                 yield pa.record_batch([*heads, *keys, *[unused] * (order + 1 - len(keys)), n], columns)
+        release_memory()
 
     count = partial(_count_ngrams, views, order, ranges)
-    counted = texts.select("text", "language").mapInArrow(count, "view bigint, range bigint, run binary")
+    counted = map_texts(texts.select("text", "language"), count, "view bigint, range bigint, run binary")
     schema = ", ".join(f"{name} bigint" for name in columns)
     summary = stored(counted.groupBy("view", "range").applyInArrow(summarize, schema))
     of_views = [summary.where(F.col("view") == view) for view in range(len(views))]

@@ -30,6 +30,7 @@ from pullcast.llm.arrays import (
     text_blocks,
 )
 from pullcast.llm.copies import thin_out_copies
+from pullcast.llm.memory import map_texts
 from pullcast.llm.tables import lookup_table, stored
 from pullcast.llm.words import Words
 
@@ -140,7 +141,7 @@ def _train_dictionaries(examples: DataFrame, size: int) -> list[Dictionaries]:
     cells = [f"in_{label}_{fold}" for label in (0, 1) for fold in range(FOLDS)]
     schema = ", ".join(["code bigint", *(f"{cell} int" for cell in cells)])
     summed = [F.sum(cell).alias(cell) for cell in cells]
-    counts = stored(examples.mapInArrow(partial(_count_texts, cells), schema).groupBy("code").agg(*summed))
+    counts = stored(map_texts(examples, partial(_count_texts, cells), schema).groupBy("code").agg(*summed))
     totals = counts.agg(*summed).fillna(0).first()
     # The more examples there are, the more rare words lean to one class by chance.
     least_evidence = math.log(examples.count() + 2)
@@ -185,7 +186,7 @@ def _calibrate(examples: DataFrame, by_fold: Sequence[Dictionaries]) -> tuple[in
 
     Logarithms are rounded to tenths, so the table that is fitted has a bounded number of rows.
     """
-    counted = examples.mapInArrow(partial(_count_windows, by_fold), "label int, windows bigint, toxic array<bigint>")
+    counted = map_texts(examples, partial(_count_windows, by_fold), "label int, windows bigint, toxic array<bigint>")
     trials = counted.select("label", "windows", F.posexplode("toxic").alias("trial", "toxic"))
     logs = [F.round(F.log1p(name), 1).alias(name) for name in ("toxic", "windows")]
     cells = trials.groupBy("trial", *logs, "label").count().toArrow()

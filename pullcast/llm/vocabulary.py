@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pullcast.llm.array_files import ArrayFiles, write_array_files
 from pullcast.llm.arrays import BLOCK_SIZE, factorize, offsets_of, ranges, text_blocks
 from pullcast.llm.count_runs import pack, unpack
+from pullcast.llm.memory import map_texts
 from pullcast.llm.tables import stored
 from pullcast.llm.words import Words
 from pullcast.operators.ordering import with_rank
@@ -95,7 +96,7 @@ def fit_vocabulary(texts: DataFrame, size: int | None, min_count: int, text_byte
     ``text_bytes`` of all texts together only size the tasks. They are measured unless given.
     """
     count = partial(_count_words, bytes_of_texts(texts, text_bytes) // RANGE_BYTES + 1)
-    by_range = texts.select("text", "language").mapInArrow(count, "range bigint, run binary").groupBy("range")
+    by_range = map_texts(texts.select("text", "language"), count, "range bigint, run binary").groupBy("range")
     schema = "language bigint, key bigint, n bigint"
     counts = stored(by_range.applyInArrow(lambda runs: _frequent_words(runs, min_count), schema))
     ranked = with_rank(counts, ["language"], [F.desc("n"), "key"], "rank")
