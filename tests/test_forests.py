@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from pullcast.models import forests as forest_models
 from pullcast.models import node_tables, tree_tops
@@ -156,6 +157,26 @@ def test_the_merge_forest_predicts_held_out_rows(spark, medium_folder):
     assert (found.predicted == (found.probability > 0.5)).all()
 
 
+def test_merge_trees_resume_at_each_rows_node_and_equal_those_that_descend_from_the_root(spark, monkeypatch):
+    """Twelve levels are enough for the remembered nodes to be checkpointed on the way."""
+    points = np.random.default_rng(3).normal(size=(600, 3)).tolist()
+    rows = [("a/b", abs(5 * x + 5 * noise), x, y) for x, y, noise in points]
+    dataset, settings = made_up_dataset(spark, rows, Recipe(predicts_merge=True)), ForestSettings(5, depth=12, bins=32)
+    resumes = []
+
+    def descending(**parameters) -> RandomForestClassifier:
+        estimator = RandomForestClassifier(**parameters)
+        resumes.append(estimator.getCacheNodeIds())
+        return estimator.setCacheNodeIds(False)
+
+    found = forest_models.fit_merge_forest(dataset, settings)
+    monkeypatch.setattr(forest_models, "RandomForestClassifier", descending)
+    expected = forest_models.fit_merge_forest(dataset, settings)
+    assert resumes == [True]
+    assert_same_rows(*(own.answers.select("time_rank", "probability") for own in (found, expected)), tolerance=0)
+    assert found.shares() == pytest.approx(expected.shares())
+
+
 def test_the_out_of_bag_score_is_about_as_good_as_a_held_out_one(spark, medium_folder):
     found = forests.forest_oob_score(spark, medium_folder).toPandas()
     assert 36 < found.oob_trees.mean() < 38
